@@ -79,7 +79,8 @@ def stream_water_archives(
     )
 
     def deliver(archives: DataFrame, delivery: int) -> None:
-        sink.load(sink.unseen(archives, delivery), delivery, *city_lists(spark, source_dir))
+        unseen = sink.unseen(archives, delivery).dropDuplicates(["archive_id"])
+        sink.load(unseen, delivery, *city_lists(spark, source_dir))
 
     archives = read_stream(source_dir, "water_archives", warehouse)
     run_stream(archives, deliver, warehouse, "water_live", interval)

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from milieu.session import build_session
+from tests import awkward
+from tests.support import session_settings, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -13,15 +15,38 @@ def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def _awkward_tables(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture
+def awkward_dir(spark, _awkward_tables):
+    """The awkward tables, read by a session whose time zone must not matter."""
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        yield _awkward_tables
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def source_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def target_dir(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Keep even tiny shuffles in several partitions, as large ones would be."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from milieu import plain_sql
 from milieu.sources.inputs import SCHEMAS
@@ -27,8 +26,16 @@ _ARROW_TYPES = {
 }
 
 
-def at(text: str) -> datetime:
-    return datetime.fromisoformat(text)
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def arrow_table(name: str, rows: Iterable[Mapping[str, Any] | tuple]) -> pa.Table:
@@ -62,6 +69,16 @@ def rows_of(frame: DataFrame) -> list[dict[str, Any]]:
     return [row.asDict(recursive=True) for row in frame.collect()]
 
 
+def stored(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
+    """A warehouse table as any Parquet reader sees it."""
+    return spark.read.parquet(f"{target_dir}/{name}.parquet")
+
+
+def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+    rows = frame.select(*columns) if columns else frame
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(v is None, v) for v in row])
+
+
 def run_sql(source_dir: str, sql: str) -> list[dict[str, Any]]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
