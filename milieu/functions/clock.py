@@ -29,10 +29,10 @@ _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
-def from_epoch(seconds: Column) -> Column:
-    """Epoch seconds as a UTC wall clock; null outside the years 1 to 9999."""
-    moment = F.expr(_EPOCH) + F.expr("INTERVAL '1' SECOND") * seconds
-    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), moment)
+def from_epoch(seconds: Column, zone: str | None = None) -> Column:
+    """Epoch seconds as the wall clock of UTC or of ``zone``; null outside the years 1 to 9999."""
+    instant = F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
+    return from_instant(F.from_utc_timestamp(instant, zone) if zone else instant)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -56,11 +56,6 @@ def cut_to(moment: Column, seconds: int) -> Column:
     return F.expr(_EPOCH) + F.expr(f"INTERVAL '{seconds}' SECOND") * periods
 
 
-def to_local(moment: Column, zone: str = LOCAL_ZONE) -> Column:
-    """A UTC wall clock as that of ``zone``, with daylight saving."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), moment)
-
-
 def to_instant(moment: Column) -> Column:
     """A UTC wall clock as a zoned timestamp, which watermarks require."""
     return F.timestamp_seconds(epoch_seconds(moment))

@@ -1,10 +1,10 @@
-"""Typed values out of JSON held in variant columns.
+"""Typed values out of JSON.
 
 A *number* is a JSON number or a string holding a plain decimal numeral, such as ``"-0.5"``.
 Spark's own casts are laxer: they also take ``true``, ``"NaN"``, ``" 7"`` and ``"1e3"``.
 
-Each function takes the name of a column and a JSON path, and is written as one SQL expression
-because the models use dozens of them per query.
+A *node* is one untyped JSON value: a variant column, given by its name or as SQL. Each function
+is written as one SQL expression because the models use dozens of them per query.
 """
 
 from __future__ import annotations
@@ -12,112 +12,94 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERAL = r"r'\A-?[0-9]+(\.[0-9]+)?\z'"
+_NUMERAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
-def _node(column: str, path: str) -> str:
-    return column if path == "$" else f"try_variant_get({column}, '{path}')"
-
-
-def _type_name(node: str) -> str:
-    return f"substring_index(schema_of_variant({node}), '<', 1)"
+def _number(node: str, sql_type: str = "DOUBLE") -> str:
+    # A node's JSON text shows both its type and its digits, and is cheaper than a variant cast.
+    digits = rf"""regexp_substr(to_json({node}), r'\A-?[0-9].*|(?<=\A"){_NUMERAL}(?="\z)')"""
+    return f"TRY_CAST({digits} AS {sql_type})"
 
 
-def _number(node: str, sql_type: str = "DOUBLE") -> str:
-    return f"""CASE WHEN schema_of_variant({node}) NOT IN ('STRING', 'BOOLEAN')
-                      OR CAST({node} AS STRING) RLIKE {_NUMERAL}
-                    THEN TRY_CAST({node} AS {sql_type}) END"""
+def _whole(node: str) -> str:
+    return f"TRY_CAST({_number(node, 'DECIMAL(38, 0)')} AS BIGINT)"
 
 
-def parse_document(column: str) -> Column:
-    """Parse text that is exactly one JSON value; anything else gives null.
+def parse_document(column: str, outline: str) -> Column:
+    """Parse text that is exactly one JSON value into ``struct<value: outline>``; else null.
 
-    ``try_parse_json`` stops after the first value and ignores what follows. The text is
-    therefore parsed inside an array that ends with its own hash, and counts only if the parser
-    finds that hash as the second element.
+    Whatever does not fit the type ``outline`` is null inside the value. ``try_parse_json``
+    stops after the first value and ignores what follows, so the text is parsed inside an array
+    that ends with its own hash, and counts only if that hash comes out as the second element.
     """
     seal = f"xxhash64({column})"
     return F.expr(
         f"""transform(
               array(try_parse_json(concat('[', {column}, ',', CAST({seal} AS STRING), ']'))),
               sealed -> CASE WHEN try_variant_get(sealed, '$[1]', 'bigint') = {seal}
-                             THEN variant_get(sealed, '$[0]') END)[0]"""
+                THEN struct(try_variant_get(sealed, '$[0]', '{outline}') AS value) END)[0]"""
     )
 
 
-def json_node(column: str, path: str) -> Column:
-    """The value at ``path``, still untyped; null if the path is absent."""
-    return F.expr(_node(column, path))
+def json_node(node: str) -> Column:
+    """The value itself, still untyped."""
+    return F.expr(node)
+
+
+def json_source(node: str) -> Column:
+    """The value as JSON text."""
+    return F.expr(f"to_json({node})")
 
 
-def json_type(column: str, path: str = "$") -> Column:
-    """One of string, number, boolean, null, array and object; SQL null if the path is absent."""
+def json_type(node: str) -> Column:
+    """One of string, number, boolean, null, array and object; SQL null for an absent value."""
     return F.expr(
-        f"""decode({_type_name(_node(column, path))}, NULL, NULL, 'OBJECT', 'object',
-                   'STRING', 'string', 'ARRAY', 'array', 'BOOLEAN', 'boolean', 'VOID', 'null',
-                   'number')"""
+        f"""decode(left(to_json({node}), 1), NULL, NULL, '{{', 'object', '[', 'array',
+                   '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', 'number')"""
     )
 
 
-def json_text(column: str, path: str = "$") -> Column:
+def json_text(node: str) -> Column:
     """A string unchanged, any other value as its JSON text, and null for null or absent."""
-    return F.expr(f"try_variant_get({column}, '{path}', 'string')")
+    return F.expr(f"CAST({node} AS STRING)")
 
 
-def json_number(column: str, path: str = "$") -> Column:
+def json_number(node: str) -> Column:
     """A number as a double; null for anything else."""
-    return F.expr(_number(_node(column, path)))
+    return F.expr(_number(node))
 
 
-def json_whole(column: str, path: str = "$") -> Column:
+def json_whole(node: str) -> Column:
     """A number as a bigint, halves rounded away from zero; null for anything else."""
-    return F.expr(f"TRY_CAST({_number(_node(column, path), 'DECIMAL(38, 0)')} AS BIGINT)")
+    return F.expr(_whole(node))
 
 
-def any_non_number(*columns: str) -> Column:
+def any_non_number(*nodes: str) -> Column:
     """Whether one of the values is present, not JSON null, and still no number."""
-    tests = (
-        f"""({_type_name(column)} IN ('STRING', 'BOOLEAN', 'ARRAY', 'OBJECT')
-             AND CAST({column} AS STRING) NOT RLIKE {_NUMERAL})"""
-        for column in columns
-    )
-    return F.expr(f"({' OR '.join(tests)}) IS TRUE")
-
-
-def json_elements(column: str, path: str = "$") -> Column:
-    """The elements of an array; null for anything else."""
-    return F.expr(f"try_variant_get({column}, '{path}', 'array<variant>')")
-
-
-def json_entries(column: str, path: str = "$") -> Column:
-    """The entries of an object as a map; null for anything else."""
-    return F.expr(f"try_variant_get({column}, '{path}', 'map<string, variant>')")
+    only_numbers = rf'\A\[(?:[-+.,0-9E]++|null|"{_NUMERAL}")*+\]\z'
+    return F.expr(f"to_json(array({', '.join(nodes)})) NOT RLIKE r'{only_numbers}'")
 
 
-def json_number_array(column: str, path: str) -> Column:
+def json_number_array(node: str) -> Column:
     """An array with each element read as a double."""
-    elements = f"try_variant_get({column}, '{path}', 'array<variant>')"
-    return F.expr(f"transform({elements}, element -> {_number('element')})")
+    return F.expr(f"transform(TRY_CAST({node} AS array<variant>), item -> {_number('item')})")
 
 
-def json_whole_of_each(column: str, inner_path: str) -> Column:
-    """For a column of ``json_elements``, the whole number at ``inner_path`` of each element."""
-    number = _number(_node("element", inner_path), "DECIMAL(38, 0)")
-    return F.expr(f"transform({column}, element -> TRY_CAST({number} AS BIGINT))")
+def json_whole_of_each(nodes: str) -> Column:
+    """An array column of nodes, with each read as a whole number."""
+    return F.expr(f"transform({nodes}, item -> {_whole('item')})")
 
 
-def json_number_map(column: str, path: str, wrapped_in: str | None = None) -> Column:
-    """An object with open keys as a map of doubles, empty if there is no such object.
+def json_number_map(node: str, wrapped_in: str | None = None) -> Column:
+    """An object with open keys as a map of doubles, empty if the value is no object.
 
     With ``wrapped_in="v"`` the entries look like ``{"v": 12}``, and those that are no object
     are skipped.
     """
     if wrapped_in is None:
-        entries = f"try_variant_get({column}, '{path}', 'map<string, variant>')"
-        value = _number("entry")
+        entries, value = f"TRY_CAST({node} AS map<string, variant>)", _number("entry")
     else:
-        entries = f"""map_filter(
-            try_variant_get({column}, '{path}', 'map<string, struct<{wrapped_in}: variant>>'),
-            (name, entry) -> entry IS NOT NULL)"""
+        entries = f"""map_filter(TRY_CAST({node} AS map<string, struct<{wrapped_in}: variant>>),
+                                 (name, entry) -> entry IS NOT NULL)"""
         value = _number(f"entry.{wrapped_in}")
     return F.expr(f"coalesce(transform_values({entries}, (name, entry) -> {value}), map())")

@@ -165,7 +165,10 @@ def sensor_anomaly_scores(
     ``threshold`` on, ``fault`` says wrong_unit, out_of_range, stuck, spike or, for a lasting
     departure, outlier. Medians keep the faults themselves from shifting what counts as normal.
     """
-    weather, air = weather_readings(spark, source_dir), air_readings(spark, source_dir)
+    weather = weather_readings(
+        spark, source_dir, "latitude", "longitude", *(m.name for m in WEATHER_MEASURES)
+    )
+    air = air_readings(spark, source_dir, "lat", "lon", *(m.name for m in AIR_MEASURES))
     values = {
         "weather": _long_form(weather, "city_id", "latitude", "longitude", WEATHER_MEASURES),
         "air": _long_form(air, "station_id", "lat", "lon", AIR_MEASURES),

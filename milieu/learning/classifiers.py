@@ -13,6 +13,7 @@ from milieu.functions.bands import aqi_band
 from milieu.functions.clock import wall_clock
 from milieu.learning.fitting import fit_linear, from_log, record_scores, to_log
 from milieu.models import snapshots, water
+from milieu.models.responses import FEEDS
 from milieu.plans.snapshots.tables import read_answers
 from milieu.runtime import checkpoint
 from milieu.sources.inputs import read_input
@@ -39,7 +40,7 @@ def aqi_band_classifier(
         **{key: F.try_element_at("components", F.lit(key)) for key in snapshots.KNOWN_COMPONENTS},
     }
     bundles = checkpoint(
-        read_answers(spark, source_dir)
+        read_answers(spark, source_dir, FEEDS, "aqi", "wind_speed", "aqi_openweather", "components")
         .where(snapshots.IS_BUNDLE)
         .select(
             *snapshots.POLL_KEYS,

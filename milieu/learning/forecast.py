@@ -65,7 +65,7 @@ def aqi_forecast_model(
 
     The model predicts the change on the log scale, and is scored against predicting no change.
     """
-    readings = air_readings(spark, source_dir).select(*air.KEYS, "aqi").dropna(subset="aqi")
+    readings = air_readings(spark, source_dir, "aqi").dropna(subset="aqi")
     described, features = with_history_features(readings, horizon)
     described = checkpoint(described)
     outcomes = described.selectExpr(

@@ -32,7 +32,7 @@ def pm25_imputation(
     """
     indicators = (TARGET, LEADING, *SUPPORTING)
     readings = checkpoint(
-        air_readings(spark, source_dir).select(
+        air_readings(spark, source_dir, "dt_utc", *indicators).select(
             *air.KEYS,
             TARGET,
             (F.col("dt_utc") < wall_clock(train_until)).alias("training"),

@@ -54,4 +54,5 @@ def least_squares(rows: DataFrame, terms: Sequence[str], target: str) -> DataFra
 
 def aqi_weather_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit the air quality index to the temperature, humidity, pressure and wind of its poll."""
-    return least_squares(read_pairs(spark, source_dir), WEATHER_TERMS, "aqi")
+    pairs = read_pairs(spark, source_dir, "aqi", *WEATHER_TERMS)
+    return least_squares(pairs, WEATHER_TERMS, "aqi")

@@ -56,7 +56,7 @@ def station_profile_clusters(
 
     Clusters are numbered by their lowest station; ``distance`` is to the cluster's mean profile.
     """
-    profiles = checkpoint(daily_profiles(air_readings(spark, source_dir)))
+    profiles = checkpoint(daily_profiles(air_readings(spark, source_dir, "dt_utc", "aqi")))
     grouped = _with_groups(profiles, clusters, seed)
     centres = (
         grouped.groupBy("group")

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milieu.functions.json_values import (
-    json_elements,
-    json_entries,
-    json_node,
-    json_number,
-    json_text,
-    json_whole,
-)
+from milieu.functions.json_values import json_node, json_number, json_text, json_whole
 from milieu.models.fields import (
     PAYLOAD_VERSION,
     Field,
     calendar_day,
     local_time,
     moment,
+    outline,
+    pick,
     read_fields,
     utc_time,
 )
@@ -27,32 +24,32 @@ from milieu.operators.unnest import unnest_batches
 
 # The columns of the clean table in order, and where the provider's payload has them.
 FIELDS = (
-    Field("station_id", "$.data.idx", json_whole),
-    Field("dt", "$.data.time.v", json_whole),
-    Field("dt_utc", "$.data.time.v", utc_time),
-    Field("dt_paris", "$.data.time.v", local_time),
-    Field("status", "$.status", json_text),
-    Field("aqi", "$.data.aqi", json_whole),
-    Field("dominent_pol", "$.data.dominentpol", json_text),
-    Field("city_name", "$.data.city.name", json_text),
-    Field("city_url", "$.data.city.url", json_text),
-    Field("city_location", "$.data.city.location", json_text),
-    Field("lat", "$.data.city.geo[0]", json_whole),
-    Field("lon", "$.data.city.geo[1]", json_whole),
-    Field("iaqi_co", "$.data.iaqi.co.v", json_whole),
-    Field("iaqi_no2", "$.data.iaqi.no2.v", json_whole),
-    Field("iaqi_o3", "$.data.iaqi.o3.v", json_whole),
-    Field("iaqi_pm10", "$.data.iaqi.pm10.v", json_whole),
-    Field("iaqi_pm25", "$.data.iaqi.pm25.v", json_whole),
-    Field("iaqi_so2", "$.data.iaqi.so2.v", json_whole),
-    Field("iaqi_temp", "$.data.iaqi.t.v", json_whole),
-    Field("iaqi_humidity", "$.data.iaqi.h.v", json_whole),
-    Field("iaqi_pressure", "$.data.iaqi.p.v", json_whole),
-    Field("iaqi_wind", "$.data.iaqi.w.v", json_whole),
-    Field("iaqi_wind_gust", "$.data.iaqi.wg.v", json_whole),
-    Field("time_str", "$.data.time.s", json_text),
-    Field("tz_offset", "$.data.time.tz", json_text),
-    Field("time_iso", "$.data.time.iso", json_text),
+    Field("station_id", "data.idx", json_whole),
+    Field("dt", "data.time.v", json_whole),
+    Field("dt_utc", "data.time.v", utc_time),
+    Field("dt_paris", "data.time.v", local_time),
+    Field("status", "status", json_text),
+    Field("aqi", "data.aqi", json_whole),
+    Field("dominent_pol", "data.dominentpol", json_text),
+    Field("city_name", "data.city.name", json_text),
+    Field("city_url", "data.city.url", json_text),
+    Field("city_location", "data.city.location", json_text),
+    Field("lat", "data.city.geo[0]", json_whole),
+    Field("lon", "data.city.geo[1]", json_whole),
+    Field("iaqi_co", "data.iaqi.co.v", json_whole),
+    Field("iaqi_no2", "data.iaqi.no2.v", json_whole),
+    Field("iaqi_o3", "data.iaqi.o3.v", json_whole),
+    Field("iaqi_pm10", "data.iaqi.pm10.v", json_whole),
+    Field("iaqi_pm25", "data.iaqi.pm25.v", json_whole),
+    Field("iaqi_so2", "data.iaqi.so2.v", json_whole),
+    Field("iaqi_temp", "data.iaqi.t.v", json_whole),
+    Field("iaqi_humidity", "data.iaqi.h.v", json_whole),
+    Field("iaqi_pressure", "data.iaqi.p.v", json_whole),
+    Field("iaqi_wind", "data.iaqi.w.v", json_whole),
+    Field("iaqi_wind_gust", "data.iaqi.wg.v", json_whole),
+    Field("time_str", "data.time.s", json_text),
+    Field("tz_offset", "data.time.tz", json_text),
+    Field("time_iso", "data.time.iso", json_text),
 )
 COLUMNS = tuple(field.name for field in FIELDS)
 KEYS = ("station_id", "dt")
@@ -60,12 +57,12 @@ KEYS = ("station_id", "dt")
 # What the clean table loses: the exact position, the true instant (``dt`` is the station's own
 # wall clock) and the three nested lists.
 DETAIL_FIELDS = (
-    Field("latitude", "$.data.city.geo[0]", json_number),
-    Field("longitude", "$.data.city.geo[1]", json_number),
-    Field("measurement_time", "$.data.time.iso", moment),
-    Field("indicators", "$.data.iaqi", json_node),
-    Field("forecasts", "$.data.forecast.daily", json_node),
-    Field("providers", "$.data.attributions", json_node),
+    Field("latitude", "data.city.geo[0]", json_number),
+    Field("longitude", "data.city.geo[1]", json_number),
+    Field("measurement_time", "data.time.iso", moment),
+    Field("indicators", "data.iaqi", json_node),
+    Field("forecasts", "data.forecast.daily", json_node),
+    Field("providers", "data.attributions", json_node),
 )
 STATION_ATTRIBUTES = (
     "city_name",
@@ -76,73 +73,60 @@ STATION_ATTRIBUTES = (
     "dominent_pol",
     "measurement_time",
 )
+LISTS = ("indicators", "forecasts", "providers")
 _FORECAST_FIELDS = (
-    Field("forecast_day", "$.day", calendar_day),
-    Field("avg_value", "$.avg", json_whole),
-    Field("max_value", "$.max", json_whole),
-    Field("min_value", "$.min", json_whole),
+    Field("forecast_day", "day", calendar_day),
+    Field("avg_value", "avg", json_whole),
+    Field("max_value", "max", json_whole),
+    Field("min_value", "min", json_whole),
 )
 _PROVIDER_FIELDS = (
-    Field("source_name", "$.name", json_text),
-    Field("source_url", "$.url", json_text),
-    Field("source_logo", "$.logo", json_text),
+    Field("source_name", "name", json_text),
+    Field("source_url", "url", json_text),
+    Field("source_logo", "logo", json_text),
 )
 PROVIDER_COLUMNS = tuple(field.name for field in _PROVIDER_FIELDS)
 
 
-def type_payloads(raw: DataFrame, *, rounded: bool = True) -> DataFrame:
-    """One row per payload, error envelopes included: ``batch_id, pos`` and the ``COLUMNS``.
+def type_payloads(
+    raw: DataFrame, columns: Sequence[str] = COLUMNS, *, rounded: bool = True
+) -> DataFrame:
+    """One row per payload: ``batch_id, pos, ingested_at``, the keys and the ``columns``.
 
-    Typing is lenient: a non-number is null. Measures and coordinates are whole numbers, as the
-    table's consumers expect, unless ``rounded`` is false.
+    These may also name ``DETAIL_FIELDS``. Typing is lenient: a non-number is null, and an error
+    envelope is a row of nulls. Measures and coordinates are whole numbers, as the table's
+    consumers expect, unless ``rounded`` is false.
     """
     fields = [
         field._replace(read=json_number)
         if not rounded and field.read is json_whole and field.name not in KEYS
         else field
-        for field in FIELDS
+        for field in pick([*FIELDS, *DETAIL_FIELDS], [*columns, *KEYS])
     ]
-    return unnest_batches(raw).select(*PAYLOAD_VERSION, *read_fields(fields))
-
-
-def current(typed: DataFrame) -> DataFrame:
-    """The last payload of each key, with its ``batch_id`` and ``pos``."""
-    return keep_latest(typed, KEYS, PAYLOAD_VERSION)
-
-
-def clean(raw: DataFrame, *, rounded: bool = True) -> DataFrame:
-    """The clean table of some raw batches. All error envelopes share one row with null keys."""
-    return current(type_payloads(raw, rounded=rounded)).drop(*PAYLOAD_VERSION)
-
-
-def detailed_payloads(raw: DataFrame) -> DataFrame:
-    """Every payload with the ``COLUMNS`` and ``DETAIL_FIELDS``; unused ones are never computed."""
-    fields = read_fields((*FIELDS, *DETAIL_FIELDS))
-    return unnest_batches(raw).select(*PAYLOAD_VERSION, "ingested_at", *fields)
-
-
-def detailed_readings(raw: DataFrame) -> DataFrame:
-    """The last of the ``detailed_payloads`` for each known station and time."""
-    return current(detailed_payloads(raw).dropna(subset=KEYS))
+    payloads = unnest_batches(raw, outline(fields))
+    return payloads.select(*PAYLOAD_VERSION, "ingested_at", *read_fields(fields))
 
 
-def latest_readings(detailed: DataFrame) -> DataFrame:
-    """Each station's newest reading, out of detailed payloads or readings."""
-    return keep_latest(detailed.dropna(subset=KEYS), ["station_id"], ["dt", *PAYLOAD_VERSION])
+def clean(raw: DataFrame, columns: Sequence[str] = COLUMNS, *, rounded: bool = True) -> DataFrame:
+    """The last payload of each key. All error envelopes share one row with null keys."""
+    typed = type_payloads(raw, columns, rounded=rounded)
+    return keep_latest(typed, KEYS, PAYLOAD_VERSION).drop(*PAYLOAD_VERSION, "ingested_at")
 
 
-def stations(raw: DataFrame) -> DataFrame:
-    """One row per station: ``idx`` and the ``STATION_ATTRIBUTES`` of its newest reading."""
-    latest = latest_readings(detailed_payloads(raw))
-    return latest.selectExpr("station_id AS idx", *STATION_ATTRIBUTES)
+def stations(raw: DataFrame, columns: Sequence[str] = STATION_ATTRIBUTES) -> DataFrame:
+    """One row per station: ``idx`` and the ``columns`` of its newest reading."""
+    payloads = type_payloads(raw, columns).dropna(subset=KEYS)
+    newest = keep_latest(payloads, ["station_id"], ["dt", *PAYLOAD_VERSION])
+    return newest.selectExpr("station_id AS idx", *columns)
 
 
 def unnest_indicators(readings: DataFrame, *, outer: bool = False) -> DataFrame:
     """One row per indicator: ``iaqi_pollutant, iaqi_value``. ``outer`` keeps rows without any."""
     explode = F.explode_outer if outer else F.explode
+    entries = F.col("indicators").try_cast("map<string, struct<v: variant>>")
     return (
-        readings.select("*", explode(json_entries("indicators")).alias("iaqi_pollutant", "entry"))
-        .withColumn("iaqi_value", json_number("entry", "$.v"))
+        readings.select("*", explode(entries).alias("iaqi_pollutant", "entry"))
+        .withColumn("iaqi_value", json_number("entry.v"))
         .drop("indicators", "entry")
     )
 
@@ -151,10 +135,10 @@ def unnest_forecasts(readings: DataFrame, *, outer: bool = False) -> DataFrame:
     """One row per forecast pollutant and day. ``outer`` keeps rows without any."""
     explode = F.inline_outer if outer else F.inline
     days = F.expr(
-        """flatten(transform(
-             map_entries(try_cast(forecasts AS map<string, array<variant>>)),
-             series -> transform(coalesce(series.value, array()), (entry, position) ->
-               struct(series.key AS forecast_pollutant, position AS forecast_pos, entry AS entry))))"""
+        f"""flatten(transform(
+              map_entries(try_cast(forecasts AS map<string, array<{outline(_FORECAST_FIELDS)}>>)),
+              series -> transform(coalesce(series.value, array()), (entry, at) ->
+                struct(series.key AS forecast_pollutant, at AS forecast_pos, entry AS entry))))"""
     )
     return (
         readings.select("*", explode(days))
@@ -166,21 +150,21 @@ def unnest_forecasts(readings: DataFrame, *, outer: bool = False) -> DataFrame:
 def unnest_providers(readings: DataFrame, *, outer: bool = False) -> DataFrame:
     """One row per credited data provider. ``outer`` keeps rows without any."""
     explode = F.explode_outer if outer else F.explode
+    entries = F.col("providers").try_cast(f"array<{outline(_PROVIDER_FIELDS)}>")
     return (
-        readings.withColumn("entry", explode(json_elements("providers")))
+        readings.withColumn("entry", explode(entries))
         .select("*", *read_fields(_PROVIDER_FIELDS, "entry"))
         .drop("providers", "entry")
     )
 
 
-def flat_detail(readings: DataFrame) -> DataFrame:
-    """Each detailed reading's header with every combination of indicator, forecast and provider.
+def flat_detail(raw: DataFrame) -> DataFrame:
+    """Each station's header with every combination of indicator, forecast and provider.
 
-    The lists are unnested inside the row that holds them. Joining them back by station would
-    need three shuffles and would mix the readings of a station that has several.
+    The lists are unnested inside the row that holds them, where joining them back by station
+    would need three more shuffles.
     """
-    lists = ("indicators", "forecasts", "providers")
-    rows = readings.selectExpr("station_id AS idx", *STATION_ATTRIBUTES, *lists)
+    rows = stations(raw, [*STATION_ATTRIBUTES, *LISTS])
     for unnest in (unnest_indicators, unnest_forecasts, unnest_providers):
         rows = unnest(rows, outer=True)
     return rows.drop("forecast_pos")

@@ -1,13 +1,20 @@
-"""Declaring a typed column by the JSON path it comes from."""
+"""Declaring typed columns by the JSON paths they come from.
+
+Taking an object out of a parsed document copies it, at nearly the cost of parsing it again. A
+document is therefore cast once, straight to an *outline*: nested structs that lead to just the
+wanted values and leave those untyped.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 
-from milieu.functions.clock import from_epoch, iso_date, iso_moment, to_local
+from milieu.functions.clock import LOCAL_ZONE, from_epoch, iso_date, iso_moment
 from milieu.functions.json_values import json_text, json_whole
 
 # Of several payloads with the same key, the one that is highest in these columns counts.
@@ -15,33 +22,67 @@ PAYLOAD_VERSION = ("batch_id", "pos")
 
 
 class Field(NamedTuple):
-    """A column's name, its JSON path, and the function that reads that path from a column."""
+    """A column's name, its path such as ``weather[0].id``, and the function that types it."""
 
     name: str
     path: str
-    read: Callable[[str, str], Column]
+    read: Callable[[str], Column]
+
+    def steps(self) -> list[str]:
+        """The keys and the bracketed positions along the path."""
+        return re.findall(r"\w+|\[\d+\]", self.path)
+
+    def node(self, root: str = "payload") -> str:
+        """SQL for the untyped value inside ``root``, a column cast to an outline."""
+        for step in self.steps():
+            root = f"get({root}, {step[1:-1]})" if step.startswith("[") else f"{root}.`{step}`"
+        return root
+
+
+def _outline(paths: Sequence[Sequence[str]]) -> str:
+    if not any(paths):
+        return "variant"
+    if not all(paths):
+        raise ValueError("A value cannot be read both whole and by its parts.")
+    if paths[0][0].startswith("["):
+        return f"array<{_outline([rest for _, *rest in paths])}>"
+    below = defaultdict(list)
+    for key, *rest in paths:
+        below[key].append(rest)
+    return f"struct<{', '.join(f'`{key}`: {_outline(rests)}' for key, rests in below.items())}>"
+
+
+def outline(fields: Iterable[Field]) -> str:
+    """The SQL type that holds the values of ``fields`` and nothing else."""
+    return _outline([field.steps() for field in fields])
+
+
+def pick(fields: Iterable[Field], names: Iterable[str]) -> list[Field]:
+    """The fields called ``names``, each once and in that order."""
+    by_name = {field.name: field for field in fields}
+    return [by_name[name] for name in dict.fromkeys(names)]
 
 
-def read_fields(fields: Iterable[Field], column: str = "payload") -> list[Column]:
-    """The named columns of ``fields``, read from a variant column."""
-    return [field.read(column, field.path).alias(field.name) for field in fields]
+def read_fields(fields: Iterable[Field], root: str = "payload") -> list[Column]:
+    """The typed and named columns of ``fields``, out of a column cast to their outline."""
+    return [field.read(field.node(root)).alias(field.name) for field in fields]
 
 
-def utc_time(column: str, path: str) -> Column:
+def utc_time(node: str) -> Column:
     """Epoch seconds as a UTC wall clock."""
-    return from_epoch(json_whole(column, path))
+    return from_epoch(json_whole(node))
 
 
-def local_time(column: str, path: str) -> Column:
+def local_time(node: str) -> Column:
     """Epoch seconds as the wall clock of Paris."""
-    return to_local(utc_time(column, path))
+    return from_epoch(json_whole(node), LOCAL_ZONE)
 
 
-def moment(column: str, path: str) -> Column:
+def moment(node: str) -> Column:
     """An ISO time with an offset as a UTC wall clock."""
-    return iso_moment(json_text(column, path))
+    return iso_moment(json_text(node))
 
 
-def calendar_day(column: str, path: str) -> Column:
+def calendar_day(node: str) -> Column:
     """An ISO date."""
-    return iso_date(json_text(column, path))
+    return iso_date(json_text(node))

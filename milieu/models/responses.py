@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.text import percent_encode, plain_decimal
-from milieu.operators.unnest import with_payload
+from milieu.operators.unnest import NO_VALUES, with_payload
 
 FEEDS = ("weather", "air", "pollution")
 # Responses that are equal in these columns are copies of each other.
@@ -37,13 +37,14 @@ def plan_requests(cities: DataFrame, endpoints: Endpoints = Endpoints()) -> Data
     return cities.withColumns(urls).unpivot(["ord", "city"], list(urls), "feed", "url")
 
 
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add the parsed ``payload`` and the ``outcome``: usable, or the first reason it is not."""
+def with_outcome(responses: DataFrame, outline: str = NO_VALUES) -> DataFrame:
+    """Add the ``outcome``, usable or the first reason against that, and the body's ``payload``."""
     outcome = f"""CASE WHEN error_text IS NOT NULL OR http_status IS NULL THEN 'request_failed'
                        WHEN http_status >= 400 THEN 'http_error'
-                       WHEN payload IS NULL THEN 'invalid_json'
+                       WHEN NOT is_json THEN 'invalid_json'
                        ELSE '{USABLE}' END"""
-    return with_payload(responses, "body").withColumn("outcome", F.expr(outcome))
+    parsed = with_payload(responses, "body", outline)
+    return parsed.withColumn("outcome", F.expr(outcome)).drop("is_json")
 
 
 def checked(responses: DataFrame) -> DataFrame:

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from milieu.functions.clock import iso_text
 from milieu.functions.json_values import (
-    json_node,
     json_number,
     json_number_array,
     json_number_map,
+    json_source,
     json_text,
     json_whole,
 )
 from milieu.functions.text import plain_decimal
-from milieu.models.fields import Field
+from milieu.models.fields import Field, outline
 from milieu.models.responses import FEEDS, USABLE, with_outcome
 from milieu.operators.unnest import discover_keys, widen
 
@@ -33,80 +33,88 @@ BUNDLE_SOURCE = "openweather"
 KNOWN_INDICATORS = ("co", "dew", "h", "no2", "o3", "p", "pm10", "pm25", "so2", "t", "w", "wg")
 KNOWN_COMPONENTS = ("co", "nh3", "no", "no2", "o3", "pm10", "pm2_5", "so2")
 
-
-def _as_json(column: str, path: str) -> Column:
-    return F.to_json(json_node(column, path))
-
-
+# What can be read from the answers of each feed.
 FEED_FIELDS = {
     "air": (
-        Field("aqi", "$.data.aqi", json_number),
-        Field("dominant_pollutant", "$.data.dominentpol", json_text),
-        Field("station_time", "$.data.time.s", json_text),
-        Field("station_offset", "$.data.time.tz", json_text),
-        Field("station_name", "$.data.city.name", json_text),
-        Field("station_url", "$.data.city.url", json_text),
-        Field("station_geo", "$.data.city.geo", json_number_array),
-        Field("pollutants", "$.data.iaqi", partial(json_number_map, wrapped_in="v")),
-        Field("attributions", "$.data.attributions", _as_json),
-        Field("forecast", "$.data.forecast", _as_json),
+        Field("aqi", "data.aqi", json_number),
+        Field("dominant_pollutant", "data.dominentpol", json_text),
+        Field("station_time", "data.time.s", json_text),
+        Field("station_offset", "data.time.tz", json_text),
+        Field("station_name", "data.city.name", json_text),
+        Field("station_url", "data.city.url", json_text),
+        Field("station_geo", "data.city.geo", json_number_array),
+        Field("pollutants", "data.iaqi", partial(json_number_map, wrapped_in="v")),
+        Field("attributions", "data.attributions", json_source),
+        Field("forecast", "data.forecast", json_source),
     ),
     "weather": (
-        Field("temperature", "$.main.temp", json_number),
-        Field("feels_like", "$.main.feels_like", json_number),
-        Field("humidity", "$.main.humidity", json_whole),
-        Field("pressure", "$.main.pressure", json_whole),
-        Field("wind_speed", "$.wind.speed", json_number),
-        Field("wind_deg", "$.wind.deg", json_whole),
-        Field("weather_main", "$.weather[0].main", json_text),
-        Field("weather_description", "$.weather[0].description", json_text),
+        Field("temperature", "main.temp", json_number),
+        Field("feels_like", "main.feels_like", json_number),
+        Field("humidity", "main.humidity", json_whole),
+        Field("pressure", "main.pressure", json_whole),
+        Field("wind_speed", "wind.speed", json_number),
+        Field("wind_deg", "wind.deg", json_whole),
+        Field("weather_main", "weather[0].main", json_text),
+        Field("weather_description", "weather[0].description", json_text),
     ),
     "pollution": (
-        Field("aqi_openweather", "$.list[0].main.aqi", json_whole),
-        Field("components", "$.list[0].components", json_number_map),
+        Field("aqi_openweather", "list[0].main.aqi", json_whole),
+        Field("components", "list[0].components", json_number_map),
     ),
 }
 
+# The fields behind the air records, and behind each of the two wide tables.
+RECORD_FIELDS = tuple(field.name for field in FEED_FIELDS["air"])
+AIR_MEASURES = ("aqi", "dominant_pollutant", "station_name", "station_geo", "pollutants")
+BUNDLE_MEASURES = tuple(
+    field.name for feed in ("weather", "pollution") for field in FEED_FIELDS[feed]
+)
+# What tells an air answer with data from an error envelope.
+_ENVELOPE = (Field("status", "status", json_text), FEED_FIELDS["air"][0])
+
 # Filters on ``poll_answers``: the rows that are an air record, and those that are a bundle.
 IS_AIR_RECORD = "has_air"
 IS_BUNDLE = "has_weather AND has_pollution"
 
 
-def typed_answers(responses: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """The responses of some feeds, copies included, with the ``FEED_FIELDS`` of their own feed.
+def typed_answers(responses: DataFrame, feeds: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The responses of some feeds, copies included, with some of the ``FEED_FIELDS``.
 
-    The fields are null unless the ``outcome`` is usable. Here an air answer counts as an
-    ``error_envelope`` unless its status is "ok" and its data an object. Works on streams too.
+    A field is null unless the response is of its feed and the ``outcome`` is usable. Here an air
+    answer is an ``error_envelope`` unless its status is "ok" and its data an object. Works on
+    streams too.
     """
-    is_data = """try_variant_get(payload, '$.status', 'string') <=> 'ok'
-                 AND try_variant_get(payload, '$.data', 'struct<aqi: variant>') IS NOT NULL"""
-    outcome = f"IF(feed = 'air' AND outcome = '{USABLE}' AND NOT ({is_data}), 'error_envelope', outcome)"
-    answers = with_outcome(responses.where(F.col("feed").isin(*feeds)))
-    columns = {}
-    for feed in feeds:
-        applies = F.expr(f"feed = '{feed}' AND outcome = '{USABLE}'")
-        for field in FEED_FIELDS[feed]:
-            columns[field.name] = F.when(applies, field.read("payload", field.path))
-    return answers.withColumn("outcome", F.expr(outcome)).withColumns(columns).drop("payload")
+    wanted = {field: feed for feed in feeds for field in FEED_FIELDS[feed] if field.name in fields}
+    outcome = f"""CASE WHEN feed != 'air' OR outcome != '{USABLE}' THEN outcome
+                       WHEN string(payload.status) = 'ok' AND payload.data IS NOT NULL THEN outcome
+                       ELSE 'error_envelope' END"""
+    values = {
+        field.name: F.when(
+            F.expr(f"feed = '{feed}' AND outcome = '{USABLE}'"), field.read(field.node())
+        )
+        for field, feed in wanted.items()
+    }
+    return (
+        with_outcome(responses.where(F.col("feed").isin(*feeds)), outline([*_ENVELOPE, *wanted]))
+        .withColumn("outcome", F.expr(outcome))
+        .withColumns(values)
+        .drop("payload")
+    )
 
 
-def poll_answers(responses: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """One row per poll and city, with the fields of all ``feeds`` side by side.
+def poll_answers(responses: DataFrame, feeds: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """One row per poll and city, with the ``fields`` of all ``feeds`` side by side.
 
     Each feed also adds ``has_<feed>``, ``<feed>_outcome``, ``<feed>_started_at`` and
-    ``<feed>_body``. One scan and one shuffle both drop copies and pair the feeds, and columns
-    that the caller does not select are never computed.
+    ``<feed>_body``, which cost nothing unless selected. One scan and one shuffle both drop
+    copies and pair the feeds.
     """
-    answers = typed_answers(responses, feeds)
-    columns = [field.name for feed in feeds for field in FEED_FIELDS[feed]]
-    own = {
-        f"{feed}_{name}": f"IF(feed = '{feed}', {name}, NULL)"
-        for feed in feeds
-        for name in ("outcome", "started_at", "body")
-    }
-    flags = [f"max(feed = '{feed}' AND outcome = '{USABLE}') AS has_{feed}" for feed in feeds]
-    values = [f"any_value({own.get(name, name)}, true) AS {name}" for name in (*columns, *own)]
-    return answers.groupBy(*POLL_KEYS).agg(*map(F.expr, flags + values))
+    figures = [f"any_value({name}, true) AS {name}" for name in fields]
+    for feed in feeds:
+        figures.append(f"max(feed = '{feed}' AND outcome = '{USABLE}') AS has_{feed}")
+        for name in ("outcome", "started_at", "body"):
+            figures.append(f"any_value(IF(feed = '{feed}', {name}, NULL), true) AS {feed}_{name}")
+    return typed_answers(responses, feeds, fields).groupBy(*POLL_KEYS).agg(*map(F.expr, figures))
 
 
 def dropped_answers(answers: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
@@ -175,9 +183,8 @@ def bundles(answers: DataFrame, cities: DataFrame) -> DataFrame:
 
 def bundle_measures(answers: DataFrame, cities: DataFrame) -> DataFrame:
     """The flat columns of the bundles, with the pollutants still in the map ``components``."""
-    measures = [field.name for feed in ("weather", "pollution") for field in FEED_FIELDS[feed]]
     return _located_bundles(answers, cities).selectExpr(
-        *POLL_KEYS, "timestamp", "lat AS latitude", "lon AS longitude", *measures
+        *POLL_KEYS, "timestamp", "lat AS latitude", "lon AS longitude", *BUNDLE_MEASURES
     )
 
 
@@ -195,6 +202,7 @@ def widen_bundles(measures: DataFrame, keys: Sequence[str] | None = None) -> Dat
     return widen(measures, "components", "component_", keys)
 
 
-def paired_answers(responses: DataFrame) -> DataFrame:
-    """The ``poll_answers`` that are both an air record and a bundle."""
-    return poll_answers(responses).where(IS_AIR_RECORD).where(IS_BUNDLE)
+def paired_answers(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``fields`` of each poll and city that has both an air record and a bundle."""
+    answers = poll_answers(responses, FEEDS, fields)
+    return answers.where(f"{IS_AIR_RECORD} AND {IS_BUNDLE}").select(*POLL_KEYS, *fields)

@@ -2,80 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.json_values import (
     any_non_number,
     json_number,
+    json_source,
     json_text,
     json_type,
     json_whole,
 )
-from milieu.models.fields import PAYLOAD_VERSION, Field, local_time, utc_time
+from milieu.models.fields import (
+    PAYLOAD_VERSION,
+    Field,
+    local_time,
+    outline,
+    pick,
+    read_fields,
+    utc_time,
+)
 from milieu.operators.latest import keep_latest
-from milieu.operators.unnest import unnest_batches, with_nodes
+from milieu.operators.unnest import unnest_batches
 
 # The columns of the clean table in order, and where the provider's payload has them.
 FIELDS = (
-    Field("dt", "$.dt", json_whole),
-    Field("dt_utc", "$.dt", utc_time),
-    Field("dt_utc_plus2", "$.dt", local_time),
-    Field("latitude", "$.coord.lat", json_number),
-    Field("longitude", "$.coord.lon", json_number),
-    Field("weather_id", "$.weather[0].id", json_whole),
-    Field("weather_main", "$.weather[0].main", json_text),
-    Field("weather_description", "$.weather[0].description", json_text),
-    Field("weather_icon", "$.weather[0].icon", json_text),
-    Field("temperature", "$.main.temp", json_number),
-    Field("feels_like", "$.main.feels_like", json_number),
-    Field("temp_min", "$.main.temp_min", json_number),
-    Field("temp_max", "$.main.temp_max", json_number),
-    Field("pressure", "$.main.pressure", json_whole),
-    Field("humidity", "$.main.humidity", json_whole),
-    Field("sea_level", "$.main.sea_level", json_whole),
-    Field("ground_level", "$.main.grnd_level", json_whole),
-    Field("visibility", "$.visibility", json_whole),
-    Field("wind_speed", "$.wind.speed", json_number),
-    Field("wind_deg", "$.wind.deg", json_whole),
-    Field("rain_1h", "$.rain.1h", json_number),
-    Field("rain_3h", "$.rain.3h", json_number),
-    Field("cloudiness", "$.clouds.all", json_whole),
-    Field("sys_type", "$.sys.type", json_whole),
-    Field("sys_id", "$.sys.id", json_whole),
-    Field("country", "$.sys.country", json_text),
-    Field("sunrise", "$.sys.sunrise", utc_time),
-    Field("sunset", "$.sys.sunset", utc_time),
-    Field("timezone_offset", "$.timezone", json_whole),
-    Field("city_id", "$.id", json_whole),
-    Field("city_name", "$.name", json_text),
-    Field("status_code", "$.cod", json_whole),
-    Field("base_source", "$.base", json_text),
+    Field("dt", "dt", json_whole),
+    Field("dt_utc", "dt", utc_time),
+    Field("dt_utc_plus2", "dt", local_time),
+    Field("latitude", "coord.lat", json_number),
+    Field("longitude", "coord.lon", json_number),
+    Field("weather_id", "weather[0].id", json_whole),
+    Field("weather_main", "weather[0].main", json_text),
+    Field("weather_description", "weather[0].description", json_text),
+    Field("weather_icon", "weather[0].icon", json_text),
+    Field("temperature", "main.temp", json_number),
+    Field("feels_like", "main.feels_like", json_number),
+    Field("temp_min", "main.temp_min", json_number),
+    Field("temp_max", "main.temp_max", json_number),
+    Field("pressure", "main.pressure", json_whole),
+    Field("humidity", "main.humidity", json_whole),
+    Field("sea_level", "main.sea_level", json_whole),
+    Field("ground_level", "main.grnd_level", json_whole),
+    Field("visibility", "visibility", json_whole),
+    Field("wind_speed", "wind.speed", json_number),
+    Field("wind_deg", "wind.deg", json_whole),
+    Field("rain_1h", "rain.1h", json_number),
+    Field("rain_3h", "rain.3h", json_number),
+    Field("cloudiness", "clouds.all", json_whole),
+    Field("sys_type", "sys.type", json_whole),
+    Field("sys_id", "sys.id", json_whole),
+    Field("country", "sys.country", json_text),
+    Field("sunrise", "sys.sunrise", utc_time),
+    Field("sunset", "sys.sunset", utc_time),
+    Field("timezone_offset", "timezone", json_whole),
+    Field("city_id", "id", json_whole),
+    Field("city_name", "name", json_text),
+    Field("status_code", "cod", json_whole),
+    Field("base_source", "base", json_text),
 )
 COLUMNS = tuple(field.name for field in FIELDS)
 KEYS = ("city_id", "dt")
 PLACE_ATTRIBUTES = ("city_name", "country", "latitude", "longitude", "timezone_offset")
 QUARANTINE_SCHEMA = "batch_id bigint, pos int, rejected_payload string"
 
-# The columns whose path must hold a number. The two clock columns only repeat ``dt``.
+# The fields that must hold a number. The two clock columns only repeat ``dt``.
 _NUMERIC = tuple(
-    field.name for field in FIELDS if field.read is not json_text and not field.name.startswith("dt_")
+    field
+    for field in FIELDS
+    if field.read is not json_text and field.name not in ("dt_utc", "dt_utc_plus2")
 )
 
 
-def _nodes(raw: DataFrame) -> DataFrame:
-    return with_nodes(unnest_batches(raw), {field.name: field.path for field in FIELDS})
+def _breaks_typing() -> Column:
+    return any_non_number(*(field.node() for field in _NUMERIC))
 
 
-def type_payloads(raw: DataFrame) -> DataFrame:
-    """One row per payload: ``batch_id, pos``, the typed ``COLUMNS`` and ``rejected_payload``.
+def type_payloads(raw: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """One row per payload: ``batch_id, pos``, the keys, the ``columns`` and ``rejected_payload``.
 
-    That last column holds the JSON of a payload with a non-number where a number belongs.
+    For a payload with a non-number where a number belongs, that last column holds its values
+    as JSON, just as they came.
     """
-    return _nodes(raw).select(
+    fields = pick(FIELDS, [*columns, *KEYS])
+    return unnest_batches(raw, outline([*fields, *_NUMERIC])).select(
         *PAYLOAD_VERSION,
-        *(field.read(field.name, "$").alias(field.name) for field in FIELDS),
-        F.when(any_non_number(*_NUMERIC), F.to_json("payload")).alias("rejected_payload"),
+        *read_fields(fields),
+        F.when(_breaks_typing(), json_source("payload")).alias("rejected_payload"),
     )
 
 
@@ -95,23 +110,24 @@ def current(typed: DataFrame) -> DataFrame:
     return keep_latest(accepted(typed), KEYS, PAYLOAD_VERSION)
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """The clean table of some raw batches."""
-    return current(type_payloads(raw)).drop(*PAYLOAD_VERSION)
+def clean(raw: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """The clean table of some raw batches, or just its keys and some ``columns``."""
+    return current(type_payloads(raw, columns)).drop(*PAYLOAD_VERSION)
 
 
 def type_violations(raw: DataFrame) -> DataFrame:
     """One row per value that breaks strict typing, with its JSON type and text."""
+    nodes = ", ".join(f"'{field.name}', {field.node()}" for field in _NUMERIC)
     return (
-        _nodes(raw)
-        .where(any_non_number(*_NUMERIC))
-        .unpivot(list(PAYLOAD_VERSION), list(_NUMERIC), "column_name", "node")
+        unnest_batches(raw, outline(_NUMERIC))
+        .where(_breaks_typing())
+        .selectExpr(*PAYLOAD_VERSION, f"explode(map({nodes})) AS (column_name, node)")
         .where(any_non_number("node"))
         .select(
             *PAYLOAD_VERSION,
             "column_name",
             json_type("node").alias("json_type"),
-            F.to_json("node").alias("bad_value"),
+            json_source("node").alias("bad_value"),
         )
         .distinct()
     )

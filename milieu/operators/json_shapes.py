@@ -17,10 +17,10 @@ def shape_of(payload: Column) -> Column:
 
     Billions of payloads share comparatively few shapes, which can be grouped like any text.
     """
-    key_or_string = rf'(?<key>{_STRING}:)|(?=(?<quote>")){_STRING}'
-    emptied = F.regexp_replace(F.to_json(payload), key_or_string, "${key}${quote}${quote}")
-    up_to_number = rf'\G(?<before>(?:{_STRING}|[^"0-9-])*+)[-+.0-9eE]++'
-    return F.regexp_replace(emptied, up_to_number, "${before}0")
+    keys_and_signs = rf'(?:[^"0-9-]++|{_STRING}:)*+'
+    next_value = rf'\G({keys_and_signs})(?:(?=(")){_STRING}|[-+.0-9eE]++)'
+    marked = F.regexp_replace(F.to_json(payload), next_value, r"$1$2$2\0")
+    return F.replace(marked, F.lit('""0'), F.lit('""'))
 
 
 def _leaves(shape: str) -> Iterator[tuple[str, str]]:

@@ -2,64 +2,48 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.json_values import parse_document
 
+# The cheapest outline, for documents that are only validated or counted.
+NO_VALUES = "boolean"
 # Beyond this many columns a wide table is of no use, and the long form should be read instead.
 MAX_WIDE_COLUMNS = 10_000
 
 
-def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns through a one-row generator.
-
-    Catalyst copies a plain column's expression into every filter on it, which would parse the
-    same document once per condition. It does not move filters through a generator.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
-def _document(rows: DataFrame, text: str) -> Column:
+def _document(rows: DataFrame, text: str, outline: str) -> Column:
     # JSON may repeat a key, the last value counting; by default Spark rejects the whole text.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return parse_document(text)
+    return parse_document(text, outline)
 
 
-def with_payload(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``payload``, the parsed column ``text``; null where that is no valid JSON."""
-    return evaluate_once(rows, {"payload": _document(rows, text)})
+def with_payload(rows: DataFrame, text: str, outline: str = NO_VALUES) -> DataFrame:
+    """Parse the column ``text``, adding ``is_json`` and the ``payload`` of type ``outline``.
+
+    The parse runs in a one-row generator. Catalyst would copy a plain column's expression into
+    every filter on it, and so parse the same document once per condition.
+    """
+    parsed = rows.withColumn("_document", F.explode(F.array(_document(rows, text, outline))))
+    return parsed.selectExpr(
+        "* EXCEPT (_document)", "_document IS NOT NULL AS is_json", "_document.value AS payload"
+    )
 
 
-def batch_payloads(raw: DataFrame) -> Column:
-    """The payloads of a raw batch as an array; null if its text is no JSON array."""
-    return _document(raw, "raw_json").try_cast("array<variant>")
+def batch_payloads(raw: DataFrame, outline: str = NO_VALUES) -> Column:
+    """A raw batch's payloads, each of type ``outline``; null if its text is no JSON array."""
+    return _document(raw, "raw_json", f"array<{outline}>")["value"]
 
 
-def unnest_batches(raw: DataFrame) -> DataFrame:
+def unnest_batches(raw: DataFrame, outline: str) -> DataFrame:
     """One row per payload of the raw batches: ``batch_id, ingested_at, pos, payload``."""
-    payloads = F.posexplode(batch_payloads(raw)).alias("pos", "payload")
+    payloads = F.posexplode(batch_payloads(raw, outline)).alias("pos", "payload")
     return raw.select("batch_id", "ingested_at", payloads)
 
 
-def with_nodes(payloads: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """Add the untyped value at each named path, looking up every enclosing object only once."""
-    objects: dict[str, dict[str, str]] = defaultdict(dict)
-    for name, path in paths.items():
-        parent, _, key = path.rpartition(".")
-        objects[parent][name] = key
-    blocks, nodes = {}, []
-    for number, (parent, keys) in enumerate(objects.items()):
-        fields = ", ".join(f"`{key}`: variant" for key in dict.fromkeys(keys.values()))
-        blocks[f"_block{number}"] = F.try_variant_get("payload", parent, f"struct<{fields}>")
-        nodes += [f"_block{number}.`{key}` AS {name}" for name, key in keys.items()]
-    return evaluate_once(payloads, blocks).selectExpr(*payloads.columns, *nodes)
-
-
 def discover_keys(rows: DataFrame, column: str) -> list[str]:
     """The distinct keys of a map column, or an error if they are too many to become columns."""
     keys = rows.select(F.explode(F.map_keys(column))).distinct().take(MAX_WIDE_COLUMNS + 1)

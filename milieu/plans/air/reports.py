@@ -9,7 +9,7 @@ from milieu.functions.bands import BANDS, band_no
 from milieu.models import air
 from milieu.operators.latest import keep_latest
 from milieu.operators.ordered import with_rank
-from milieu.plans.datasets import air_readings, detailed_air_readings
+from milieu.plans.datasets import air_readings
 from milieu.runtime import checkpoint
 
 READING_DATE = "date(dt_utc) AS reading_date"
@@ -20,7 +20,7 @@ def air_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     band = band_no(F.col("aqi"))
     first_peak = "min_by(dt, IF(aqi IS NULL, NULL, struct(-1 - aqi, dt)))"
     return (
-        air_readings(spark, source_dir)
+        air_readings(spark, source_dir, "dt_utc", "aqi", "dominent_pol")
         .groupBy("station_id", F.expr(READING_DATE))
         .agg(
             F.count("*").alias("readings"),
@@ -36,7 +36,7 @@ def air_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_worst_stations(spark: SparkSession, source_dir: str, *, top: int = 10) -> DataFrame:
     """Name each day's most polluted stations, and their rank among all stations the day before."""
     means = (
-        air_readings(spark, source_dir)
+        air_readings(spark, source_dir, "dt_utc", "aqi")
         .dropna(subset="aqi")
         .groupBy(F.expr(READING_DATE), "station_id")
         .agg(F.avg("aqi").alias("aqi_mean"), F.count("*").alias("readings"))
@@ -59,7 +59,7 @@ def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     station's mean of that pollutant on the forecast day.
     """
     readings = checkpoint(
-        detailed_air_readings(spark, source_dir).selectExpr(
+        air_readings(spark, source_dir, "dt_utc", "indicators", "forecasts").selectExpr(
             "station_id", "dt", READING_DATE, "indicators", "forecasts"
         )
     )

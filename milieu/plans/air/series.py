@@ -24,7 +24,8 @@ def particulate_rolling_24h(spark: SparkSession, source_dir: str) -> DataFrame:
         sums[f"{size}_count"] = F.expr(f"int(iaqi_{size} IS NOT NULL)")
         sums[f"{size}_sum"] = F.col(f"iaqi_{size}").cast("decimal(19, 0)")
         figures += [f"{size}_count", f"try_divide(double({size}_sum), {size}_count) AS {size}_mean"]
-    trailing = with_trailing_sums(air_readings(spark, source_dir), STATION, "dt", DAY, sums)
+    readings = air_readings(spark, source_dir, "iaqi_pm25", "iaqi_pm10")
+    trailing = with_trailing_sums(readings, STATION, "dt", DAY, sums)
     return trailing.selectExpr("station_id", "dt", *figures)
 
 
@@ -36,7 +37,7 @@ def pollution_episodes(
     A spell ends at a reading that is not bad, or at a silence of over ``max_gap`` seconds.
     """
     rated = (
-        air_readings(spark, source_dir)
+        air_readings(spark, source_dir, "aqi")
         .dropna(subset="aqi")
         .selectExpr(*air.KEYS, f"aqi > {BAD_AIR} AS bad", "aqi AS aqi_max", "double(aqi) AS total")
     )
@@ -81,7 +82,7 @@ def station_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     ``age_seconds`` is how old the newest measurement was when the station last answered, which
     exposes stations that keep repeating an old one.
     """
-    payloads = air.detailed_payloads(read_documents(spark, source_dir, "air_raw"))
+    payloads = air.type_payloads(read_documents(spark, source_dir, "air_raw"), ["measurement_time"])
     delay = seconds_between(F.col("measurement_time"), F.min("ingested_at"))
     delays = (
         payloads.groupBy("station_id", "measurement_time")
@@ -104,7 +105,8 @@ def station_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def station_baselines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate each station's normal PM2.5 level, removing spikes until none is left."""
-    return clip_outliers(air_readings(spark, source_dir), STATION, "iaqi_pm25").selectExpr(
+    readings = air_readings(spark, source_dir, "iaqi_pm25")
+    return clip_outliers(readings, STATION, "iaqi_pm25").selectExpr(
         "station_id",
         "kept",
         "removed",

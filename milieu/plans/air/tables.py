@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milieu.models import air
-from milieu.plans.datasets import detailed_air_readings
+from milieu.plans.datasets import air_readings
 from milieu.plans.increments import RUN_CUTOFFS, daily_table, split_into_runs, with_event_day
 from milieu.runtime import cached
 from milieu.sources.inputs import read_documents
@@ -67,21 +67,20 @@ def air_detail(spark: SparkSession, source_dir: str, target_dir: str | None = No
     It has a row for every combination of that reading's indicators, forecasts and providers; an
     empty list counts as one entry of nulls.
     """
-    payloads = air.detailed_payloads(read_documents(spark, source_dir, "air_raw"))
-    detail = air.flat_detail(air.latest_readings(payloads))
+    detail = air.flat_detail(read_documents(spark, source_dir, "air_raw"))
     return Warehouse(spark, target_dir).replace("air_detail", detail)
 
 
 def pollutants_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every indicator of every air reading, unrounded and whatever its key."""
-    return air.unnest_indicators(detailed_air_readings(spark, source_dir)).selectExpr(
+    return air.unnest_indicators(air_readings(spark, source_dir, "indicators")).selectExpr(
         "station_id AS idx", "dt", "iaqi_pollutant AS pollutant", "iaqi_value AS value"
     )
 
 
 def forecast_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the daily forecasts that came with every air reading, by pollutant and day."""
-    return air.unnest_forecasts(detailed_air_readings(spark, source_dir)).selectExpr(
+    return air.unnest_forecasts(air_readings(spark, source_dir, "forecasts")).selectExpr(
         "station_id AS idx",
         "dt",
         "forecast_pollutant AS pollutant",
@@ -96,7 +95,7 @@ def forecast_long(spark: SparkSession, source_dir: str) -> DataFrame:
 def station_providers(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the data providers to credit for each station, and over which period."""
     return (
-        air.unnest_providers(detailed_air_readings(spark, source_dir))
+        air.unnest_providers(air_readings(spark, source_dir, "providers"))
         .selectExpr("station_id AS idx", "dt", *air.PROVIDER_COLUMNS)
         .distinct()
         .groupBy("idx", *air.PROVIDER_COLUMNS)

@@ -21,36 +21,38 @@ def _stored(
     spark: SparkSession, source_dir: str, name: str, columns: Sequence[str]
 ) -> DataFrame | None:
     path = table_path(source_dir, name)
-    return spark.read.parquet(path).select(*columns) if paths.exists(spark, path) else None
+    if not paths.exists(spark, path):
+        return None
+    table = spark.read.parquet(path)
+    return table.select(*columns) if set(columns) <= set(table.columns) else None
 
 
-def weather_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean weather table."""
-    if (stored := _stored(spark, source_dir, "weather_clean", weather.COLUMNS)) is not None:
+def weather_rows(
+    spark: SparkSession, source_dir: str, columns: Sequence[str] = weather.COLUMNS
+) -> DataFrame:
+    """The clean weather table, or its keys and some more ``columns``."""
+    if (stored := _stored(spark, source_dir, "weather_clean", columns)) is not None:
         return stored
-    return weather.clean(read_documents(spark, source_dir, "weather_raw"))
+    return weather.clean(read_documents(spark, source_dir, "weather_raw"), columns)
 
 
-def weather_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean weather rows of a known place and time."""
-    return weather_rows(spark, source_dir).dropna(subset=weather.KEYS)
+def weather_readings(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The keys and ``columns`` of the clean weather rows of a known place and time."""
+    return weather_rows(spark, source_dir, [*weather.KEYS, *columns]).dropna(subset=weather.KEYS)
 
 
-def air_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean air table."""
-    if (stored := _stored(spark, source_dir, "air_clean", air.COLUMNS)) is not None:
+def air_rows(
+    spark: SparkSession, source_dir: str, columns: Sequence[str] = air.COLUMNS
+) -> DataFrame:
+    """The clean air table, or its keys and some ``columns``; details need the raw payloads."""
+    if (stored := _stored(spark, source_dir, "air_clean", columns)) is not None:
         return stored
-    return air.clean(read_documents(spark, source_dir, "air_raw"))
+    return air.clean(read_documents(spark, source_dir, "air_raw"), columns)
 
 
-def air_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean air rows of a known station and time."""
-    return air_rows(spark, source_dir).dropna(subset=air.KEYS)
-
-
-def detailed_air_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The air readings with what only the raw payloads hold."""
-    return air.detailed_readings(read_documents(spark, source_dir, "air_raw"))
+def air_readings(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The keys and ``columns`` of the clean air rows of a known station and time."""
+    return air_rows(spark, source_dir, [*air.KEYS, *columns]).dropna(subset=air.KEYS)
 
 
 def city_lists(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

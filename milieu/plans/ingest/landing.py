@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from milieu.functions.clock import utc_now, wall_clock
 from milieu.functions.json_values import json_whole_of_each
+from milieu.models.fields import Field, outline, read_fields
 from milieu.models.responses import checked, pack_polls
 from milieu.operators.latest import new_rows
 from milieu.operators.unnest import batch_payloads
@@ -61,12 +62,10 @@ def _ingest(
 ) -> DataFrame:
     responses = read_documents(spark, source_dir, "api_responses")
     batches = land_polls(responses, feed, Warehouse(spark, target_dir)).table.read()
-    return batches.withColumn("payloads", batch_payloads(batches)).select(
-        "batch_id",
-        "payload_count",
-        "rejected_count",
-        json_whole_of_each("payloads", id_path).alias(ids),
-        "raw_json",
+    # A path into an array of payloads gives the array of their values.
+    fields = [Field(ids, id_path, json_whole_of_each)]
+    return batches.withColumn("payloads", batch_payloads(batches, outline(fields))).select(
+        "batch_id", "payload_count", "rejected_count", *read_fields(fields, "payloads"), "raw_json"
     )
 
 
@@ -74,7 +73,7 @@ def weather_ingest(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Land each weather poll as one JSON array, and list the raw table's batches and places."""
-    return _ingest(spark, source_dir, target_dir, "weather", "place_ids", "$.id")
+    return _ingest(spark, source_dir, target_dir, "weather", "place_ids", "id")
 
 
 def air_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -82,7 +81,7 @@ def air_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = No
 
     The provider's own status is not checked, so its error envelopes land too.
     """
-    return _ingest(spark, source_dir, target_dir, "air", "station_ids", "$.data.idx")
+    return _ingest(spark, source_dir, target_dir, "air", "station_ids", "data.idx")
 
 
 def response_rejects(

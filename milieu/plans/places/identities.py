@@ -9,7 +9,8 @@ from milieu.functions.bands import BAD_AIR, aqi_band
 from milieu.functions.clock import iso_date
 from milieu.functions.json_values import json_text, json_whole
 from milieu.models import snapshots, water
-from milieu.models.responses import USABLE, with_outcome
+from milieu.models.fields import Field, outline, read_fields
+from milieu.models.responses import FEEDS, RESPONSE_KEYS, USABLE, with_outcome
 from milieu.operators.components import with_components
 from milieu.operators.names import match_cities
 from milieu.operators.profiling import union_by_name
@@ -18,6 +19,13 @@ from milieu.plans.snapshots.tables import read_answers
 from milieu.runtime import checkpoint
 from milieu.sources.inputs import read_documents, read_input
 
+_SOURCE_FIELDS = (
+    Field("place_id", "id", json_whole),
+    Field("place_name", "name", json_text),
+    Field("station_id", "data.idx", json_whole),
+    Field("station_name", "data.city.name", json_text),
+)
+
 
 def city_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Map each requested city to the weather places and air stations that answered for it.
@@ -25,18 +33,14 @@ def city_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
     ``is_main`` marks the source that answered most often per city and feed.
     """
     responses = read_documents(spark, source_dir, "api_responses")
-    is_air = F.col("feed") == "air"
-    source_id = F.when(is_air, json_whole("payload", "$.data.idx"))
-    source_name = F.when(is_air, json_text("payload", "$.data.city.name"))
     sources = checkpoint(
-        with_outcome(responses.where("feed IN ('weather', 'air')"))
+        with_outcome(responses.where("feed IN ('weather', 'air')"), outline(_SOURCE_FIELDS))
         .where(F.col("outcome") == USABLE)
-        .select(
-            "batch_id",
-            "city",
-            "feed",
-            source_id.otherwise(json_whole("payload", "$.id")).alias("source_id"),
-            source_name.otherwise(json_text("payload", "$.name")).alias("source_name"),
+        .select(*RESPONSE_KEYS, *read_fields(_SOURCE_FIELDS))
+        .selectExpr(
+            *RESPONSE_KEYS,
+            "IF(feed = 'air', station_id, place_id) AS source_id",
+            "IF(feed = 'air', station_name, place_name) AS source_name",
         )
         .dropna(subset="source_id")
         .distinct()
@@ -61,7 +65,7 @@ def place_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     The ids that share something are each linked to the lowest of them, not to one another.
     """
     sightings = checkpoint(
-        weather_readings(spark, source_dir)
+        weather_readings(spark, source_dir, "city_name", "latitude", "longitude")
         .selectExpr("city_id AS node", "nullif(city_name, '') AS name", "latitude", "longitude")
         .distinct()
     )
@@ -84,7 +88,7 @@ def city_environment_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     cities, aliases = city_lists(spark, source_dir)
     feeds = (
-        read_answers(spark, source_dir)
+        read_answers(spark, source_dir, FEEDS, "aqi", "temperature")
         .groupBy("city")
         .agg(
             F.expr(f"avg(temperature) FILTER (WHERE {snapshots.IS_BUNDLE}) AS temperature_mean"),

@@ -11,7 +11,7 @@ from milieu.models import air
 from milieu.operators.latest import keep_latest
 from milieu.operators.ordered import asof_join
 from milieu.operators.spatial import nearest_within, with_zones
-from milieu.plans.datasets import detailed_air_readings, weather_readings
+from milieu.plans.datasets import air_readings, weather_readings
 from milieu.runtime import checkpoint, run_together
 from milieu.sources.inputs import read_documents, read_input
 
@@ -28,7 +28,8 @@ def nearest_station(
 ) -> DataFrame:
     """Find each city's closest air station within ``radius_km``, and count all in that range."""
     cities = read_input(spark, source_dir, "cities")
-    stations = air.stations(read_documents(spark, source_dir, "air_raw"))
+    raw = read_documents(spark, source_dir, "air_raw")
+    stations = air.stations(raw, ["latitude", "longitude", "aqi"])
     targets = checkpoint(stations.selectExpr("idx AS target_id", *_POSITION, "aqi"))
     nearest = nearest_within(cities, targets, radius_km, count=True)
     rated = nearest.join(targets.select("target_id", "aqi"), "target_id")
@@ -53,10 +54,12 @@ def air_weather_asof(
     instant = epoch_seconds(F.col("measurement_time")).cast("double")
     measures = ("temperature", "humidity", "wind_speed")
     narrow = [
-        detailed_air_readings(spark, source_dir)
+        air_readings(spark, source_dir, "aqi", "measurement_time", "latitude", "longitude")
         .withColumn("instant", instant)
         .selectExpr(*air.KEYS, "aqi", "instant", *_POSITION),
-        weather_readings(spark, source_dir).selectExpr("city_id", "dt", *measures, *_POSITION),
+        weather_readings(spark, source_dir, *measures, "latitude", "longitude").selectExpr(
+            "city_id", "dt", *measures, *_POSITION
+        ),
     ]
     readings, weather = run_together(spark, checkpoint, narrow)
 
@@ -80,7 +83,7 @@ def pollution_zones(
     A zone reaches as far as steps of ``radius_km`` lead, and is named by its lowest station.
     """
     days = checkpoint(
-        detailed_air_readings(spark, source_dir)
+        air_readings(spark, source_dir, "aqi", "dt_utc", "latitude", "longitude")
         .groupBy("station_id", F.col("dt_utc").cast("date").alias("reading_date"))
         .agg(
             F.max("aqi").alias("aqi_max"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milieu.functions.json_values import json_text, json_type
 from milieu.models import air, weather
 from milieu.models.fields import PAYLOAD_VERSION
 from milieu.operators.json_shapes import leaves_of, shape_of
@@ -27,13 +26,17 @@ def weather_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def air_error_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise the provider's error messages that landed in the raw air table as if data."""
-    message = F.coalesce(json_text("payload", "$.message"), F.lit(DEFAULT_ERROR_MESSAGE))
-    detail = F.when(json_type("payload", "$.data") == "string", json_text("payload", "$.data"))
+    # Of all JSON values only a string casts to binary, which spares copying the real data.
+    envelope = "struct<status: string, message: string, data: binary>"
     return (
-        unnest_batches(read_documents(spark, source_dir, "air_raw"))
-        .withColumn("status", json_text("payload", "$.status"))
-        .where("status IS DISTINCT FROM 'ok'")
-        .withColumns({"message": message, "detail": detail})
+        unnest_batches(read_documents(spark, source_dir, "air_raw"), envelope)
+        .where("payload.status IS DISTINCT FROM 'ok'")
+        .selectExpr(
+            "*",
+            "payload.status",
+            f"coalesce(payload.message, '{DEFAULT_ERROR_MESSAGE}') AS message",
+            "string(payload.data) AS detail",
+        )
         .drop("payload")
         .distinct()
         .groupBy("status", "message", "detail")
@@ -51,7 +54,7 @@ def payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     No keys are assumed. Payloads are counted by shape, and only the distinct shapes are walked.
     """
     shapes = {
-        feed: unnest_batches(read_documents(spark, source_dir, f"{feed}_raw"))
+        feed: unnest_batches(read_documents(spark, source_dir, f"{feed}_raw"), "variant")
         .withColumn("shape", shape_of(F.col("payload")))
         .drop("payload")
         .distinct()
@@ -69,8 +72,9 @@ def payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reading_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the temperatures and air quality indexes that were delivered again with a new value."""
-    weather_payloads = weather.type_payloads(read_documents(spark, source_dir, "weather_raw"))
-    air_payloads = air.type_payloads(read_documents(spark, source_dir, "air_raw"))
+    weather_raw = read_documents(spark, source_dir, "weather_raw")
+    weather_payloads = weather.type_payloads(weather_raw, ["temperature"])
+    air_payloads = air.type_payloads(read_documents(spark, source_dir, "air_raw"), ["aqi"])
     values = {
         "weather": weather.accepted(weather_payloads).selectExpr(
             *PAYLOAD_VERSION, "city_id AS source_id", "dt", "temperature AS value"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milieu.functions.bands import aqi_band, aqi_band_label
 from milieu.functions.clock import iso_text
 from milieu.models import snapshots
+from milieu.models.responses import FEEDS
 from milieu.models.snapshots import POLL_KEYS
 from milieu.operators.distribution import histogram
 from milieu.operators.latest import first_rows, keep_latest
@@ -17,14 +18,14 @@ from milieu.runtime import checkpoint
 from milieu.sources.inputs import read_documents, read_input
 
 
-def read_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The polls and cities for which all three feeds gave a usable answer."""
-    return snapshots.paired_answers(read_documents(spark, source_dir, "api_responses"))
+def read_pairs(spark: SparkSession, source_dir: str, *fields: str) -> DataFrame:
+    """Some fields of the polls and cities for which all three feeds gave a usable answer."""
+    return snapshots.paired_answers(read_documents(spark, source_dir, "api_responses"), fields)
 
 
 def aqi_histogram(spark: SparkSession, source_dir: str, *, bins: int = 10) -> DataFrame:
     """Count all collected air quality index values in equal bins."""
-    return histogram(read_answers(spark, source_dir, AIR), "aqi", bins)
+    return histogram(read_answers(spark, source_dir, AIR, "aqi"), "aqi", bins)
 
 
 def cities_by_aqi(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def cities_by_aqi(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A city whose latest record has no index is left out; an older one does not stand in.
     """
-    records = read_answers(spark, source_dir, AIR).where(snapshots.IS_AIR_RECORD)
+    records = read_answers(spark, source_dir, AIR, "aqi").where(snapshots.IS_AIR_RECORD)
     latest = keep_latest(records, ["city"], ["batch_id"]).select("city", "aqi").dropna()
     return (
         with_rank(latest, [], ["aqi", "city"], "rank_no")
@@ -49,7 +50,7 @@ def cities_by_aqi(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def aqi_vs_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pair each city's air quality index with its temperature from the same poll."""
-    return read_pairs(spark, source_dir).select(*POLL_KEYS, "aqi", "temperature")
+    return read_pairs(spark, source_dir, "aqi", "temperature")
 
 
 def scatter_sample(
@@ -88,9 +89,8 @@ def snapshot_preview(spark: SparkSession, source_dir: str, *, rows: int = 5) ->
             F.col("temperature").alias("measure"),
         ),
     )
-    collected = checkpoint(
-        read_answers(spark, source_dir).select(*POLL_KEYS, F.inline(per_source)).where("present")
-    )
+    answers = read_answers(spark, source_dir, FEEDS, "aqi", "temperature")
+    collected = checkpoint(answers.select(*POLL_KEYS, F.inline(per_source)).where("present"))
     sizes = collected.groupBy("source").agg(F.count("*").alias("total_rows"))
     # A city's own first rows are the only candidates, so no hot city reaches the join whole.
     candidates = first_rows(collected, ["source", "city"], ["batch_id"], rows, "row_no").join(
@@ -124,7 +124,7 @@ def _correlation(left: str, right: str) -> Column:
 def aqi_weather_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how each city's air quality index moves with temperature, humidity and wind."""
     return (
-        read_pairs(spark, source_dir)
+        read_pairs(spark, source_dir, "aqi", "temperature", "humidity", "wind_speed")
         .dropna(subset="aqi")
         .groupBy("city")
         .agg(
@@ -139,7 +139,7 @@ def aqi_weather_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 def provider_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cross-tabulate the stations' colour band with the modelled 1-to-5 rating of the same poll."""
     cells = checkpoint(
-        read_pairs(spark, source_dir)
+        read_pairs(spark, source_dir, "aqi", "aqi_openweather", "components")
         .dropna(subset=["aqi", "aqi_openweather"])
         .groupBy(aqi_band(F.col("aqi")).alias("band"), "aqi_openweather")
         .agg(

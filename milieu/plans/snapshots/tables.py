@@ -20,9 +20,11 @@ AIR = ("air",)
 BUNDLED = ("weather", "pollution")
 
 
-def read_answers(spark: SparkSession, source_dir: str, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """The stored responses of some feeds, as one row per poll and city."""
-    return snapshots.poll_answers(read_documents(spark, source_dir, "api_responses"), feeds)
+def read_answers(
+    spark: SparkSession, source_dir: str, feeds: Sequence[str], *fields: str
+) -> DataFrame:
+    """Some fields of the stored responses of some feeds, as one row per poll and city."""
+    return snapshots.poll_answers(read_documents(spark, source_dir, "api_responses"), feeds, fields)
 
 
 def _report_dropped(
@@ -39,7 +41,8 @@ def air_records(spark: SparkSession, source_dir: str, target_dir: str | None = N
 
     Failed responses and the provider's error envelopes are listed in ``dropped_air_answers``.
     """
-    answers = checkpoint(read_answers(spark, source_dir, AIR).drop("air_body"))
+    answers = read_answers(spark, source_dir, AIR, *snapshots.RECORD_FIELDS)
+    answers = checkpoint(answers.drop("air_body"))
     _report_dropped(answers, AIR, Warehouse(spark, target_dir), "dropped_air_answers")
     return snapshots.air_records(answers)
 
@@ -51,25 +54,22 @@ def pollution_bundles(
 
     A city is dropped if either call failed, and listed in ``dropped_bundle_answers``.
     """
-    parts = ("has_{}", "{}_outcome", "{}_started_at", "{}_body")
-    needed = [part.format(feed) for feed in BUNDLED for part in parts]
-    answers = read_answers(spark, source_dir, BUNDLED)
-    answers = checkpoint(answers.select(*snapshots.POLL_KEYS, *needed))
+    answers = checkpoint(read_answers(spark, source_dir, BUNDLED))
     _report_dropped(answers, BUNDLED, Warehouse(spark, target_dir), "dropped_bundle_answers")
     return snapshots.bundles(answers, read_input(spark, source_dir, "cities"))
 
 
 def air_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten the air records, with a column for every indicator that occurs in them."""
-    measures = snapshots.air_measures(read_answers(spark, source_dir, AIR))
-    return snapshots.widen_air(checkpoint(measures))
+    answers = read_answers(spark, source_dir, AIR, *snapshots.AIR_MEASURES)
+    return snapshots.widen_air(checkpoint(snapshots.air_measures(answers)))
 
 
 def weather_pollution_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten the bundles, with a column for every pollution component that occurs in them."""
     cities = read_input(spark, source_dir, "cities")
-    measures = snapshots.bundle_measures(read_answers(spark, source_dir, BUNDLED), cities)
-    return snapshots.widen_bundles(checkpoint(measures))
+    answers = read_answers(spark, source_dir, BUNDLED, *snapshots.BUNDLE_MEASURES)
+    return snapshots.widen_bundles(checkpoint(snapshots.bundle_measures(answers, cities)))
 
 
 def snapshot_profile(
@@ -80,8 +80,10 @@ def snapshot_profile(
     Every column gets its gaps, and a numeric one its mean, deviation, range and exact quartiles.
     What could not be used is listed in ``dropped_answers``.
     """
-    unused = ["attributions", "forecast", "station_url", *(f"{feed}_body" for feed in FEEDS)]
-    answers = checkpoint(read_answers(spark, source_dir).drop(*unused))
+    measures = (*snapshots.AIR_MEASURES, *snapshots.BUNDLE_MEASURES)
+    answers = checkpoint(
+        read_answers(spark, source_dir, FEEDS, *measures).drop(*(f"{feed}_body" for feed in FEEDS))
+    )
     _report_dropped(answers, FEEDS, Warehouse(spark, target_dir), "dropped_answers")
 
     cities = read_input(spark, source_dir, "cities")

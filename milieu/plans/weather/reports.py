@@ -16,8 +16,9 @@ _LOCAL_DATE = "date(dt_utc_plus2) AS local_date"
 
 def weather_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summarise the weather per place and Paris day, with the day's most frequent condition."""
+    columns = ("temperature", "humidity", "wind_speed", "rain_1h", "rain_3h", "weather_main")
     return (
-        weather_readings(spark, source_dir)
+        weather_readings(spark, source_dir, "dt_utc_plus2", *columns)
         .groupBy("city_id", F.expr(_LOCAL_DATE))
         .agg(
             F.count("*").alias("readings"),
@@ -40,7 +41,7 @@ def weather_hourly_grid(
     An hour between two readings at most ``max_gap`` seconds apart is interpolated linearly.
     Longer gaps stay empty and nothing is extrapolated.
     """
-    measured = weather_readings(spark, source_dir).dropna(subset=["temperature", "dt_utc"])
+    measured = weather_readings(spark, source_dir, "temperature", "dt_utc").dropna()
     spans = with_neighbours(
         measured, ["city_id"], "dt", period_of("dt", WEEK), ["dt", "temperature"]
     )
@@ -69,7 +70,7 @@ def approx_weather_quartiles(
     """
     shares = list(QUARTILES.values())
     return (
-        weather_readings(spark, source_dir)
+        weather_readings(spark, source_dir, "dt_utc_plus2", *MAIN_MEASURES)
         .selectExpr(_LOCAL_DATE, *(f"double({name}) AS {name}" for name in MAIN_MEASURES))
         .unpivot("local_date", list(MAIN_MEASURES), "measure", "value")
         .dropna(subset="value")

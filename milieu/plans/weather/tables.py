@@ -17,7 +17,7 @@ from milieu.operators.ordered import (
     with_range_slices,
     with_running_total,
 )
-from milieu.plans.datasets import weather_readings, weather_rows
+from milieu.plans.datasets import weather_readings
 from milieu.plans.increments import RUN_CUTOFFS, daily_table, split_into_runs, with_event_day
 from milieu.runtime import cached
 from milieu.sources.inputs import read_documents
@@ -119,7 +119,7 @@ def weather_upsert(
 
 def dim_city(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Rebuild the dimension of weather places, each as its latest reading describes it."""
-    places = weather.places(weather_rows(spark, source_dir))
+    places = weather.places(weather_readings(spark, source_dir, *weather.PLACE_ATTRIBUTES))
     return Warehouse(spark, target_dir).replace("dim_city", places)
 
 
@@ -148,5 +148,5 @@ def dim_city_history(
 
     A version is valid from its first reading until the next version starts; the last is open.
     """
-    versions = place_versions(weather_readings(spark, source_dir))
+    versions = place_versions(weather_readings(spark, source_dir, *weather.PLACE_ATTRIBUTES))
     return Warehouse(spark, target_dir).replace("dim_city_history", versions)

@@ -24,7 +24,8 @@ _BAND_STARTS_SCHEMA = f"""city string, batch_id bigint, aqi double, previous_ban
 
 def _usable_answers(source_dir: str, warehouse: Warehouse, *feeds: str) -> DataFrame:
     responses = read_stream(source_dir, "api_responses", warehouse)
-    return typed_answers(responses, feeds).where(F.col("outcome") == USABLE)
+    answers = typed_answers(responses, feeds, ("aqi", "temperature", "wind_speed"))
+    return answers.where(F.col("outcome") == USABLE)
 
 
 def stream_latest_conditions(

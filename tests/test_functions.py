@@ -33,7 +33,7 @@ def check(spark, expression, expected, prepare=lambda rows: rows):
 
 
 def parsed(rows):
-    return with_payload(rows, "x")
+    return with_payload(rows, "x", "variant")
 
 
 def test_a_document_is_exactly_one_json_value(spark):
@@ -62,7 +62,7 @@ def test_paris_time_follows_both_clock_changes(spark):
         1761442200: datetime(2025, 10, 26, 2, 30),
         2**62: None,
     }
-    check(spark, clock.to_local(clock.from_epoch(F.col("x"))), expected)
+    check(spark, clock.from_epoch(F.col("x"), clock.LOCAL_ZONE), expected)
 
 
 def test_wall_clocks_survive_an_hour_that_the_session_zone_skips(spark):

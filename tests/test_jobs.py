@@ -43,8 +43,8 @@ def test_empty_input_gives_an_empty_result(spark, empty_dir, name, capsys):
     [
         ("weather_raw", weather.clean),
         ("air_raw", air.clean),
-        ("air_raw", lambda raw: air.flat_detail(air.latest_readings(air.detailed_payloads(raw)))),
-        ("api_responses", snapshots.paired_answers),
+        ("air_raw", air.flat_detail),
+        ("api_responses", lambda rows: snapshots.paired_answers(rows, ["aqi", "temperature"])),
     ],
 )
 def test_core_tables_take_one_parse_and_one_shuffle(spark, sample_dir, table, transform, capsys):
@@ -55,7 +55,8 @@ def test_core_tables_take_one_parse_and_one_shuffle(spark, sample_dir, table, tr
 
 
 def test_feed_filter_and_columns_reach_the_scan(spark, sample_dir, capsys):
-    answers = snapshots.poll_answers(read_input(spark, sample_dir, "api_responses"), ["air"])
+    responses = read_input(spark, sample_dir, "api_responses")
+    answers = snapshots.poll_answers(responses, ["air"], ["aqi"])
     scan = plan_of(answers.select("city", "aqi"), capsys).split("FileScan")[1]
     assert "EqualTo(feed,air)" in scan
     assert "started_at" not in scan
