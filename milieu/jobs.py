@@ -1,4 +1,4 @@
-"""Every job under one roof: ``from milieu import jobs``, then ``jobs.weather_clean(spark, dir)``."""
+"""Every job under one roof, as in ``jobs.weather_clean(spark, source_dir)``."""
 
 from milieu.learning.anomalies import sensor_anomaly_scores
 from milieu.learning.classifiers import aqi_band_classifier, water_conclusion_classifier
@@ -18,6 +18,7 @@ from milieu.plans.air.tables import (
     air_clean,
     air_detail,
     air_incremental,
+    attributions_long,
     dim_station,
     forecast_long,
     pollutants_long,
@@ -30,6 +31,7 @@ from milieu.plans.ingest.monitoring import (
     ingest_metrics,
     last_loaded,
     load_reconciliation,
+    poll_coverage,
 )
 from milieu.plans.ingest.refresh import scheduled_refresh
 from milieu.plans.places.identities import city_crosswalk, city_environment_report, place_clusters
@@ -52,6 +54,7 @@ from milieu.plans.snapshots.reports import (
     aqi_vs_temperature,
     aqi_weather_correlation,
     cities_by_aqi,
+    guideline_exceedances,
     provider_agreement,
     scatter_sample,
     snapshot_preview,
@@ -67,6 +70,7 @@ from milieu.plans.water.archives import (
     archive_audit,
     archive_rows,
     water_clean,
+    water_release_changes,
     water_release_merge,
 )
 from milieu.plans.water.catalog import catalog_resources, fetch_archives, fresh_resources
@@ -127,6 +131,7 @@ __all__ = [
     "aqi_weather_regression",
     "archive_audit",
     "archive_rows",
+    "attributions_long",
     "catalog_resources",
     "cities_by_aqi",
     "city_crosswalk",
@@ -147,6 +152,7 @@ __all__ = [
     "forecast_long",
     "frequent_communes",
     "fresh_resources",
+    "guideline_exceedances",
     "ingest_metrics",
     "last_loaded",
     "load_reconciliation",
@@ -156,6 +162,7 @@ __all__ = [
     "payload_schema_drift",
     "place_clusters",
     "pm25_imputation",
+    "poll_coverage",
     "pollutants_long",
     "pollution_bundles",
     "pollution_episodes",
@@ -190,6 +197,7 @@ __all__ = [
     "water_incidents",
     "water_incremental_load",
     "water_load",
+    "water_release_changes",
     "water_release_merge",
     "weather_clean",
     "weather_daily",

@@ -3,155 +3,165 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import HOUR, WEEK, period_of
-from milieu.learning.fitting import from_log, to_log
+from milieu.operators.joins import join_on_keys
 from milieu.operators.ordered import with_neighbours, with_trailing_sums
-from milieu.operators.profiling import labelled
+from milieu.operators.unions import labelled
 from milieu.plans.datasets import air_readings, weather_readings
-from milieu.runtime import checkpoint
+from milieu.runtime import checkpoint, run_together
 
 
 class Measure(NamedTuple):
-    """A monitored column: its physical range, whether it varies by factors, and its noise floor."""
+    """A monitored column and what is known about it in advance.
+
+    ``noise`` is the least spread to assume, on the log scale for a measure that varies by
+    factors. ``converted`` is SQL for what a value would mean had it been sent in a wrong unit.
+    """
 
     name: str
     lowest: float
     highest: float
     logarithmic: bool
     noise: float
+    converted: str = "NULL"
 
 
 AIR_MEASURES = tuple(
-    Measure(name, 0.0, 1000.0, True, 0.1)
+    Measure(name, 0, 1000, True, 0.2)
     for name in ("aqi", "iaqi_pm25", "iaqi_pm10", "iaqi_no2", "iaqi_o3")
 )
 WEATHER_MEASURES = (
-    Measure("temperature", -90.0, 60.0, False, 1.0),
-    Measure("humidity", 0.0, 100.0, False, 5.0),
-    Measure("pressure", 850.0, 1100.0, False, 2.0),
-    Measure("wind_speed", 0.0, 115.0, True, 0.2),
+    Measure("temperature", -90, 60, False, 1, "temperature - 273.15"),
+    Measure("humidity", 0, 100, False, 5),
+    Measure("pressure", 850, 1100, False, 2, "pressure * IF(pressure > 1100, 0.01D, 10D)"),
+    Measure("wind_speed", 0, 115, True, 0.2),
 )
-# What a value would be if it had been sent in kelvin, in pascals or in kilopascals.
-_CONVERTED = """CASE measure WHEN 'temperature' THEN value - 273.15
-                             WHEN 'pressure' THEN IF(value > highest, value / 100, value * 10) END"""
 
-SENSOR = ("feed", "source_id", "measure")
-# Sensors in the same square of this many degrees are neighbours, if there are enough of them.
-AREA_DEGREES = 1
+SENSOR = ("source_id",)
+# Sensors nearest to the same whole degrees are neighbours, if there are this many of them.
 MIN_NEIGHBOURS = 3
 # A sensor is stuck if it has not changed in this time and that is improbable for its measure.
 STUCK_SECONDS = 6 * HOUR
+# The score of a value that no working sensor can measure.
+IMPOSSIBLE_SCORE = 100.0
 # Turns a median absolute deviation into a standard deviation.
 _MAD_TO_STD = 1.4826
 
 
-def _median(value: Column | str) -> Column:
-    return F.percentile_approx(value, 0.5, 1000)
+def _median(value: str) -> str:
+    return f"percentile_approx({value}, 0.5, 1000)"
 
 
-def _long_form(
-    readings: DataFrame, source: str, lat: str, lon: str, measures: tuple[Measure, ...]
-) -> DataFrame:
-    """One row per reading and measure, whose ``level`` is the value on the measure's own scale."""
-    entries = (
-        f"""struct('{m.name}' AS measure, double({m.name}) AS value, {m.lowest}D AS lowest,
-                   {m.highest}D AS highest, {m.logarithmic} AS logarithmic, {m.noise}D AS noise)"""
-        for m in measures
-    )
-    squares = (f"bigint(floor({axis} / {AREA_DEGREES} + 0.5))" for axis in (lat, lon))
-    on_log_scale = F.coalesce(to_log("value"), F.lit(0.0))
-    return (
-        readings.selectExpr(
-            f"{source} AS source_id",
-            "dt",
-            f"IF(abs({lat}) <= 90 AND abs({lon}) <= 180, xxhash64({', '.join(squares)}), NULL) AS area",
-            f"inline(array({', '.join(entries)}))",
-        )
-        .where(F.abs("value") < math.inf)
-        .withColumn("level", F.when(F.col("logarithmic"), on_log_scale).otherwise(F.col("value")))
-    )
+def _each(measures: Sequence[Measure], suffix: str, sql: Callable[[str], str]) -> dict[str, Column]:
+    """A column ``<measure>_<suffix>`` for every measure, from the SQL for its name."""
+    return {f"{m.name}_{suffix}": F.expr(sql(m.name)) for m in measures}
 
 
-def _with_recent_behaviour(values: DataFrame) -> DataFrame:
-    """Add the ``jump`` beyond both adjacent readings, and the recent repeats and changes."""
-    jump = """nvl2(previous.level + next.level, greatest(0D,
-                level - greatest(previous.level, next.level),
-                least(previous.level, next.level) - level), NULL)"""
-    adjacent = (
-        with_neighbours(values, SENSOR, "dt", period_of("dt", WEEK), ["level"])
-        .withColumns({"jump": F.expr(jump), "repeated": F.expr("int(level = previous.level)")})
-        .drop("previous", "next")
-    )
-    recent = {"repeats": F.col("repeated"), "changes": 1 - F.col("repeated")}
-    return with_trailing_sums(adjacent, SENSOR, "dt", STUCK_SECONDS, recent)
-
-
-def _with_expected_level(values: DataFrame) -> DataFrame:
-    """Add ``normal``: the sensor's median, moved as the median sensor of its area moved that hour."""
-    area_hour = ["feed", "measure", "area", "hour"]
-    hourly = values.withColumn("hour", period_of("dt", HOUR))
-    plausible = hourly.where("value BETWEEN lowest AND highest")
-    usual = plausible.groupBy(*SENSOR).agg(_median("level").alias("usual"))
-    regional = (
-        plausible.groupBy(*area_hour, "source_id")
-        .agg(F.avg("level").alias("level"))
-        .join(usual, list(SENSOR))
-        .groupBy(*area_hour)
-        .agg(
-            _median(F.expr("level - usual")).alias("shift"),
-            _median("level").alias("area_level"),
-            F.count("*").alias("sensors"),
-        )
-        .where(F.col("sensors") >= MIN_NEIGHBOURS)
-    )
-    return (
-        hourly.join(usual, list(SENSOR), "left")
-        .join(regional, area_hour, "left")
-        .selectExpr(*values.columns, "coalesce(usual + shift, usual, area_level) AS normal")
-    )
+def _aggregate(rows: DataFrame, keys: Sequence[str], figures: dict[str, Column]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+
+
+def _level(measure: Measure) -> Column:
+    """A possible value on the measure's own scale; null for an impossible one."""
+    value = F.col(measure.name).cast("double")
+    scaled = F.log1p(value) if measure.logarithmic else value
+    return F.when(value.between(measure.lowest, measure.highest), scaled)
+
+
+def _jump(name: str) -> str:
+    """How far a level lies beyond both adjacent ones; null without both."""
+    own, before, after = f"{name}_level", f"previous.{name}_level", f"next.{name}_level"
+    return f"(abs({own} - {before}) + abs({own} - {after}) - abs({before} - {after})) / 2"
 
 
-def score_sensors(values: DataFrame, threshold: float) -> DataFrame:
-    """Score long-form values in robust standard deviations, and name the likely fault."""
-    compared = checkpoint(_with_expected_level(checkpoint(_with_recent_behaviour(values))))
-    spreads = compared.groupBy(*SENSOR).agg(
-        (_median(F.expr("abs(level - normal)")) * _MAD_TO_STD).alias("spread")
+def _with_recent_behaviour(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Add each measure's ``level``, ``step`` and ``jump``, and its recent repeats and changes."""
+    levels = {f"{measure.name}_level": _level(measure) for measure in measures}
+    repeated = _each(measures, "repeated", lambda m: f"int({m}_level = previous.{m}_level)")
+    steps = _each(measures, "step", lambda m: f"abs({m}_level - previous.{m}_level)")
+    stepped = (
+        with_neighbours(readings.withColumns(levels), SENSOR, "dt", period_of("dt", WEEK), levels)
+        .withColumns(_each(measures, "jump", _jump) | steps | repeated)
+        .drop("previous", "next")
     )
-    repeat_rates = compared.groupBy("feed", "measure").agg(
-        F.expr("(count_if(repeated = 1) + 1) / (count(repeated) + 2)").alias("repeat_rate")
+    repeats = _each(measures, "repeats", lambda m: f"{m}_repeated")
+    changes = _each(measures, "changes", lambda m: f"1 - {m}_repeated")
+    return with_trailing_sums(stepped, SENSOR, "dt", STUCK_SECONDS, repeats | changes)
+
+
+def _shift(name: str) -> str:
+    """How far the median sensor of an area is from its usual level."""
+    departure = f"{name}_mean - {name}_usual"
+    return f"IF(count({departure}) >= {MIN_NEIGHBOURS}, {_median(departure)}, NULL)"
+
+
+def _with_normal_level(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Add ``normal``: the sensor's median, moved as its neighbours moved in that hour."""
+    area_hour = ["area_lat", "area_lon", "hour"]
+    hourly = readings.withColumn("hour", period_of("dt", HOUR))
+    medians = _each(measures, "usual", lambda m: _median(f"{m}_level"))
+    usual = checkpoint(_aggregate(hourly, SENSOR, medians))
+    means = _each(measures, "mean", lambda m: f"avg({m}_level)")
+    sensor_hours = _aggregate(hourly.dropna(subset=area_hour), [*area_hour, *SENSOR], means)
+    shifts = _aggregate(
+        join_on_keys(sensor_hours, usual, SENSOR), area_hour, _each(measures, "shift", _shift)
     )
-    fault = f"""CASE WHEN impossible AND {_CONVERTED} BETWEEN lowest AND highest THEN 'wrong_unit'
-                     WHEN impossible THEN 'out_of_range'
+    compared = join_on_keys(join_on_keys(hourly, usual, SENSOR), shifts, area_hour, "left")
+    normal = _each(measures, "normal", lambda m: f"{m}_usual + coalesce({m}_shift, 0)")
+    return compared.withColumns(normal).selectExpr(*readings.columns, *normal)
+
+
+def _repeat_chance(name: str) -> str:
+    return f"(count_if({name}_repeated = 1) + 1) / (count({name}_repeated) + 2)"
+
+
+def _evidence(measure: Measure, repeat_chance: float) -> str:
+    """What speaks against a value. ``stuck`` is the deviation as improbable as its repeats."""
+    name, possible = measure.name, f"BETWEEN {measure.lowest} AND {measure.highest}"
+    error = f"abs({name}_level - {name}_normal)"
+    expected = f"expm1({name}_normal)" if measure.logarithmic else f"{name}_normal"
+    surprise = -2 * math.log(repeat_chance)
+    return f"""struct(
+        '{name}' AS measure,
+        double({name}) AS value,
+        {expected} AS expected,
+        {name} NOT {possible} AS impossible,
+        double({measure.converted}) {possible} AS convertible,
+        {error} / greatest({_MAD_TO_STD} * {name}_spread, {measure.noise}) AS deviation,
+        {name}_jump / greatest({_MAD_TO_STD} * {name}_pace, {measure.noise}) AS spike,
+        IF({name}_changes = 0, sqrt({name}_repeats * {surprise}D), 0) AS stuck)"""
+
+
+def score_sensors(readings: DataFrame, measures: Sequence[Measure], threshold: float) -> DataFrame:
+    """Score each value of readings with ``source_id, dt, area_lat, area_lon`` and the measures."""
+    recent = checkpoint(_with_recent_behaviour(readings, measures))
+    compared = checkpoint(_with_normal_level(recent, measures))
+    spreads = _each(measures, "spread", lambda m: _median(f"abs({m}_level - {m}_normal)"))
+    spreads |= _each(measures, "pace", lambda m: _median(f"{m}_step"))
+    chances = _aggregate(recent, [], _each(measures, "chance", _repeat_chance)).first()
+    evidence = ", ".join(map(_evidence, measures, chances))
+    fault = f"""CASE WHEN impossible THEN IF(convertible, 'wrong_unit', 'out_of_range')
                      WHEN stuck >= {threshold} THEN 'stuck'
-                     WHEN deviation >= {threshold} AND 2 * jump >= abs(level - normal) THEN 'spike'
+                     WHEN spike >= {threshold} THEN 'spike'
                      WHEN deviation >= {threshold} THEN 'outlier' END"""
     return (
-        compared.join(spreads, list(SENSOR))
-        .join(repeat_rates, ["feed", "measure"])
-        .withColumns(
-            {
-                "impossible": F.expr("value NOT BETWEEN lowest AND highest"),
-                "deviation": F.expr("abs(level - normal) / greatest(spread, noise)"),
-                # The normal deviate that is as improbable as so many repeats in a row.
-                "stuck": F.expr("IF(changes = 0, sqrt(-2 * repeats * ln(repeat_rate)), 0D)"),
-            }
-        )
-        .select(
-            "feed",
-            "source_id",
+        join_on_keys(compared, _aggregate(compared, SENSOR, spreads), SENSOR)
+        .selectExpr(*SENSOR, "dt", f"inline(array({evidence}))")
+        .dropna(subset="value")
+        .selectExpr(
+            *SENSOR,
             "dt",
             "measure",
             "value",
-            F.when(F.expr("logarithmic AND normal IS NOT NULL"), from_log(F.col("normal")))
-            .otherwise(F.col("normal"))
-            .alias("expected"),
-            F.expr(f"greatest(deviation, stuck, IF(impossible, {threshold}D, 0D)) AS score"),
-            F.expr(fault).alias("fault"),
+            "expected",
+            f"IF(impossible, {IMPOSSIBLE_SCORE}D, greatest(deviation, spike, stuck)) AS score",
+            f"{fault} AS fault",
         )
     )
 
@@ -161,16 +171,21 @@ def sensor_anomaly_scores(
 ) -> DataFrame:
     """Score every air and weather value against its sensor's history and its neighbours.
 
-    One row per reading and measure gives the ``expected`` value and a ``score``. From
-    ``threshold`` on, ``fault`` says wrong_unit, out_of_range, stuck, spike or, for a lasting
-    departure, outlier. Medians keep the faults themselves from shifting what counts as normal.
+    One row per reading and measure gives the ``expected`` value and a ``score`` in robust standard
+    deviations. From ``threshold`` on, ``fault`` says wrong_unit, out_of_range, stuck, spike or,
+    for a lasting departure, outlier. Medians keep the faults from shifting what counts as normal.
     """
-    weather = weather_readings(
-        spark, source_dir, "latitude", "longitude", *(m.name for m in WEATHER_MEASURES)
-    )
-    air = air_readings(spark, source_dir, "lat", "lon", *(m.name for m in AIR_MEASURES))
-    values = {
-        "weather": _long_form(weather, "city_id", "latitude", "longitude", WEATHER_MEASURES),
-        "air": _long_form(air, "station_id", "lat", "lon", AIR_MEASURES),
+    feeds = {
+        "weather": (weather_readings, "city_id", "latitude", "longitude", WEATHER_MEASURES),
+        "air": (air_readings, "station_id", "lat", "lon", AIR_MEASURES),
     }
-    return score_sensors(labelled(values, "feed"), threshold)
+
+    def score(feed: str) -> DataFrame:
+        read, source, lat, lon, measures = feeds[feed]
+        names = [measure.name for measure in measures]
+        area = (f"round({lat}) AS area_lat", f"round({lon}) AS area_lon")
+        readings = read(spark, source_dir, lat, lon, *names)
+        sensors = readings.selectExpr(f"{source} AS source_id", "dt", *area, *names)
+        return score_sensors(sensors, measures, threshold)
+
+    return labelled(dict(zip(feeds, run_together(spark, score, feeds))), "feed")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import utc_now, wall_clock
+from milieu.runtime import single_row
 from milieu.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,7 +61,6 @@ def record_scores(
         F.struct(F.lit(name).alias("metric"), F.lit(value).cast("double").alias("value"))
         for name, value in scores.items()
     ]
-    rows = warehouse.spark.range(0, 1, numPartitions=1).select(
-        F.lit(model).alias("model"), wall_clock(utc_now()).alias("scored_at"), F.inline(F.array(*entries))
-    )
+    run = single_row(warehouse.spark, model=F.lit(model), scored_at=wall_clock(utc_now()))
+    rows = run.select("*", F.inline(F.array(*entries)))
     warehouse.table("model_scores", SCORES_SCHEMA).append(rows)

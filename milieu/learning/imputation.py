@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milieu.functions.clock import wall_clock
 from milieu.learning.fitting import fit_linear, from_log, record_scores, to_log
 from milieu.models import air
+from milieu.operators.joins import join_on_keys
 from milieu.plans.datasets import air_readings
 from milieu.runtime import checkpoint
 from milieu.sources.warehouse import Warehouse
@@ -42,7 +43,7 @@ def pm25_imputation(
     means = [F.avg(f"log_{name}").alias(f"usual_{name}") for name in indicators]
     overall = readings.where("training").agg(*means).fillna(0.0).first().asDict()
     usual = readings.where("training").groupBy("station_id").agg(*means)
-    compared = readings.join(usual, "station_id", "left").fillna(overall)
+    compared = join_on_keys(readings, usual, ["station_id"], "left").fillna(overall)
 
     def departure(name: str, where: str = "true") -> str:
         return f"IF({where}, coalesce(log_{name} - usual_{name}, 0D), 0D)"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milieu.plans.snapshots.reports import read_pairs
+from milieu.runtime import single_row
 
 WEATHER_TERMS = ("temperature", "humidity", "pressure", "wind_speed")
 # Terms count as collinear if their correlation matrix has an eigenvalue below this.
@@ -45,7 +46,7 @@ def least_squares(rows: DataFrame, terms: Sequence[str], target: str) -> DataFra
     fit = _solve(np.array(means), np.reshape(covariances, (len(names), -1))) if varied else None
     coefficients, r2 = fit or ([None] * len(names), None)
     table = F.arrays_zip(F.lit(["intercept", *terms]), F.lit(coefficients).cast("array<double>"))
-    return rows.sparkSession.range(0, 1, numPartitions=1).select(
+    return single_row(rows.sparkSession).select(
         F.inline(table).alias("term", "coefficient"),
         F.lit(count).cast("bigint").alias("pairs"),
         F.lit(r2).cast("double").alias("r2"),

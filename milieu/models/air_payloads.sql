@@ -26,7 +26,8 @@ WITH nodes AS (
     FROM nodes
 ), numbers AS (
     SELECT batch_id, pos, ingested_at, payload, lat::DOUBLE AS latitude, lon::DOUBLE AS longitude,
-        TRY_CAST(TRY_CAST(COLUMNS('^(station_id|dt|aqi|lat|lon|iaqi_.*)$') AS DECIMAL(38, 0)) AS BIGINT)
+        TRY_CAST(TRY_CAST(COLUMNS('^(station_id|dt|aqi|lat|lon|iaqi_.*)$') AS DECIMAL(38, 0))
+            AS BIGINT)
     FROM numerals
 )
 SELECT station_id, dt, make_timestamp(dt * 1000000) AS dt_utc,

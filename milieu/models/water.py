@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import iso_date
+from milieu.operators.joins import look_up
 from milieu.operators.names import match_cities
 
 COMMUNE = "nomcommuneprinc"
@@ -33,7 +34,7 @@ def with_city(
     ``rows`` is read twice.
     """
     matches = match_cities(rows.select(COMMUNE).distinct(), COMMUNE, cities, aliases, exact=exact)
-    return rows.join(matches.select(COMMUNE, "city").dropna(), COMMUNE)
+    return look_up(rows, matches.select(COMMUNE, "city").dropna(), [COMMUNE])
 
 
 def clean(

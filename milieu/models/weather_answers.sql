@@ -9,7 +9,8 @@ WITH nodes AS (
     WHERE feed = 'weather' AND outcome = 'usable'
 ), numerals AS (
     SELECT batch_id, city, started_at, body, weather_main, weather_description,
-        trim(nullif(regexp_extract(COLUMNS('temperature|feels_like|humidity|pressure|wind')::VARCHAR,
+        trim(nullif(regexp_extract(
+            COLUMNS('temperature|feels_like|humidity|pressure|wind')::VARCHAR,
             '^(-?[0-9][-+.0-9eE]*|"-?[0-9]+([.][0-9]+)?")$'), ''), '"')
     FROM nodes
 )

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milieu.operators.profiling import union_by_name
+from milieu.operators.joins import join_on_keys
+from milieu.operators.unions import union_by_name
 from milieu.runtime import checkpoint
 
 
@@ -48,7 +49,7 @@ def clip_outliers(
         unsettled = moments.where(
             _is_outlier("lowest", deviations) | _is_outlier("highest", deviations)
         )
-        survivors = tallies.join(unsettled, list(keys)).where(~_is_outlier("value", deviations))
+        survivors = join_on_keys(tallies, unsettled, keys).where(~_is_outlier("value", deviations))
         tallies = checkpoint(survivors.select(*keys, "value", "count"))
     return (
         _moments(union_by_name(history), [*keys, "passes"])

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milieu.operators.joins import join_on_keys
 from milieu.runtime import checkpoint
 
 
@@ -23,14 +24,14 @@ def _lowest_neighbours(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Move each edge's lower end on to that node's own lowest neighbour."""
     onward = _lowest_neighbours(edges, keys).withColumnRenamed("high", "low")
-    return edges.join(onward, [*keys, "low"], "left").selectExpr(
+    return join_on_keys(edges, onward, [*keys, "low"], "left").selectExpr(
         *keys, "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
     )
 
 
 def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hang a node and all its lower neighbours on the lowest of them."""
-    return edges.join(_lowest_neighbours(edges, keys), [*keys, "high"]).selectExpr(
+    return join_on_keys(edges, _lowest_neighbours(edges, keys), [*keys, "high"]).selectExpr(
         *keys,
         "IF(low = lowest, high, low) AS high",
         "lowest AS low",
@@ -62,4 +63,4 @@ def with_components(members: DataFrame, edges: DataFrame, keys: Sequence[str] =
         "component", F.coalesce("component", "node")
     )
     sizes = labelled.groupBy(*keys, "component").agg(F.count("*").alias("component_size"))
-    return labelled.join(sizes, [*keys, "component"])
+    return join_on_keys(labelled, sizes, [*keys, "component"])

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milieu.operators.latest import join_on_keys
+from milieu.operators.joins import join_on_keys
 from milieu.operators.ordered import with_range_slices, with_running_total
 from milieu.runtime import checkpoint
 

@@ -6,21 +6,30 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milieu.operators.unnest import batch_payloads
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def shape_of(payload: Column) -> Column:
-    """A payload's JSON text with every string value emptied and every number made 0.
+def unnest_shapes(raw: DataFrame) -> DataFrame:
+    """One row per payload of the raw batches: ``batch_id, ingested_at, pos, shape``.
 
+    A shape is the payload's JSON with every string value emptied and every number made 0.
     Billions of payloads share comparatively few shapes, which can be grouped like any text.
     """
-    keys_and_signs = rf'(?:[^"0-9-]++|{_STRING}:)*+'
+    keys_and_signs = rf'(?:[^"0-9-]++|{_STRING}\s*+:)*+'
     next_value = rf'\G({keys_and_signs})(?:(?=(")){_STRING}|[-+.0-9eE]++)'
-    marked = F.regexp_replace(F.to_json(payload), next_value, r"$1$2$2\0")
-    return F.replace(marked, F.lit('""0'), F.lit('""'))
+    # One pass makes a number 0 and a string ""0; the strings then lose their digit again.
+    marked = F.regexp_replace("raw_json", next_value, r"$1$2$2\0")
+    shapes = F.from_json(F.replace(marked, F.lit('""0'), F.lit('""')), "array<string>")
+    return raw.select(
+        "batch_id",
+        "ingested_at",
+        F.posexplode(F.when(batch_payloads(raw).isNotNull(), shapes)).alias("pos", "shape"),
+    ).withColumn("shape", F.expr("""decode(shape, NULL, 'null', '', '""', shape)"""))
 
 
 def _leaves(shape: str) -> Iterator[tuple[str, str]]:

@@ -23,17 +23,3 @@ def first_rows(
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep one whole row per key, that with the highest ``version``. Nulls group like values."""
     return first_rows(rows, keys, [F.desc(name) for name in version], 1, "_rank").drop("_rank")
-
-
-def join_on_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join in which null equals null, keeping the keys of ``left``."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
-def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is not stored. Unlike ``NOT IN``, a null blocks only itself."""
-    return join_on_keys(incoming, stored.select(*keys), keys, "left_anti")

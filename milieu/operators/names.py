@@ -14,16 +14,18 @@ from milieu.runtime import checkpoint
 
 
 def _first_city(keyed_cities: DataFrame, key: str) -> DataFrame:
-    return keyed_cities.groupBy(key).agg(F.min("ord").alias("ord"))
+    # Spark would size this by the city list and might broadcast it, though it is far larger.
+    first = keyed_cities.groupBy(key).agg(F.min(F.struct("ord", "city")).alias("first"))
+    return first.select(key, "first.*").hint("merge")
 
 
 def _fragments(cities: DataFrame) -> DataFrame:
     """Every non-empty substring of every lower-cased city name."""
     return (
-        cities.selectExpr("ord", "lower(city) AS name")
-        .selectExpr("ord", "name", "explode(sequence(1, length(name))) AS first")
-        .selectExpr("ord", "name", "first", "explode(sequence(first, length(name))) AS last")
-        .selectExpr("ord", "substring(name, first, last - first + 1) AS fragment")
+        cities.selectExpr("ord", "city", "lower(city) AS name")
+        .withColumn("start", F.expr("explode(sequence(1, length(name)))"))
+        .withColumn("stop", F.expr("explode(sequence(start, length(name)))"))
+        .withColumn("fragment", F.expr("substring(name, start, stop - start + 1)"))
     )
 
 
@@ -36,16 +38,17 @@ def match_cities(
     listed city that contains it, ignoring case but nothing else; with ``exact``, that equals it.
     Null and empty names match nothing, and no row is added or lost.
     """
-    keyed = cities.selectExpr("ord", "lower(city) AS fragment") if exact else _fragments(cities)
+    keyed = cities.withColumn("fragment", F.lower("city")) if exact else _fragments(cities)
     first = _first_city(keyed.where("fragment != ''"), "fragment")
     kind = F.expr(
         """CASE WHEN city IS NULL THEN 'none' WHEN replacement IS NOT NULL THEN 'alias'
                 WHEN fragment = lower(city) THEN 'exact' ELSE 'substring' END"""
     )
+    replacements = aliases.selectExpr(f"alias_name AS {column}", "city AS replacement")
     return (
-        names.join(aliases.selectExpr(f"alias_name AS {column}", "city AS replacement"), column, "left")
+        names.join(replacements, column, "left")
         .withColumn("fragment", F.lower(F.coalesce("replacement", column)))
-        .join(first.join(cities.select("ord", "city"), "ord").drop("ord"), "fragment", "left")
+        .join(first, "fragment", "left")
         .select(*names.columns, "city", kind.alias("match_kind"))
     )
 
@@ -82,7 +85,6 @@ def closest_cities(names: DataFrame, column: str, cities: DataFrame) -> DataFram
         .join(_first_city(_edit_keys(listed), "edit_key"), "edit_key")
         .withColumn("distance", F.col("edit_key").contains("*").cast("int"))
         .groupBy(*names.columns)
-        .agg(F.min(F.struct("distance", "ord")).alias("best"))
-        .join(listed, F.col("best.ord") == F.col("ord"))
-        .select(*names.columns, "city", "best.distance")
+        .agg(F.min(F.struct("distance", "ord", "city")).alias("best"))
+        .select(*names.columns, "best.city", "best.distance")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import period_of
-from milieu.operators.latest import join_on_keys
+from milieu.operators.joins import join_on_keys
 from milieu.runtime import checkpoint
 
 SLICE = "_slice"

@@ -6,30 +6,19 @@ that come from data may hold dots or differ only by case.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
 from milieu.operators.distribution import QUARTILES, summarize_values
+from milieu.operators.unions import labelled
+from milieu.runtime import single_row
 
 STATISTICS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
-def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate tables, keeping repeats; a column that one of them lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
-def labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Concatenate tables under a first column ``label`` that tells where each row came from."""
-    return union_by_name(
-        rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()
-    )
-
-
 def _by_position(rows: DataFrame) -> DataFrame:
     """Rename the columns to ``c0``, ``c1``, ... and turn NaN into null."""
     cells = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
@@ -46,7 +35,7 @@ def _by_position(rows: DataFrame) -> DataFrame:
 def _column_list(rows: DataFrame) -> DataFrame:
     """``position, column_name`` for every column, even if the table is empty."""
     names = F.posexplode(F.lit(rows.columns)).alias("position", "column_name")
-    return rows.sparkSession.range(0, 1, numPartitions=1).select(names)
+    return single_row(rows.sparkSession).select(names)
 
 
 def _aggregate_columns(rows: DataFrame, figures: Callable[[str], str]) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from milieu.functions.geo import cartesian_km, chord_km, distance_km
 from milieu.operators.components import with_components
-from milieu.operators.profiling import union_by_name
+from milieu.operators.joins import join_on_keys
+from milieu.operators.unions import union_by_name
 from milieu.runtime import checkpoint
 
 # A cell with more distinct positions than this is split instead of being compared point by point.
@@ -75,12 +76,16 @@ def _judge(visits: DataFrame, search: Sequence[str], chord: float) -> DataFrame:
 
 
 def _compare(
-    visits: DataFrame, members: DataFrame, on: Sequence[str], search: Sequence[str], radius_km: float
+    visits: DataFrame,
+    members: DataFrame,
+    on: Sequence[str],
+    search: Sequence[str],
+    radius_km: float,
 ) -> DataFrame:
     """Measure the distance from each visiting probe to every position of a small cell."""
     points = members.withColumnsRenamed({"lat": "target_lat", "lon": "target_lon"}).drop(*_AXES)
     return (
-        visits.join(points, list(on))
+        join_on_keys(visits, points, on)
         .withColumn("distance_km", distance_km("lat", "lon", "target_lat", "target_lon"))
         .where(F.col("distance_km") <= radius_km)
         .selectExpr(
@@ -121,7 +126,7 @@ def nearest_within(
         findings = [_compare(visits, members, [*keys, "cell"], search, radius_km)]
     else:
         findings = []
-        visits = visits.join(boxes, [*keys, "cell"])
+        visits = join_on_keys(visits, boxes, [*keys, "cell"])
         while True:
             visits = checkpoint(_judge(visits, search, chord))
             crowded = (F.col("positions") > capacity) & F.lit(edge > _SLACK_KM)
@@ -140,7 +145,8 @@ def nearest_within(
                 .join(deeper.select(*groups, "parent").distinct(), [*groups, "parent"], "left_semi")
                 .withColumn("cell", _cell(edge))
             )
-            visits = deeper.join(_boxes(members, [*groups, "parent", "cell"]), [*groups, "parent"])
+            children = _boxes(members, [*groups, "parent", "cell"])
+            visits = join_on_keys(deeper, children, [*groups, "parent"])
 
     return (
         union_by_name(findings)
@@ -166,7 +172,7 @@ def with_zones(
     edge = (chord_km(radius_km) - _SLACK_KM) / math.sqrt(3)
     celled = checkpoint(_located(points).withColumn("cell", _cell(edge)).drop(*_AXES))
     nodes = celled.groupBy(*keys, "cell").agg(F.min(id_column).alias("node"))
-    members = checkpoint(celled.join(nodes, [*keys, "cell"]).drop("cell"))
+    members = checkpoint(join_on_keys(celled, nodes, [*keys, "cell"]).drop("cell"))
     positions = members.select(*keys, "lat", "lon", "node").distinct()
     targets = members.selectExpr(*keys, "lat", "lon", "node AS other", "node AS target_id")
     reached = nearest_within(

@@ -13,6 +13,8 @@ from milieu.functions.json_values import parse_document
 NO_VALUES = "boolean"
 # Beyond this many columns a wide table is of no use, and the long form should be read instead.
 MAX_WIDE_COLUMNS = 10_000
+# Half of what a variant can hold.
+_SURELY_PARSABLE_BYTES = 64 << 20
 
 
 def _document(rows: DataFrame, text: str, outline: str) -> Column:
@@ -34,8 +36,14 @@ def with_payload(rows: DataFrame, text: str, outline: str = NO_VALUES) -> DataFr
 
 
 def batch_payloads(raw: DataFrame, outline: str = NO_VALUES) -> Column:
-    """A raw batch's payloads, each of type ``outline``; null if its text is no JSON array."""
-    return _document(raw, "raw_json", f"array<{outline}>")["value"]
+    """A raw batch's payloads, each of type ``outline``; null if its text is no JSON array.
+
+    Spark also gives null for a document too large to parse. That would lose a poll unnoticed,
+    so it is an error here.
+    """
+    refusal = f"""IF(octet_length(raw_json) > {_SURELY_PARSABLE_BYTES},
+                     raise_error(concat('Cannot parse the oversized batch ', batch_id)), NULL)"""
+    return F.coalesce(_document(raw, "raw_json", f"array<{outline}>")["value"], F.expr(refusal))
 
 
 def unnest_batches(raw: DataFrame, outline: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: air_readings
 WITH ranked AS (
     SELECT reading_date,
-        row_number() OVER (PARTITION BY reading_date ORDER BY sum(aqi) / count(*) DESC, station_id) AS rank_no,
+        row_number() OVER (PARTITION BY reading_date ORDER BY sum(aqi) / count(*) DESC, station_id)
+            AS rank_no,
         station_id, avg(aqi) AS aqi_mean, count(*) AS readings
     FROM air_readings
     WHERE aqi IS NOT NULL

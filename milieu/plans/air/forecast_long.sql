@@ -6,7 +6,8 @@ WITH series AS (
 ), nodes AS (
     SELECT idx, dt, pollutant, pos, entry->>'$.day' AS day, entry->'$.avg' AS avg_value,
         entry->'$.max' AS max_value, entry->'$.min' AS min_value
-    FROM (SELECT *, (generate_subscripts(days, 1) - 1)::INT AS pos, unnest(days) AS entry FROM series)
+    FROM (SELECT *, (generate_subscripts(days, 1) - 1)::INT AS pos, unnest(days) AS entry
+        FROM series)
 )
 SELECT idx, dt, pollutant, pos,
     CASE WHEN regexp_full_match(day, '\d{4}-\d\d-\d\d') THEN TRY_CAST(day AS DATE) END AS jour,

@@ -92,11 +92,17 @@ def forecast_long(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def attributions_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the data providers that every air reading credits, as often as it names them."""
+    return air.unnest_providers(air_readings(spark, source_dir, "providers")).selectExpr(
+        "station_id AS idx", "dt", *air.PROVIDER_COLUMNS
+    )
+
+
 def station_providers(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the data providers to credit for each station, and over which period."""
     return (
-        air.unnest_providers(air_readings(spark, source_dir, "providers"))
-        .selectExpr("station_id AS idx", "dt", *air.PROVIDER_COLUMNS)
+        attributions_long(spark, source_dir)
         .distinct()
         .groupBy("idx", *air.PROVIDER_COLUMNS)
         .agg(

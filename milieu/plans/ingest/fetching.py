@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milieu.models.responses import Endpoints, plan_requests
+from milieu.functions.clock import utc_now, wall_clock
+from milieu.models.responses import FEEDS, Endpoints, plan_requests
+from milieu.runtime import single_row
 from milieu.sources.inputs import SCHEMAS, read_input
 from milieu.sources.transport import Transport, recorded_feeds
 from milieu.sources.warehouse import Warehouse
@@ -24,6 +27,19 @@ def request_plan(
     return plan_requests(read_input(spark, source_dir, "cities"), endpoints)
 
 
+def _record_runs(
+    warehouse: Warehouse, batch_id: int, started_at: datetime, failure: str | None
+) -> None:
+    runs = single_row(
+        warehouse.spark,
+        batch_id=F.lit(batch_id).cast("bigint"),
+        started_at=wall_clock(started_at),
+        finished_at=wall_clock(utc_now()),
+        failure=F.lit(failure).cast("string"),
+    ).withColumn("feed", F.explode(F.lit(list(FEEDS))))
+    warehouse.parted("poll_runs", SCHEMAS["poll_runs"]).write_part(runs, batch_id)
+
+
 def fetch_feeds(
     spark: SparkSession,
     source_dir: str,
@@ -33,23 +49,28 @@ def fetch_feeds(
     endpoints: Endpoints = Endpoints(),
     batch_id: int | None = None,
 ) -> DataFrame:
-    """Send one poll's requests and store the answers in ``api_responses``.
+    """Send one poll's requests, and store the answers and the run as input for the other jobs.
 
-    A failed request is a row like any other. ``batch_id`` defaults to the current half hour, and
-    a poll that is stored already is not sent again. Without a ``transport``, the latest stored
-    responses of the source folder are replayed.
+    A failed request is a row of ``api_responses`` like any other. ``batch_id`` defaults to the
+    current half hour, and a poll that is stored already is not sent again. Without a
+    ``transport``, the latest stored responses of the source folder are replayed.
     """
     if batch_id is None:
         batch_id = int(time.time() // POLL_SECONDS) * IDS_PER_HALF_HOUR
-    table = Warehouse(spark, target_dir).parted("api_responses", SCHEMAS["api_responses"])
+    warehouse = Warehouse(spark, target_dir)
+    table = warehouse.parted("api_responses", SCHEMAS["api_responses"])
     if batch_id not in table.parts():
         transport = transport or recorded_feeds(read_input(spark, source_dir, "api_responses"))
-        answers = transport(request_plan(spark, source_dir, endpoints=endpoints))
-        responses = answers.withColumns(
+        responses = transport(request_plan(spark, source_dir, endpoints=endpoints)).withColumns(
             {
                 "batch_id": F.lit(batch_id).cast("bigint"),
                 "body": F.make_valid_utf8(F.col("content").cast("string")),
             }
         )
-        table.write_part(responses, batch_id)
+        started_at, failure = utc_now(), "the answers could not be stored"
+        try:
+            table.write_part(responses, batch_id)
+            failure = None
+        finally:
+            _record_runs(warehouse, batch_id, started_at, failure)
     return table.read([batch_id]).select("ord", "city", "feed", "http_status", "body", "error_text")

@@ -12,7 +12,7 @@ from milieu.functions.clock import utc_now, wall_clock
 from milieu.functions.json_values import json_whole_of_each
 from milieu.models.fields import Field, outline, read_fields
 from milieu.models.responses import checked, pack_polls
-from milieu.operators.latest import new_rows
+from milieu.operators.joins import new_rows
 from milieu.operators.unnest import batch_payloads
 from milieu.runtime import cached
 from milieu.sources.inputs import RAW_SCHEMA, read_documents
@@ -91,5 +91,7 @@ def response_rejects(
     warehouse = Warehouse(spark, target_dir)
     with cached(checked(read_documents(spark, source_dir, "api_responses"))) as responses:
         warehouse.replace("usable_responses", responses.where("usable").drop("usable", "outcome"))
-        rejects = warehouse.replace("rejected_responses", responses.where("NOT usable").drop("usable"))
+        rejects = warehouse.replace(
+            "rejected_responses", responses.where("NOT usable").drop("usable")
+        )
     return rejects.selectExpr("batch_id", "feed", "city", "http_status", "outcome AS reason")

@@ -8,7 +8,8 @@ WITH batches AS (
     WHERE table_name IN ('weather_raw', 'air_raw') AND batch_id IS NOT NULL
     GROUP BY ALL
 )
-SELECT table_name, batch_id, coalesce(copies, 0) AS stored_rows, coalesce(entries, 0) AS log_entries,
+SELECT table_name, batch_id, coalesce(copies, 0) AS stored_rows,
+    coalesce(entries, 0) AS log_entries,
     CASE WHEN copies IS NULL THEN 'lost' WHEN entries IS NULL THEN 'unlogged'
          WHEN copies > 1 THEN 'stored_twice' ELSE 'logged_twice' END AS finding
 FROM batches FULL JOIN entered USING (table_name, batch_id)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import HOUR, cut_to, seconds_between
-from milieu.models.responses import TOO_MANY_REQUESTS, checked
+from milieu.models.responses import FEEDS, TOO_MANY_REQUESTS, checked
 from milieu.operators.distribution import summarize_values
-from milieu.operators.profiling import labelled, union_by_name
+from milieu.operators.unions import labelled, union_by_name
 from milieu.sources.inputs import RAW_TABLES, read_documents, read_input
 from milieu.sources.warehouse import Warehouse
 
@@ -76,6 +76,32 @@ def feed_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def poll_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show for every listed city and feed whether the polls reach it.
+
+    ``state`` is never_polled, never_answered, failing (the latest request failed) or answering.
+    """
+    polled = (
+        checked(read_documents(spark, source_dir, "api_responses"))
+        .groupBy("city", "feed")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if("usable").alias("usable"),
+            F.expr("max(started_at) FILTER (WHERE usable)").alias("last_usable_at"),
+            F.max_by("usable", "batch_id").alias("answering"),
+        )
+    )
+    state = """CASE WHEN requests = 0 THEN 'never_polled' WHEN usable = 0 THEN 'never_answered'
+                    WHEN answering THEN 'answering' ELSE 'failing' END AS state"""
+    return (
+        read_input(spark, source_dir, "cities")
+        .withColumn("feed", F.explode(F.lit(list(FEEDS))))
+        .join(polled, ["city", "feed"], "left")
+        .fillna(0, ["requests", "usable"])
+        .selectExpr("ord", "city", "feed", "requests", "usable", "last_usable_at", state)
+    )
+
+
 def last_loads(load_log: DataFrame) -> DataFrame:
     """Each table's latest entry in a load log, with its number of loads and rows in all."""
     return (

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import utc_now, wall_clock
-from milieu.operators.profiling import labelled
+from milieu.operators.unions import labelled, union_by_name
 from milieu.plans.air.tables import rebuild_air
 from milieu.plans.ingest.landing import Landing, land_polls
 from milieu.plans.weather.tables import rebuild_weather
-from milieu.runtime import run_together
-from milieu.sources.inputs import read_documents, read_input
+from milieu.runtime import run_together, single_row
+from milieu.sources import paths
+from milieu.sources.inputs import read_documents, read_input, table_path
 from milieu.sources.warehouse import Warehouse
 
 _REBUILDS = {"weather": rebuild_weather, "air": rebuild_air}
@@ -22,7 +25,7 @@ def scheduled_refresh(
 ) -> DataFrame:
     """Land the new weather and air polls, then rebuild both clean tables from the whole history.
 
-    The history is the source folder's raw tables, which are only read, plus what this and
+    The history is any raw tables of the source folder, which are only read, plus what this and
     earlier runs landed in the target. Every stage can be repeated, so a stopped run is simply
     started again. Each run, failed or not, adds a row to ``refresh_runs``. The result has one row
     per clean row, whose ``measure`` is the temperature or the air quality index.
@@ -31,14 +34,17 @@ def scheduled_refresh(
     responses = read_documents(spark, source_dir, "api_responses")
     landings: dict[str, Landing] = {}
 
+    def given_history(feed: str, read: Callable[..., DataFrame]) -> list[DataFrame]:
+        path = table_path(source_dir, f"{feed}_raw")
+        given = source_dir.rstrip("/") != warehouse.root and paths.exists(spark, path)
+        return [read(spark, source_dir, f"{feed}_raw")] if given else []
+
     def land(feed: str) -> None:
-        history = read_input(spark, source_dir, f"{feed}_raw")
-        landings[feed] = land_polls(responses, feed, warehouse, history)
+        landings[feed] = land_polls(responses, feed, warehouse, *given_history(feed, read_input))
 
     def rebuild(feed: str) -> DataFrame:
-        history = read_documents(spark, source_dir, f"{feed}_raw")
-        landed = landings[feed].table.read().select(*history.columns)
-        return _REBUILDS[feed](history.unionByName(landed), warehouse)
+        history = [landings[feed].table.read(), *given_history(feed, read_documents)]
+        return _REBUILDS[feed](union_by_name(history), warehouse)
 
     started_at, succeeded = utc_now(), False
     try:
@@ -47,11 +53,12 @@ def scheduled_refresh(
         succeeded = True
     finally:
         usable = sum(landing.payloads for landing in landings.values())
-        run = spark.range(0, 1, numPartitions=1).select(
-            wall_clock(started_at).alias("started_at"),
-            F.lit(int(succeeded)).alias("status"),
-            F.lit((utc_now() - started_at).total_seconds()).alias("duration_seconds"),
-            F.lit(usable).cast("bigint").alias("usable_responses"),
+        run = single_row(
+            spark,
+            started_at=wall_clock(started_at),
+            status=F.lit(int(succeeded)),
+            duration_seconds=F.lit((utc_now() - started_at).total_seconds()),
+            usable_responses=F.lit(usable).cast("bigint"),
         )
         warehouse.table("refresh_runs", run.schema).append(run)
 

@@ -2,7 +2,9 @@
 WITH answers AS (
     SELECT batch_id, city, feed,
         trim(nullif(regexp_extract((payload->if(feed = 'air', '$.data.idx', '$.id'))::VARCHAR,
-            '^(-?[0-9][-+.0-9eE]*|"-?[0-9]+([.][0-9]+)?")$'), ''), '"')::DECIMAL(38, 0)::BIGINT AS source_id,
+            '^(-?[0-9][-+.0-9eE]*|"-?[0-9]+([.][0-9]+)?")$'), ''),
+                '"')
+            ::DECIMAL(38, 0)::BIGINT AS source_id,
         payload->>if(feed = 'air', '$.data.city.name', '$.name') AS source_name
     FROM checked_responses
     WHERE feed IN ('weather', 'air')

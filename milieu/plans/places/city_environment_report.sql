@@ -2,7 +2,8 @@
 WITH weather AS (
     SELECT city, avg(temperature) AS temperature_mean FROM bundle_answers GROUP BY city
 ), air AS (
-    SELECT city, avg(aqi) AS aqi_mean, count(*) FILTER (aqi > 100) AS bad FROM air_answers GROUP BY city
+    SELECT city, avg(aqi) AS aqi_mean, count(*) FILTER (aqi > 100) AS bad FROM air_answers
+        GROUP BY city
 ), water AS (
     SELECT city, count(*) AS sampled, max(sample_date) AS last_sample_date,
         count(*) FILTER (plvconformitebacterio = 'N' OR plvconformitechimique = 'N') AS failed

@@ -12,8 +12,9 @@ from milieu.models import snapshots, water
 from milieu.models.fields import Field, outline, read_fields
 from milieu.models.responses import FEEDS, RESPONSE_KEYS, USABLE, with_outcome
 from milieu.operators.components import with_components
+from milieu.operators.joins import join_on_keys
 from milieu.operators.names import match_cities
-from milieu.operators.profiling import union_by_name
+from milieu.operators.unions import union_by_name
 from milieu.plans.datasets import city_lists, weather_readings
 from milieu.plans.snapshots.tables import read_answers
 from milieu.runtime import checkpoint
@@ -54,7 +55,7 @@ def city_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("responses").alias("total"),
         F.expr("min_by(source_id, struct(-responses, source_id))").alias("main_id"),
     )
-    return sources.join(totals, ["city", "feed"]).selectExpr(
+    return join_on_keys(sources, totals, ["city", "feed"]).selectExpr(
         *sources.columns, "responses / total AS share", "source_id = main_id AS is_main"
     )
 
@@ -73,7 +74,7 @@ def place_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     def links(*shared: str) -> DataFrame:
         holders = sightings.select("node", *shared).dropna()
         lowest = holders.groupBy(*shared).agg(F.min("node").alias("other"))
-        return holders.join(lowest, list(shared)).select("node", "other")
+        return join_on_keys(holders, lowest, shared).select("node", "other")
 
     edges = union_by_name([links("name"), links("latitude", "longitude")])
     return with_components(sightings.select("node").distinct(), edges).selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milieu.functions.bands import BAD_AIR
 from milieu.functions.clock import HOUR, epoch_seconds
 from milieu.models import air
+from milieu.operators.joins import join_on_keys
 from milieu.operators.latest import keep_latest
 from milieu.operators.ordered import asof_join
 from milieu.operators.spatial import nearest_within, with_zones
@@ -65,7 +66,7 @@ def air_weather_asof(
 
     stations = _last_positions(readings, "station_id")
     places = _last_positions(weather, "city_id").withColumnRenamed("city_id", "target_id")
-    nearest = stations.join(nearest_within(stations, places, radius_km), ["lat", "lon"])
+    nearest = join_on_keys(stations, nearest_within(stations, places, radius_km), ["lat", "lon"])
     placed = readings.drop("lat", "lon").join(
         checkpoint(nearest.selectExpr("station_id", "target_id AS city_id")), "station_id", "left"
     )

@@ -1,6 +1,7 @@
 -- uses: weather_readings
 WITH RECURSIVE sightings AS (
-    SELECT DISTINCT city_id, nullif(city_name, '') AS name, latitude, longitude FROM weather_readings
+    SELECT DISTINCT city_id, nullif(city_name, '') AS name, latitude, longitude
+        FROM weather_readings
 ), links AS (
     SELECT a.city_id, b.city_id AS other FROM sightings a JOIN sightings b USING (name)
     UNION

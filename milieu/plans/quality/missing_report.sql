@@ -1,7 +1,8 @@
 -- uses: weather_clean, air_clean
 WITH cells AS (
     SELECT 'weather_clean' AS table_name, *
-    FROM (SELECT COLUMNS(*) IS NULL FROM weather_clean) UNPIVOT (gap FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*) IS NULL FROM weather_clean)
+        UNPIVOT (gap FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'air_clean', *
     FROM (SELECT COLUMNS(*) IS NULL FROM air_clean) UNPIVOT (gap FOR column_name IN (COLUMNS(*)))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from milieu.operators.profiling import (
     completeness,
     describe,
-    labelled,
     missing_by_column,
     numeric_columns,
     value_ranges,
 )
+from milieu.operators.unions import labelled
 from milieu.plans.datasets import air_rows, clean_tables, weather_rows
 
 

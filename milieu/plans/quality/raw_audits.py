@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from milieu.models import air, weather
 from milieu.models.fields import PAYLOAD_VERSION
-from milieu.operators.json_shapes import leaves_of, shape_of
-from milieu.operators.profiling import labelled
+from milieu.operators.json_shapes import leaves_of, unnest_shapes
+from milieu.operators.unions import labelled
 from milieu.operators.unnest import unnest_batches
 from milieu.sources.inputs import read_documents
 
@@ -54,10 +54,7 @@ def payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     No keys are assumed. Payloads are counted by shape, and only the distinct shapes are walked.
     """
     shapes = {
-        feed: unnest_batches(read_documents(spark, source_dir, f"{feed}_raw"), "variant")
-        .withColumn("shape", shape_of(F.col("payload")))
-        .drop("payload")
-        .distinct()
+        feed: unnest_shapes(read_documents(spark, source_dir, f"{feed}_raw")).distinct()
         for feed in ("weather", "air")
     }
     return (
@@ -87,7 +84,9 @@ def reading_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         labelled({feed: rows.dropna().distinct() for feed, rows in values.items()}, "feed")
         .groupBy(*measurement, "value")
-        .agg(F.count("*").alias("times"), F.min(version).alias("first"), F.max(version).alias("last"))
+        .agg(
+            F.count("*").alias("times"), F.min(version).alias("first"), F.max(version).alias("last")
+        )
         .groupBy(*measurement)
         .agg(
             F.sum("times").alias("deliveries"),

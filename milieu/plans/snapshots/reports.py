@@ -17,6 +17,9 @@ from milieu.plans.snapshots.tables import AIR, read_answers
 from milieu.runtime import checkpoint
 from milieu.sources.inputs import read_documents, read_input
 
+# The World Health Organization's 2021 guideline levels for 24-hour means, in µg/m³.
+DAILY_GUIDELINES = {"pm2_5": 15.0, "pm10": 45.0, "no2": 25.0, "so2": 40.0, "co": 4000.0}
+
 
 def read_pairs(spark: SparkSession, source_dir: str, *fields: str) -> DataFrame:
     """Some fields of the polls and cities for which all three feeds gave a usable answer."""
@@ -150,5 +153,35 @@ def provider_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     totals = cells.groupBy("band").agg(F.sum("pairs").alias("band_pairs"))
     return cells.join(totals, "band").selectExpr(
-        "band", "aqi_openweather", "pairs", "city_count", "pairs / band_pairs AS share", "pm2_5_mean"
+        "band",
+        "aqi_openweather",
+        "pairs",
+        "city_count",
+        "pairs / band_pairs AS share",
+        "pm2_5_mean",
+    )
+
+
+def guideline_exceedances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the UTC days on which a city's modelled pollution was above a health guideline.
+
+    A day's mean is that of its hourly means, so an hour polled often weighs no more than the
+    others. Negative values are the provider's mark of a failed measure and are ignored.
+    """
+    guideline = F.map_from_arrays(F.lit([*DAILY_GUIDELINES]), F.lit([*DAILY_GUIDELINES.values()]))
+    return (
+        read_answers(spark, source_dir, ["pollution"], "components")
+        .selectExpr(
+            "city",
+            "date(pollution_started_at) AS day",
+            "hour(pollution_started_at) AS hour",
+            "explode(components) AS (component, value)",
+        )
+        .where(F.col("component").isin(*DAILY_GUIDELINES) & (F.col("value") >= 0))
+        .groupBy("city", "day", "component", "hour")
+        .agg(F.avg("value").alias("value"))
+        .groupBy("city", "day", "component")
+        .agg(F.count("*").alias("hours"), F.avg("value").alias("daily_mean"))
+        .withColumn("guideline", F.try_element_at(guideline, F.col("component")))
+        .where("daily_mean > guideline")
     )

@@ -7,7 +7,8 @@ WITH collected AS (
     SELECT 'openweather', batch_id, city, timestamp, temperature FROM bundle_answers
 )
 SELECT source,
-    (row_number() OVER (PARTITION BY source ORDER BY batch_id, ord NULLS LAST, city))::INT AS row_no,
+    (row_number() OVER (PARTITION BY source ORDER BY batch_id, ord NULLS LAST, city))::INT
+        AS row_no,
     batch_id, city, timestamp, measure, count(*) OVER (PARTITION BY source) AS total_rows
 FROM collected LEFT JOIN cities USING (city)
 QUALIFY row_no <= 5

@@ -1,7 +1,8 @@
 -- uses: commune_matches
 WITH folded AS (
     SELECT DISTINCT name,
-        nullif(trim(regexp_replace(strip_accents(lower(name)), '[^a-z0-9]+', ' ', 'g')), '') AS plain
+        nullif(trim(regexp_replace(strip_accents(lower(name)), '[^a-z0-9]+', ' ', 'g')), '')
+            AS plain
     FROM (SELECT commune AS name FROM commune_matches UNION SELECT city FROM cities)
 )
 SELECT commune, c.city, levenshtein(a.plain, b.plain)::INT AS distance, samples

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milieu.models import water
+from milieu.operators.joins import join_on_keys
 from milieu.operators.latest import keep_latest
+from milieu.operators.ordered import SLICE, with_neighbours, with_range_slices
 from milieu.plans.datasets import city_lists
 from milieu.plans.increments import split_into_runs
 from milieu.runtime import cached, checkpoint, run_together
@@ -146,3 +148,48 @@ def water_release_merge(
     for _, downloaded in split_into_runs(archives, "downloaded_at", cutoffs):
         current = merge_releases(downloaded, warehouse)
     return current
+
+
+def water_release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the samples that each republished archive added, dropped, corrected or left alone.
+
+    An archive is compared with the previous readable one of the same link, by sample and network.
+    """
+    origin = ("archive_id", "url")
+    archives = read_documents(spark, source_dir, "water_archives")
+    unpacked = checkpoint(unpack_archives(archives, RELEASE_COLUMNS, origin))
+    readable = audits_of(unpacked, origin).where("outcome = 'read'").select(*origin)
+    sliced = with_range_slices(readable, ["url"], ["archive_id"])
+    releases = (
+        with_neighbours(sliced, ["url"], "archive_id", F.col(SLICE), ["archive_id"])
+        .selectExpr(*origin, "previous.archive_id AS previous_id")
+        .dropna()
+    )
+    sides = releases.withColumn("holder", F.explode(F.array("archive_id", "previous_id")))
+    versions = (
+        samples_of(unpacked)
+        .dropna(subset=SAMPLE_KEYS)
+        .select(
+            F.col("archive_id").alias("holder"),
+            *SAMPLE_KEYS,
+            F.struct("member", "row_no", F.struct(*RELEASE_COLUMNS).alias("cells")).alias("row"),
+        )
+    )
+    compared = (
+        join_on_keys(versions, sides, ["holder"])
+        .groupBy("archive_id", *SAMPLE_KEYS)
+        .agg(
+            F.expr("max(IF(holder = previous_id, row, NULL)).cells AS old"),
+            F.expr("max(IF(holder = archive_id, row, NULL)).cells AS new"),
+        )
+    )
+    tests = {
+        "added": "old IS NULL",
+        "dropped": "new IS NULL",
+        "corrected": "old != new",
+        "unchanged": "old = new",
+    }
+    changes = compared.groupBy("archive_id").agg(
+        *(F.count_if(F.expr(test)).alias(name) for name, test in tests.items())
+    )
+    return releases.join(changes, "archive_id", "left").fillna(0)

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from milieu.functions.clock import utc_now, wall_clock
 from milieu.models import water
-from milieu.operators.latest import new_rows
+from milieu.operators.joins import new_rows
 from milieu.plans.datasets import city_lists
 from milieu.plans.water.catalog import fresh_resources, stored_downloads
-from milieu.runtime import checkpoint
+from milieu.runtime import checkpoint, single_row
+from milieu.sources import paths
 from milieu.sources.archives import AUDIT_SCHEMA, audits_of, samples_of, unpack_archives
 from milieu.sources.catalog import FIRST_LOAD_SINCE
 from milieu.sources.downloads import download
-from milieu.sources.inputs import SCHEMAS, read_input
+from milieu.sources.inputs import SCHEMAS, read_input, table_path
 from milieu.sources.transport import Transport
 from milieu.sources.warehouse import PartedTable, Warehouse
 
@@ -117,7 +118,7 @@ def water_incremental_load(
     """
     warehouse = Warehouse(spark, target_dir)
     load_log = warehouse.parted("load_log", SCHEMAS["load_log"])
-    if not load_log.parts():
+    if not load_log.parts() and paths.exists(spark, table_path(source_dir, "load_log")):
         load_log.write_part(read_input(spark, source_dir, "load_log"), 0)
     water_load_time = F.when(F.col("table_name") == WATER_TABLE, F.col("loaded_at"))
     last_id, last_time = load_log.read().agg(F.max("load_id"), F.max(water_load_time)).first()
@@ -125,12 +126,13 @@ def water_incremental_load(
     since = last_time or FIRST_LOAD_SINCE
     load = load_fresh_archives(spark, source_dir, warehouse, since, transport)
 
-    entry = spark.range(0, 1, numPartitions=1).select(
-        F.lit((last_id or 0) + 1).cast("bigint").alias("load_id"),
-        F.lit(WATER_TABLE).alias("table_name"),
-        F.lit(None).cast("bigint").alias("batch_id"),
-        wall_clock(utc_now()).alias("loaded_at"),
-        F.lit(load.row_count).cast("bigint").alias("row_count"),
+    entry = single_row(
+        spark,
+        load_id=F.lit((last_id or 0) + 1).cast("bigint"),
+        table_name=F.lit(WATER_TABLE),
+        batch_id=F.lit(None).cast("bigint"),
+        loaded_at=wall_clock(utc_now()),
+        row_count=F.lit(load.row_count).cast("bigint"),
     )
     load_log.write_part(entry, load.part)
     return load.table.read([load.part])

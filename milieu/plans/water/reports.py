@@ -138,7 +138,9 @@ def approx_water_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             *(_distinct_sketch(column).alias(name) for name, column in counted.items()),
         )
-        .withColumn("period", F.expr("explode(array(month, substring_index(month, '-', 1), 'all'))"))
+        .withColumn(
+            "period", F.expr("explode(array(month, substring_index(month, '-', 1), 'all'))")
+        )
         .groupBy("period")
         .agg(
             F.sum("row_count").alias("row_count"),

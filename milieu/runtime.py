@@ -10,12 +10,17 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -24,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="milieu-")
     if context.getCheckpointDir() is None:
@@ -38,9 +43,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _activate(spark: SparkSession) -> None:
+    """Give a new thread its session.
+
+    Without one, Spark files a cached plan under the default JSON settings and never finds it.
+    """
+    sessions = spark._jvm.org.apache.spark.sql.SparkSession
+    if sessions.getActiveSession().isEmpty():
+        sessions.setActiveSession(spark._jsparkSession)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block that writes them several times."""
+    _activate(rows.sparkSession)
     rows.persist()
     try:
         yield rows
@@ -58,6 +74,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
 
 
+def single_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """One row of literals, made without the Python workers that ``createDataFrame`` starts."""
+    return spark.range(0, 1, numPartitions=1).withColumns(values).drop("id")
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

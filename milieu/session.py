@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from milieu.runtime import is_single_machine
+
 # Results never depend on these; they only make the jobs faster or tidier.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +25,13 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On a cluster, streaming state outgrows the executors' memory and belongs on their disks.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -30,4 +39,8 @@ def build_session(
 ) -> SparkSession:
     """Return a session; without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("milieu").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not is_single_machine(spark):
+        for name, value in CLUSTER_SETTINGS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark

@@ -55,9 +55,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def input_columns(name: str) -> list[str]:
+    """The declared columns of an input table, without any that its folders' names add."""
+    return [column.split()[0] for column in SCHEMAS[name].split(",")]
+
+
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan an input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return table.selectExpr(*input_columns(name))
 
 
 def read_documents(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

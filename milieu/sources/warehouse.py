@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from milieu.operators.latest import new_rows
+from milieu.operators.joins import new_rows
 from milieu.runtime import shared_folder
 from milieu.sources import paths
 from milieu.sources.inputs import table_path
@@ -133,7 +133,7 @@ class Table:
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Give each partition few files, and a hot partition several writers."""
         rows = self._aligned(rows)
-        return rows.hint("rebalance", self.partition) if self.partition not in (None, PART) else rows
+        return rows if self.partition in (None, PART) else rows.hint("rebalance", self.partition)
 
     def _swap_in(self, rows: DataFrame, replaced: set[str]) -> None:
         # Spark leaves a partition alone when it gets no rows. Such a one still has its marker

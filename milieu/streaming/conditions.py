@@ -11,7 +11,7 @@ from milieu.models.responses import RESPONSE_KEYS, USABLE
 from milieu.models.snapshots import POLL_KEYS, typed_answers
 from milieu.operators.latest import keep_latest
 from milieu.operators.ordered import SLICE, with_neighbours, with_range_slices
-from milieu.operators.profiling import union_by_name
+from milieu.operators.unions import union_by_name
 from milieu.plans.increments import EVENT_DAY, daily_table
 from milieu.runtime import cached
 from milieu.sources.warehouse import Warehouse

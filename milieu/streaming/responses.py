@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milieu.functions.clock import WEEK, cut_to, epoch_seconds
 from milieu.models.responses import RESPONSE_KEYS, TOO_MANY_REQUESTS, USABLE, with_outcome
 from milieu.operators.ordered import collapse_runs
-from milieu.operators.profiling import union_by_name
+from milieu.operators.unions import union_by_name
 from milieu.plans.increments import EVENT_DAY, daily_table
 from milieu.runtime import cached, run_together
 from milieu.sources.warehouse import Warehouse

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from milieu.sources import paths
-from milieu.sources.inputs import SCHEMAS, read_input, table_path
+from milieu.sources.inputs import SCHEMAS, input_columns, read_input, table_path
 from milieu.sources.warehouse import Warehouse
 
 # A backlog is worked off in this many deliveries, or in more if it has very many files.
@@ -41,8 +41,14 @@ def read_stream(source_dir: str, name: str, warehouse: Warehouse) -> DataFrame:
             paths.touch(spark, f"{folder}/_COMPLETE")
     files = [child for child in paths.child_names(spark, folder) if child[0] not in "._"]
     per_delivery = min(math.ceil(len(files) / DELIVERIES) or cores, MAX_FILES_PER_CORE * cores)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_delivery)
-    return reader.parquet(folder)
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("maxFilesPerTrigger", per_delivery)
+        # By default, a file moved in with a date a week behind the others would be ignored.
+        .option("maxFileAge", "36500d")
+        .parquet(folder)
+        .selectExpr(*input_columns(name))
+    )
 
 
 def run_stream(

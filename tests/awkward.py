@@ -134,7 +134,8 @@ def api_responses() -> list[dict]:
             response(poll, "air", "Avrone", air_payload(aqi=aqi), start=start, took=poll / 7),
             response(poll, "weather", "Avrone", weather_payload(poll % 2, temp=poll, wind=wind),
                      start=start + 100 * poll),
-            response(poll, "pollution", "Avrone", pollution_payload(poll % 2), start=start + 0.5),
+            response(poll, "pollution", "Avrone", pollution_payload(poll % 2, no2=20 * poll - 41),
+                     start=start + 0.5),
         ]
     indicators = {"pm25": {"v": "1"}, "PM25": {"v": 2}, "a.`b": {}, "bare": 3, "nil": None}
     unusual = air_payload("8", geo=(1e-5, "12345678.9", "x"), iaqi=indicators, attributions=[{}])
@@ -190,7 +191,7 @@ LOAD_LOG = [
 
 def water_archives() -> list[tuple]:
     quirky = (
-        "﻿\r\nnomcommuneprinc,pourcentdebit,conclusionprel,referenceprel,cdreseau\r\n"
+        "\ufeff\r\nnomcommuneprinc,pourcentdebit,conclusionprel,referenceprel,cdreseau\r\n"
         '\r\nAVRONE,"NA"," a, ""b""\r\nc\\",0001,001\r\nHAVRE (LE),N/A,NULL,0003,\r\n,,,,\r\n'
     )
     good = "0001,001,TOUL,2025-01-01,ok,C,C,C,C"
@@ -235,10 +236,12 @@ def catalog_pages() -> list[tuple]:
 def water_samples() -> list[dict]:
     names = [
         "AVRONE", "TOUL", "TOUL-VILLE", "AILLEURS", "HAVRE (LE)", "havre (le)", "", None, ".*", "_",
-        " AVRONE", "AVRONE 15", "AVRONES", "AVRNE", "AXRONE", "AVORNE", "LE HÂVRE", "TOULE",
+        " AVRONE", "AVRONE 15", "AVRONES", "AVRNE", "AXRONE", "AVORNE", "LE HA\u0302VRE", "TOULE",
         "SAINT ELOI L ILE", "ÉLOI", "*", "X" * 5000,
     ]
-    verdicts = [("N", "C"), ("S", "S"), ("C", "N"), ("c", None), ("C", "D"), ("C", "C"), ("N", None)]
+    verdicts = [
+        ("N", "C"), ("S", "S"), ("C", "N"), ("c", None), ("C", "D"), ("C", "C"), ("N", None)
+    ]
     dates = ["2024-02-30", "2024-3-01", "2024-03-01 ", "2024-03-01\n", "0000-01-01", None]
     return [
         *(sample(name) for name in names * 2),

@@ -52,7 +52,7 @@ def csv_members(content: bytes | None) -> dict[str, list[list[str]]] | None:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         for name, data in {name: archive.read(name) for name in archive.namelist()}.items():
             if "PLV" in name:
-                text = io.StringIO(data.decode().removeprefix("﻿"), newline="")
+                text = io.StringIO(data.decode().removeprefix("\ufeff"), newline="")
                 members[name] = [record for record in csv.reader(text, strict=True) if record]
     except (zipfile.BadZipFile, UnicodeDecodeError, csv.Error):
         return None
@@ -76,7 +76,9 @@ def archive_rows(archives: list[dict]) -> list[dict]:
 
 
 def water_rows(source_dir: str, archives: list[dict] | None = None, *keep: str) -> list[dict]:
-    listed = [row["city"] for row in sorted(input_rows(source_dir, "cities"), key=lambda c: c["ord"])]
+    listed = [
+        row["city"] for row in sorted(input_rows(source_dir, "cities"), key=lambda c: c["ord"])
+    ]
     aliases = {row["alias_name"]: row["city"] for row in input_rows(source_dir, "city_aliases")}
     if archives is None:
         archives = input_rows(source_dir, "water_archives")
@@ -85,5 +87,7 @@ def water_rows(source_dir: str, archives: list[dict] | None = None, *keep: str)
         name = aliases.get(row[water.COMMUNE], row[water.COMMUNE])
         if cities := [city for city in listed if name and name.lower() in city.lower()]:
             renamed = {new: row[old] for old, new in water.RENAMES.items()}
-            rows.append(renamed | {"CITY_NAME": cities[0]} | {column: row[column] for column in keep})
+            rows.append(
+                renamed | {"CITY_NAME": cities[0]} | {column: row[column] for column in keep}
+            )
     return rows

@@ -79,6 +79,10 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(source_dir: str, sql: str) -> list[dict[str, Any]]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -103,7 +107,9 @@ def _same(actual: Any, expected: Any) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(actual, dict) and isinstance(expected, dict):
-        return actual.keys() == expected.keys() and all(_same(actual[k], expected[k]) for k in actual)
+        return actual.keys() == expected.keys() and all(
+            _same(actual[k], expected[k]) for k in actual
+        )
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     return type(actual) is type(expected) and actual == expected

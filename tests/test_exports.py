@@ -9,17 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from milieu import jobs
-from milieu.models import air, water, weather
 from milieu.functions.json_values import json_text
+from milieu.models import air, water, weather
 from milieu.sources.exports import read_csv, write_csv
 from tests import brute_force
 from tests.support import assert_same_rows, input_rows, sql_rows, tuples
 
-TEXT_COLUMNS = {f.name for f in (*weather.FIELDS, *air.FIELDS) if f.read is json_text} | {*water.COLUMNS}
+TEXT_COLUMNS = {
+    f.name for f in (*weather.FIELDS, *air.FIELDS) if f.read is json_text
+} | {*water.COLUMNS}
 
 
 def clean_tables(source_dir):
-    tables = {name: sql_rows(source_dir, name) for name in ("weather_clean", "air_clean", "dim_city")}
+    tables = {
+        name: sql_rows(source_dir, name) for name in ("weather_clean", "air_clean", "dim_city")
+    }
     return tables | {"water_clean": brute_force.water_rows(source_dir)}
 
 
@@ -32,7 +36,9 @@ def csv_records(folder):
 
 
 @pytest.mark.parametrize(
-    ("export", "unfilled"), [(jobs.export_clean_csv, (None, "")), (jobs.export_clean_parquet, (None,))]
+    ("export", "unfilled"), [
+        (jobs.export_clean_csv, (None, "")), (jobs.export_clean_parquet, (None,))
+    ]
 )
 def test_control_totals_equal_those_of_the_tables(spark, source_dir, export, unfilled):
     expected = []
@@ -40,7 +46,9 @@ def test_control_totals_equal_those_of_the_tables(spark, source_dir, export, unf
         for number, name in enumerate(rows[0], start=1):
             values = [row[name] for row in rows if row[name] not in unfilled]
             length = sum(map(len, values)) if name in TEXT_COLUMNS else None
-            expected.append((table, name.upper(), number, len(rows), len(values), len({*values}), length))
+            expected.append(
+                (table, name.upper(), number, len(rows), len(values), len({*values}), length)
+            )
     assert tuples(export(spark, source_dir)) == sorted(expected)
 
 
@@ -68,8 +76,24 @@ def test_raw_export_restores_every_batch(spark, source_dir, target_dir):
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
-    texts = [" a ", "a,b", 'say "a"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#a", "\ta", "TEXT", "é😀"]
-    rows = spark.createDataFrame([(text, text) for text in [*texts, None]], "text string, other string")
+    texts = [
+        " a ",
+        "a,b",
+        'say "a"',
+        '""',
+        "a\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "#a",
+        "\ta",
+        "TEXT",
+        "é😀",
+    ]
+    rows = spark.createDataFrame(
+        [(text, text) for text in [*texts, None]], "text string, other string"
+    )
     write_csv(rows, str(tmp_path / "out"))
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), rows.schema), rows)
     cells = [record[0] for record in csv_records(tmp_path / "out") if record[1] != "OTHER"]

@@ -86,7 +86,9 @@ def test_iso_times_need_an_offset(spark):
 
 def test_french_dates(spark):
     expected = {"1 août 2025": date(2025, 8, 1), "29 FÉVRIER 2024": date(2024, 2, 29)}
-    invalid = ["1er août 2025", "31 février 2025", "1 aout 2025", "011 mai 2025", "1 mai 25", "1 mai"]
+    invalid = [
+        "1er août 2025", "31 février 2025", "1 aout 2025", "011 mai 2025", "1 mai 25", "1 mai"
+    ]
     check(spark, clock.french_date(F.split("x", " ")), expected | dict.fromkeys(invalid))
 
 

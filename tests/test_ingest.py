@@ -13,7 +13,15 @@ from milieu.plans.ingest import refresh
 from milieu.sources.transport import AccessKey, HttpTransport, Reply, http_get
 from tests import brute_force
 from tests.builders import air_payload, batch, response, weather_payload
-from tests.support import assert_same_rows, input_rows, rows_of, sql_rows, stored, tuples, write_inputs
+from tests.support import (
+    assert_same_rows,
+    input_rows,
+    rows_of,
+    sql_rows,
+    stored,
+    tuples,
+    write_inputs,
+)
 
 INGESTS = {
     "weather": (jobs.weather_ingest, "place_ids", ("id",)),
@@ -91,13 +99,17 @@ def test_refresh_equals_a_rebuild_from_history_and_new_polls(spark, source_dir,
             "city_name": row["city_name"],
             "measure": brute_force.number(row[measure]),
         }
-        for feed, source, measure in (("weather", "city_id", "temperature"), ("air", "station_id", "aqi"))
+        for feed, source, measure in (
+            ("weather", "city_id", "temperature"), ("air", "station_id", "aqi")
+        )
         for row in sql_rows(whole, f"{feed}_clean")
     ]
     assert_same_rows(jobs.scheduled_refresh(spark, source_dir), expected)
 
 
-def test_refresh_resumes_after_a_stop_and_feeds_the_reports(spark, tmp_path, target_dir, monkeypatch):
+def test_refresh_resumes_after_a_stop_and_feeds_the_reports(
+    spark, tmp_path, target_dir, monkeypatch
+):
     source = write_inputs(
         tmp_path,
         weather_raw=[batch(1, weather_payload(temp=1.0))],
@@ -164,7 +176,9 @@ def test_access_key_is_sent_to_its_host_and_shown_nowhere(monkeypatch):
     transport = HttpTransport(access_keys={"a.example": AccessKey("key", "MADE_UP_KEY")}, send=send)
     urls = ["https://a.example/x?q=1", "https://a.example/fail", "https://b.example/fail"]
     answers = [transport._answer(url) for url in urls]
-    assert sent == [f"{urls[0]}&key=not%2Fa%2Freal%2Fkey", f"{urls[1]}?key=not%2Fa%2Freal%2Fkey", urls[2]]
+    assert sent == [
+        f"{urls[0]}&key=not%2Fa%2Freal%2Fkey", f"{urls[1]}?key=not%2Fa%2Freal%2Fkey", urls[2]
+    ]
     assert "real" not in repr(answers)
 
 

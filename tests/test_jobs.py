@@ -1,14 +1,20 @@
 """What holds for all jobs: empty input, the shape of their plans, and the command line."""
 
 import inspect
+import json
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from milieu import cli, jobs
 from milieu.models import air, snapshots, weather
 from milieu.sources.inputs import read_input
-from tests.support import tuples, write_inputs
+from milieu.sources.transport import HttpTransport, Reply
+from tests.builders import air_payload, weather_payload
+from tests.support import plan_of, tuples, write_inputs
 
 # Reports that describe their tables or terms keep those rows even without data.
 ROWS_WITHOUT_DATA = {
@@ -26,15 +32,10 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-def plan_of(frame, capsys):
-    frame.explain()
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize("name", jobs.__all__)
-def test_empty_input_gives_an_empty_result(spark, empty_dir, name, capsys):
+def test_empty_input_gives_an_empty_result(spark, empty_dir, name):
     result = getattr(jobs, name)(spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result, capsys))
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
     assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
@@ -47,17 +48,17 @@ def test_empty_input_gives_an_empty_result(spark, empty_dir, name, capsys):
         ("api_responses", lambda rows: snapshots.paired_answers(rows, ["aqi", "temperature"])),
     ],
 )
-def test_core_tables_take_one_parse_and_one_shuffle(spark, sample_dir, table, transform, capsys):
-    plan = plan_of(transform(read_input(spark, sample_dir, table)), capsys)
+def test_core_tables_take_one_parse_and_one_shuffle(spark, sample_dir, table, transform):
+    plan = plan_of(transform(read_input(spark, sample_dir, table)))
     assert plan.count("parseJson") == plan.count("Exchange") == plan.count("FileScan") == 1
     assert "Python" not in plan
     assert re.search("Exchange.*partial", plan, re.DOTALL | re.IGNORECASE)
 
 
-def test_feed_filter_and_columns_reach_the_scan(spark, sample_dir, capsys):
+def test_feed_filter_and_columns_reach_the_scan(spark, sample_dir):
     responses = read_input(spark, sample_dir, "api_responses")
     answers = snapshots.poll_answers(responses, ["air"], ["aqi"])
-    scan = plan_of(answers.select("city", "aqi"), capsys).split("FileScan")[1]
+    scan = plan_of(answers.select("city", "aqi")).split("FileScan")[1]
     assert "EqualTo(feed,air)" in scan
     assert "started_at" not in scan
 
@@ -74,9 +75,41 @@ def test_every_job_is_a_documented_command():
     commands = cli.build_parser().format_help()
     for name in jobs.__all__:
         assert name in commands
-        assert list(inspect.signature(getattr(jobs, name)).parameters)[:2] == ["spark", "source_dir"]
+        assert list(
+            inspect.signature(getattr(jobs, name)).parameters
+        )[:2] == ["spark", "source_dir"]
 
 
 def test_command_line_passes_options_and_writes_the_result(spark, sample_dir, target_dir):
     cli.main(["aqi_histogram", sample_dir, "--bins", "4", "--output", target_dir])
     assert tuples(spark.read.parquet(target_dir), "bin") == [(0,), (1,), (2,), (3,)]
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    program = "import pickle, sys; print(pickle.load(sys.stdin.buffer)._answer('x:y'))"
+    finished = subprocess.run(
+        [sys.executable, "-c", program],
+        input=cloudpickle.dumps(HttpTransport()),
+        cwd=tmp_path,
+        capture_output=True,
+        check=True,
+    )
+    assert b"not a web address" in finished.stdout
+
+
+def test_a_new_installation_goes_from_seed_to_reports(spark, tmp_path):
+    folder = str(tmp_path / "data")
+    bodies = {"weather?": weather_payload(), "/feed/": air_payload(), "pollution": {}}
+
+    def send(url, _):
+        return Reply(200, json.dumps(next(v for k, v in bodies.items() if k in url)).encode())
+
+    jobs.seed_cities(spark, folder)
+    transport = HttpTransport(requests_per_second=1000, send=send)
+    for poll in (1, 2):
+        jobs.fetch_feeds(spark, folder, folder, transport=transport, batch_id=poll)
+        refreshed = jobs.scheduled_refresh(spark, folder, folder)
+    assert tuples(refreshed, "feed", "measure") == [("air", 42.0), ("weather", 10.5)]
+    assert set(tuples(jobs.ingest_metrics(spark, folder), "status", "api_requests")) == {(1, 20)}
+    assert jobs.dim_station(spark, folder).count() == 1
+    assert jobs.stream_latest_conditions(spark, folder).count() == 20

@@ -28,7 +28,9 @@ def rhythm(station, hour):
 
 
 def test_regression_equals_numpy(spark, sample_dir):
-    pairs = frame(sample_dir, "air_answers").merge(frame(sample_dir, "bundle_answers"), on=["batch_id", "city"])
+    pairs = frame(sample_dir, "air_answers").merge(
+        frame(sample_dir, "bundle_answers"), on=["batch_id", "city"]
+    )
     pairs = pairs[["aqi", *WEATHER_TERMS]].dropna()
     design = np.column_stack([np.ones(len(pairs)), pairs[list(WEATHER_TERMS)]])
     coefficients, (residual,), *_ = np.linalg.lstsq(design, pairs.aqi)
@@ -55,7 +57,8 @@ def test_regression_without_a_unique_fit_is_null(spark, rows):
 
 
 def test_forecast_beats_no_change(spark, sample_dir, target_dir):
-    readings = frame(sample_dir, "air_readings").dropna(subset="aqi").set_index(["station_id", "dt"]).aqi
+    rated = frame(sample_dir, "air_readings").dropna(subset="aqi")
+    readings = rated.set_index(["station_id", "dt"]).aqi
     result = jobs.aqi_forecast_model(spark, sample_dir, target_dir).toPandas()
     assert len(result) == (readings.index.get_level_values("dt") >= CUTOFF).sum()
     later = readings.reindex(list(zip(result.station_id, result.dt + 6 * HOUR)))
@@ -69,7 +72,9 @@ def test_forecast_beats_no_change(spark, sample_dir, target_dir):
 def test_forecast_does_not_see_the_future(spark, tmp_path):
     def forecasts(folder, last_hours):
         payloads = [
-            air_payload(station, T0 + hour * HOUR, rhythm(station, hour) if hour < 75 else last_hours)
+            air_payload(
+                station, T0 + hour * HOUR, rhythm(station, hour) if hour < 75 else last_hours
+            )
             for station in range(3)
             for hour in range(90)
         ]
@@ -129,7 +134,8 @@ def test_each_station_is_in_the_cluster_of_its_nearest_mean(spark, source_dir):
     readings = frame(source_dir, "air_readings").dropna(subset="aqi")
     hourly = readings.groupby(["station_id", readings.dt_utc.dt.hour]).aqi.mean().unstack()
     hourly = hourly[(hourly.count(axis=1) >= 12) & (hourly.mean(axis=1) > 0)]
-    profiles = hourly.div(hourly.mean(axis=1), axis=0).reindex(columns=range(24)).fillna(1).to_numpy()
+    relative = hourly.div(hourly.mean(axis=1), axis=0)
+    profiles = relative.reindex(columns=range(24)).fillna(1).to_numpy()
 
     result = jobs.station_profile_clusters(spark, source_dir).toPandas().sort_values("station_id")
     assert list(result.station_id) == list(hourly.index)
@@ -149,7 +155,10 @@ def test_planted_faults_are_named_and_a_regional_smog_is_not(spark, tmp_path):
     for sensor in range(5):
         for hour in range(72):
             aqi = noise.randint(40, 60) * (5 if 50 <= hour < 56 else 1)
-            aqi = 600 if (sensor, hour) == (0, 10) else 47 if sensor == 1 and 20 <= hour < 32 else aqi
+            if (sensor, hour) == (0, 10):
+                aqi = 600
+            if sensor == 1 and 20 <= hour < 32:
+                aqi = 47
             air.append(air_payload(sensor, T0 + hour * HOUR, aqi, iaqi={}))
             temperature = noise.gauss(10, 1) + (273.15 if (sensor, hour) == (2, 40) else 0)
             weather.append(weather_payload(sensor, T0 + hour * HOUR, temperature))

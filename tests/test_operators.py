@@ -14,7 +14,8 @@ from milieu.operators import ordered, profiling, unnest
 from milieu.operators.clipping import clip_outliers
 from milieu.operators.components import connected_components
 from milieu.operators.distribution import histogram, summarize_values
-from milieu.operators.latest import keep_latest, new_rows
+from milieu.operators.joins import new_rows
+from milieu.operators.latest import keep_latest
 from milieu.operators.names import match_cities
 from milieu.operators.spatial import nearest_within, with_zones
 from milieu.sources.seed import alias_seed, city_seed
@@ -83,7 +84,9 @@ def test_neighbours_reach_across_slices(spark, series):
         times = [None, *(row[1] for row in rows), None]
         expected += [(key, *trio) for trio in zip(times[1:], times, times[2:])]
     rows = spark.createDataFrame(series, SERIES)
-    result = ordered.with_neighbours(rows, ["key"], "time", period_of("time", 10), ["time", "value"])
+    result = ordered.with_neighbours(
+        rows, ["key"], "time", period_of("time", 10), ["time", "value"]
+    )
     assert tuples(result, "key", "time", "previous.time", "next.time") == expected
 
 
@@ -132,13 +135,17 @@ def test_trailing_sums_exclude_the_far_end(spark, series):
 
 
 def test_asof_join_takes_the_last_row_within_tolerance(spark, series, chance):
-    probes = [(n, chance.choice([0, 1, 1, 9, None]), chance.randint(-320, 320) / 2) for n in range(300)]
+    probes = [
+        (n, chance.choice([0, 1, 1, 9, None]), chance.randint(-320, 320) / 2) for n in range(300)
+    ]
     expected = []
     for number, key, asked in probes:
         near = [(t, v) for k, t, v in series if k == key and 0 <= asked - t <= 5]
         expected.append((number, *(near[-1] if near else (None, None))))
     left = spark.createDataFrame([*probes, (300, 0, None)], "number int, key int, asked double")
-    result = ordered.asof_join(left, spark.createDataFrame(series, SERIES), ["key"], "asked", "time", 5)
+    result = ordered.asof_join(
+        left, spark.createDataFrame(series, SERIES), ["key"], "asked", "time", 5
+    )
     assert tuples(result, "number", "time", "value") == [*expected, (300, None, None)]
 
 
@@ -191,7 +198,9 @@ def test_clipping_repeats_until_nothing_is_removed(spark, chance):
             kept, passes = inliers, passes + 1
         deviation = statistics.stdev(kept) if len(kept) > 1 else None
         expected.append((key, len(kept), len(group) - len(kept), passes, np.mean(kept), deviation))
-    result = clip_outliers(spark.createDataFrame([*rows, (3, None)], "key int, x int"), ["key"], "x")
+    result = clip_outliers(
+        spark.createDataFrame([*rows, (3, None)], "key int, x int"), ["key"], "x"
+    )
     assert expected[0][3] > 2
     assert tuples(result) == [pytest.approx(row) for row in expected]
 
@@ -228,7 +237,9 @@ def test_nearest_and_count_equal_all_pairs(spark, chance, capacity):
 @pytest.mark.parametrize("capacity", [4, 1000])
 def test_zones_equal_the_components_of_all_pairs(spark, chance, capacity):
     points = [(n % 2, n, *at) for n, at in enumerate(scattered(chance, 40))]
-    edges = [(a[1], b[1]) for a in points for b in points if a[0] == b[0] and km(a[2:], b[2:]) <= 10]
+    edges = [
+        (a[1], b[1]) for a in points for b in points if a[0] == b[0] and km(a[2:], b[2:]) <= 10
+    ]
     zones = labels(range(len(points)), edges)
     expected = [(n, zone, list(zones.values()).count(zone)) for n, zone in zones.items()]
     rows = spark.createDataFrame(points, "day int, id bigint, lat double, lon double")

@@ -96,7 +96,9 @@ def test_rejected_payloads_are_quarantined_once(spark, awkward_dir, target_dir):
         jobs.weather_clean(spark, awkward_dir, target_dir)
     violations = sql_rows(awkward_dir, "weather_type_violations")
     quarantine = tuples(stored(spark, target_dir, "weather_quarantine"))
-    assert [row[:2] for row in quarantine] == sorted({(v["batch_id"], v["pos"]) for v in violations})
+    assert [row[:2] for row in quarantine] == sorted(
+        {(v["batch_id"], v["pos"]) for v in violations}
+    )
     assert '"temp":"warm"' in quarantine[0][2]
 
 

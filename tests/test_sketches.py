@@ -42,7 +42,9 @@ def test_distinct_counts_are_within_five_percent(spark, source_dir):
 
 
 def test_frequent_spellings_are_all_found_and_rare_ones_left_out(spark, source_dir):
-    counts = Counter(filter(None, (r["nomcommuneprinc"] for r in input_rows(source_dir, "water_samples"))))
+    counts = Counter(
+        filter(None, (r["nomcommuneprinc"] for r in input_rows(source_dir, "water_samples")))
+    )
     total = counts.total()
     result = jobs.frequent_communes(spark, source_dir).collect()
     assert {row.commune for row in result} >= {k for k, n in counts.items() if n >= 0.005 * total}

@@ -10,7 +10,15 @@ from milieu import jobs
 from milieu.models.snapshots import KNOWN_COMPONENTS, KNOWN_INDICATORS
 from tests import brute_force
 from tests.brute_force import dig, number, whole
-from tests.support import assert_same_rows, input_rows, rows_of, sql_rows, stored, tuples, write_inputs
+from tests.support import (
+    assert_same_rows,
+    input_rows,
+    rows_of,
+    sql_rows,
+    stored,
+    tuples,
+    write_inputs,
+)
 
 
 def air_records(source_dir):
@@ -19,7 +27,8 @@ def air_records(source_dir):
         data = dig(row["payload"], "data")
         if dig(row["payload"], "status") != "ok" or not isinstance(data, dict):
             continue
-        time, offset, geo = dig(data, "time", "s"), dig(data, "time", "tz"), dig(data, "city", "geo")
+        time, offset = dig(data, "time", "s"), dig(data, "time", "tz")
+        geo = dig(data, "city", "geo")
         indicators = data.get("iaqi", {}).items()
         records.append(
             {
@@ -125,7 +134,9 @@ def test_profile_equals_numpy(spark, source_dir):
     expected = []
     for source, table in (("aqicn", air_wide), ("openweather", weather_pollution_wide)):
         rows = table(source_dir)
-        columns = {name: [r[name] for r in rows if r[name] is not None] for name in list(rows[0])[1:]}
+        columns = {
+            name: [r[name] for r in rows if r[name] is not None] for name in list(rows[0])[1:]
+        }
         filled = sum(map(len, columns.values())) / (len(rows) * len(columns))
         for name, values in columns.items():
             figures = [None] * len(names)
@@ -154,7 +165,9 @@ def test_cities_come_in_rank_order(spark, sample_dir, many_slices):
 
 
 def test_scatter_sample_is_balanced_faithful_and_repeatable(spark, sample_dir, tmp_path):
-    bands = {(row["batch_id"], row["city"]): row["band"] for row in sql_rows(sample_dir, "air_answers")}
+    bands = {
+        (row["batch_id"], row["city"]): row["band"] for row in sql_rows(sample_dir, "air_answers")
+    }
     pairs = [tuple(row.values()) for row in sql_rows(sample_dir, "aqi_vs_temperature")]
     pairs = [(*pair, bands[pair[:2]]) for pair in pairs if None not in pair]
     drawn = tuples(jobs.scatter_sample(spark, sample_dir))

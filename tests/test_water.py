@@ -28,7 +28,9 @@ def latest_downloads(source_dir, links):
 
 def test_cards_are_read_whatever_their_markup(spark, awkward_dir):
     cards = jobs.catalog_resources(spark, awkward_dir)
-    assert tuples(cards.where("page_id = 1 AND pos = 2"), "title", "card_text", "href", "updated") == [
+    assert tuples(
+        cards.where("page_id = 1 AND pos = 2"), "title", "card_text", "href", "updated"
+    ) == [
         (
             "dis-5.zip",
             "dis-5.zip\nFichier revu ici le 05 AOÛT 2025\nA & B < 9\nVoir",
@@ -36,7 +38,9 @@ def test_cards_are_read_whatever_their_markup(spark, awkward_dir):
             date(2025, 8, 5),
         )
     ]
-    assert tuples(cards.where("updated IS NULL"), "page_id", "pos") == [(4, 0), (4, 1), (5, 0), (6, 1)]
+    assert tuples(
+        cards.where("updated IS NULL"), "page_id", "pos"
+    ) == [(4, 0), (4, 1), (5, 0), (6, 1)]
     assert tuples(cards.where("title IS NULL"), "card_text", "href") == [("", None)]
     assert cards.count() == 14
 
@@ -72,13 +76,17 @@ def test_downloads_are_saved_byte_for_byte(spark, source_dir, target_dir):
             digest = hashlib.sha256(row["zip_bytes"]).hexdigest()
             expected.append((href, "downloaded", row["file_name"], len(row["zip_bytes"]), digest))
     assert tuples(jobs.fetch_archives(spark, source_dir, target_dir)) == expected
-    saved = [hashlib.sha256(f.read_bytes()).hexdigest() for f in Path(target_dir, "downloads").iterdir()]
+    saved = [
+        hashlib.sha256(f.read_bytes()).hexdigest() for f in Path(target_dir, "downloads").iterdir()
+    ]
     assert sorted(saved) == sorted(row[4] for row in expected if row[4])
 
 
 def test_downloaded_folder_loads_and_cannot_be_escaped(spark, tmp_path):
     names = ("dis-1.zip", "dis-2.zip", "dis-3.zip")
-    source = write_inputs(tmp_path, cities=awkward.CITIES, catalog_pages=[page(1, *map(card, names))])
+    source = write_inputs(
+        tmp_path, cities=awkward.CITIES, catalog_pages=[page(1, *map(card, names))]
+    )
     content, target = sample_archive(LINE), tmp_path / "entrepôt à 100%"
 
     def send(url, _):
@@ -94,7 +102,9 @@ def test_downloaded_folder_loads_and_cannot_be_escaped(spark, tmp_path):
 
 def test_archive_rows_and_audit(spark, source_dir, target_dir):
     archives = input_rows(source_dir, "water_archives")
-    assert_same_rows(jobs.archive_rows(spark, source_dir, target_dir), brute_force.archive_rows(archives))
+    assert_same_rows(
+        jobs.archive_rows(spark, source_dir, target_dir), brute_force.archive_rows(archives)
+    )
 
     audits = []
     for row in archives:
@@ -104,7 +114,9 @@ def test_archive_rows_and_audit(spark, source_dir, target_dir):
             outcome = "skipped"
         if outcome == "read":
             tables = members.values()
-            lacking = [n for n in water.SOURCE_COLUMNS if any(n not in table[0] for table in tables)]
+            lacking = [
+                n for n in water.SOURCE_COLUMNS if any(n not in table[0] for table in tables)
+            ]
             figures = len(tables), sum(len(table) - 1 for table in tables), sorted(lacking)
         audits.append((row["archive_id"], row["file_name"], outcome, *figures))
     assert tuples(jobs.archive_audit(spark, source_dir)) == sorted(audits)
@@ -183,3 +195,22 @@ def test_releases_merge_to_the_latest_row_however_they_are_run(spark, source_dir
     assert_same_rows(jobs.water_release_merge(spark, source_dir, target_dir, cutoffs=()), expected)
     keyless = sum(len(held) for key, held in versions.items() if None in key)
     assert stored(spark, target_dir, "water_quarantine").count() == keyless
+
+
+def test_release_changes_compare_successive_archives_of_a_link(spark, source_dir):
+    expected, previous = [], {}
+    for row in sorted(input_rows(source_dir, "water_archives"), key=lambda row: row["archive_id"]):
+        if not (brute_force.is_wanted(row) and brute_force.csv_members(row["zip_bytes"])):
+            continue
+        lines = sorted(brute_force.archive_rows([row]), key=lambda r: (r["member"], r["row_no"]))
+        new = {(r["referenceprel"], r["cdreseau"]): [r[n] for n in RELEASE_COLUMNS] for r in lines}
+        new = {key: cells for key, cells in new.items() if None not in key}
+        if row["url"] in previous:
+            old_id, old = previous[row["url"]]
+            both = old.keys() & new.keys()
+            same = sum(old[key] == new[key] for key in both)
+            counts = len(new) - len(both), len(old) - len(both), len(both) - same, same
+            expected.append((row["archive_id"], row["url"], old_id, *counts))
+        previous[row["url"]] = row["archive_id"], new
+    assert any(counts[5] for counts in expected)
+    assert tuples(jobs.water_release_changes(spark, source_dir)) == expected
