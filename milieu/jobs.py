@@ -36,7 +36,12 @@ from milieu.plans.ingest.monitoring import (
 from milieu.plans.ingest.refresh import scheduled_refresh
 from milieu.plans.places.identities import city_crosswalk, city_environment_report, place_clusters
 from milieu.plans.places.neighbours import air_weather_asof, nearest_station, pollution_zones
-from milieu.plans.quality.exports import export_clean_csv, export_clean_parquet, export_raw_csv
+from milieu.plans.quality.exports import (
+    export_clean_csv,
+    export_clean_parquet,
+    export_raw_csv,
+    restore_raw_csv,
+)
 from milieu.plans.quality.profiles import (
     air_value_ranges,
     clean_completeness,
@@ -44,17 +49,20 @@ from milieu.plans.quality.profiles import (
     weather_describe,
 )
 from milieu.plans.quality.raw_audits import (
+    air_clock_collisions,
     air_error_envelopes,
     payload_schema_drift,
     reading_revisions,
     weather_type_violations,
 )
+from milieu.plans.quality.rules import plausibility_report
 from milieu.plans.snapshots.reports import (
     aqi_histogram,
     aqi_vs_temperature,
     aqi_weather_correlation,
     cities_by_aqi,
     guideline_exceedances,
+    pollution_rose,
     provider_agreement,
     scatter_sample,
     snapshot_preview,
@@ -73,7 +81,12 @@ from milieu.plans.water.archives import (
     water_release_changes,
     water_release_merge,
 )
-from milieu.plans.water.catalog import catalog_resources, fetch_archives, fresh_resources
+from milieu.plans.water.catalog import (
+    catalog_resources,
+    fetch_archives,
+    fetch_catalog,
+    fresh_resources,
+)
 from milieu.plans.water.loading import water_incremental_load, water_load
 from milieu.plans.water.reports import (
     alias_suggestions,
@@ -82,6 +95,7 @@ from milieu.plans.water.reports import (
     frequent_communes,
     water_compliance,
     water_incidents,
+    water_sampling_gaps,
 )
 from milieu.plans.weather.reports import (
     approx_weather_quartiles,
@@ -111,6 +125,7 @@ from milieu.streaming.responses import stream_failure_bursts, stream_response_tr
 
 __all__ = [
     "air_clean",
+    "air_clock_collisions",
     "air_daily",
     "air_detail",
     "air_error_envelopes",
@@ -147,6 +162,7 @@ __all__ = [
     "export_raw_csv",
     "feed_reliability",
     "fetch_archives",
+    "fetch_catalog",
     "fetch_feeds",
     "forecast_accuracy",
     "forecast_long",
@@ -161,16 +177,19 @@ __all__ = [
     "particulate_rolling_24h",
     "payload_schema_drift",
     "place_clusters",
+    "plausibility_report",
     "pm25_imputation",
     "poll_coverage",
     "pollutants_long",
     "pollution_bundles",
     "pollution_episodes",
+    "pollution_rose",
     "pollution_zones",
     "provider_agreement",
     "reading_revisions",
     "request_plan",
     "response_rejects",
+    "restore_raw_csv",
     "scatter_sample",
     "scheduled_refresh",
     "seed_cities",
@@ -199,6 +218,7 @@ __all__ = [
     "water_load",
     "water_release_changes",
     "water_release_merge",
+    "water_sampling_gaps",
     "weather_clean",
     "weather_daily",
     "weather_describe",

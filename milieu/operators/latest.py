@@ -1,4 +1,4 @@
-"""Choosing rows by key: the first few, the latest, the unseen."""
+"""Choosing rows by key: the first few, or the latest."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.text import fold_name
-from milieu.runtime import checkpoint
+from milieu.runtime import checkpoint, spread
 
 
 def _first_city(keyed_cities: DataFrame, key: str) -> DataFrame:
@@ -22,7 +22,8 @@ def _first_city(keyed_cities: DataFrame, key: str) -> DataFrame:
 def _fragments(cities: DataFrame) -> DataFrame:
     """Every non-empty substring of every lower-cased city name."""
     return (
-        cities.selectExpr("ord", "city", "lower(city) AS name")
+        spread(cities, "ord")
+        .selectExpr("ord", "city", "lower(city) AS name")
         .withColumn("start", F.expr("explode(sequence(1, length(name)))"))
         .withColumn("stop", F.expr("explode(sequence(start, length(name)))"))
         .withColumn("fragment", F.expr("substring(name, start, stop - start + 1)"))

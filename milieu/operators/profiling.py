@@ -90,6 +90,23 @@ def value_ranges(rows: DataFrame) -> DataFrame:
     ).dropna(subset="min_value")
 
 
+def rule_violations(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """``rule, row_count, violations, violation_pct`` for SQL conditions that rows should meet.
+
+    As with a check constraint, a condition that is null for a row is not violated by it.
+    """
+    counts = (
+        F.struct(F.lit(name).alias("rule"), F.count_if(~F.expr(holds)).alias("violations"))
+        for name, holds in rules.items()
+    )
+    return (
+        rows.agg(F.count("*").alias("row_count"), F.array(*counts).alias("counts"))
+        .select("row_count", F.inline("counts"))
+        .select("rule", "row_count", "violations")
+        .withColumn("violation_pct", F.expr("try_divide(100D * violations, row_count)"))
+    )
+
+
 def describe(rows: DataFrame) -> DataFrame:
     """Every column's ``value_count`` and ``missing``, and the ``STATISTICS`` of numeric ones."""
     cells = _by_position(rows)

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import wall_clock
-from milieu.models.fields import PAYLOAD_VERSION
-from milieu.operators.latest import keep_latest
 from milieu.sources.warehouse import Table, Warehouse
 
 EVENT_DAY = "event_day"
@@ -38,8 +35,3 @@ def with_event_day(readings: DataFrame) -> DataFrame:
 def daily_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
     """The table for ``rows``, partitioned so that a run touches only the days it has data for."""
     return warehouse.table(name, rows.schema, EVENT_DAY)
-
-
-def upsert_payloads(table: Table, payloads: DataFrame, keys: Sequence[str]) -> None:
-    """Merge typed payloads so that each key holds its latest, in whatever order they come."""
-    table.merge(payloads, partial(keep_latest, keys=keys, version=PAYLOAD_VERSION))

@@ -97,3 +97,25 @@ def reading_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         .where("distinct_values > 1")
     )
+
+
+def air_clock_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the air measurements that share a key with another, and so drop out of the clean table.
+
+    ``dt`` is the station's wall clock, which shows the same hour twice when clocks go back. Each
+    row has the true ``instants`` delivered under one key, and the one that was delivered last.
+    """
+    payloads = air.type_payloads(read_documents(spark, source_dir, "air_raw"), ["measurement_time"])
+    return (
+        payloads.groupBy(*air.KEYS, "measurement_time")
+        .agg(F.max(F.struct(*PAYLOAD_VERSION)).alias("version"))
+        .dropna()
+        .groupBy(*air.KEYS)
+        .agg(
+            F.count("*").alias("instants"),
+            F.min("measurement_time").alias("first_instant"),
+            F.max("measurement_time").alias("last_instant"),
+            F.max_by("measurement_time", "version").alias("delivered_last"),
+        )
+        .where("instants > 1")
+    )

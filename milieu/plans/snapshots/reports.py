@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milieu.functions.bands import aqi_band, aqi_band_label
+from milieu.functions.bands import BAD_AIR, aqi_band, aqi_band_label
 from milieu.functions.clock import iso_text
 from milieu.models import snapshots
 from milieu.models.responses import FEEDS
@@ -19,6 +19,9 @@ from milieu.sources.inputs import read_documents, read_input
 
 # The World Health Organization's 2021 guideline levels for 24-hour means, in µg/m³.
 DAILY_GUIDELINES = {"pm2_5": 15.0, "pm10": 45.0, "no2": 25.0, "so2": 40.0, "co": 4000.0}
+# The compass sectors clockwise from north, and the speed in m/s below which wind has no direction.
+WIND_SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
+CALM_WIND = 0.5
 
 
 def read_pairs(spark: SparkSession, source_dir: str, *fields: str) -> DataFrame:
@@ -139,6 +142,29 @@ def aqi_weather_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def pollution_rose(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Break each city's air quality down by where the wind came from, which points at the sources.
+
+    A sector spans 45 degrees around its compass point; polls with hardly any wind count as calm.
+    """
+    position = F.expr("int((pmod(wind_deg, 360) + 22) div 45 % 8)")
+    sector = F.when(F.col("wind_speed") < CALM_WIND, "calm").otherwise(
+        F.get(F.lit(list(WIND_SECTORS)), position)
+    )
+    return (
+        read_pairs(spark, source_dir, "aqi", "wind_speed", "wind_deg")
+        .withColumn("sector", sector)
+        .dropna(subset=["aqi", "sector"])
+        .groupBy("city", "sector")
+        .agg(
+            F.count("*").alias("polls"),
+            F.avg("aqi").alias("aqi_mean"),
+            F.count_if(F.col("aqi") > BAD_AIR).alias("bad_air_polls"),
+            F.avg("wind_speed").alias("wind_mean"),
+        )
+    )
+
+
 def provider_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cross-tabulate the stations' colour band with the modelled 1-to-5 rating of the same poll."""
     cells = checkpoint(

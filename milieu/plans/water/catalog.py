@@ -1,18 +1,62 @@
-"""Reading the portal's catalogue and downloading what it offers."""
+"""Fetching and reading the portals' catalogues, and downloading what they offer."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from milieu.operators.ordered import with_rank
+from milieu.runtime import single_row
 from milieu.sources.catalog import FIRST_LOAD_SINCE, fresh_links, read_cards
 from milieu.sources.downloads import download, save_files
-from milieu.sources.inputs import read_input
-from milieu.sources.transport import Transport, recorded_downloads
+from milieu.sources.inputs import SCHEMAS, read_input
+from milieu.sources.transport import ARRIVED, Transport, recorded_downloads, recorded_pages
 from milieu.sources.warehouse import Warehouse
 
 
+def fetch_catalog(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    *,
+    portals: Sequence[str] = (),
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Fetch each portal's download page, add it to ``catalog_pages`` and count its cards.
+
+    The portals are those with a stored page, plus the addresses in ``portals``. One that fails is
+    stored without HTML, and one that suddenly has no cards has probably changed its layout.
+    Without a ``transport``, the latest stored pages are replayed.
+    """
+    schema = SCHEMAS["catalog_pages"]
+    known = Warehouse(spark, source_dir).table("catalog_pages", schema).read()
+    table = Warehouse(spark, target_dir).parted("catalog_pages", schema)
+    (last_id,) = known.unionByName(table.read()).agg(F.max("page_id")).first()
+
+    named = single_row(spark).select(F.explode(F.lit(list(portals)).cast("array<string>")))
+    requests = with_rank(known.select("url").union(named).distinct(), [], ["url"], "request_no")
+    pages = (transport or recorded_pages(known))(requests).select(
+        (F.col("request_no") + (last_id or 0)).alias("page_id"),
+        "url",
+        F.col("finished_at").alias("fetched_at"),
+        F.expr(f"IF({ARRIVED}, make_valid_utf8(string(content)), NULL)").alias("html"),
+    )
+    part = table.next_part()
+    table.write_part(pages, part)
+
+    fetched = table.read([part])
+    cards = read_cards(fetched).groupBy("page_id").count()
+    return fetched.join(cards, "page_id", "left").selectExpr(
+        "page_id",
+        "url",
+        "IF(html IS NULL, 'failed', 'fetched') AS outcome",
+        "coalesce(count, 0) AS cards",
+    )
+
+
 def catalog_resources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract every resource card of the stored pages, with its title, date and link."""
     return read_cards(read_input(spark, source_dir, "catalog_pages"))

@@ -81,7 +81,7 @@ def load_fresh_archives(
         warehouse.parted("water_load_audit", f"href string, updated date, {AUDIT_SCHEMA}"),
         _RELEASE_KEYS,
     )
-    part = max(sink.table.parts(), default=0) + 1
+    part = sink.table.next_part()
     links = fresh_resources(spark, source_dir, since=since).select(*_RELEASE_KEYS)
     files = download(sink.unseen(links, part), transport or stored_downloads(spark, source_dir))
     return WaterLoad(sink.table, part, sink.load(files, part, *city_lists(spark, source_dir)))

@@ -119,6 +119,35 @@ def water_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def water_sampling_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how regularly each supply network is controlled, and its longest time without a sample.
+
+    ``longest_gap_start`` is the sample day that opened that gap, the earliest one among equals.
+    A network sampled on a single day has no gaps. As only distinct days reach the window, a
+    network brings no more rows to it than the calendar has days.
+    """
+    days = (
+        water.dated(_samples(spark, source_dir))
+        .select("cdreseau", "sample_date")
+        .dropna()
+        .distinct()
+    )
+    next_day = F.lead("sample_date").over(Window.partitionBy("cdreseau").orderBy("sample_date"))
+    longest_gap_start = "min_by(sample_date, nvl2(gap, struct(-gap, sample_date), NULL))"
+    return (
+        days.withColumn("gap", F.datediff(next_day, "sample_date"))
+        .groupBy("cdreseau")
+        .agg(
+            F.count("*").alias("sample_days"),
+            F.min("sample_date").alias("first_date"),
+            F.max("sample_date").alias("last_date"),
+            F.avg("gap").alias("mean_gap_days"),
+            F.max("gap").alias("longest_gap_days"),
+            F.expr(longest_gap_start).alias("longest_gap_start"),
+        )
+    )
+
+
 def _distinct_sketch(column: str) -> Column:
     # Hashed first, because the sketch would skip empty text.
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))

@@ -11,6 +11,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -74,6 +75,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows that are about to multiply.
+
+    Adaptive execution would merge their partitions by the little that they weigh so far. The
+    keys are hashed anew, or Spark would take an earlier shuffle by the same keys for this one.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, F.xxhash64(*keys))
+
+
 def single_row(spark: SparkSession, **values: Column) -> DataFrame:
     """One row of literals, made without the Python workers that ``createDataFrame`` starts."""
     return spark.range(0, 1, numPartitions=1).withColumns(values).drop("id")

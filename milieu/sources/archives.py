@@ -1,7 +1,7 @@
 """Water samples out of ZIP archives.
 
-A ZIP cannot be split, so each archive is read by one task and the work spreads over the
-archives. Rows leave that task in small batches, however large a member is.
+A ZIP cannot be split, so one task inflates each archive. Its rows leave that task in small
+blocks, which are dealt out evenly, so all later work on even one huge archive runs in parallel.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ MISSING_CELLS = ("", "NA", "N/A", "NULL")
 AUDIT_SCHEMA = """file_name string, outcome string, members bigint, sample_rows bigint,
     missing_columns array<string>, problem string"""
 
-_ROWS_PER_BATCH = 4096
+_ROWS_PER_BLOCK = 512
+_BLOCKS_PER_BATCH = 64
 # An archive with more CSV than this is read twice instead of being held until it proves sound.
 _HELD_BYTES = 16 << 20
 _DAMAGE = (
@@ -65,27 +66,32 @@ def _sample_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [m for m in archive.infolist() if MEMBER_MARK in m.filename and not m.is_dir()]
 
 
-def _read_samples(
+def _read_blocks(
     archive: zipfile.ZipFile, columns: Sequence[str], lacking: set[str]
-) -> Iterator[tuple[str, int, list[str | None]]]:
-    """Yield ``member, row_no, cells``, and note in ``lacking`` the columns a header is short of."""
+) -> Iterator[tuple]:
+    """Yield blocks of rows as ``member, row numbers`` and the cells of each of the ``columns``.
+
+    A column that a header is short of has no cells, and is noted in ``lacking``.
+    """
     for member in _sample_members(archive):
         with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
             records = filter(None, csv.reader(text, strict=True))
             header = next(records, [])
             lacking.update(name for name in columns if name not in header)
-            picks = [header.index(name) if name in header else -1 for name in columns]
-            for row_no, record in enumerate(records, start=1):
-                if len(record) != len(header):
-                    raise csv.Error(f"row {row_no} of {member.filename} does not fit the header")
-                record.append(None)
-                yield member.filename, row_no, [record[pick] for pick in picks]
+            row_no = 1
+            while block := list(islice(records, _ROWS_PER_BLOCK)):
+                if set(map(len, block)) != {len(header)}:
+                    raise csv.Error(f"a row of {member.filename} does not fit the header")
+                cells = list(zip(*block))
+                wanted = (cells[header.index(name)] if name in header else () for name in columns)
+                yield member.filename, range(row_no, row_no + len(block)), *wanted
+                row_no += len(block)
 
 
 def _open_archive(
     content: bytes | None, columns: Sequence[str]
 ) -> tuple[dict[str, Any], Iterable[tuple]]:
-    """Check a whole archive, then return its audit and its samples: all of them or none."""
+    """Check a whole archive, then return its audit and its blocks: all of them or none."""
     if content is None:
         return {"outcome": "unreadable", "problem": "no content"}, ()
     lacking: set[str] = set()
@@ -94,18 +100,18 @@ def _open_archive(
         if damaged := archive.testzip():
             raise zipfile.BadZipFile(f"member {damaged} is damaged")
         members = _sample_members(archive)
-        samples = _read_samples(archive, columns, lacking)
+        blocks = _read_blocks(archive, columns, lacking)
         if sum(member.file_size for member in members) <= _HELD_BYTES:
-            samples = list(samples)
-            count = len(samples)
+            blocks = trial = list(blocks)
         else:
-            count = sum(1 for _ in _read_samples(archive, columns, lacking))
+            trial = _read_blocks(archive, columns, lacking)
+        count = sum(len(row_numbers) for _, row_numbers, *_ in trial)
     except _DAMAGE as error:
         return {"outcome": "unreadable", "problem": f"{type(error).__name__}: {error}"}, ()
     if not members:
         return {"outcome": "no_member"}, ()
     found = {"members": len(members), "sample_rows": count, "missing_columns": sorted(lacking)}
-    return {"outcome": "read", **found}, samples
+    return {"outcome": "read", **found}, blocks
 
 
 def unpack_archives(
@@ -120,36 +126,41 @@ def unpack_archives(
     The result mixes sample rows with one audit row per archive; take it apart with
     ``samples_of`` and ``audits_of``. Files skipped by name never reach Python.
     """
-    body = f"member string, row_no bigint, cells array<string>, audit struct<{AUDIT_SCHEMA}>"
-    schema = StructType([*archives.select(*keys).schema.toNullable(), *StructType.fromDDL(body)])
+    lists = ["row_no array<bigint>", *(f"{name} array<string>" for name in columns)]
+    body = StructType.fromDDL(f"member string, {', '.join(lists)}, audit struct<{AUDIT_SCHEMA}>")
+    schema = StructType([*archives.select(*keys).schema.toNullable(), *body])
     arrow_schema = to_arrow_schema(schema)
+    no_block = [None] * (1 + len(lists))
 
-    def unpacked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def audits_and_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         csv.field_size_limit(2**31 - 1)
         for batch in batches:
             for row in zip(*batch.columns):
                 *key, file_name, skipped, content = (value.as_py() for value in row)
-                audit, samples = {"outcome": "skipped"}, ()
+                audit, blocks = {"outcome": "skipped"}, ()
                 if not skipped:
-                    audit, samples = _open_archive(content, columns)
-                yield *key, None, None, None, {"file_name": file_name, **audit}
+                    audit, blocks = _open_archive(content, columns)
+                yield *key, *no_block, {"file_name": file_name, **audit}
                 if with_samples:
-                    yield from ((*key, *sample, None) for sample in samples)
+                    yield from ((*key, *block, None) for block in blocks)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = unpacked_rows(batches)
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        rows = audits_and_blocks(batches)
+        while batch := list(islice(rows, _BLOCKS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*batch)), schema=arrow_schema)
 
     skipped = F.coalesce(~is_sample_archive(F.col("file_name")), F.lit(False))
     content = F.when(~skipped, F.col("zip_bytes")).alias("content")
     wanted = archives.select(*keys, "file_name", skipped.alias("skipped"), content)
     missing = ", ".join(f"'{text}'" for text in MISSING_CELLS)
-    cells = (
-        f"IF(cells[{position}] IN ({missing}), NULL, cells[{position}]) AS {name}"
-        for position, name in enumerate(columns)
+    cells = (f"IF({name} IN ({missing}), NULL, {name}) AS {name}" for name in columns)
+    return (
+        wanted.mapInArrow(unpack, schema)
+        .withColumn("first_row", F.get("row_no", 0))
+        .hint("rebalance", *keys, "member", "first_row")
+        .select(*keys, "member", "audit", F.inline_outer(F.arrays_zip("row_no", *columns)))
+        .selectExpr(*keys, "member", "row_no", *cells, "audit")
     )
-    return wanted.mapInArrow(unpack, schema).selectExpr(*keys, "member", "row_no", *cells, "audit")
 
 
 def samples_of(unpacked: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milieu.sources.archives import UNFINISHED_MARK
-from milieu.sources.transport import Transport
+from milieu.sources.transport import ARRIVED, Transport
 
 # File systems allow 255 bytes per name; the rest is left for the link's digest.
 _NAME_LENGTH = 200
@@ -22,7 +22,7 @@ _NAME_LENGTH = 200
 
 def download(links: DataFrame, transport: Transport) -> DataFrame:
     """Request each ``href``, adding ``file_name`` and ``zip_bytes``: null if the request failed."""
-    arrived = F.expr("error_text IS NULL AND http_status < 400")
+    arrived = F.expr(ARRIVED)
     return transport(links.withColumn("url", F.col("href"))).select(
         *links.columns,
         F.when(arrived, F.col("file_name")).alias("file_name"),

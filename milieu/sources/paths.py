@@ -30,6 +30,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def visible_children(spark: SparkSession, path: str) -> int:
+    """How many entries a folder has, not counting markers and hidden files."""
+    file_system, pattern = _locate(spark, f"{path}/[^._]*")
+    return len(file_system.globStatus(pattern) or ())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

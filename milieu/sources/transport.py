@@ -31,6 +31,8 @@ Transport = Callable[[DataFrame], DataFrame]
 
 ANSWER_SCHEMA = """http_status int, content binary, file_name string, error_text string,
     started_at timestamp_ntz, finished_at timestamp_ntz"""
+# The answers whose content is what was asked for.
+ARRIVED = "error_text IS NULL AND http_status < 400"
 
 
 class AccessKey(NamedTuple):
@@ -130,10 +132,10 @@ def _blanked(value: Any, secrets: list[str]) -> Any:
 
 def _replay(recordings: DataFrame, keys: list[str], version: str) -> Transport:
     """Answer each request with the latest recording of its ``keys``, by a join."""
-    latest = keep_latest(recordings, keys, [version])
+    latest = keep_latest(recordings, keys, [version]).withColumnRenamed(version, "_recording")
 
     def transport(requests: DataFrame) -> DataFrame:
-        failure = F.when(latest[version].isNull(), "no recording").otherwise(F.col("error_text"))
+        failure = F.expr("IF(_recording IS NULL, 'no recording', error_text)")
         now = wall_clock(utc_now())
         return requests.join(latest, keys, "left").select(
             *requests.columns,
@@ -163,6 +165,19 @@ def recorded_feeds(responses: DataFrame) -> Transport:
     return _replay(recordings, ["feed", "city"], "batch_id")
 
 
+def recorded_pages(pages: DataFrame) -> Transport:
+    """A transport that replays the last stored catalogue page of each ``url``."""
+    recordings = pages.selectExpr(
+        "url",
+        "page_id",
+        "200 AS http_status",
+        "binary(html) AS content",
+        "string(NULL) AS file_name",
+        "IF(html IS NULL, 'page failed', NULL) AS error_text",
+    )
+    return _replay(recordings, ["url"], "page_id")
+
+
 def recorded_downloads(archives: DataFrame) -> Transport:
     """A transport that replays the last stored download of each ``url``."""
     recordings = archives.selectExpr(

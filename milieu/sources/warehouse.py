@@ -28,8 +28,8 @@ _REPLACES, _COMPLETE, _PUBLISHED = "_REPLACES_", "_COMPLETE", "_PUBLISHED"
 _OUTDATED = "_OUTDATED"
 
 
-def _folder_names(partitions: Sequence[Any]) -> set[str]:
-    return {_NULL_PARTITION if value is None else str(value) for value in partitions}
+def _folder_name(partition: Any) -> str:
+    return _NULL_PARTITION if partition is None else str(partition)
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -90,7 +90,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, partitions: Sequence[Any]) -> None:
         """Make ``rows`` the whole content of ``partitions``."""
-        self._swap_in(self._laid_out(rows), _folder_names(partitions))
+        self._swap_in(self._laid_out(rows), set(map(_folder_name, partitions)))
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[Any]) -> None:
         """Like ``overwrite``, for rows that were read from this very table.
@@ -101,7 +101,7 @@ class Table:
         pending = self._pending()
         writer = self._laid_out(rows).write.option("partitionOverwriteMode", "static")
         writer.parquet(pending.path, mode="overwrite", partitionBy=self.partition)
-        for name in _folder_names(partitions):
+        for name in map(_folder_name, partitions):
             paths.touch(self.spark, f"{pending.path}/{_REPLACES}{name}")
         paths.touch(self.spark, f"{pending.path}/{_COMPLETE}")
         self.recover()
@@ -115,15 +115,29 @@ class Table:
             self._swap_in(pending.read(), replaced)
             paths.touch(self.spark, f"{pending.path}/{_PUBLISHED}")
 
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``rows``; ``reduce`` turns them and the stored ones into one row per key."""
+    def merge(
+        self,
+        rows: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        partitions: Sequence[Any] | None = None,
+    ) -> None:
+        """Upsert ``rows``; ``reduce`` turns them and the stored ones into one row per key.
+
+        Where a key can move, ``partitions`` must name those that the rows go to and come from.
+        """
         self.recover()
-        if self.exists():
-            touched = self.partitions_of(rows)
+        if touched := self.exists() and self._stored(partitions or self.partitions_of(rows)):
             self.rewrite(reduce(self.read(touched).unionByName(self._aligned(rows))), touched)
         else:
             self.append(reduce(self._aligned(rows)))
 
+    def _stored(self, partitions: Sequence[Any]) -> list[Any]:
+        folders = {value: self._folder(_folder_name(value)) for value in partitions}
+        return [value for value, folder in folders.items() if paths.exists(self.spark, folder)]
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{self.partition}={name}"
+
     def _pending(self) -> Table:
         return Table(self.spark, f"{self.path}.pending", self.schema, self.partition)
 
@@ -138,7 +152,7 @@ class Table:
     def _swap_in(self, rows: DataFrame, replaced: set[str]) -> None:
         # Spark leaves a partition alone when it gets no rows. Such a one still has its marker
         # afterwards, and is then emptied explicitly.
-        folders = [f"{self.path}/{self.partition}={name}" for name in sorted(replaced)]
+        folders = [self._folder(name) for name in sorted(replaced)]
         for folder in folders:
             if paths.exists(self.spark, folder):
                 paths.touch(self.spark, f"{folder}/{_OUTDATED}")
@@ -170,6 +184,10 @@ class PartedTable:
         names = paths.child_names(self._table.spark, self.path)
         return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{PART}="))
 
+    def next_part(self) -> int:
+        """The number for a part that is to follow all finished ones."""
+        return max(self.parts(), default=0) + 1
+
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """Scan the table or some of its parts."""
         return self._table.read(parts).drop(PART)

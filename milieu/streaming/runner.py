@@ -39,8 +39,8 @@ def read_stream(source_dir: str, name: str, warehouse: Warehouse) -> DataFrame:
             pieces = rows.repartitionByRange(DELIVERIES * cores, _ARRIVAL[name])
             pieces.write.parquet(folder, mode="overwrite")
             paths.touch(spark, f"{folder}/_COMPLETE")
-    files = [child for child in paths.child_names(spark, folder) if child[0] not in "._"]
-    per_delivery = min(math.ceil(len(files) / DELIVERIES) or cores, MAX_FILES_PER_CORE * cores)
+    files = paths.visible_children(spark, folder)
+    per_delivery = min(math.ceil(files / DELIVERIES) or cores, MAX_FILES_PER_CORE * cores)
     return (
         spark.readStream.schema(SCHEMAS[name])
         .option("maxFilesPerTrigger", per_delivery)

@@ -27,6 +27,8 @@ from tests.builders import (
 DAY = 24 * HOUR
 # 02:30 UTC on a day when that hour does not exist on the clocks of New York.
 MISSING_HOUR = 1_741_487_400
+# 02:00 on a day when the clocks of Paris show that hour twice.
+DOUBLE_HOUR = 1_761_444_000
 
 CITIES = [
     (3, "Toul", 48.5, 2.5),
@@ -115,6 +117,10 @@ def air_raw() -> list[tuple]:
         for station, values in ((20, on_the_limit), (21, spiky))
         for hour, aqi in enumerate(values)
     ]
+    twice = [
+        air_payload(15, time={"v": DOUBLE_HOUR, "iso": f"2025-10-26T02:00:00{offset}"})
+        for offset in ("+01:00", "+02:00", "")
+    ]
     return [
         first,
         first,
@@ -122,6 +128,7 @@ def air_raw() -> list[tuple]:
         batch(2, air_payload(aqi=153), *steady, landed=T0 + 3 * DAY + 0.5),
         (4, clock(T0), "null"),
         batch(5),
+        batch(6, *twice, landed=T0 + 3 * DAY),
     ]
 
 

@@ -13,7 +13,7 @@ from milieu.functions.json_values import json_text
 from milieu.models import air, water, weather
 from milieu.sources.exports import read_csv, write_csv
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, sql_rows, tuples
+from tests.support import assert_same_rows, input_rows, sql_rows, stored, tuples
 
 TEXT_COLUMNS = {
     f.name for f in (*weather.FIELDS, *air.FIELDS) if f.read is json_text
@@ -75,6 +75,17 @@ def test_raw_export_restores_every_batch(spark, source_dir, target_dir):
     assert tuples(result) == sorted(expected)
 
 
+def test_restoring_twice_gives_each_exported_batch_once(spark, source_dir, tmp_path, target_dir):
+    backup = str(tmp_path / "backup")
+    jobs.export_raw_csv(spark, source_dir, backup)
+    for _ in range(2):
+        summary = jobs.restore_raw_csv(spark, backup, target_dir)
+    for name, count in tuples(summary, "table_name", "batches"):
+        batches = {row["batch_id"]: row for row in input_rows(source_dir, name)}
+        assert count == len(batches)
+        assert_same_rows(stored(spark, target_dir, name), list(batches.values()))
+
+
 def test_csv_keeps_awkward_text(spark, tmp_path):
     texts = [
         " a ",

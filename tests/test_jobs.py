@@ -22,14 +22,18 @@ ROWS_WITHOUT_DATA = {
     "clean_completeness": 4,
     "export_clean_csv": 72,
     "export_clean_parquet": 72,
+    "plausibility_report": 20,
+    "restore_raw_csv": 2,
     "snapshot_profile": 39,
     "weather_describe": 23,
 }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def empty_dir(spark, tmp_path_factory):
+    folder = write_inputs(tmp_path_factory.mktemp("empty"))
+    jobs.export_raw_csv(spark, folder, folder)
+    return folder
 
 
 @pytest.mark.parametrize("name", jobs.__all__)
@@ -44,7 +48,7 @@ def test_empty_input_gives_an_empty_result(spark, empty_dir, name):
     [
         ("weather_raw", weather.clean),
         ("air_raw", air.clean),
-        ("air_raw", air.flat_detail),
+        ("air_raw", lambda rows: air.stations(rows, [*air.STATION_ATTRIBUTES, *air.LISTS])),
         ("api_responses", lambda rows: snapshots.paired_answers(rows, ["aqi", "temperature"])),
     ],
 )

@@ -13,7 +13,7 @@ from milieu.operators.latest import keep_latest
 from milieu.runtime import shared_folder
 from milieu.sources.warehouse import Table, Warehouse
 from tests import awkward, brute_force
-from tests.builders import HOUR, T0, air_payload, response
+from tests.builders import HOUR, T0, air_payload, batch, response
 from tests.support import assert_same_rows, deliver, sql_rows, stored, tuples, write_inputs
 
 SCHEMA = "key int, version int, day date"
@@ -143,6 +143,21 @@ def test_an_archive_delivered_again_is_not_loaded_again(spark, awkward_dir, tmp_
     assert_same_rows(result, brute_force.water_rows(awkward_dir, None, "archive_id"))
 
 
+def test_a_dead_station_does_not_rewrite_its_old_day_again(spark, tmp_path, target_dir):
+    def run(poll, day, *payloads):
+        source = deliver(tmp_path, "air_raw", [batch(poll, *payloads, landed=T0 + day * 24 * HOUR)])
+        return tuples(jobs.stream_air_clean(spark, source, target_dir), "station_id", "aqi")
+
+    old_day = Path(target_dir, "air_live.parquet", "fresh_day=2025-10-23")
+    assert run(1, 0, air_payload(7, aqi=1), air_payload(8, aqi=1)) == [(7, 1), (8, 1)]
+    assert run(3, 30, air_payload(7, aqi=3)) == [(7, 3), (8, 1)]
+    files = set(old_day.iterdir())
+    assert run(4, 31, air_payload(7, aqi=4)) == [(7, 4), (8, 1)]
+    assert set(old_day.iterdir()) == files
+    assert run(2, 0, air_payload(7, aqi=2), air_payload(8, aqi=2)) == [(7, 4), (8, 2)]
+    assert run(5, 0, air_payload(7, aqi=5)) == [(7, 5), (8, 2)]
+
+
 def air_response(poll, aqi, hour):
     return response(poll, "air", "Avrone", air_payload(aqi=aqi), start=T0 + hour * HOUR)
 

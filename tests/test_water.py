@@ -15,7 +15,7 @@ from milieu.sources.transport import HttpTransport, Reply
 from milieu.sources.warehouse import PartedTable
 from tests import awkward, brute_force
 from tests.builders import archive, card, page, sample_archive
-from tests.support import assert_same_rows, input_rows, stored, tuples, write_inputs
+from tests.support import assert_same_rows, deliver, input_rows, stored, tuples, write_inputs
 
 LINE = "0001,001,AVRONE,2025-01-01,ok,C,C,C,C"
 
@@ -56,6 +56,36 @@ def test_every_sample_card_is_found(spark, sample_dir):
     assert tuples(cards, "page_id", "pos", "title") == sorted(expected)
 
 
+def test_fetching_the_catalogue_replays_each_portals_latest_page(spark, source_dir, target_dir):
+    pages = sorted(input_rows(source_dir, "catalog_pages"), key=lambda row: row["page_id"])
+    latest = {row["url"]: row["html"] for row in pages}
+    fetched = jobs.fetch_catalog(spark, source_dir, target_dir)
+    assert tuples(fetched, "page_id", "url", "outcome") == [
+        (page_id, url, "failed" if latest[url] is None else "fetched")
+        for page_id, url in enumerate(sorted(latest), start=pages[-1]["page_id"] + 1)
+    ]
+    assert dict(tuples(stored(spark, target_dir, "catalog_pages"), "url", "html")) == latest
+
+
+def test_a_new_portal_goes_from_its_address_to_the_water_table(spark, tmp_path):
+    files = {"/": card("dis-1.zip").encode(), "/dis-1.zip": sample_archive(LINE)}
+
+    def send(url, _):
+        content = files.get(url.removeprefix("https://eau.example"))
+        return Reply(200, content) if content else Reply(404, b"gone")
+
+    folder = deliver(tmp_path, "cities", awkward.CITIES)
+    deliver(tmp_path, "city_aliases", [])
+    transport = HttpTransport(requests_per_second=1000, send=send)
+    portals = ["https://eau.example/", "https://gone.example/"]
+    first = jobs.fetch_catalog(spark, folder, folder, portals=portals, transport=transport)
+    assert tuples(first, "page_id", "outcome", "cards") == [(1, "fetched", 1), (2, "failed", 0)]
+    again = jobs.fetch_catalog(spark, folder, folder, transport=transport)
+    assert tuples(again, "page_id", "url") == [(3, portals[0]), (4, portals[1])]
+    loaded = jobs.water_load(spark, folder, folder, transport=transport)
+    assert tuples(loaded, "CITY_NAME") == [("Avrone",)]
+
+
 def test_fresh_links_are_dated_wanted_and_distinct(spark, awkward_dir):
     assert tuples(jobs.fresh_resources(spark, awkward_dir), "title", "updated", "cards") == [
         ("dis-1.zip", date(2025, 8, 2), 1),
@@ -126,7 +156,8 @@ def test_archive_rows_and_audit(spark, source_dir, target_dir):
 
 def test_archives_too_large_to_hold_give_the_same_rows(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(archive_reader, "_HELD_BYTES", 0)
-    monkeypatch.setattr(archive_reader, "_ROWS_PER_BATCH", 2)
+    monkeypatch.setattr(archive_reader, "_ROWS_PER_BLOCK", 2)
+    monkeypatch.setattr(archive_reader, "_BLOCKS_PER_BATCH", 2)
     expected = brute_force.archive_rows(input_rows(awkward_dir, "water_archives"))
     assert_same_rows(jobs.archive_rows(spark, awkward_dir), expected)
 
