@@ -15,10 +15,20 @@ from pyspark.sql import functions as F
 _NUMERAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
+def _parse_number(source: str, sql_type: str = "DOUBLE") -> str:
+    """SQL for the number in a value's JSON text.
+
+    Only a JSON number starts with a minus or a digit, which spares most values the pattern.
+    Naming ``source`` twice in that first test is what makes Spark compute it just once.
+    """
+    return rf"""TRY_CAST(CASE WHEN {source} >= '-' AND {source} < ':' THEN {source}
+                              WHEN {source} RLIKE r'\A"{_NUMERAL}"\z' THEN btrim({source}, '"')
+                         END AS {sql_type})"""
+
+
 def _number(node: str, sql_type: str = "DOUBLE") -> str:
     # A node's JSON text shows both its type and its digits, and is cheaper than a variant cast.
-    digits = rf"""regexp_substr(to_json({node}), r'\A-?[0-9].*|(?<=\A"){_NUMERAL}(?="\z)')"""
-    return f"TRY_CAST({digits} AS {sql_type})"
+    return _parse_number(f"to_json({node})", sql_type)
 
 
 def _whole(node: str) -> str:
@@ -90,16 +100,22 @@ def json_whole_of_each(nodes: str) -> Column:
     return F.expr(f"transform({nodes}, item -> {_whole('item')})")
 
 
-def json_number_map(node: str, wrapped_in: str | None = None) -> Column:
-    """An object with open keys as a map of doubles, empty if the value is no object.
+def _numbers_of(entries: str, value: str) -> Column:
+    sources = f"transform_values({entries}, (name, entry) -> to_json({value}))"
+    return F.expr(f"transform_values({sources}, (name, source) -> {_parse_number('source')})")
+
+
+def json_number_map(node: str) -> Column:
+    """An object with open keys as a map of doubles; null if the value is no object."""
+    return _numbers_of(f"TRY_CAST({node} AS map<string, variant>)", "entry")
+
+
+def json_indicator_map(node: str, *, keep_bare: bool = False) -> Column:
+    """Like ``json_number_map``, for entries that wrap their number as ``{"v": 12}``.
 
-    With ``wrapped_in="v"`` the entries look like ``{"v": 12}``, and those that are no object
-    are skipped.
+    Entries that are no object are skipped or, with ``keep_bare``, null.
     """
-    if wrapped_in is None:
-        entries, value = f"TRY_CAST({node} AS map<string, variant>)", _number("entry")
-    else:
-        entries = f"""map_filter(TRY_CAST({node} AS map<string, struct<{wrapped_in}: variant>>),
-                                 (name, entry) -> entry IS NOT NULL)"""
-        value = _number(f"entry.{wrapped_in}")
-    return F.expr(f"coalesce(transform_values({entries}, (name, entry) -> {value}), map())")
+    entries = f"TRY_CAST({node} AS map<string, struct<v: variant>>)"
+    if not keep_bare:
+        entries = f"map_filter({entries}, (name, entry) -> entry IS NOT NULL)"
+    return _numbers_of(entries, "entry.v")

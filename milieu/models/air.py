@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milieu.functions.json_values import json_node, json_number, json_text, json_whole
+from milieu.functions.json_values import (
+    json_indicator_map,
+    json_node,
+    json_number,
+    json_text,
+    json_whole,
+)
 from milieu.models.fields import (
     PAYLOAD_VERSION,
     Field,
@@ -21,6 +27,7 @@ from milieu.models.fields import (
 )
 from milieu.operators.latest import keep_latest
 from milieu.operators.unnest import unnest_batches
+from milieu.runtime import fan_out
 
 # The columns of the clean table in order, and where the provider's payload has them.
 FIELDS = (
@@ -80,12 +87,8 @@ _FORECAST_FIELDS = (
     Field("max_value", "max", json_whole),
     Field("min_value", "min", json_whole),
 )
-_PROVIDER_FIELDS = (
-    Field("source_name", "name", json_text),
-    Field("source_url", "url", json_text),
-    Field("source_logo", "logo", json_text),
-)
-PROVIDER_COLUMNS = tuple(field.name for field in _PROVIDER_FIELDS)
+PROVIDER_COLUMNS = ("source_name", "source_url", "source_logo")
+_PROVIDER_LIST = "array<struct<name: string, url: string, logo: string>>"
 
 
 def type_payloads(
@@ -120,12 +123,11 @@ def stations(raw: DataFrame, columns: Sequence[str] = STATION_ATTRIBUTES) -> Dat
     return newest.selectExpr("station_id AS idx", *columns)
 
 
-def unnest_indicators(readings: DataFrame, *, outer: bool = False) -> DataFrame:
-    """One row per indicator: ``iaqi_pollutant, iaqi_value``. ``outer`` keeps rows without any."""
-    explode = F.explode_outer if outer else F.explode
+def unnest_indicators(readings: DataFrame) -> DataFrame:
+    """One row per indicator: ``iaqi_pollutant, iaqi_value``."""
     entries = F.col("indicators").try_cast("map<string, struct<v: variant>>")
     return (
-        readings.select("*", explode(entries).alias("iaqi_pollutant", "entry"))
+        readings.select("*", F.explode(entries).alias("iaqi_pollutant", "entry"))
         .withColumn("iaqi_value", json_number("entry.v"))
         .drop("indicators", "entry")
     )
@@ -147,24 +149,28 @@ def unnest_forecasts(readings: DataFrame, *, outer: bool = False) -> DataFrame:
     )
 
 
-def unnest_providers(readings: DataFrame, *, outer: bool = False) -> DataFrame:
-    """One row per credited data provider. ``outer`` keeps rows without any."""
-    explode = F.explode_outer if outer else F.explode
-    entries = F.col("providers").try_cast(f"array<{outline(_PROVIDER_FIELDS)}>")
-    return (
-        readings.withColumn("entry", explode(entries))
-        .select("*", *read_fields(_PROVIDER_FIELDS, "entry"))
-        .drop("providers", "entry")
-    )
+def unnest_providers(readings: DataFrame) -> DataFrame:
+    """One row per credited data provider, with the ``PROVIDER_COLUMNS``."""
+    entries = F.col("providers").try_cast(_PROVIDER_LIST)
+    return readings.select("*", F.inline(entries).alias(*PROVIDER_COLUMNS)).drop("providers")
 
 
-def flat_detail(raw: DataFrame) -> DataFrame:
-    """Each station's header with every combination of indicator, forecast and provider.
+def flat_detail(newest: DataFrame) -> DataFrame:
+    """Give rows of ``stations`` with the ``LISTS`` one row per combination of their entries.
 
     The lists are unnested inside the row that holds them, where joining them back by station
-    would need three more shuffles.
+    would need three more shuffles. Every entry is typed before the rows multiply.
     """
-    rows = stations(raw, [*STATION_ATTRIBUTES, *LISTS])
-    for unnest in (unnest_indicators, unnest_forecasts, unnest_providers):
-        rows = unnest(rows, outer=True)
-    return rows.drop("forecast_pos")
+    typed = fan_out(newest, "idx").withColumns(
+        {
+            "indicators": json_indicator_map("indicators", keep_bare=True),
+            "providers": F.col("providers").try_cast(_PROVIDER_LIST),
+        }
+    )
+    return unnest_forecasts(typed, outer=True).select(
+        *(name for name in newest.columns if name not in LISTS),
+        F.explode_outer("indicators").alias("iaqi_pollutant", "iaqi_value"),
+        "forecast_pollutant",
+        *(field.name for field in _FORECAST_FIELDS),
+        F.inline_outer("providers").alias(*PROVIDER_COLUMNS),
+    )

@@ -6,13 +6,13 @@ Payloads carry the providers' own place names, so feeds are paired on the city t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import iso_text
 from milieu.functions.json_values import (
+    json_indicator_map,
     json_number,
     json_number_array,
     json_number_map,
@@ -43,7 +43,7 @@ FEED_FIELDS = {
         Field("station_name", "data.city.name", json_text),
         Field("station_url", "data.city.url", json_text),
         Field("station_geo", "data.city.geo", json_number_array),
-        Field("pollutants", "data.iaqi", partial(json_number_map, wrapped_in="v")),
+        Field("pollutants", "data.iaqi", json_indicator_map),
         Field("attributions", "data.attributions", json_source),
         Field("forecast", "data.forecast", json_source),
     ),
@@ -89,8 +89,8 @@ def typed_answers(responses: DataFrame, feeds: Sequence[str], fields: Sequence[s
                        WHEN string(payload.status) = 'ok' AND payload.data IS NOT NULL THEN outcome
                        ELSE 'error_envelope' END"""
     values = {
-        field.name: F.when(
-            F.expr(f"feed = '{feed}' AND outcome = '{USABLE}'"), field.read(field.node())
+        field.name: field.read(
+            field.node(f"IF(feed = '{feed}' AND outcome = '{USABLE}', payload, NULL)")
         )
         for field, feed in wanted.items()
     }
@@ -138,7 +138,7 @@ def air_records(answers: DataFrame) -> DataFrame:
         "aqi",
         "dominant_pollutant",
         F.expr("struct(station_name AS name, station_url AS url, station_geo AS geo) AS station"),
-        "pollutants",
+        F.expr("coalesce(pollutants, map()) AS pollutants"),
         F.expr("coalesce(attributions, '[]') AS attributions"),
         F.expr("coalesce(forecast, '{}') AS forecast"),
     )

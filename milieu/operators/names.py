@@ -72,9 +72,8 @@ def closest_cities(names: DataFrame, column: str, cities: DataFrame) -> DataFram
     Case, accents and separators are folded away first. The smaller distance wins, then the list
     order. Names without such a city are left out.
     """
-    listed = checkpoint(
-        cities.select("ord", "city", fold_name(F.col("city")).alias("folded")).where("folded != ''")
-    )
+    folded = cities.select("ord", "city", fold_name(F.col("city")).alias("folded"))
+    listed = spread(checkpoint(folded.where("folded != ''")), "ord")
     lengths = listed.selectExpr("explode(sequence(length(folded) - 1, length(folded) + 1)) AS size")
     plausible = (
         names.withColumn("folded", fold_name(F.col(column)))

@@ -67,8 +67,9 @@ def air_detail(spark: SparkSession, source_dir: str, target_dir: str | None = No
     It has a row for every combination of that reading's indicators, forecasts and providers; an
     empty list counts as one entry of nulls.
     """
-    detail = air.flat_detail(read_documents(spark, source_dir, "air_raw"))
-    return Warehouse(spark, target_dir).replace("air_detail", detail)
+    raw = read_documents(spark, source_dir, "air_raw")
+    newest = air.stations(raw, [*air.STATION_ATTRIBUTES, *air.LISTS])
+    return Warehouse(spark, target_dir).replace("air_detail", air.flat_detail(newest))
 
 
 def pollutants_long(spark: SparkSession, source_dir: str) -> DataFrame:

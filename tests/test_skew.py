@@ -10,8 +10,10 @@ from milieu.models import air
 from milieu.operators import joins, unnest
 from milieu.operators.ordered import with_neighbours
 from milieu.runtime import cached
+from milieu.sources.archives import samples_of, unpack_archives
 from milieu.sources.inputs import read_input
-from tests.support import plan_of, session_settings
+from tests.builders import archive, sample_archive
+from tests.support import plan_of, session_settings, write_inputs
 
 # The sizes at which adaptive execution steps in, scaled down to the rows of a test.
 SMALL_CLUSTER = {
@@ -44,6 +46,23 @@ def test_a_hot_series_is_spread_over_many_tasks(skewed):
     assert max(rows for _, rows in per_task) < ROWS / 10
 
 
+def test_one_huge_archive_is_dealt_out_to_many_tasks(skewed, tmp_path):
+    content = sample_archive(*(f"{row},001,AVRONE,2025-01-01,ok,C,C,C,C" for row in range(ROWS)))
+    source = write_inputs(tmp_path, water_archives=[archive(1, content)])
+    archives = read_input(skewed.sparkSession, source, "water_archives")
+    samples = samples_of(unpack_archives(archives, ["referenceprel"]))
+    in_place = F.count_if(F.expr("bigint(referenceprel) + 1 = row_no"))
+    per_task = [rows for _, rows in samples.groupBy(F.spark_partition_id()).agg(in_place).collect()]
+    assert sum(per_task) == ROWS
+    assert max(per_task) < ROWS / 5
+
+
+def test_stations_are_spread_before_their_detail_rows_multiply(spark, sample_dir):
+    newest = air.stations(read_input(spark, sample_dir, "air_raw"), air.LISTS)
+    assert newest.rdd.getNumPartitions() == 1
+    assert air.flat_detail(newest).rdd.getNumPartitions() >= 8
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(1 << 20, "BroadcastHash"), (100, "SortMerge")])
 def test_a_lookup_is_broadcast_only_if_it_measures_small(skewed, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
