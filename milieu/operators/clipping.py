@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milieu.operators.joins import join_on_keys
 from milieu.operators.unions import union_by_name
-from milieu.runtime import checkpoint
+from milieu.runtime import checkpoint_as_table
 
 
 def _moments(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,7 +41,7 @@ def clip_outliers(
     still have an outlier, so each is much smaller than the one before.
     """
     values = rows.select(*keys, F.col(column).cast("double").alias("value")).dropna(subset="value")
-    tallies = checkpoint(values.groupBy(*keys, "value").count())
+    tallies = checkpoint_as_table(values.groupBy(*keys, "value").count())
     history: list[DataFrame] = []
     while not (history and tallies.isEmpty()):
         moments = _moments(tallies, keys)
@@ -50,7 +50,7 @@ def clip_outliers(
             _is_outlier("lowest", deviations) | _is_outlier("highest", deviations)
         )
         survivors = join_on_keys(tallies, unsettled, keys).where(~_is_outlier("value", deviations))
-        tallies = checkpoint(survivors.select(*keys, "value", "count"))
+        tallies = checkpoint_as_table(survivors.select(*keys, "value", "count"))
     return (
         _moments(union_by_name(history), [*keys, "passes"])
         .groupBy(*keys)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milieu.operators.joins import join_on_keys
-from milieu.runtime import checkpoint
+from milieu.runtime import checkpoint_as_table
 
 
 def _lowest_neighbours(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
     ``keys`` name separate graphs. The result has ``keys, node, component`` and leaves out each
     component's smallest node, which labels itself.
     """
-    stars = checkpoint(
+    stars = checkpoint_as_table(
         edges.where("node != other")
         .selectExpr(*keys, "greatest(node, other) AS high", "least(node, other) AS low")
         .distinct()
@@ -53,7 +53,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
     while not stars.where("moved").isEmpty():
         moved = _small_star(_large_star(stars.drop("moved"), keys), keys)
-        stars = checkpoint(moved.groupBy(*keys, "high", "low").agg(F.max("moved").alias("moved")))
+        merged = moved.groupBy(*keys, "high", "low").agg(F.max("moved").alias("moved"))
+        stars = checkpoint_as_table(merged)
     return stars.selectExpr(*keys, "high AS node", "low AS component")
 
 

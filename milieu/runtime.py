@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -44,6 +45,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for the passes of a loop that joins its result to itself.
+
+    A plain checkpoint hands on Spark's size estimate, which each such join squares, until merely
+    calculating with it takes hours. A table that is read back is judged by its real size.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/pass-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _activate(spark: SparkSession) -> None:
     """Give a new thread its session.
 

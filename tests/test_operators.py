@@ -214,6 +214,11 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark, chance):
     assert tuples(result) == expected
 
 
+def test_a_chain_that_needs_many_passes_is_one_component(spark):
+    edges = spark.range(20_000).selectExpr("id AS node", "id + 1 AS other")
+    assert tuples(connected_components(edges).groupBy("component").count()) == [(0, 20_000)]
+
+
 @pytest.mark.parametrize("capacity", [4, 1000])
 def test_nearest_and_count_equal_all_pairs(spark, chance, capacity):
     targets = scattered(chance, 60)
