@@ -1,17 +1,20 @@
-"""Scoring readings for sensor faults."""
+"""Scoring readings for sensor faults.
+
+What is normal is learned from one row per sensor and hour. Even the busiest sensor therefore
+brings no more rows to a window than the calendar has hours, and the readings meet what was
+learned in a single join.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milieu.functions.clock import HOUR, WEEK, period_of
+from milieu.functions.clock import HOUR, period_of
 from milieu.operators.joins import join_on_keys
-from milieu.operators.ordered import with_neighbours, with_trailing_sums
 from milieu.operators.unions import labelled
 from milieu.plans.datasets import air_readings, weather_readings
 from milieu.runtime import checkpoint, run_together
@@ -21,50 +24,60 @@ class Measure(NamedTuple):
     """A monitored column and what is known about it in advance.
 
     ``noise`` is the least spread to assume, on the log scale for a measure that varies by
-    factors. ``converted`` is SQL for what a value would mean had it been sent in a wrong unit.
+    factors. ``witness`` is a measure of the same source that follows real changes of this one.
+    ``converted`` is SQL for what a value would mean had it been sent in a wrong unit.
     """
 
     name: str
     lowest: float
     highest: float
-    logarithmic: bool
     noise: float
+    logarithmic: bool = False
+    witness: str | None = None
     converted: str = "NULL"
 
 
-AIR_MEASURES = tuple(
-    Measure(name, 0, 1000, True, 0.2)
-    for name in ("aqi", "iaqi_pm25", "iaqi_pm10", "iaqi_no2", "iaqi_o3")
+AIR_MEASURES = (
+    Measure("aqi", 0, 1000, 0.2, logarithmic=True, witness="iaqi_pm10"),
+    Measure("iaqi_pm25", 0, 1000, 0.2, logarithmic=True, witness="iaqi_pm10"),
+    Measure("iaqi_pm10", 0, 1000, 0.2, logarithmic=True, witness="iaqi_pm25"),
+    Measure("iaqi_no2", 0, 1000, 0.2, logarithmic=True, witness="iaqi_pm10"),
+    Measure("iaqi_o3", 0, 1000, 0.2, logarithmic=True),
 )
 WEATHER_MEASURES = (
-    Measure("temperature", -90, 60, False, 1, "temperature - 273.15"),
-    Measure("humidity", 0, 100, False, 5),
-    Measure("pressure", 850, 1100, False, 2, "pressure * IF(pressure > 1100, 0.01D, 10D)"),
-    Measure("wind_speed", 0, 115, True, 0.2),
+    Measure("temperature", -90, 60, 1.5, converted="temperature - 273.15"),
+    Measure("humidity", 0, 100, 5),
+    Measure("pressure", 850, 1100, 3, converted="pressure * IF(pressure > 1100, 0.01D, 10D)"),
+    Measure("wind_speed", 0, 115, 0.2, logarithmic=True),
 )
 
-SENSOR = ("source_id",)
-# Sensors nearest to the same whole degrees are neighbours, if there are this many of them.
+SENSOR_HOUR = ("source_id", "hour")
+# Neighbours share a cell of this many degrees; the smallest cell that has enough of them counts.
+AREA_DEGREES = (1, 8)
 MIN_NEIGHBOURS = 3
-# A sensor is stuck if it has not changed in this time and that is improbable for its measure.
-STUCK_SECONDS = 6 * HOUR
+# A spike is told from the hours around it, if both are at most this far away.
+SPIKE_HOURS = 3
 # The score of a value that no working sensor can measure.
 IMPOSSIBLE_SCORE = 100.0
 # Turns a median absolute deviation into a standard deviation.
 _MAD_TO_STD = 1.4826
 
+# The windows over a sensor's hours, as the SQL templates below name them.
+_WINDOWS = {
+    "history": "OVER (PARTITION BY source_id)",
+    "so_far": "OVER (PARTITION BY source_id ORDER BY hour)",
+    "later": """OVER (PARTITION BY source_id ORDER BY hour DESC
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""",
+}
 
-def _median(value: str) -> str:
-    return f"percentile_approx({value}, 0.5, 1000)"
-
-
-def _each(measures: Sequence[Measure], suffix: str, sql: Callable[[str], str]) -> dict[str, Column]:
-    """A column ``<measure>_<suffix>`` for every measure, from the SQL for its name."""
-    return {f"{m.name}_{suffix}": F.expr(sql(m.name)) for m in measures}
 
-
-def _aggregate(rows: DataFrame, keys: Sequence[str], figures: dict[str, Column]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+def _each(measures: Sequence[Measure], **templates: str) -> list[Column]:
+    """A column ``<measure>_<name>`` for each template: SQL in which ``{m}`` is the measure."""
+    return [
+        F.expr(sql.format(m=measure.name, **_WINDOWS) + f" AS {measure.name}_{name}")
+        for name, sql in templates.items()
+        for measure in measures
+    ]
 
 
 def _level(measure: Measure) -> Column:
@@ -74,59 +87,97 @@ def _level(measure: Measure) -> Column:
     return F.when(value.between(measure.lowest, measure.highest), scaled)
 
 
-def _jump(name: str) -> str:
-    """How far a level lies beyond both adjacent ones; null without both."""
-    own, before, after = f"{name}_level", f"previous.{name}_level", f"next.{name}_level"
-    return f"(abs({own} - {before}) + abs({own} - {after}) - abs({before} - {after})) / 2"
+def _with_habits(hours: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Add the levels just ``before`` and ``after``, and the sensor's median level and step."""
+    near = [
+        F.expr(f"abs({side}(hour) {_WINDOWS['so_far']} - hour) <= {SPIKE_HOURS} AS {side}_is_near")
+        for side in ("lag", "lead")
+    ]
+    adjacent = _each(
+        measures,
+        before="IF(lag_is_near, lag({m}_mean) {so_far}, NULL)",
+        after="IF(lead_is_near, lead({m}_mean) {so_far}, NULL)",
+    )
+    habits = _each(
+        measures,
+        usual="median({m}_mean) {history}",
+        pace="median(abs({m}_mean - {m}_before)) {history}",
+    )
+    return hours.select("*", *near).select(*hours.columns, *adjacent).select("*", *habits)
 
 
-def _with_recent_behaviour(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """Add each measure's ``level``, ``step`` and ``jump``, and its recent repeats and changes."""
-    levels = {f"{measure.name}_level": _level(measure) for measure in measures}
-    repeated = _each(measures, "repeated", lambda m: f"int({m}_level = previous.{m}_level)")
-    steps = _each(measures, "step", lambda m: f"abs({m}_level - previous.{m}_level)")
-    stepped = (
-        with_neighbours(readings.withColumns(levels), SENSOR, "dt", period_of("dt", WEEK), levels)
-        .withColumns(_each(measures, "jump", _jump) | steps | repeated)
-        .drop("previous", "next")
+def _with_stuck_scores(hours: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Add ``stuck``: the deviation as improbable as the spell of unchanged hours around each.
+
+    ``chance`` is how often the sensor repeats a value that it has just changed to, which even a
+    long spell hardly moves. The first repeat of a spell is not held against it.
+    """
+    steps = _each(
+        measures,
+        no="nvl2({m}_mean, count({m}_mean) {so_far}, NULL)",
+        repeated="({m}_constant = lag({m}_constant) IGNORE NULLS {so_far}) IS TRUE",
     )
-    repeats = _each(measures, "repeats", lambda m: f"{m}_repeated")
-    changes = _each(measures, "changes", lambda m: f"1 - {m}_repeated")
-    return with_trailing_sums(stepped, SENSOR, "dt", STUCK_SECONDS, repeats | changes)
-
-
-def _shift(name: str) -> str:
-    """How far the median sensor of an area is from its usual level."""
-    departure = f"{name}_mean - {name}_usual"
-    return f"IF(count({departure}) >= {MIN_NEIGHBOURS}, {_median(departure)}, NULL)"
-
-
-def _with_normal_level(readings: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """Add ``normal``: the sensor's median, moved as its neighbours moved in that hour."""
-    area_hour = ["area_lat", "area_lon", "hour"]
-    hourly = readings.withColumn("hour", period_of("dt", HOUR))
-    medians = _each(measures, "usual", lambda m: _median(f"{m}_level"))
-    usual = checkpoint(_aggregate(hourly, SENSOR, medians))
-    means = _each(measures, "mean", lambda m: f"avg({m}_level)")
-    sensor_hours = _aggregate(hourly.dropna(subset=area_hour), [*area_hour, *SENSOR], means)
-    shifts = _aggregate(
-        join_on_keys(sensor_hours, usual, SENSOR), area_hour, _each(measures, "shift", _shift)
+    spells = _each(
+        measures,
+        start="max(IF({m}_repeated, NULL, {m}_no)) {so_far}",
+        stop="coalesce(min(IF({m}_repeated, NULL, {m}_no)) {later}, max({m}_no) {history} + 1)",
     )
-    compared = join_on_keys(join_on_keys(hourly, usual, SENSOR), shifts, area_hour, "left")
-    normal = _each(measures, "normal", lambda m: f"{m}_usual + coalesce({m}_shift, 0)")
-    return compared.withColumns(normal).selectExpr(*readings.columns, *normal)
+    chances = _each(
+        measures,
+        chance="""(count_if({m}_no = {m}_start + 1) {history} + 1)
+                  / (count_if({m}_no = {m}_start) {history} + 2)""",
+    )
+    stuck = "sqrt(2 * ln(1 / {m}_chance) * greatest({m}_stop - {m}_start - 2, 0))"
+    return (
+        hours.select("*", *steps)
+        .select("*", *spells)
+        .select("*", *chances)
+        .select(*hours.columns, *_each(measures, stuck=stuck))
+    )
+
+
+def _with_neighbourhood(hours: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Add ``normal``, the usual level moved as the median neighbour moved in that hour.
+
+    ``still`` tells that most neighbours are in a spell of unchanged hours, which is then real.
+    """
+    moved, enough = "{m}_mean - {m}_usual", f"count({{m}}_mean) >= {MIN_NEIGHBOURS}"
+    view = f"""IF({enough}, struct(percentile_approx({moved}, 0.5, 1000) AS shift,
+                                   avg(int({{m}}_stuck > 0)) > 0.5 AS still), NULL)"""
+    compared = hours
+    for degrees in AREA_DEGREES:
+        area = F.expr(f"struct(round(lat / {degrees}), round(lon / {degrees}))")
+        views = (
+            hours.dropna(subset=["lat", "lon"])
+            .groupBy(area.alias("area"), "hour")
+            .agg(*_each(measures, **{f"view{degrees}": view}))
+        )
+        compared = join_on_keys(compared.withColumn("area", area), views, ["area", "hour"], "left")
+    nearest = f"coalesce({', '.join('{m}_view' + str(degrees) for degrees in AREA_DEGREES)})"
+    figures = _each(
+        measures, normal=f"{{m}}_usual + coalesce({nearest}.shift, 0)", still=f"{nearest}.still"
+    )
+    return compared.select(*hours.columns, *figures)
 
 
-def _repeat_chance(name: str) -> str:
-    return f"(count_if({name}_repeated = 1) + 1) / (count({name}_repeated) + 2)"
+def _evidence(measure: Measure) -> str:
+    """SQL for what speaks against a reading's value. Whatever its witness shares does not."""
+    name, witness = measure.name, measure.witness
 
+    def unshared(sql: str) -> str:
+        own = sql.format(m=name)
+        shared = sql.format(m=witness) if witness else "NULL"
+        return f"least(abs({own}), abs({own} - ({shared})))"
 
-def _evidence(measure: Measure, repeat_chance: float) -> str:
-    """What speaks against a value. ``stuck`` is the deviation as improbable as its repeats."""
-    name, possible = measure.name, f"BETWEEN {measure.lowest} AND {measure.highest}"
-    error = f"abs({name}_level - {name}_normal)"
+    error = unshared("{m}_level - {m}_normal")
+    # How far the level lies above or below both adjacent hours; null without both.
+    jump = unshared(
+        """nvl2({m}_before + {m}_after, {m}_level - greatest(least({m}_before, {m}_after),
+                least({m}_level, greatest({m}_before, {m}_after))), NULL)"""
+    )
+    possible = f"BETWEEN {measure.lowest} AND {measure.highest}"
+    saturated = f"{name} IN ({measure.lowest}, {measure.highest})"
     expected = f"expm1({name}_normal)" if measure.logarithmic else f"{name}_normal"
-    surprise = -2 * math.log(repeat_chance)
     return f"""struct(
         '{name}' AS measure,
         double({name}) AS value,
@@ -134,28 +185,33 @@ def _evidence(measure: Measure, repeat_chance: float) -> str:
         {name} NOT {possible} AS impossible,
         double({measure.converted}) {possible} AS convertible,
         {error} / greatest({_MAD_TO_STD} * {name}_spread, {measure.noise}) AS deviation,
-        {name}_jump / greatest({_MAD_TO_STD} * {name}_pace, {measure.noise}) AS spike,
-        IF({name}_changes = 0, sqrt({name}_repeats * {surprise}D), 0) AS stuck)"""
+        {jump} / greatest({_MAD_TO_STD} * {name}_pace, {measure.noise}) AS spike,
+        IF({saturated} OR {name}_still, 0, {name}_stuck) AS stuck)"""
 
 
 def score_sensors(readings: DataFrame, measures: Sequence[Measure], threshold: float) -> DataFrame:
-    """Score each value of readings with ``source_id, dt, area_lat, area_lon`` and the measures."""
-    recent = checkpoint(_with_recent_behaviour(readings, measures))
-    compared = checkpoint(_with_normal_level(recent, measures))
-    spreads = _each(measures, "spread", lambda m: _median(f"abs({m}_level - {m}_normal)"))
-    spreads |= _each(measures, "pace", lambda m: _median(f"{m}_step"))
-    chances = _aggregate(recent, [], _each(measures, "chance", _repeat_chance)).first()
-    evidence = ", ".join(map(_evidence, measures, chances))
+    """Score each value of readings that have ``source_id, dt, lat, lon`` and the ``measures``."""
+    levels = {f"{measure.name}_level": _level(measure) for measure in measures}
+    readings = checkpoint(readings.withColumns({"hour": period_of("dt", HOUR), **levels}))
+    constant = "IF(min({m}_level) = max({m}_level), min({m}_level), NULL)"
+    hours = readings.groupBy(*SENSOR_HOUR).agg(
+        F.max_by("lat", "dt").alias("lat"),
+        F.max_by("lon", "dt").alias("lon"),
+        *_each(measures, mean="avg({m}_level)", constant=constant),
+    )
+    hours = checkpoint(_with_stuck_scores(_with_habits(hours, measures), measures))
+    compared = _with_neighbourhood(hours, measures)
+    spreads = _each(measures, spread="median(abs({m}_mean - {m}_normal)) {history}")
     fault = f"""CASE WHEN impossible THEN IF(convertible, 'wrong_unit', 'out_of_range')
                      WHEN stuck >= {threshold} THEN 'stuck'
                      WHEN spike >= {threshold} THEN 'spike'
                      WHEN deviation >= {threshold} THEN 'outlier' END"""
     return (
-        join_on_keys(compared, _aggregate(compared, SENSOR, spreads), SENSOR)
-        .selectExpr(*SENSOR, "dt", f"inline(array({evidence}))")
+        join_on_keys(readings, compared.select("*", *spreads), SENSOR_HOUR)
+        .selectExpr("source_id", "dt", f"inline(array({', '.join(map(_evidence, measures))}))")
         .dropna(subset="value")
         .selectExpr(
-            *SENSOR,
+            "source_id",
             "dt",
             "measure",
             "value",
@@ -173,7 +229,8 @@ def sensor_anomaly_scores(
 
     One row per reading and measure gives the ``expected`` value and a ``score`` in robust standard
     deviations. From ``threshold`` on, ``fault`` says wrong_unit, out_of_range, stuck, spike or,
-    for a lasting departure, outlier. Medians keep the faults from shifting what counts as normal.
+    for a lasting departure, outlier. Medians keep the faults from shifting what counts as normal,
+    and a change that the neighbours or the station's other pollutants share counts as real.
     """
     feeds = {
         "weather": (weather_readings, "city_id", "latitude", "longitude", WEATHER_MEASURES),
@@ -183,9 +240,8 @@ def sensor_anomaly_scores(
     def score(feed: str) -> DataFrame:
         read, source, lat, lon, measures = feeds[feed]
         names = [measure.name for measure in measures]
-        area = (f"round({lat}) AS area_lat", f"round({lon}) AS area_lon")
         readings = read(spark, source_dir, lat, lon, *names)
-        sensors = readings.selectExpr(f"{source} AS source_id", "dt", *area, *names)
+        sensors = readings.withColumnsRenamed({source: "source_id", lat: "lat", lon: "lon"})
         return score_sensors(sensors, measures, threshold)
 
     return labelled(dict(zip(feeds, run_together(spark, score, feeds))), "feed")

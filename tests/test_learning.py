@@ -171,7 +171,24 @@ def test_planted_faults_are_named_and_a_regional_smog_is_not(spark, tmp_path):
         ("temperature", 2, "wrong_unit"),
     }
     assert faults.score.min() >= 4
-    assert faults[faults.fault == "stuck"].dt.between(T0 + 20 * HOUR, T0 + 31 * HOUR).all()
+    stuck_hours = (faults[faults.fault == "stuck"].dt - T0) // HOUR
+    assert sorted(stuck_hours) == list(range(20, 32))
+
+
+def test_a_rise_is_a_fault_only_if_no_other_pollutant_shares_it(spark, tmp_path):
+    noise = random.Random(2)
+    payloads = []
+    for hour in range(72):
+        fine = noise.randint(40, 60) * (8 if 10 <= hour < 14 or 40 <= hour < 44 else 1)
+        coarse = noise.randint(20, 30) * (8 if 10 <= hour < 14 else 1)
+        indicators = {"pm25": {"v": fine}, "pm10": {"v": coarse}}
+        payloads.append(air_payload(dt=T0 + hour * HOUR, aqi="-", iaqi=indicators))
+    source = write_inputs(tmp_path, air_raw=[batch(1, *payloads)])
+
+    faults = jobs.sensor_anomaly_scores(spark, source).where("fault IS NOT NULL")
+    assert tuples(faults, "measure", "dt", "fault") == [
+        ("iaqi_pm25", T0 + hour * HOUR, "outlier") for hour in range(40, 44)
+    ]
 
 
 @pytest.mark.parametrize(
