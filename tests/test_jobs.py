@@ -5,6 +5,7 @@ import json
 import re
 import subprocess
 import sys
+from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
@@ -77,11 +78,12 @@ def test_air_measures_can_stay_unrounded(spark, awkward_dir):
 
 def test_every_job_is_a_documented_command():
     commands = cli.build_parser().format_help()
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     for name in jobs.__all__:
         assert name in commands
-        assert list(
-            inspect.signature(getattr(jobs, name)).parameters
-        )[:2] == ["spark", "source_dir"]
+        assert f"`{name}`" in catalogue
+        parameters = list(inspect.signature(getattr(jobs, name)).parameters)
+        assert parameters[:2] == ["spark", "source_dir"]
 
 
 def test_command_line_passes_options_and_writes_the_result(spark, sample_dir, target_dir):
