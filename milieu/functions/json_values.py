@@ -31,10 +31,6 @@ def _number(node: str, sql_type: str = "DOUBLE") -> str:
     return _parse_number(f"to_json({node})", sql_type)
 
 
-def _whole(node: str) -> str:
-    return f"TRY_CAST({_number(node, 'DECIMAL(38, 0)')} AS BIGINT)"
-
-
 def parse_document(column: str, outline: str) -> Column:
     """Parse text that is exactly one JSON value into ``struct<value: outline>``; else null.
 
@@ -81,7 +77,7 @@ def json_number(node: str) -> Column:
 
 def json_whole(node: str) -> Column:
     """A number as a bigint, halves rounded away from zero; null for anything else."""
-    return F.expr(_whole(node))
+    return F.expr(f"TRY_CAST({_number(node, 'DECIMAL(38, 0)')} AS BIGINT)")
 
 
 def any_non_number(*nodes: str) -> Column:
@@ -95,11 +91,6 @@ def json_number_array(node: str) -> Column:
     return F.expr(f"transform(TRY_CAST({node} AS array<variant>), item -> {_number('item')})")
 
 
-def json_whole_of_each(nodes: str) -> Column:
-    """An array column of nodes, with each read as a whole number."""
-    return F.expr(f"transform({nodes}, item -> {_whole('item')})")
-
-
 def _numbers_of(entries: str, value: str) -> Column:
     sources = f"transform_values({entries}, (name, entry) -> to_json({value}))"
     return F.expr(f"transform_values({sources}, (name, source) -> {_parse_number('source')})")

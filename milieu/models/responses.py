@@ -7,7 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milieu.functions.json_values import json_whole
 from milieu.functions.text import percent_encode, plain_decimal
+from milieu.models import fields
 from milieu.operators.unnest import NO_VALUES, with_payload
 
 FEEDS = ("weather", "air", "pollution")
@@ -15,6 +17,8 @@ FEEDS = ("weather", "air", "pollution")
 RESPONSE_KEYS = ("batch_id", "feed", "city")
 USABLE = "usable"
 TOO_MANY_REQUESTS = 429
+# Where the payloads of the landed feeds name their weather place or air station.
+SOURCE_ID_PATHS = {"weather": "id", "air": "data.idx"}
 
 
 class Endpoints(NamedTuple):
@@ -43,7 +47,8 @@ def with_outcome(responses: DataFrame, outline: str = NO_VALUES) -> DataFrame:
                        WHEN http_status >= 400 THEN 'http_error'
                        WHEN NOT is_json THEN 'invalid_json'
                        ELSE '{USABLE}' END"""
-    parsed = with_payload(responses, "body", outline)
+    answered_body = "IF(error_text IS NULL AND http_status < 400, body, NULL)"
+    parsed = with_payload(responses, answered_body, outline)
     return parsed.withColumn("outcome", F.expr(outcome)).drop("is_json")
 
 
@@ -60,16 +65,19 @@ def checked(responses: DataFrame) -> DataFrame:
     )
 
 
-def pack_polls(responses: DataFrame) -> DataFrame:
-    """One row per poll of a feed: ``batch_id, raw_json, payload_count, rejected_count, rejects``.
+def pack_polls(responses: DataFrame, feed: str) -> DataFrame:
+    """Turn the responses of one feed into a row per poll, with counts and its ``rejects``.
 
-    ``raw_json`` is the array of the usable bodies in city order. The raw layer keeps a poll in
-    one row, which is as large as one collector's city list; copies collapse before the shuffle.
+    ``raw_json`` is the array of the usable bodies in city order, and ``source_ids`` has the place
+    or station of each. The raw layer keeps a poll in one row, which is as large as one
+    collector's city list; copies collapse before the shuffle.
     """
-    answer = f"IF(outcome = '{USABLE}', struct(ord, city, body), NULL)"
+    source_id = [fields.Field("source_id", SOURCE_ID_PATHS[feed], json_whole)]
+    answer = f"IF(outcome = '{USABLE}', struct(ord, city, source_id, body), NULL)"
     reject = f"IF(outcome = '{USABLE}', NULL, struct(city, http_status, outcome AS reason))"
     return (
-        with_outcome(responses)
+        with_outcome(responses, fields.outline(source_id))
+        .select("*", *fields.read_fields(source_id))
         .groupBy("batch_id")
         .agg(
             F.expr(f"sort_array(collect_set({answer}))").alias("answers"),
@@ -80,6 +88,7 @@ def pack_polls(responses: DataFrame) -> DataFrame:
             "concat('[', array_join(answers.body, ','), ']') AS raw_json",
             "bigint(size(answers)) AS payload_count",
             "bigint(size(rejects)) AS rejected_count",
+            "answers.source_id AS source_ids",
             "rejects",
         )
     )

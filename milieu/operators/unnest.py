@@ -24,7 +24,7 @@ def _document(rows: DataFrame, text: str, outline: str) -> Column:
 
 
 def with_payload(rows: DataFrame, text: str, outline: str = NO_VALUES) -> DataFrame:
-    """Parse the column ``text``, adding ``is_json`` and the ``payload`` of type ``outline``.
+    """Parse the SQL value ``text``, adding ``is_json`` and the ``payload`` of type ``outline``.
 
     The parse runs in a one-row generator. Catalyst would copy a plain column's expression into
     every filter on it, and so parse the same document once per condition.

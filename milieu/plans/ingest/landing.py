@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import utc_now, wall_clock
-from milieu.functions.json_values import json_whole_of_each
-from milieu.models.fields import Field, outline, read_fields
 from milieu.models.responses import checked, pack_polls
 from milieu.operators.joins import new_rows
-from milieu.operators.unnest import batch_payloads
 from milieu.runtime import cached
 from milieu.sources.inputs import RAW_SCHEMA, read_documents
 from milieu.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-LANDED_SCHEMA = f"{RAW_SCHEMA}, payload_count bigint, rejected_count bigint"
+LANDED_SCHEMA = f"""{RAW_SCHEMA}, payload_count bigint, rejected_count bigint,
+    source_ids array<bigint>"""
 REJECTS_SCHEMA = "batch_id bigint, city string, http_status int, reason string"
 
 
@@ -47,7 +45,7 @@ def land_polls(
         pending = new_rows(pending, raw.read(), ["batch_id"])
     if history is not None:
         pending = new_rows(pending, history.select("batch_id").distinct(), ["batch_id"])
-    with cached(pack_polls(pending)) as polls:
+    with cached(pack_polls(pending, feed)) as polls:
         refused = polls.select("batch_id", F.inline("rejects"))
         rejects.append_new(refused.hint("rebalance"), ["batch_id", "city"])
         raw.append(polls.withColumn("ingested_at", wall_clock(utc_now())))
@@ -58,14 +56,12 @@ def land_polls(
 
 
 def _ingest(
-    spark: SparkSession, source_dir: str, target_dir: str | None, feed: str, ids: str, id_path: str
+    spark: SparkSession, source_dir: str, target_dir: str | None, feed: str, ids: str
 ) -> DataFrame:
     responses = read_documents(spark, source_dir, "api_responses")
     batches = land_polls(responses, feed, Warehouse(spark, target_dir)).table.read()
-    # A path into an array of payloads gives the array of their values.
-    fields = [Field(ids, id_path, json_whole_of_each)]
-    return batches.withColumn("payloads", batch_payloads(batches, outline(fields))).select(
-        "batch_id", "payload_count", "rejected_count", *read_fields(fields, "payloads"), "raw_json"
+    return batches.selectExpr(
+        "batch_id", "payload_count", "rejected_count", f"source_ids AS {ids}", "raw_json"
     )
 
 
@@ -73,7 +69,7 @@ def weather_ingest(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
     """Land each weather poll as one JSON array, and list the raw table's batches and places."""
-    return _ingest(spark, source_dir, target_dir, "weather", "place_ids", "id")
+    return _ingest(spark, source_dir, target_dir, "weather", "place_ids")
 
 
 def air_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -81,7 +77,7 @@ def air_ingest(spark: SparkSession, source_dir: str, target_dir: str | None = No
 
     The provider's own status is not checked, so its error envelopes land too.
     """
-    return _ingest(spark, source_dir, target_dir, "air", "station_ids", "data.idx")
+    return _ingest(spark, source_dir, target_dir, "air", "station_ids")
 
 
 def response_rejects(
