@@ -15,6 +15,7 @@ from milieu.functions.json_values import (
     json_whole,
 )
 from milieu.models.fields import (
+    DELIVERY,
     PAYLOAD_VERSION,
     Field,
     calendar_day,
@@ -107,13 +108,17 @@ def type_payloads(
         for field in pick([*FIELDS, *DETAIL_FIELDS], [*columns, *KEYS])
     ]
     payloads = unnest_batches(raw, outline(fields))
-    return payloads.select(*PAYLOAD_VERSION, "ingested_at", *read_fields(fields))
+    return payloads.select(*DELIVERY, *read_fields(fields))
 
 
-def clean(raw: DataFrame, columns: Sequence[str] = COLUMNS, *, rounded: bool = True) -> DataFrame:
+def current(typed: DataFrame) -> DataFrame:
     """The last payload of each key. All error envelopes share one row with null keys."""
-    typed = type_payloads(raw, columns, rounded=rounded)
-    return keep_latest(typed, KEYS, PAYLOAD_VERSION).drop(*PAYLOAD_VERSION, "ingested_at")
+    return keep_latest(typed, KEYS, PAYLOAD_VERSION).drop(*DELIVERY)
+
+
+def clean(raw: DataFrame, columns: Sequence[str] = COLUMNS, *, rounded: bool = True) -> DataFrame:
+    """The clean table of some raw batches, or just its keys and some ``columns``."""
+    return current(type_payloads(raw, columns, rounded=rounded))
 
 
 def stations(raw: DataFrame, columns: Sequence[str] = STATION_ATTRIBUTES) -> DataFrame:

@@ -19,6 +19,8 @@ from milieu.functions.json_values import json_text, json_whole
 
 # Of several payloads with the same key, the one that is highest in these columns counts.
 PAYLOAD_VERSION = ("batch_id", "pos")
+# The columns that tell how a payload arrived, which the clean tables leave out.
+DELIVERY = (*PAYLOAD_VERSION, "ingested_at")
 
 
 class Field(NamedTuple):

@@ -16,6 +16,7 @@ from milieu.functions.json_values import (
     json_whole,
 )
 from milieu.models.fields import (
+    DELIVERY,
     PAYLOAD_VERSION,
     Field,
     local_time,
@@ -81,14 +82,14 @@ def _breaks_typing() -> Column:
 
 
 def type_payloads(raw: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
-    """One row per payload: ``batch_id, pos``, the keys, the ``columns`` and ``rejected_payload``.
+    """One row per payload: its ``DELIVERY``, the keys, the ``columns`` and ``rejected_payload``.
 
     For a payload with a non-number where a number belongs, that last column holds its values
     as JSON, just as they came.
     """
     fields = pick(FIELDS, [*columns, *KEYS])
     return unnest_batches(raw, outline([*fields, *_NUMERIC])).select(
-        *PAYLOAD_VERSION,
+        *DELIVERY,
         *read_fields(fields),
         F.when(_breaks_typing(), json_source("payload")).alias("rejected_payload"),
     )
@@ -106,13 +107,13 @@ def rejected(typed: DataFrame) -> DataFrame:
 
 
 def current(typed: DataFrame) -> DataFrame:
-    """The last accepted payload of each key, with its ``batch_id`` and ``pos``."""
-    return keep_latest(accepted(typed), KEYS, PAYLOAD_VERSION)
+    """The last accepted payload of each key, without its ``DELIVERY``."""
+    return keep_latest(accepted(typed), KEYS, PAYLOAD_VERSION).drop(*DELIVERY)
 
 
 def clean(raw: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """The clean table of some raw batches, or just its keys and some ``columns``."""
-    return current(type_payloads(raw, columns)).drop(*PAYLOAD_VERSION)
+    return current(type_payloads(raw, columns))
 
 
 def type_violations(raw: DataFrame) -> DataFrame:

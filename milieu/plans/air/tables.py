@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from milieu.models import air
 from milieu.plans.datasets import air_readings
-from milieu.plans.increments import RUN_CUTOFFS, daily_table, split_into_runs, with_event_day
+from milieu.plans.increments import (
+    RUN_CUTOFFS,
+    possible_partitions,
+    reading_table,
+    split_into_runs,
+    with_fresh_day,
+)
 from milieu.runtime import cached
 from milieu.sources.inputs import read_documents
 from milieu.sources.warehouse import Warehouse
@@ -30,9 +36,10 @@ def air_clean(spark: SparkSession, source_dir: str, target_dir: str | None = Non
 
 def append_air(raw: DataFrame, warehouse: Warehouse, run: int) -> DataFrame:
     """One incremental run: append the measurements of ``raw`` that are not stored yet."""
-    with cached(with_event_day(air.clean(raw)).withColumn("load_run", F.lit(run))) as rows:
-        table = daily_table(warehouse, "air_incremental", rows)
-        table.append_new(rows, air.KEYS)
+    readings = air.current(with_fresh_day(air.type_payloads(raw)))
+    with cached(readings.withColumn("load_run", F.lit(run))) as rows:
+        table = reading_table(warehouse, "air_incremental", rows)
+        table.append_new(rows, air.KEYS, possible_partitions(table, rows))
     return table.read().selectExpr(*air.COLUMNS, "load_run")
 
 

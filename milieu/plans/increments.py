@@ -1,20 +1,29 @@
-"""What the incremental loads of weather and air readings have in common."""
+"""What the incremental loads have in common.
+
+Tables of readings are partitioned by ``FRESH_DAY``: the day of the measurement or, if it landed
+days later, null. Such stale readings come from dead sources, which repeat their last one in every
+poll. Filed by day they would scatter tiny files over the past, and have it rewritten by every run.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import wall_clock
+from milieu.operators.joins import new_rows
 from milieu.sources.warehouse import Table, Warehouse
 
-EVENT_DAY = "event_day"
+FRESH_DAY = "fresh_day"
+MAX_FRESH_DAYS = 3
 # The landing times at which a backfill ends one run and starts the next, unless told otherwise.
 RUN_CUTOFFS = ("2025-10-24", "2025-10-26")
 
+_MEASURED_ON = "date(dt_utc)"
+
 
 def split_into_runs(
     rows: DataFrame, arrival: str, cutoffs: Sequence[datetime | str]
@@ -27,11 +36,28 @@ def split_into_runs(
     return list(enumerate([*runs, rows], start=1))
 
 
-def with_event_day(readings: DataFrame) -> DataFrame:
-    """Add the UTC date of the measurement, by which incremental tables are partitioned."""
-    return readings.withColumn(EVENT_DAY, F.col("dt_utc").cast("date"))
+def with_fresh_day(payloads: DataFrame) -> DataFrame:
+    """Add the partition that each typed payload belongs in."""
+    is_fresh = f"abs(datediff(date(ingested_at), {_MEASURED_ON})) <= {MAX_FRESH_DAYS}"
+    return payloads.withColumn(FRESH_DAY, F.expr(f"IF({is_fresh}, {_MEASURED_ON}, NULL)"))
 
 
-def daily_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
+def reading_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
     """The table for ``rows``, partitioned so that a run touches only the days it has data for."""
-    return warehouse.table(name, rows.schema, EVENT_DAY)
+    return warehouse.table(name, rows.schema, FRESH_DAY)
+
+
+def possible_partitions(table: Table, payloads: DataFrame) -> list[date | None]:
+    """Where the keys of ``payloads`` may be stored: under their own day, or as stale."""
+    return [None, *table.partitions_of(payloads.selectExpr(f"{_MEASURED_ON} AS {FRESH_DAY}"))]
+
+
+def merge_readings(
+    table: Table, payloads: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Upsert payloads. A key that is stored as stale already leaves its own day untouched."""
+    table.recover()
+    stale = F.col(FRESH_DAY).isNull()
+    newly_stale = new_rows(payloads.where(stale), table.read([None]), keys)
+    touching_a_day = payloads.where(~stale).unionByName(newly_stale)
+    table.merge(payloads, reduce, possible_partitions(table, touching_a_day))

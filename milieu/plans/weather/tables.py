@@ -18,7 +18,14 @@ from milieu.operators.ordered import (
     with_running_total,
 )
 from milieu.plans.datasets import weather_readings
-from milieu.plans.increments import RUN_CUTOFFS, daily_table, split_into_runs, with_event_day
+from milieu.plans.increments import (
+    RUN_CUTOFFS,
+    merge_readings,
+    possible_partitions,
+    reading_table,
+    split_into_runs,
+    with_fresh_day,
+)
 from milieu.runtime import cached
 from milieu.sources.inputs import read_documents
 from milieu.sources.warehouse import Warehouse
@@ -34,7 +41,7 @@ def rebuild_weather(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``weather_clean`` by the clean rows of ``raw``, decoding each batch once."""
     with cached(weather.type_payloads(raw)) as typed:
         quarantine_rejects(typed, warehouse)
-        return warehouse.replace("weather_clean", weather.current(typed).drop(*PAYLOAD_VERSION))
+        return warehouse.replace("weather_clean", weather.current(typed))
 
 
 def weather_clean(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -49,11 +56,11 @@ def weather_clean(spark: SparkSession, source_dir: str, target_dir: str | None =
 
 def append_weather(raw: DataFrame, warehouse: Warehouse, run: int) -> DataFrame:
     """One incremental run: append the measurements of ``raw`` that are not stored yet."""
-    with cached(with_event_day(weather.type_payloads(raw))) as typed:
+    with cached(with_fresh_day(weather.type_payloads(raw))) as typed:
         quarantine_rejects(typed, warehouse)
-        rows = weather.current(typed).drop(*PAYLOAD_VERSION).withColumn("load_run", F.lit(run))
-        table = daily_table(warehouse, "weather_incremental", rows)
-        table.append_new(rows, weather.KEYS, table.partitions_of(typed))
+        rows = weather.current(typed).withColumn("load_run", F.lit(run))
+        table = reading_table(warehouse, "weather_incremental", rows)
+        table.append_new(rows, weather.KEYS, possible_partitions(table, typed))
     return table.read().selectExpr(*weather.COLUMNS, "load_run")
 
 
@@ -90,11 +97,11 @@ def _latest_with_first_run(rows: DataFrame) -> DataFrame:
 
 def merge_weather(raw: DataFrame, warehouse: Warehouse, run: int) -> DataFrame:
     """One merging run: insert the new measurements of ``raw`` and apply its revisions."""
-    with cached(with_event_day(weather.type_payloads(raw))) as typed:
+    with cached(with_fresh_day(weather.type_payloads(raw))) as typed:
         quarantine_rejects(typed, warehouse)
         rows = weather.accepted(typed).withColumn("first_run", F.lit(run))
-        table = daily_table(warehouse, "weather_merged", rows)
-        table.merge(rows, _latest_with_first_run)
+        table = reading_table(warehouse, "weather_merged", rows)
+        merge_readings(table, rows, weather.KEYS, _latest_with_first_run)
     return table.read().selectExpr(*weather.COLUMNS, "batch_id", "first_run")
 
 

@@ -62,7 +62,7 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         if partitions is not None:
             column = F.col(self.partition)
-            wanted = column.isin([value for value in partitions if value is not None])
+            wanted = column.isin([value for value in self._stored(partitions) if value is not None])
             rows = rows.where(wanted | column.isNull() if None in partitions else wanted)
         return self._aligned(rows)
 
@@ -81,8 +81,8 @@ class Table:
     ) -> None:
         """Append the rows whose key is not stored yet.
 
-        A key must always fall into the same partition. Since every row is checked by itself,
-        a repeat adds nothing and a write that stopped halfway is completed.
+        Keys are looked for in ``partitions``, by default those of the rows. Since every row is
+        checked by itself, a repeat adds nothing and a write that stopped halfway is completed.
         """
         if self.exists():
             rows = new_rows(rows, self.read(partitions or self.partitions_of(rows)), keys)
@@ -132,11 +132,8 @@ class Table:
             self.append(reduce(self._aligned(rows)))
 
     def _stored(self, partitions: Sequence[Any]) -> list[Any]:
-        folders = {value: self._folder(_folder_name(value)) for value in partitions}
-        return [value for value, folder in folders.items() if paths.exists(self.spark, folder)]
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/{self.partition}={name}"
+        present = {name.partition("=")[2] for name in paths.child_names(self.spark, self.path)}
+        return [value for value in partitions if _folder_name(value) in present]
 
     def _pending(self) -> Table:
         return Table(self.spark, f"{self.path}.pending", self.schema, self.partition)
@@ -152,7 +149,7 @@ class Table:
     def _swap_in(self, rows: DataFrame, replaced: set[str]) -> None:
         # Spark leaves a partition alone when it gets no rows. Such a one still has its marker
         # afterwards, and is then emptied explicitly.
-        folders = [self._folder(name) for name in sorted(replaced)]
+        folders = [f"{self.path}/{self.partition}={name}" for name in sorted(replaced)]
         for folder in folders:
             if paths.exists(self.spark, folder):
                 paths.touch(self.spark, f"{folder}/{_OUTDATED}")

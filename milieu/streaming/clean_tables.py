@@ -9,25 +9,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milieu.models import air, water, weather
 from milieu.models.fields import PAYLOAD_VERSION
-from milieu.operators.joins import new_rows
 from milieu.operators.latest import keep_latest
 from milieu.plans.datasets import city_lists
-from milieu.plans.increments import daily_table, with_event_day
+from milieu.plans.increments import merge_readings, reading_table, with_fresh_day
 from milieu.plans.water.loading import ArchiveSink
 from milieu.plans.weather.tables import quarantine_rejects
 from milieu.runtime import cached
 from milieu.sources.archives import AUDIT_SCHEMA
-from milieu.sources.warehouse import Table, Warehouse
+from milieu.sources.warehouse import Warehouse
 from milieu.streaming.runner import read_stream, run_stream
 
-# The air table's partition: the event day, or null for a measurement that landed days later.
-FRESH_DAY = "fresh_day"
-_FRESH_DAY_SQL = "IF(datediff(date(ingested_at), date(dt_utc)) <= 3, date(dt_utc), NULL)"
-
 
 def stream_weather_clean(
     spark: SparkSession,
@@ -38,28 +32,19 @@ def stream_weather_clean(
 ) -> DataFrame:
     """Keep the clean weather table current. A revision replaces a row; an older batch does not."""
     warehouse = Warehouse(spark, target_dir)
-    typed = with_event_day(weather.type_payloads(read_stream(source_dir, "weather_raw", warehouse)))
-    table = daily_table(warehouse, "weather_live", weather.accepted(typed))
+    typed = with_fresh_day(weather.type_payloads(read_stream(source_dir, "weather_raw", warehouse)))
+    table = reading_table(warehouse, "weather_live", weather.accepted(typed))
     latest = partial(keep_latest, keys=weather.KEYS, version=PAYLOAD_VERSION)
 
     def deliver(payloads: DataFrame, _: int) -> None:
         with cached(payloads):
             quarantine_rejects(payloads, warehouse)
-            table.merge(weather.accepted(payloads), latest)
+            merge_readings(table, weather.accepted(payloads), weather.KEYS, latest)
 
     run_stream(typed, deliver, warehouse, "weather_live", interval)
     return table.read().selectExpr(*weather.COLUMNS)
 
 
-def _upsert_air(table: Table, payloads: DataFrame) -> None:
-    """Merge payloads, looking for a key under its event day only if it is not filed as stale."""
-    table.recover()
-    not_stale = new_rows(payloads, table.read([None]), air.KEYS)
-    days = payloads.select(FRESH_DAY).union(not_stale.selectExpr("date(dt_utc)"))
-    latest = partial(keep_latest, keys=air.KEYS, version=PAYLOAD_VERSION)
-    table.merge(payloads, latest, [None, *table.partitions_of(days)])
-
-
 def stream_air_clean(
     spark: SparkSession,
     source_dir: str,
@@ -67,19 +52,15 @@ def stream_air_clean(
     *,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the clean air table current, with one row per key however often it is delivered.
-
-    A dead station repeats its last measurement in every poll. That row moves once to a small
-    partition of stale rows, so that its long-past day is not rewritten by every delivery.
-    """
+    """Keep the clean air table current, with one row per key however often it is delivered."""
     warehouse = Warehouse(spark, target_dir)
-    raw = read_stream(source_dir, "air_raw", warehouse)
-    typed = air.type_payloads(raw).withColumn(FRESH_DAY, F.expr(_FRESH_DAY_SQL))
-    table = warehouse.table("air_live", typed.schema, FRESH_DAY)
+    typed = with_fresh_day(air.type_payloads(read_stream(source_dir, "air_raw", warehouse)))
+    table = reading_table(warehouse, "air_live", typed)
+    latest = partial(keep_latest, keys=air.KEYS, version=PAYLOAD_VERSION)
 
     def deliver(payloads: DataFrame, _: int) -> None:
         with cached(payloads):
-            _upsert_air(table, payloads)
+            merge_readings(table, payloads, air.KEYS, latest)
 
     run_stream(typed, deliver, warehouse, "air_live", interval)
     return table.read().selectExpr(*air.COLUMNS)

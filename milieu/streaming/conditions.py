@@ -12,11 +12,16 @@ from milieu.models.snapshots import POLL_KEYS, typed_answers
 from milieu.operators.latest import keep_latest
 from milieu.operators.ordered import SLICE, with_neighbours, with_range_slices
 from milieu.operators.unions import union_by_name
-from milieu.plans.increments import EVENT_DAY, daily_table
 from milieu.runtime import cached
 from milieu.sources.warehouse import Warehouse
 from milieu.streaming.runner import read_stream, run_stream
-from milieu.streaming.windows import in_windows, keep_windows, with_request_day
+from milieu.streaming.windows import (
+    EVENT_DAY,
+    daily_table,
+    in_windows,
+    keep_windows,
+    with_request_day,
+)
 
 _BAND_STARTS_SCHEMA = f"""city string, batch_id bigint, aqi double, previous_band string,
     band string, worsened boolean, {EVENT_DAY} date"""

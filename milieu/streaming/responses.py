@@ -9,11 +9,16 @@ from milieu.functions.clock import WEEK, cut_to, epoch_seconds
 from milieu.models.responses import RESPONSE_KEYS, TOO_MANY_REQUESTS, USABLE, with_outcome
 from milieu.operators.ordered import collapse_runs
 from milieu.operators.unions import union_by_name
-from milieu.plans.increments import EVENT_DAY, daily_table
 from milieu.runtime import cached, run_together
 from milieu.sources.warehouse import Warehouse
 from milieu.streaming.runner import read_stream, run_stream
-from milieu.streaming.windows import in_windows, keep_windows, with_request_day
+from milieu.streaming.windows import (
+    EVENT_DAY,
+    daily_table,
+    in_windows,
+    keep_windows,
+    with_request_day,
+)
 
 HALF_HOUR = 1800
 

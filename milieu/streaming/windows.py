@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 from milieu.functions.clock import from_instant, to_instant
 from milieu.models.responses import RESPONSE_KEYS
 from milieu.operators.latest import keep_latest
-from milieu.plans.increments import EVENT_DAY, daily_table
 from milieu.runtime import cached
-from milieu.sources.warehouse import Warehouse
+from milieu.sources.warehouse import Table, Warehouse
 from milieu.streaming.runner import run_stream
 
+EVENT_DAY = "event_day"
+
 
 def with_request_day(responses: DataFrame) -> DataFrame:
     """Add the day on which a request started. Copies share it, so it can partition a table."""
     return responses.withColumn(EVENT_DAY, F.col("started_at").cast("date"))
 
 
+def daily_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
+    """The table for ``rows``, partitioned so that a delivery touches only its own days."""
+    return warehouse.table(name, rows.schema, EVENT_DAY)
+
+
 def in_windows(
     responses: DataFrame, keys: Sequence[str], length: int, step: int, max_lateness: str | None
 ) -> GroupedData:

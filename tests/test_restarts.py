@@ -13,7 +13,7 @@ from milieu.operators.latest import keep_latest
 from milieu.runtime import shared_folder
 from milieu.sources.warehouse import Table, Warehouse
 from tests import awkward, brute_force
-from tests.builders import HOUR, T0, air_payload, batch, response
+from tests.builders import HOUR, T0, air_payload, batch, response, weather_payload
 from tests.support import assert_same_rows, deliver, sql_rows, stored, tuples, write_inputs
 
 SCHEMA = "key int, version int, day date"
@@ -91,6 +91,18 @@ def test_loading_everything_again_changes_nothing(spark, awkward_dir, target_dir
     assert_same_rows(job(spark, awkward_dir, target_dir), sql_rows(awkward_dir, name))
 
 
+@pytest.mark.parametrize("name", ["weather_incremental", "weather_upsert", "air_incremental"])
+def test_long_past_readings_share_one_partition(spark, tmp_path, target_dir, name):
+    def polls(payload):
+        past = [payload(dt=T0 - days * 24 * HOUR) for days in range(0, 500, 5)]
+        return [batch(1, *past[::2]), batch(2, *past, landed=T0 + 240 * HOUR)]
+
+    tables = {"weather_raw": polls(weather_payload), "air_raw": polls(air_payload)}
+    source = write_inputs(tmp_path / "source", **tables)
+    assert_same_rows(getattr(jobs, name)(spark, source, target_dir), sql_rows(source, name))
+    assert len(list(Path(target_dir).glob("*.parquet/fresh_day=*"))) == 2
+
+
 def test_rejected_payloads_are_quarantined_once(spark, awkward_dir, target_dir):
     for _ in range(2):
         jobs.weather_clean(spark, awkward_dir, target_dir)
