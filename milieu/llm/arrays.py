@@ -100,6 +100,11 @@ def to_objects(column: pa.Array) -> list:
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
+def to_bytes(column: pa.Array) -> list[bytes]:
+    """The values of a string column in UTF-8."""
+    return to_objects(column.cast(pa.large_binary()))
+
+
 def portions(column: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut a column into stretches of at most ``max_bytes``, or of one longer value."""
     offsets = offsets_of(pc.binary_length(column).to_numpy())

@@ -19,10 +19,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milieu.llm.arrays import offsets_of, portions, run_offsets, small_batches, to_objects
+from milieu.llm.arrays import offsets_of, portions, run_offsets, small_batches, to_bytes
 from milieu.llm.corpus import read_corpus, row_key, texts, unused_name, whole_text
 from milieu.llm.perfect_hash import CountArrays, CountMap, build_count_arrays
-from milieu.llm.stages import Batches, join_blocks, per_worker, settle, task_count, total
+from milieu.llm.stages import (
+    Batches,
+    join_blocks,
+    per_worker,
+    settle,
+    task_count,
+    to_every_lane,
+    total,
+)
 from milieu.operators.joins import MAX_BROADCAST_BYTES
 
 _BATCH_BYTES = 2 << 20
@@ -52,16 +60,12 @@ def _stored_hashes(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([rows["high"].to_numpy(), rows["low"].to_numpy()]).view(np.uint64)
 
 
-def _as_bytes(column: pa.Array) -> list[bytes]:
-    return to_objects(column.cast(pa.large_binary()))
-
-
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """One row for each document and non-empty key: its ``row`` key and the halves of the hash."""
 
     def explode(batches: Batches) -> Batches:
         for batch in small_batches(batches, _BATCH_BYTES):
-            keys = [set(_line_keys(text)) - {b""} for text in _as_bytes(batch["text"])]
+            keys = [set(_line_keys(text)) - {b""} for text in to_bytes(batch["text"])]
             high, low = _hashes(key for own in keys for key in own).view(np.int64).T
             owners = np.repeat(np.arange(len(keys)), [len(own) for own in keys])
             yield pa.record_batch({"row": batch["row"].take(owners), "high": high, "low": low})
@@ -127,7 +131,7 @@ def _probe_in_place(index: LineIndex, min_documents: int) -> Column:
 
     def clean(column: pa.Array) -> pa.Array:
         parts = portions(column, _BATCH_BYTES)
-        return pa.concat_arrays([clean_portion(_as_bytes(column[part])) for part in parts])
+        return pa.concat_arrays([clean_portion(to_bytes(column[part])) for part in parts])
 
     return F.arrow_udf(clean, _CLEANED)(whole_text())
 
@@ -142,11 +146,11 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
     def probe(shard: pa.RecordBatch, lines: Batches) -> Batches:
         counts = CountMap(CountArrays(*(shard[name][0].as_py() for name in _ARRAYS))).counts
         for batch in lines:
-            yield batch.select(["row", "low"]).filter(counts(_stored_hashes(batch)) >= min_documents)
+            frequent = counts(_stored_hashes(batch)) >= min_documents
+            yield batch.select(["row", "low"]).filter(frequent)
 
     hits_per_lane = total(index.shards, "hits") // task_count(docs.sparkSession) + 1
     shards = index.shards.withColumn("lanes", F.expr(f"hits div {hits_per_lane} + 1"))
-    copies = shards.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
     lines = (
         _distinct_lines(docs)
         .withColumn("shard", F.pmod("high", F.lit(index.shard_count)))
@@ -156,7 +160,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
     )
     place = F.xxhash64("shard", "lane").alias("place")
     hits = join_blocks(
-        copies.select(place, *_ARRAYS),
+        to_every_lane(shards, "lanes").select(place, *_ARRAYS),
         lines.select(place, "row", "high", "low"),
         "place",
         probe,
@@ -166,7 +170,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int) -> D
 
 
 def _drop_listed(column: pa.Array, fingerprints: pa.Array) -> pa.Array:
-    contents = _as_bytes(column)
+    contents = to_bytes(column)
     dropped = (
         np.isin(_hashes(_line_keys(text))[:, 1].view(np.int64), np.array(listed or [], np.int64))
         for text, listed in zip(contents, fingerprints.to_pylist())

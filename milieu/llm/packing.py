@@ -149,23 +149,28 @@ def pack_sequences(
     return texts(docs).sortWithinPartitions("doc_id", "text").mapInArrow(pack, _SEQUENCE_SCHEMA)
 
 
-def _digest_pieces(batches: Batches) -> Batches:
-    for batch in batches:
-        ids, offsets = from_lists(batch["input_ids"])
-        owners = np.repeat(np.arange(len(batch)), batch["pieces"].value_lengths().to_numpy())
-        columns = dict(zip(_PIECE_FIELDS, batch["pieces"].flatten().flatten()))
-        starts = offsets[owners] + columns["offset"].to_numpy()
-        ends = starts + columns["length"].to_numpy()
-        sums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in zip(starts, ends)]
-        columns["ids_crc32"] = pa.array(sums, pa.int64())
-        columns["sequence_id"] = batch["sequence_id"].take(owners)
-        yield pa.record_batch({name: columns[name] for name in _DIGEST_COLUMNS})
-
-
-def piece_digests(sequences: DataFrame) -> DataFrame:
+def _piece_columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    ids, offsets = from_lists(batch["input_ids"])
+    owners = np.repeat(np.arange(len(batch)), batch["pieces"].value_lengths().to_numpy())
+    columns = dict(zip(_PIECE_FIELDS, batch["pieces"].flatten().flatten()))
+    starts, lengths = offsets[owners] + columns["offset"].to_numpy(), columns["length"].to_numpy()
+    held = [ids[start : start + length] for start, length in zip(starts, lengths)]
+    return columns | {
+        "sequence_id": batch["sequence_id"].take(owners),
+        "ids_crc32": pa.array([zlib.crc32(own.astype("<u4")) for own in held], pa.int64()),
+        "ids": to_lists(np.concatenate(held), offsets_of(lengths)),
+    }
+
+
+def sequence_pieces(sequences: DataFrame, with_ids: bool = False) -> DataFrame:
     """One row per packed piece, with the CRC-32 of the ids that its sequence holds for it."""
-    schema = ", ".join(f"{name} long" for name in _DIGEST_COLUMNS)
-    return sequences.mapInArrow(_digest_pieces, schema)
+    types = dict.fromkeys(_DIGEST_COLUMNS, "long") | ({"ids": "array<int>"} if with_ids else {})
+
+    def unpack(batches: Batches) -> Batches:
+        for columns in map(_piece_columns, batches):
+            yield pa.record_batch({name: columns[name] for name in types})
+
+    return sequences.mapInArrow(unpack, ", ".join(map(" ".join, types.items())))
 
 
 def byte_level_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -178,4 +183,4 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens and say where each piece lies."""
     docs = read_corpus(spark, source_dir)
-    return piece_digests(pack_sequences(docs, byte_level_vocabulary(tokenizer_dir)))
+    return sequence_pieces(pack_sequences(docs, byte_level_vocabulary(tokenizer_dir)))

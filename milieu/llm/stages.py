@@ -11,6 +11,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milieu.llm.arrays import run_offsets
 from milieu.runtime import shared_folder
@@ -92,7 +93,7 @@ def map_groups(
     rows: DataFrame,
     key: str,
     function: Callable[[Batches], Batches],
-    schema: str,
+    schema: StructType | str,
     order: Sequence[str] = (),
 ) -> DataFrame:
     """Stream the rows of each value of the integer ``key`` through ``function``, in ``order``.
@@ -118,18 +119,26 @@ def join_blocks(
     rows: DataFrame,
     key: str,
     function: Callable[[pa.RecordBatch, Batches], Batches],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """Join each heavy row of ``blocks`` to the ``rows`` of its key, without repeating it for each.
 
-    ``function`` gets the block and a stream of its rows. Every key must have exactly one block.
+    ``function`` gets the block and a stream of its rows. A key has at most one block; where it has
+    none, the columns of the block are null.
     """
 
     def block_first(group: Batches) -> Batches:
         first = next(group)
-        yield from function(first[:1], filter(len, chain([first[1:]], group)))
+        has_block = first["side"][0].as_py() == 0
+        yield from function(first[:1], filter(len, chain([first[int(has_block) :]], group)))
 
     both = blocks.withColumn("side", F.lit(0)).unionByName(
         rows.withColumn("side", F.lit(1)), allowMissingColumns=True
     )
     return map_groups(both, key, block_first, schema, ["side"])
+
+
+def to_every_lane(rows: DataFrame, lanes: Column | str, name: str = "lane") -> DataFrame:
+    """Repeat each row for every lane from 0 to ``lanes - 1``; the other side picks one lane."""
+    last = (F.col(lanes) if isinstance(lanes, str) else lanes).cast("long") - 1
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
