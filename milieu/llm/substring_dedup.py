@@ -70,10 +70,10 @@ def _suspect_runs(keyed: DataFrame, window: int) -> DataFrame:
     """For each ``row``, the ``runs`` whose anchor occurs again, and their ``windows`` in all."""
     schema = f"{_ROW}, anchor long, first long, windows long"
     runs = settle(keyed.mapInArrow(partial(_find_runs, window=window), schema))
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+    anchors = runs.groupBy("anchor").agg(F.count("*").alias("occurrences"))
     listed = F.sort_array(F.collect_set(F.struct("first", *_RUN.names)))
     return settle(
-        join_on_keys(runs, repeated, ["anchor"])
+        join_on_keys(runs, anchors.where("occurrences > 1"), ["anchor"])
         .groupBy("row")
         .agg(listed.alias("runs"), F.sum("windows").alias("windows"))
     )
@@ -90,7 +90,8 @@ def _cut_pieces(batches: Batches, window: int) -> Batches:
         opens |= (owners != np.roll(owners, 1)) | (firsts != np.roll(ends, 1))
         since_opening = np.arange(len(runs)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
         cuts = np.append(np.flatnonzero(since_opening % _MAX_PIECE_RUNS == 0), len(runs))
-        starts, stops, owners = firsts[cuts[:-1]], ends[cuts[1:] - 1] + window - 1, owners[cuts[:-1]]
+        owners, starts = owners[cuts[:-1]], firsts[cuts[:-1]]
+        stops = ends[cuts[1:] - 1] + window - 1
         leaders = runs[np.lexsort([runs["anchor"], row_numbers(cuts)])[cuts[:-1]]]
         texts = to_bytes(batch["text"])
         yield pa.record_batch(
@@ -195,7 +196,8 @@ def _merge_range(batches: Batches) -> Batches:
     met = merged[np.repeat(equals > 1, equals) & (merged["position"] != _ALREADY_REPEATED)]
     met = met[np.argsort(met["shard"])]
     cuts = run_offsets(met["shard"])
-    yield pa.record_batch({"shard": met["shard"][cuts[:-1]], "met": to_blobs(met["position"], cuts)})
+    columns = [met["shard"][cuts[:-1]], to_blobs(met["position"], cuts)]
+    yield pa.record_batch(columns, names=["shard", "met"])
 
 
 def _report_spans(shard: pa.RecordBatch, answers: Batches, window: int) -> Batches:
@@ -216,25 +218,27 @@ def _report_spans(shard: pa.RecordBatch, answers: Batches, window: int) -> Batch
 
 def _repeated_spans(keyed: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Rows of ``row``, ``start`` and ``end``, which may overlap."""
-    tasks = task_count(keyed.sparkSession)
     suspects = _suspect_runs(keyed, window)
-    range_count = max(total(suspects, "windows") // _WINDOWS_PER_RANGE, 2 * tasks)
+    range_count = total(suspects, "windows") // _WINDOWS_PER_RANGE + 1
     pieces = keyed.join(suspects.drop("windows"), "row").mapInArrow(
         partial(_cut_pieces, window=window),
         f"{_ROW}, start long, content binary, runs binary, anchor long, occurrences long",
     )
     lane = F.expr(f"pmod(xxhash64(row), occurrences div {_COPIES_PER_PLACE} + 1)")
-    search = partial(_search_shards, window=window, shard_bytes=shard_bytes, range_count=range_count)
+    search = partial(
+        _search_shards, window=window, shard_bytes=shard_bytes, range_count=range_count
+    )
     shards = settle(
         pieces.select(F.xxhash64("anchor", lane).alias("place"), "row", "start", "content", "runs")
-        .repartition(tasks, "place")
+        .repartition(task_count(keyed.sparkSession), "place")
         .sortWithinPartitions("place")
         .mapInArrow(search, _SHARD_SCHEMA)
     )
     exports = shards.select("shard", F.inline("exports"))
     answers = map_groups(exports, "range", _merge_range, "shard long, met binary")
     report = partial(_report_spans, window=window)
-    return join_blocks(shards.drop("exports"), answers, "shard", report, f"{_ROW}, start long, end long")
+    schema = f"{_ROW}, start long, end long"
+    return join_blocks(shards.drop("exports"), answers, "shard", report, schema)
 
 
 def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
@@ -268,7 +272,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 1
     cut = F.arrow_udf(_cut_out, _CUT_SCHEMA)("text", "found")
     return (
         keyed.join(found, "row", "left")
-        .select("row.doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut.alias("cut"))
+        .withColumns({"n_bytes": F.octet_length("text").cast("long"), "cut": cut})
         .select("doc_id", "n_bytes", "cut.spans", "cut.kept")
     )
 

@@ -60,7 +60,8 @@ def test_equal_windows_lie_in_different_runs_of_one_anchor(texts, window):
 
 
 @pytest.mark.parametrize(("window", "shard_bytes"), [(12, 300), (50, 1), (50, 1 << 18)])
-def test_repeats_go_within_and_across_shards(spark, window, shard_bytes):
+def test_repeats_go_within_and_across_shards(spark, monkeypatch, window, shard_bytes):
+    monkeypatch.setattr(substring_dedup, "_WINDOWS_PER_RANGE", 5000)
     rng, story = random.Random(window), prose("story", 300)
     quotes = [story[at : at + rng.randrange(150)] for at in rng.sample(range(1500), 40)]
     texts = [
