@@ -18,9 +18,10 @@ from milieu.llm.stages import per_worker
 
 ENCODING_BATCH_BYTES = 2 << 20
 
-# Together these keep a worker's memory of words under about 100 MB.
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 24
+# Together these keep a worker's memory of words under about 150 MB.
+_REMEMBERED_WORDS = 1_000_000
+_LONGEST_REMEMBERED = 16
+_WORDS_PER_CALL = 256
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -29,9 +30,9 @@ _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 class Vocabulary(NamedTuple):
     """A tokenizer file that the submitting machine can read, and the id that ends a document.
 
-    Set ``by_word`` if a text gives the same ids when it is cut before the space that precedes a
-    word, as with the usual byte-level and word-level BPE. Each distinct word is then encoded only
-    once, which is several times faster.
+    Set ``by_word`` if no token reaches across the ``word_cuts`` of a text, as with the usual
+    byte-level and word-level BPE. Each distinct word is then encoded only once, which is several
+    times faster.
     """
 
     path: str
@@ -44,6 +45,26 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Where UTF-8 texts are cut into words, their own ends included.
+
+    That is before a space that precedes a visible character, after a line end between two such
+    characters, and between a small ASCII letter and a comma or full stop.
+    """
+    starts_text = np.zeros(len(data) + 1, bool)
+    starts_text[text_offsets] = True
+    visible = data > ord(" ")
+    for lead in _WHITE_SPACE_LEADS:
+        visible &= data != lead
+    word_follows = (visible & ~starts_text[:-1])[1:]
+    small_letter = (data >= ord("a")) & (data <= ord("z"))
+    cut = starts_text.copy()
+    cut[:-2] |= (data[:-1] == ord(" ")) & word_follows
+    cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & word_follows[1:]
+    cut[1:-1] |= small_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    return np.flatnonzero(cut)
+
+
 class Encoder:
     """Encodes columns of texts as the library does with ``add_special_tokens=False``."""
 
@@ -60,34 +81,25 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text followed by the end id, as 32-bit integers."""
         data, text_offsets = from_blobs(texts)
-        word_offsets = self._cuts(data, text_offsets)
+        word_offsets = word_cuts(data, text_offsets) if self._by_word else np.unique(text_offsets)
         words = to_blobs(data, word_offsets).view(pa.string()).dictionary_encode()
         word_ids = pa.array(self._encode_words(to_objects(words.dictionary)), pa.binary())
         ids, id_offsets = from_blobs(word_ids.take(words.indices), np.int32)
         offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        cut = np.zeros(len(data) + 1, bool)
-        cut[text_offsets] = True
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            following = data[spaces + 1]
-            before_word = (following > ord(" ")) & ~np.isin(following, _WHITE_SPACE_LEADS)
-            cut[spaces[before_word & ~cut[spaces + 1]]] = True
-        return np.flatnonzero(cut)
-
     def _encode_words(self, words: list[str]) -> list[bytes]:
         ids = list(map(self._known.get, words))
         new = [place for place, known in enumerate(ids) if known is None]
-        encodings = self._tokenizer.encode_batch_fast(
-            [words[place] for place in new], add_special_tokens=False
-        )
-        for place, encoding in zip(new, encodings):
-            ids[place] = array("i", encoding.ids).tobytes()
-        if len(self._known) < _REMEMBERED_WORDS:
-            short = (place for place in new if len(words[place]) <= _LONGEST_REMEMBERED)
-            self._known.update((words[place], ids[place]) for place in short)
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            places = new[first : first + _WORDS_PER_CALL]
+            some = [words[place] for place in places]
+            longest = _LONGEST_REMEMBERED if len(self._known) < _REMEMBERED_WORDS else 0
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            for place, word, encoding in zip(places, some, encodings):
+                ids[place] = array("i", encoding.ids).tobytes()
+                if len(word) <= longest:
+                    self._known[word] = ids[place]
         return ids
 
 
