@@ -89,7 +89,8 @@ def _groups(docs: DataFrame, shingle_words: int, percent: int, task_weight: int)
     classes = points.join(connected_components(links), "node", "left").selectExpr(
         "digest", "size AS n_shingles", "coalesce(component, node) AS component"
     )
-    rows = settle(docs.select(row_key().alias("row"), _digest(whole_text())).join(classes, "digest"))
+    digests = docs.select(row_key().alias("row"), _digest(whole_text()))
+    rows = settle(digests.join(classes, "digest"))
     smallest = rows.groupBy("component").agg(F.min("row.doc_id").alias("smallest"))
     return join_on_keys(rows, smallest, ["component"]).selectExpr(
         "row", "n_shingles", "component", "IF(n_shingles = 0, row.doc_id, smallest) AS component_id"

@@ -94,9 +94,9 @@ def _build_block(batches: Batches, pivots: Pivots) -> Batches:
     rows = pa.concat_batches(list(batches))
     vectors = _matrix(rows)
     nearest = pivots.nearest(vectors).ravel()
-    posted_rows, posted_positions = np.divmod(np.argsort(nearest, kind="stable"), pivots.prefix)
+    postings = np.divmod(np.argsort(nearest, kind="stable"), pivots.prefix)
     file_offsets = offsets_of(np.bincount(nearest, minlength=len(pivots.directions)))
-    arrays = (rows["vec_id"].to_numpy(), vectors.ravel(), file_offsets, posted_rows, posted_positions)
+    arrays = (rows["vec_id"].to_numpy(), vectors.ravel(), file_offsets, *postings)
     stored = {
         name: to_blobs(array.astype(dtype))
         for (name, dtype), array in zip(_BLOCK_ARRAYS.items(), arrays)
@@ -179,7 +179,8 @@ def _search_block(
             rows = block.candidates(query, nearest, count)
             found.append(block.rerank(query, rows[block.ids[rows] != query_id], k))
         offsets = offsets_of([len(ids) for ids, _ in found])
-        best = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*found))), ["vec_id", "score"])
+        ids, scores = map(np.concatenate, zip(*found))
+        best = pa.StructArray.from_arrays([ids, scores], ["vec_id", "score"])
         yield pa.record_batch({"query_id": batch["vec_id"], "best": to_lists(best, offsets)})
 
 

@@ -20,6 +20,10 @@ def model(spark):
     return language.train_language_model(corpus(spark, LABELLED + unusable, SCHEMA))
 
 
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
 def predictions(spark, model, rows):
     predicted = language.predicted_language(spark, model)
     return [tuple(row[0]) for row in corpus(spark, rows).select(predicted).collect()]
@@ -29,13 +33,13 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
     labels = dict(sample_rows(sample_dir, "documents", "doc_id", "lang"))
     result = language.document_languages(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in result) == sorted(labels)
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in result)
+    assert all(row.held_out == is_held_out(row.doc_id) for row in result)
     assert all(0 <= row.score <= 1 for row in result)
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in result if row.held_out]) > 0.98
 
 
 def test_labels_of_held_out_documents_are_never_learned(spark, tmp_path):
-    rows = [(n, text, "zz" if zlib.crc32(b"%d" % n) % 4 == 2 else name) for n, text, name in LABELLED]
+    rows = [(n, text, "zz" if is_held_out(n) else name) for n, text, name in LABELLED]
     corpus(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     result = language.document_languages(spark, str(tmp_path)).select("doc_id", "lang_pred")
     assert bag(result) == bag((n, name) for n, _, name in LABELLED)
@@ -49,8 +53,10 @@ def test_the_whole_text_decides(spark, model):
 def test_texts_without_letters_are_undetermined(spark, model):
     assert model.languages == ["aa", "bb", "cc"]
     for (_, text), (name, score) in zip(odd_rows(), predictions(spark, model, odd_rows())):
-        lettered = any(map(str.isalpha, text or ""))
-        assert (name in model.languages and score >= 1 / 3) if lettered else (name, score) == ("und", 0)
+        if any(map(str.isalpha, text or "")):
+            assert name in model.languages and score >= 1 / 3
+        else:
+            assert (name, score) == ("und", 0)
 
 
 def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):

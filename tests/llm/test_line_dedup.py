@@ -40,7 +40,7 @@ def test_frequent_lines_go_from_every_document(spark, max_broadcast_bytes):
         *odd_rows(),
         *((n, f"{spellings[n % 3]}\n{prose(n, 5)}\n\n{prose(n % 90, 4)}\n") for n in range(200)),
         (300, "\n".join(["often, but in one document"] * 9)),
-        *((n, text) for n, text in enumerate(["É", "É", "é", "\xa0é", "x\ry", "X\ry ", "x\ry"], 301)),
+        *enumerate(["É", "É", "é", "\xa0é", "x\ry", "X\ry ", "x\ry"], 301),
     ]
     docs = corpus(spark, rows)
     index = line_dedup.build_line_index(docs, lines_per_shard=40)

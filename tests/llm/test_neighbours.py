@@ -20,7 +20,7 @@ def recall(result, vectors, query_ids, k=20):
         found = rows[first : first + k]
         scores = vectors @ vectors[found[0].query_id]
         scores[found[0].query_id] = -np.inf
-        assert np.allclose([row.score for row in found], scores[[row.vec_id for row in found]], 1e-12)
+        assert all(math.isclose(row.score, scores[row.vec_id], rel_tol=1e-12) for row in found)
         assert found == sorted(found, key=lambda row: (-row.score, row.vec_id))
         hits += len({row.vec_id for row in found} & set(np.argsort(-scores)[:k]))
     return hits / len(rows)

@@ -17,14 +17,16 @@ def digits(match):
     return [int(digit) for digit in re.findall("[0-9]", match)]
 
 
-def passes_luhn(number):
-    return sum([*number[::-2], *(sum(divmod(2 * d, 10)) for d in number[-2::-2])]) % 10 == 0
+def is_card(match):
+    number = digits(match)
+    doubled = [sum(divmod(2 * digit, 10)) for digit in number[-2::-2]]
+    return 12 <= len(number) <= 19 and sum(number[::-2] + doubled) % 10 == 0
 
 
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: all(int(part) <= 255 for part in m.split("."))),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
 }
 FRAGMENTS = [

@@ -60,7 +60,7 @@ def test_token_files_give_back_every_row_in_id_order(spark, target_dir):
     rows = [*odd_rows(), *((number, prose(number, number)) for number in range(60, 0, -1))]
     vocabulary = Vocabulary(tokenizer_file(WORD_LEVEL), by_word=True)
     token_files.write_token_files(corpus(spark, rows), target_dir, vocabulary, shards=3)
-    stored = sorted(token_files.read_token_files(spark, target_dir).collect(), key=lambda r: r.start)
+    stored = token_files.read_token_files(spark, target_dir).sort("start").collect()
     assert bag((r.doc_id, tuple(r.ids)) for r in stored) == bag(
         (doc_id, ids_of(text, WORD_LEVEL)) for doc_id, text in rows
     )
