@@ -273,7 +273,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 1
     return (
         keyed.join(found, "row", "left")
         .withColumns({"n_bytes": F.octet_length("text").cast("long"), "cut": cut})
-        .select("doc_id", "n_bytes", "cut.spans", "cut.kept")
+        .select("row.doc_id", "n_bytes", "cut.spans", "cut.kept")
     )
 
 
