@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from milieu.functions.json_limits import arrays_within_limits, within_limits
+
 _NUMERAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
@@ -31,22 +33,46 @@ def _number(node: str, sql_type: str = "DOUBLE") -> str:
     return _parse_number(f"to_json({node})", sql_type)
 
 
-def parse_document(column: str, outline: str) -> Column:
-    """Parse text that is exactly one JSON value into ``struct<value: outline>``; else null.
+def _parse_strictly(text: str, outline: str) -> str:
+    """SQL for ``struct<value: outline>`` if the parser takes the text as exactly one value.
 
-    Whatever does not fit the type ``outline`` is null inside the value. ``try_parse_json``
-    stops after the first value and ignores what follows, so the text is parsed inside an array
-    that ends with its own hash, and counts only if that hash comes out as the second element.
+    ``try_parse_json`` stops after the first value and ignores what follows, so the text is parsed
+    inside an array that ends with its own hash, and counts only if that hash comes out as the
+    second element.
     """
-    seal = f"xxhash64({column})"
+    seal = f"xxhash64({text})"
+    return f"""transform(
+        array(try_parse_json(concat('[', {text}, ',', CAST({seal} AS STRING), ']'))),
+        sealed -> CASE WHEN try_variant_get(sealed, '$[1]', 'bigint') = {seal}
+          THEN struct(try_variant_get(sealed, '$[0]', '{outline}') AS value) END)[0]"""
+
+
+def _with_retry(attempt: str, sql_type: str) -> Column:
+    """Evaluate ``attempt`` with ``retry`` false and, only if that gives null, with it true."""
     return F.expr(
-        f"""transform(
-              array(try_parse_json(concat('[', {column}, ',', CAST({seal} AS STRING), ']'))),
-              sealed -> CASE WHEN try_variant_get(sealed, '$[1]', 'bigint') = {seal}
-                THEN struct(try_variant_get(sealed, '$[0]', '{outline}') AS value) END)[0]"""
+        f"""aggregate(array(false, true), CAST(NULL AS {sql_type}),
+                      (parsed, retry) -> coalesce(parsed, {attempt}))"""
     )
 
 
+def parse_document(column: str, outline: str) -> Column:
+    """Parse text that is exactly one JSON value into ``struct<value: outline>``; else null.
+
+    Whatever does not fit the type ``outline`` is null inside the value.
+    """
+    texts = f"array(IF(retry, {within_limits(column)}, {column}))"
+    attempt = f"transform({texts}, text -> {_parse_strictly('text', outline)})[0]"
+    return _with_retry(attempt, f"struct<value: {outline}>")
+
+
+def parse_array(column: str, outline: str) -> Column:
+    """Parse text that is exactly one JSON array, of any size, to ``array<outline>``; else null."""
+    sql_type = f"array<{outline}>"
+    texts = f"IF(retry, {arrays_within_limits(column)}, array({column}))"
+    attempt = f"flatten(transform({texts}, text -> {_parse_strictly('text', sql_type)}.value))"
+    return _with_retry(attempt, sql_type)
+
+
 def json_node(node: str) -> Column:
     """The value itself, still untyped."""
     return F.expr(node)

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milieu.functions.json_limits import within_limits
 from milieu.operators.unnest import batch_payloads
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -24,8 +25,10 @@ def unnest_shapes(raw: DataFrame) -> DataFrame:
     next_value = rf'\G({keys_and_signs})(?:(?=(")){_STRING}|[-+.0-9eE]++)'
     # One pass makes a number 0 and a string ""0; the strings then lose their digit again.
     marked = F.regexp_replace("raw_json", next_value, r"$1$2$2\0")
-    shapes = F.from_json(F.replace(marked, F.lit('""0'), F.lit('""')), "array<string>")
-    return raw.select(
+    shapes = F.coalesce(
+        *(F.from_json(F.expr(text), "array<string>") for text in ("bare", within_limits("bare")))
+    )
+    return raw.withColumn("bare", F.replace(marked, F.lit('""0'), F.lit('""'))).select(
         "batch_id",
         "ingested_at",
         F.posexplode(F.when(batch_payloads(raw).isNotNull(), shapes)).alias("pos", "shape"),

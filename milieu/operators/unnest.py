@@ -7,20 +7,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milieu.functions.json_values import parse_document
+from milieu.functions.json_values import parse_array, parse_document
 
 # The cheapest outline, for documents that are only validated or counted.
 NO_VALUES = "boolean"
 # Beyond this many columns a wide table is of no use, and the long form should be read instead.
 MAX_WIDE_COLUMNS = 10_000
-# Half of what a variant can hold.
-_SURELY_PARSABLE_BYTES = 64 << 20
 
 
-def _document(rows: DataFrame, text: str, outline: str) -> Column:
+def _allow_repeated_keys(rows: DataFrame) -> None:
     # JSON may repeat a key, the last value counting; by default Spark rejects the whole text.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return parse_document(text, outline)
 
 
 def with_payload(rows: DataFrame, text: str, outline: str = NO_VALUES) -> DataFrame:
@@ -29,21 +26,17 @@ def with_payload(rows: DataFrame, text: str, outline: str = NO_VALUES) -> DataFr
     The parse runs in a one-row generator. Catalyst would copy a plain column's expression into
     every filter on it, and so parse the same document once per condition.
     """
-    parsed = rows.withColumn("_document", F.explode(F.array(_document(rows, text, outline))))
+    _allow_repeated_keys(rows)
+    parsed = rows.withColumn("_document", F.explode(F.array(parse_document(text, outline))))
     return parsed.selectExpr(
         "* EXCEPT (_document)", "_document IS NOT NULL AS is_json", "_document.value AS payload"
     )
 
 
 def batch_payloads(raw: DataFrame, outline: str = NO_VALUES) -> Column:
-    """A raw batch's payloads, each of type ``outline``; null if its text is no JSON array.
-
-    Spark also gives null for a document too large to parse. That would lose a poll unnoticed,
-    so it is an error here.
-    """
-    refusal = f"""IF(octet_length(raw_json) > {_SURELY_PARSABLE_BYTES},
-                     raise_error(concat('Cannot parse the oversized batch ', batch_id)), NULL)"""
-    return F.coalesce(_document(raw, "raw_json", f"array<{outline}>")["value"], F.expr(refusal))
+    """A raw batch's payloads, each of type ``outline``; null if its text is no JSON array."""
+    _allow_repeated_keys(raw)
+    return parse_array("raw_json", outline)
 
 
 def unnest_batches(raw: DataFrame, outline: str) -> DataFrame:
@@ -56,7 +49,7 @@ def discover_keys(rows: DataFrame, column: str) -> list[str]:
     """The distinct keys of a map column, or an error if they are too many to become columns."""
     keys = rows.select(F.explode(F.map_keys(column))).distinct().take(MAX_WIDE_COLUMNS + 1)
     if len(keys) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{column} has over {MAX_WIDE_COLUMNS} keys; keep it as a map instead.")
+        raise ValueError(f"{column} has over {MAX_WIDE_COLUMNS} keys; name the wanted ones.")
     return [key for (key,) in keys]
 
 
