@@ -28,13 +28,13 @@ from milieu.llm.arrays import (
     to_bytes,
     to_lists,
 )
-from milieu.llm.stages import Batches, join_blocks, map_groups, settle, task_count, total
+from milieu.llm.stages import Batches, join_blocks, map_groups, settle, total
 
 # Gives the n-gram hashes of each of several texts.
 Explode = Callable[[list[bytes]], Ragged]
 
 _CHUNK_BYTES = 4_500_000
-_TEXT_BYTES_PER_PARTITION = 8 << 20
+_TEXT_BYTES_PER_PARTITION = 4 << 20
 _MERGE_FROM = 1 << 21
 
 
@@ -121,8 +121,7 @@ def count_grams(chunks: DataFrame, explode: Explode, min_count: int = 1) -> Coun
             }
         )
 
-    by_size = total(chunks, "bytes") // _TEXT_BYTES_PER_PARTITION
-    partitions = max(by_size, 4 * task_count(chunks.sparkSession))
+    partitions = total(chunks, "bytes") // _TEXT_BYTES_PER_PARTITION + 1
     blocks = map_groups(
         _exploded(chunks, explode, partitions).drop("chunk"),
         "partition",

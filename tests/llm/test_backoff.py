@@ -47,6 +47,7 @@ def scores(rows, training, order, own):
 @pytest.fixture(autouse=True)
 def _small_chunks(monkeypatch):
     monkeypatch.setattr(count_tables, "_CHUNK_BYTES", 2000)
+    monkeypatch.setattr(count_tables, "_TEXT_BYTES_PER_PARTITION", 20_000)
     monkeypatch.setattr(count_tables, "_MERGE_FROM", 50)
 
 
@@ -56,7 +57,8 @@ def test_a_corpus_is_scored_without_each_ngrams_own_occurrence(spark):
     assert_same_rows(result, list(scores(rows, rows, order=3, own=1)))
 
 
-def test_other_documents_are_scored_under_a_trained_model(spark):
+def test_other_documents_are_scored_under_a_trained_model(spark, monkeypatch):
+    monkeypatch.setattr(count_tables, "_TEXT_BYTES_PER_PARTITION", 2)
     training = [(1, "a b c a b"), (2, "d")]
     rows = [(1, "A, b!"), (2, "b d unknown c"), (3, None), (4, prose(4, 300))]
     model = backoff.train_backoff_model(corpus(spark, training), order=2)
