@@ -6,10 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from milieu import jobs
 from milieu.models.responses import Endpoints
 from milieu.session import build_session
+from milieu.sources.exports import write_result
 from milieu.sources.transport import AccessKey, HttpTransport
 
 # How a job's keyword becomes an option, by its annotation; any other takes plain text.
@@ -58,19 +60,19 @@ def _add_job(commands, job: Callable) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(catalogue: ModuleType = jobs) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's keywords."""
     parser = argparse.ArgumentParser(prog="milieu", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name in jobs.__all__:
-        _add_job(commands, getattr(jobs, name))
+    for name in catalogue.__all__:
+        _add_job(commands, getattr(catalogue, name))
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job, output = getattr(jobs, options.pop("job")), options.pop("output")
+def main(arguments: Sequence[str] | None = None, catalogue: ModuleType = jobs) -> None:
+    """Run the job of ``catalogue`` that the arguments name."""
+    options = vars(build_parser(catalogue).parse_args(arguments))
+    job, output = getattr(catalogue, options.pop("job")), options.pop("output")
     keys = {host: AccessKey(*key) for host, *key in options.pop("access_key", [])}
     if rate := options.pop("live", None):
         options["transport"] = HttpTransport(requests_per_second=rate, access_keys=keys)
@@ -81,6 +83,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("milieu").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if output:
-        result.write.parquet(output)
+        write_result(result, output)
     else:
         result.show()

@@ -23,7 +23,9 @@ from milieu.functions.json_values import (
 from milieu.functions.text import plain_decimal
 from milieu.models.fields import Field, outline
 from milieu.models.responses import FEEDS, USABLE, with_outcome
+from milieu.operators.profiling import WideTable
 from milieu.operators.unnest import discover_keys, widen
+from milieu.runtime import checkpoint
 
 POLL_KEYS = ("batch_id", "city")
 # The tags of the two providers.
@@ -144,18 +146,16 @@ def air_records(answers: DataFrame) -> DataFrame:
     )
 
 
-def air_measures(answers: DataFrame) -> DataFrame:
-    """The flat columns of the air records, with the indicators still in the map ``pollutants``."""
+def air_table() -> WideTable:
+    """What the wide table of air records takes from ``poll_answers``."""
     lat, lon = (plain_decimal(F.get("station_geo", position)) for position in (0, 1))
-    return answers.where(IS_AIR_RECORD).select(
-        *POLL_KEYS,
-        iso_text(F.col("air_started_at")).alias("timestamp"),
-        "aqi",
-        "dominant_pollutant",
-        "station_name",
-        F.concat(F.lit("["), lat, F.lit(", "), lon, F.lit("]")).alias("station_geo"),
-        "pollutants",
-    )
+    columns = {
+        "city": F.col("city"),
+        "timestamp": iso_text(F.col("air_started_at")),
+        **{name: F.col(name) for name in ("aqi", "dominant_pollutant", "station_name")},
+        "station_geo": F.concat(F.lit("["), lat, F.lit(", "), lon, F.lit("]")),
+    }
+    return WideTable(IS_AIR_RECORD, columns, "pollutants", "pollutant_", KNOWN_INDICATORS)
 
 
 def bundle_time() -> Column:
@@ -163,14 +163,15 @@ def bundle_time() -> Column:
     return F.greatest("weather_started_at", "pollution_started_at")
 
 
-def _located_bundles(answers: DataFrame, cities: DataFrame) -> DataFrame:
-    listed = answers.where(IS_BUNDLE).join(cities.select("city", "lat", "lon"), "city", "left")
-    return listed.withColumn("timestamp", iso_text(bundle_time()))
+def with_positions(answers: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the ``lat`` and ``lon`` that the city list has for each requested city."""
+    return answers.join(cities.select("city", "lat", "lon"), "city", "left")
 
 
 def bundles(answers: DataFrame, cities: DataFrame) -> DataFrame:
     """The pollution and weather bodies of each poll and city where both calls succeeded."""
-    return _located_bundles(answers, cities).selectExpr(
+    located = with_positions(answers.where(IS_BUNDLE), cities)
+    return located.withColumn("timestamp", iso_text(bundle_time())).selectExpr(
         "batch_id",
         f"'{BUNDLE_SOURCE}' AS source",
         "city",
@@ -181,25 +182,31 @@ def bundles(answers: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def bundle_measures(answers: DataFrame, cities: DataFrame) -> DataFrame:
-    """The flat columns of the bundles, with the pollutants still in the map ``components``."""
-    return _located_bundles(answers, cities).selectExpr(
-        *POLL_KEYS, "timestamp", "lat AS latitude", "lon AS longitude", *BUNDLE_MEASURES
-    )
+def bundle_table() -> WideTable:
+    """What the wide table of bundles takes from ``poll_answers`` and ``with_positions``."""
+    columns = {
+        "city": F.col("city"),
+        "timestamp": iso_text(bundle_time()),
+        "latitude": F.col("lat"),
+        "longitude": F.col("lon"),
+        **{name: F.col(name) for name in BUNDLE_MEASURES if name != "components"},
+    }
+    return WideTable(IS_BUNDLE, columns, "components", "component_", KNOWN_COMPONENTS)
 
 
-def widen_air(measures: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Give each indicator of ``air_measures`` a column. Without ``keys``, a scan finds them."""
-    if keys is None:
-        keys = [*KNOWN_INDICATORS, *discover_keys(measures, "pollutants")]
-    return widen(measures, "pollutants", "pollutant_", keys)
+def measures(answers: DataFrame, table: WideTable) -> DataFrame:
+    """The rows of a wide table after their ``batch_id``, with the open keys still in a map."""
+    columns = (column.alias(name) for name, column in table.columns.items())
+    return answers.where(table.condition).select("batch_id", *columns, table.entries)
 
 
-def widen_bundles(measures: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Give each component of ``bundle_measures`` a column. Without ``keys``, a scan finds them."""
-    if keys is None:
-        keys = [*KNOWN_COMPONENTS, *discover_keys(measures, "components")]
-    return widen(measures, "components", "component_", keys)
+def wide_rows(answers: DataFrame, table: WideTable, keys: Sequence[str] = ()) -> DataFrame:
+    """A wide table with a column for each of ``keys``. Without any, a scan finds all that occur."""
+    rows = measures(answers, table)
+    if not keys:
+        rows = checkpoint(rows)
+        keys = [*table.known_keys, *discover_keys(rows, table.entries)]
+    return widen(rows, table.entries, table.prefix, keys)
 
 
 def paired_answers(responses: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -6,14 +6,14 @@ that come from data may hold dots or differ only by case.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
 from milieu.operators.distribution import QUARTILES, summarize_values
-from milieu.operators.unions import labelled
 from milieu.runtime import single_row
 
 STATISTICS = ("mean_value", "std_value", "min_value", *QUARTILES, "max_value")
@@ -133,21 +133,71 @@ def describe(rows: DataFrame) -> DataFrame:
     )
 
 
-def profile_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """``describe`` several tables, with each column's gaps and its table's completeness."""
-    table = Window.partitionBy(label)
+class WideTable(NamedTuple):
+    """A table that is profiled without being built.
+
+    It has the rows that meet ``condition``, the ``columns``, and a numeric column named after
+    ``prefix`` for each of the ``known_keys`` and each other key of the map column ``entries``.
+    """
+
+    condition: str
+    columns: Mapping[str, Column]
+    entries: str
+    prefix: str
+    known_keys: Sequence[str]
+
+
+_CELL_KEYS = ("source", "column_name", "numeric")
+
+
+def _cell(source: str, name: str, numeric: bool, value: str) -> str:
+    return f"""struct('{source}' AS source, {name} AS column_name, {numeric} AS numeric,
+                      double({value}) AS value)"""
+
+
+def _tallies(rows: DataFrame, tables: Mapping[str, WideTable]) -> DataFrame:
+    """The ``weight`` of each column's values, text counting as 0. Every named column has a row."""
+    cells, named = [], []
+    for source, table in tables.items():
+        own = F.struct(*(column.alias(name) for name, column in table.columns.items()))
+        rows = rows.withColumn(f"_{source}", own)
+        fixed = []
+        for field in rows.schema[f"_{source}"].dataType:
+            numeric, value = _is_numeric(field.dataType), f"_{source}.`{field.name}`"
+            value = value if numeric else f"nvl2({value}, 0, NULL)"
+            fixed.append(_cell(source, repr(field.name), numeric, value))
+            named.append(_cell(source, repr(field.name), numeric, "NULL"))
+        named += [_cell(source, repr(table.prefix + key), True, "NULL") for key in table.known_keys]
+        keyed = _cell(source, f"'{table.prefix}' || entry.key", True, "entry.value")
+        by_key = f"transform(map_entries(coalesce({table.entries}, map())), entry -> {keyed})"
+        cells.append(f"IF({table.condition}, array({', '.join(fixed)}) || {by_key}, array())")
+    return (
+        rows.selectExpr(f"inline({' || '.join(cells)})")
+        .groupBy(*_CELL_KEYS, F.expr("nanvl(value, NULL) AS value"))
+        .agg(F.count("*").alias("weight"))
+        .union(single_row(rows.sparkSession).selectExpr(f"inline(array({', '.join(named)}))", "0L"))
+    )
+
+
+def profile_wide_tables(rows: DataFrame, tables: Mapping[str, WideTable]) -> DataFrame:
+    """Each column's gaps and ``STATISTICS`` and each table's completeness, from one scan.
+
+    The cells are tallied in long form, so the maps may have any number of keys.
+    """
+    table = Window.partitionBy("source")
     gaps = F.try_divide(F.sum("missing").over(table), F.sum("row_count").over(table))
     return (
-        labelled({name: describe(rows) for name, rows in tables.items()}, label)
-        .withColumn("row_count", F.expr("value_count + missing"))
+        summarize_values(_tallies(rows, tables), _CELL_KEYS)
+        .withColumn("row_count", F.max(F.expr("value_count + missing")).over(table))
+        .withColumn("missing", F.expr("row_count - value_count"))
         .select(
-            label,
+            "source",
             "column_name",
             "row_count",
             "missing",
             F.expr("try_divide(100D * missing, row_count)").alias("missing_pct"),
             (100 * (1 - gaps)).alias("completeness_pct"),
-            *STATISTICS,
+            *(F.when(F.col("numeric"), F.col(name)).alias(name) for name in STATISTICS),
         )
     )
 

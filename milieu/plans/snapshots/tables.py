@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milieu.models import snapshots
 from milieu.models.responses import FEEDS
-from milieu.operators.profiling import profile_tables
-from milieu.runtime import checkpoint
+from milieu.operators.profiling import profile_wide_tables
+from milieu.runtime import cached, checkpoint, run_all
 from milieu.sources.inputs import read_documents, read_input
 from milieu.sources.warehouse import Warehouse
 
@@ -59,43 +59,49 @@ def pollution_bundles(
     return snapshots.bundles(answers, read_input(spark, source_dir, "cities"))
 
 
-def air_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flatten the air records, with a column for every indicator that occurs in them."""
+def air_wide(spark: SparkSession, source_dir: str, *, keys: Sequence[str] = ()) -> DataFrame:
+    """Flatten the air records, with a column for every indicator that occurs in them.
+
+    ``keys`` names the wanted indicators instead, which fixes the columns and saves a pass.
+    """
     answers = read_answers(spark, source_dir, AIR, *snapshots.AIR_MEASURES)
-    return snapshots.widen_air(checkpoint(snapshots.air_measures(answers)))
+    return snapshots.wide_rows(answers, snapshots.air_table(), keys)
 
 
-def weather_pollution_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flatten the bundles, with a column for every pollution component that occurs in them."""
-    cities = read_input(spark, source_dir, "cities")
+def weather_pollution_wide(
+    spark: SparkSession, source_dir: str, *, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Flatten the bundles, with a column for every pollution component that occurs in them.
+
+    ``keys`` names the wanted components instead, which fixes the columns and saves a pass.
+    """
     answers = read_answers(spark, source_dir, BUNDLED, *snapshots.BUNDLE_MEASURES)
-    return snapshots.widen_bundles(checkpoint(snapshots.bundle_measures(answers, cities)))
+    located = snapshots.with_positions(answers, read_input(spark, source_dir, "cities"))
+    return snapshots.wide_rows(located, snapshots.bundle_table(), keys)
 
 
 def snapshot_profile(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Build both wide tables from the responses and profile each of their columns.
+    """Profile each column of both wide tables, however many keys the responses bring.
 
     Every column gets its gaps, and a numeric one its mean, deviation, range and exact quartiles.
     What could not be used is listed in ``dropped_answers``.
     """
     measures = (*snapshots.AIR_MEASURES, *snapshots.BUNDLE_MEASURES)
-    answers = checkpoint(
-        read_answers(spark, source_dir, FEEDS, *measures).drop(*(f"{feed}_body" for feed in FEEDS))
-    )
-    _report_dropped(answers, FEEDS, Warehouse(spark, target_dir), "dropped_answers")
-
-    cities = read_input(spark, source_dir, "cities")
-    air = snapshots.widen_air(snapshots.air_measures(answers))
-    bundles = snapshots.widen_bundles(snapshots.bundle_measures(answers, cities))
+    bodies = (f"{feed}_body" for feed in FEEDS)
     tables = {
-        snapshots.AIR_SOURCE: air.drop("batch_id"),
-        snapshots.BUNDLE_SOURCE: bundles.drop("batch_id"),
+        snapshots.AIR_SOURCE: snapshots.air_table(),
+        snapshots.BUNDLE_SOURCE: snapshots.bundle_table(),
     }
-    sizes = answers.selectExpr(
-        f"count_if({snapshots.IS_AIR_RECORD})", f"count_if({snapshots.IS_BUNDLE})"
-    ).first()
-    for (source, table), size in zip(tables.items(), sizes):
-        log.info("The %s table has %d rows and %d columns", source, size, len(table.columns))
-    return profile_tables(tables, "source")
+    warehouse = Warehouse(spark, target_dir)
+    with cached(read_answers(spark, source_dir, FEEDS, *measures).drop(*bodies)) as answers:
+        located = snapshots.with_positions(answers, read_input(spark, source_dir, "cities"))
+        _, profile = run_all(
+            spark,
+            lambda: _report_dropped(answers, FEEDS, warehouse, "dropped_answers"),
+            lambda: checkpoint(profile_wide_tables(located, tables)),
+        )
+    for shape in profile.coalesce(1).groupBy("source", "row_count").count().collect():
+        log.info("The %s table has %d rows and %d columns", *shape)
+    return profile

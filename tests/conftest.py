@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from milieu.runtime import session_settings
 from milieu.session import build_session
 from tests import awkward
-from tests.support import session_settings, write_inputs
+from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 from typing import Any
 
@@ -26,18 +25,6 @@ _ARROW_TYPES = {
 }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def arrow_table(name: str, rows: Iterable[Mapping[str, Any] | tuple]) -> pa.Table:
     columns = [column.split() for column in SCHEMAS[name].split(",")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
@@ -74,6 +61,10 @@ def stored(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{target_dir}/{name}.parquet")
 
 
+def data_files(target_dir: str, name: str) -> set[Path]:
+    return set(Path(target_dir, f"{name}.parquet").rglob("[!._]*.parquet"))
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     rows = frame.select(*columns) if columns else frame
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is None, v) for v in row])

@@ -13,7 +13,7 @@ from milieu.functions.geo import distance_km
 from milieu.functions.json_values import json_number, json_type, json_whole
 from milieu.functions.text import fold_name, plain_decimal
 from milieu.operators.unnest import with_payload
-from tests.support import session_settings
+from milieu.runtime import session_settings
 
 
 @pytest.fixture(autouse=True, params=[("Europe/Paris", "true"), ("Asia/Kathmandu", "false")])

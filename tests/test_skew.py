@@ -12,8 +12,9 @@ from milieu.operators.ordered import with_neighbours
 from milieu.runtime import cached
 from milieu.sources.archives import samples_of, unpack_archives
 from milieu.sources.inputs import read_input
+from milieu.runtime import session_settings
 from tests.builders import archive, sample_archive
-from tests.support import plan_of, session_settings, write_inputs
+from tests.support import plan_of, write_inputs
 
 # The sizes at which adaptive execution steps in, scaled down to the rows of a test.
 SMALL_CLUSTER = {

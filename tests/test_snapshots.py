@@ -4,12 +4,15 @@ import json
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from milieu import jobs
+from milieu import cli, jobs
 from milieu.models.snapshots import KNOWN_COMPONENTS, KNOWN_INDICATORS
+from milieu.operators.unnest import MAX_WIDE_COLUMNS
 from tests import brute_force
 from tests.brute_force import dig, number, whole
+from tests.builders import air_payload, response
 from tests.support import (
     assert_same_rows,
     input_rows,
@@ -158,6 +161,24 @@ def test_profile_equals_numpy(spark, source_dir):
     assert_same_rows(jobs.snapshot_profile(spark, source_dir), expected)
 
 
+def test_keys_too_many_for_columns_can_be_profiled_or_picked(spark, tmp_path):
+    indicators = {f"k{number}": {"v": number} for number in range(MAX_WIDE_COLUMNS + 1)}
+    answer = response(1, "air", "Avrone", air_payload(iaqi=indicators))
+    source = write_inputs(tmp_path, api_responses=[answer])
+    profile = jobs.snapshot_profile(spark, source).where("column_name LIKE 'pollutant_k%'")
+    assert dict(tuples(profile, "column_name", "p50")) == {
+        f"pollutant_{key}": entry["v"] for key, entry in indicators.items()
+    }
+    assert jobs.air_wide(spark, source, keys=["k7", "none"]).first()[-2:] == (7.0, None)
+
+
+def test_keys_that_differ_only_by_case_can_be_written(spark, tmp_path, target_dir):
+    answer = response(1, "air", "Avrone", air_payload(iaqi={"pm25": {"v": 1}, "PM25": {"v": 2}}))
+    cli.main(["air_wide", write_inputs(tmp_path, api_responses=[answer]), "--output", target_dir])
+    (row,) = pq.read_table(target_dir).to_pylist()
+    assert (row["pollutant_pm25"], row["pollutant_PM25"]) == (1, 2)
+
+
 def test_cities_come_in_rank_order(spark, sample_dir, many_slices):
     ranking = jobs.cities_by_aqi(spark, sample_dir).collect()
     assert [row.rank_no for row in ranking] == list(range(1, len(ranking) + 1))
