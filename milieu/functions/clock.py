@@ -57,7 +57,7 @@ def cut_to(moment: Column, seconds: int) -> Column:
 
 
 def to_instant(moment: Column) -> Column:
-    """A UTC wall clock as a zoned timestamp, which watermarks require."""
+    """A UTC wall clock as a zoned timestamp, which time windows require."""
     return F.timestamp_seconds(epoch_seconds(moment))
 
 

@@ -111,6 +111,13 @@ def current(typed: DataFrame) -> DataFrame:
     return keep_latest(accepted(typed), KEYS, PAYLOAD_VERSION).drop(*DELIVERY)
 
 
+def current_and_rejected(typed: DataFrame) -> DataFrame:
+    """The last accepted payload of each key and every rejected one, from a single shuffle."""
+    apart = F.when(F.col("rejected_payload").isNotNull(), F.concat_ws(":", *PAYLOAD_VERSION))
+    latest = keep_latest(typed.withColumn("_apart", apart), [*KEYS, "_apart"], PAYLOAD_VERSION)
+    return latest.drop("_apart")
+
+
 def clean(raw: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """The clean table of some raw batches, or just its keys and some ``columns``."""
     return current(type_payloads(raw, columns))

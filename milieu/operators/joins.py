@@ -15,14 +15,22 @@ MAX_BROADCAST_BYTES = 64 << 20
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which null equals null, keeping the keys of ``left``.
+    """An equi-join in which null equals null, keeping each key once.
 
     Use it also to join an aggregate back to its rows. A plain join would reuse the aggregate's
     partitioning, and adaptive execution splits a hot key only between two fresh shuffles.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(same), how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
+    return joined.drop(*renamed.values())
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key, null or not, is among those of ``others``."""
+    return join_on_keys(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

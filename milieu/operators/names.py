@@ -30,6 +30,12 @@ def _fragments(cities: DataFrame) -> DataFrame:
     )
 
 
+def city_fragments(cities: DataFrame, *, exact: bool = False) -> DataFrame:
+    """The first ``city`` for each lower-cased ``fragment`` that a name could match by."""
+    keyed = cities.withColumn("fragment", F.lower("city")) if exact else _fragments(cities)
+    return _first_city(keyed.where("fragment != ''"), "fragment")
+
+
 def match_cities(
     names: DataFrame, column: str, cities: DataFrame, aliases: DataFrame, *, exact: bool = False
 ) -> DataFrame:
@@ -37,10 +43,10 @@ def match_cities(
 
     A name equal to an alias is first replaced by that alias's city. It then matches the first
     listed city that contains it, ignoring case but nothing else; with ``exact``, that equals it.
-    Null and empty names match nothing, and no row is added or lost.
+    Null and empty names match nothing, and no row is added or lost. A caller that matches often
+    can pass stored ``city_fragments`` in the place of ``cities``.
     """
-    keyed = cities.withColumn("fragment", F.lower("city")) if exact else _fragments(cities)
-    first = _first_city(keyed.where("fragment != ''"), "fragment")
+    first = cities if "fragment" in cities.columns else city_fragments(cities, exact=exact)
     kind = F.expr(
         """CASE WHEN city IS NULL THEN 'none' WHEN replacement IS NOT NULL THEN 'alias'
                 WHEN fragment = lower(city) THEN 'exact' ELSE 'substring' END"""

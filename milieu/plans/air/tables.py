@@ -13,17 +13,19 @@ from milieu.plans.increments import (
     RUN_CUTOFFS,
     possible_partitions,
     reading_table,
+    replace_readings,
     split_into_runs,
-    with_fresh_day,
+    with_filing_day,
 )
 from milieu.runtime import cached
+from milieu.sources.coverage import covering
 from milieu.sources.inputs import read_documents
 from milieu.sources.warehouse import Warehouse
 
 
 def rebuild_air(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``air_clean`` by the clean rows of ``raw``."""
-    return warehouse.replace("air_clean", air.clean(raw))
+    return replace_readings(warehouse, "air_clean", air.clean(raw))
 
 
 def air_clean(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -31,12 +33,14 @@ def air_clean(spark: SparkSession, source_dir: str, target_dir: str | None = Non
 
     The last delivered payload of a key wins, and a run that fails leaves the previous table.
     """
-    return rebuild_air(read_documents(spark, source_dir, "air_raw"), Warehouse(spark, target_dir))
+    warehouse = Warehouse(spark, target_dir)
+    with covering(warehouse, "air_clean", source_dir, "air_raw"):
+        return rebuild_air(read_documents(spark, source_dir, "air_raw"), warehouse)
 
 
 def append_air(raw: DataFrame, warehouse: Warehouse, run: int) -> DataFrame:
     """One incremental run: append the measurements of ``raw`` that are not stored yet."""
-    readings = air.current(with_fresh_day(air.type_payloads(raw)))
+    readings = air.current(with_filing_day(air.type_payloads(raw)))
     with cached(readings.withColumn("load_run", F.lit(run))) as rows:
         table = reading_table(warehouse, "air_incremental", rows)
         table.append_new(rows, air.KEYS, possible_partitions(table, rows))

@@ -1,7 +1,8 @@
 """The clean tables as the reports read them.
 
-A source folder that holds a clean table, as a warehouse does after a refresh, is read as it
-stands. Otherwise the table is derived from the raw input, and only as far as a report needs it.
+A clean, streamed or merged table in the source folder is read as it stands if it is known to cover
+that folder's raw input, or if the folder has none. Otherwise the table is derived from the raw
+input, and only as far as a report needs it.
 """
 
 from __future__ import annotations
@@ -12,26 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milieu.models import air, water, weather
 from milieu.runtime import checkpoint, run_together
-from milieu.sources import paths
 from milieu.sources.archives import samples_of, unpack_archives
+from milieu.sources.coverage import is_current
 from milieu.sources.inputs import read_documents, read_input, table_path
 
+# The tables that may hold the clean rows of each input.
+_DERIVED = {
+    "weather_raw": ("weather_clean", "weather_live", "weather_merged"),
+    "air_raw": ("air_clean", "air_live"),
+    "water_archives": ("water_clean", "water_live"),
+}
+
 
 def _stored(
-    spark: SparkSession, source_dir: str, name: str, columns: Sequence[str]
+    spark: SparkSession, source_dir: str, input_name: str, columns: Sequence[str]
 ) -> DataFrame | None:
-    path = table_path(source_dir, name)
-    if not paths.exists(spark, path):
-        return None
-    table = spark.read.parquet(path)
-    return table.select(*columns) if set(columns) <= set(table.columns) else None
+    for name in _DERIVED[input_name]:
+        if is_current(spark, source_dir, name, input_name):
+            table = spark.read.parquet(table_path(source_dir, name))
+            if set(columns) <= set(table.columns):
+                return table.select(*columns)
+    return None
 
 
 def weather_rows(
     spark: SparkSession, source_dir: str, columns: Sequence[str] = weather.COLUMNS
 ) -> DataFrame:
     """The clean weather table, or its keys and some more ``columns``."""
-    if (stored := _stored(spark, source_dir, "weather_clean", columns)) is not None:
+    if (stored := _stored(spark, source_dir, "weather_raw", columns)) is not None:
         return stored
     return weather.clean(read_documents(spark, source_dir, "weather_raw"), columns)
 
@@ -45,7 +54,7 @@ def air_rows(
     spark: SparkSession, source_dir: str, columns: Sequence[str] = air.COLUMNS
 ) -> DataFrame:
     """The clean air table, or its keys and some ``columns``; details need the raw payloads."""
-    if (stored := _stored(spark, source_dir, "air_clean", columns)) is not None:
+    if (stored := _stored(spark, source_dir, "air_raw", columns)) is not None:
         return stored
     return air.clean(read_documents(spark, source_dir, "air_raw"), columns)
 
@@ -62,7 +71,7 @@ def city_lists(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFra
 
 def water_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean water table."""
-    if (stored := _stored(spark, source_dir, "water_clean", water.COLUMNS)) is not None:
+    if (stored := _stored(spark, source_dir, "water_archives", water.COLUMNS)) is not None:
         return stored
     archives = read_documents(spark, source_dir, "water_archives")
     samples = samples_of(unpack_archives(archives, water.SOURCE_COLUMNS))

@@ -1,8 +1,9 @@
-"""What the incremental loads have in common.
+"""How tables of readings are laid out, and what their incremental loads have in common.
 
-Tables of readings are partitioned by ``FRESH_DAY``: the day of the measurement or, if it landed
-days later, null. Such stale readings come from dead sources, which repeat their last one in every
-poll. Filed by day they would scatter tiny files over the past, and have it rewritten by every run.
+Tables that grow run by run are partitioned by ``FILED_UNDER``: the UTC day of the measurement or,
+if it landed days later, the first day of its month. Such stale readings come from backfills and
+from dead sources, which repeat their last one in every poll. Filed by day, they would have every
+run scatter tiny files over the past.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import wall_clock
-from milieu.operators.joins import new_rows
 from milieu.sources.warehouse import Table, Warehouse
 
-FRESH_DAY = "fresh_day"
+DAY = "day"
+FILED_UNDER = "filed_under"
 MAX_FRESH_DAYS = 3
 # The landing times at which a backfill ends one run and starts the next, unless told otherwise.
 RUN_CUTOFFS = ("2025-10-24", "2025-10-26")
 
-_MEASURED_ON = "date(dt_utc)"
+_OWN_DAY = "date(dt_utc)"
+_OWN_MONTH = f"trunc({_OWN_DAY}, 'month')"
 
 
 def split_into_runs(
@@ -36,28 +38,33 @@ def split_into_runs(
     return list(enumerate([*runs, rows], start=1))
 
 
-def with_fresh_day(payloads: DataFrame) -> DataFrame:
+def with_filing_day(payloads: DataFrame) -> DataFrame:
     """Add the partition that each typed payload belongs in."""
-    is_fresh = f"abs(datediff(date(ingested_at), {_MEASURED_ON})) <= {MAX_FRESH_DAYS}"
-    return payloads.withColumn(FRESH_DAY, F.expr(f"IF({is_fresh}, {_MEASURED_ON}, NULL)"))
+    is_fresh = f"abs(datediff(date(ingested_at), {_OWN_DAY})) <= {MAX_FRESH_DAYS}"
+    return payloads.withColumn(FILED_UNDER, F.expr(f"IF({is_fresh}, {_OWN_DAY}, {_OWN_MONTH})"))
 
 
 def reading_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
     """The table for ``rows``, partitioned so that a run touches only the days it has data for."""
-    return warehouse.table(name, rows.schema, FRESH_DAY)
+    return warehouse.table(name, rows.schema, FILED_UNDER)
 
 
 def possible_partitions(table: Table, payloads: DataFrame) -> list[date | None]:
-    """Where the keys of ``payloads`` may be stored: under their own day, or as stale."""
-    return [None, *table.partitions_of(payloads.selectExpr(f"{_MEASURED_ON} AS {FRESH_DAY}"))]
+    """Where the keys of ``payloads`` may be stored: under their own day, or their month."""
+    either = f"explode(array({_OWN_DAY}, {_OWN_MONTH})) AS {FILED_UNDER}"
+    return table.partitions_of(payloads.selectExpr(either))
 
 
 def merge_readings(
     table: Table, payloads: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Upsert payloads. A key that is stored as stale already leaves its own day untouched."""
-    table.recover()
-    stale = F.col(FRESH_DAY).isNull()
-    newly_stale = new_rows(payloads.where(stale), table.read([None]), keys)
-    touching_a_day = payloads.where(~stale).unionByName(newly_stale)
-    table.merge(payloads, reduce, possible_partitions(table, touching_a_day))
+    """Upsert payloads, rewriting only the files in which one of them replaces a row."""
+    table.merge(payloads, keys, reduce, possible_partitions(table, payloads))
+
+
+def replace_readings(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a clean table, partitioned by the UTC ``day`` of each reading, and read it back."""
+    dated = rows.withColumn(DAY, F.expr(_OWN_DAY))
+    table = warehouse.table(name, dated.schema, DAY)
+    table.replace(dated)
+    return table.read().drop(DAY)

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from milieu.functions.clock import utc_now, wall_clock
 from milieu.models.responses import checked, pack_polls
-from milieu.operators.joins import new_rows
+from milieu.operators.joins import new_rows, with_keys_of
 from milieu.runtime import cached
-from milieu.sources.inputs import RAW_SCHEMA, read_documents
+from milieu.sources.inputs import read_documents
+from milieu.sources.raw import as_stored, raw_table
 from milieu.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-LANDED_SCHEMA = f"""{RAW_SCHEMA}, payload_count bigint, rejected_count bigint,
-    source_ids array<bigint>"""
 REJECTS_SCHEMA = "batch_id bigint, city string, http_status int, reason string"
+# Up to this many new polls are named in the scan of the responses; a larger backlog is joined.
+MAX_LISTED_POLLS = 1000
 
 
 class Landing(NamedTuple):
@@ -30,25 +31,35 @@ class Landing(NamedTuple):
     payloads: int
 
 
+def _pending(responses: DataFrame, landed: DataFrame) -> DataFrame:
+    """The responses of polls that are not among the ``landed``, found without reading a body."""
+    polls = new_rows(responses.select("batch_id").distinct(), landed.distinct(), ["batch_id"])
+    ids = [batch_id for (batch_id,) in polls.take(MAX_LISTED_POLLS + 1)]
+    if len(ids) > MAX_LISTED_POLLS or None in ids:
+        return with_keys_of(responses, polls, ["batch_id"])
+    return responses.where(F.col("batch_id").isin(ids))
+
+
 def land_polls(
     responses: DataFrame, feed: str, warehouse: Warehouse, history: DataFrame | None = None
 ) -> Landing:
     """Append a feed's new polls to ``<feed>_raw``, and their rejects to ``<feed>_rejects``.
 
     A poll is one row, so it lands whole or not at all. Polls that the raw table or an earlier
-    ``history`` holds are skipped before their bodies are even parsed.
+    ``history`` holds are skipped before their bodies are even read.
     """
-    raw = warehouse.table(f"{feed}_raw", LANDED_SCHEMA)
+    raw = raw_table(warehouse, f"{feed}_raw")
     rejects = warehouse.table(f"{feed}_rejects", REJECTS_SCHEMA)
     pending = responses.where(F.col("feed") == feed)
-    if raw.exists():
-        pending = new_rows(pending, raw.read(), ["batch_id"])
+    landed = raw.read().select("batch_id")
     if history is not None:
-        pending = new_rows(pending, history.select("batch_id").distinct(), ["batch_id"])
+        pending = _pending(pending, landed.union(history.select("batch_id")))
+    elif raw.exists():
+        pending = _pending(pending, landed)
     with cached(pack_polls(pending, feed)) as polls:
         refused = polls.select("batch_id", F.inline("rejects"))
         rejects.append_new(refused.hint("rebalance"), ["batch_id", "city"])
-        raw.append(polls.withColumn("ingested_at", wall_clock(utc_now())))
+        raw.append(as_stored(polls.withColumn("ingested_at", wall_clock(utc_now()))))
         totals = polls.agg(F.count("*"), F.sum("payload_count"), F.sum("rejected_count")).first()
     landed, payloads, rejected = (total or 0 for total in totals)
     log.info("Landed %d %s polls and rejected %d responses", landed, feed, rejected)

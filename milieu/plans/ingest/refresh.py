@@ -14,6 +14,7 @@ from milieu.plans.ingest.landing import Landing, land_polls
 from milieu.plans.weather.tables import rebuild_weather
 from milieu.runtime import run_together, single_row
 from milieu.sources import paths
+from milieu.sources.coverage import covering
 from milieu.sources.inputs import read_documents, read_input, table_path
 from milieu.sources.warehouse import Warehouse
 
@@ -36,15 +37,16 @@ def scheduled_refresh(
 
     def given_history(feed: str, read: Callable[..., DataFrame]) -> list[DataFrame]:
         path = table_path(source_dir, f"{feed}_raw")
-        given = source_dir.rstrip("/") != warehouse.root and paths.exists(spark, path)
+        given = not warehouse.is_at(source_dir) and paths.exists(spark, path)
         return [read(spark, source_dir, f"{feed}_raw")] if given else []
 
     def land(feed: str) -> None:
         landings[feed] = land_polls(responses, feed, warehouse, *given_history(feed, read_input))
 
     def rebuild(feed: str) -> DataFrame:
-        history = [landings[feed].table.read(), *given_history(feed, read_documents)]
-        return _REBUILDS[feed](union_by_name(history), warehouse)
+        with covering(warehouse, f"{feed}_clean", warehouse.root, f"{feed}_raw"):
+            history = [landings[feed].table.read(), *given_history(feed, read_documents)]
+            return _REBUILDS[feed](union_by_name(history), warehouse)
 
     started_at, succeeded = utc_now(), False
     try:

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milieu.models import water
-from milieu.operators.joins import join_on_keys
+from milieu.operators.joins import join_on_keys, with_keys_of
 from milieu.operators.latest import keep_latest
 from milieu.operators.ordered import SLICE, with_neighbours, with_range_slices
 from milieu.plans.datasets import city_lists
 from milieu.plans.increments import split_into_runs
-from milieu.runtime import cached, checkpoint, run_together
+from milieu.plans.water.loading import WATER_TABLE, water_sink
+from milieu.runtime import cached, checkpoint, run_all
 from milieu.sources.archives import audits_of, read_archive_folder, samples_of, unpack_archives
+from milieu.sources.coverage import covering
 from milieu.sources.inputs import SAMPLE_COLUMNS, read_documents
-from milieu.sources.warehouse import Warehouse
+from milieu.sources.warehouse import BASE_PART, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +31,11 @@ SAMPLE_KEYS = ("referenceprel", "cdreseau")
 RELEASE_COLUMNS = tuple(name for name in SAMPLE_COLUMNS if name not in ("cddept", "heureprel"))
 # The download times at which a backfill ends one run and starts the next, unless told otherwise.
 RELEASE_CUTOFFS = ("2025-10-10",)
-# Samples are partitioned by a hash of their network, so a local correction rewrites little.
-NETWORK_GROUPS = 8
+# A network's code starts with that of its area.
+AREA_DIGITS = 3
 
 _UNREADABLE_SCHEMA = "archive_id bigint, file_name string, problem string"
-_RELEASES_SCHEMA = "referenceprel string, cdreseau string, archive_id bigint, network_group int"
+_RELEASES_SCHEMA = "referenceprel string, cdreseau string, archive_id bigint, area int"
 _ROW_VERSION = ("archive_id", "member", "row_no")
 
 
@@ -87,47 +89,56 @@ def water_clean(
     """Rebuild the water table: the archives' samples of monitored cities, under their listed names.
 
     Repeated samples stay, since the table has no key. With ``exact_names``, a commune must equal
-    a city's name and not merely lie inside it.
+    a city's name and not merely lie inside it. Later loads skip the archives that this has read.
     """
     warehouse = Warehouse(spark, target_dir)
-    archives = _archives(spark, source_dir, archive_dir)
-    with cached(unpack_archives(archives, water.SOURCE_COLUMNS)) as unpacked:
-        _report_unreadable(unpacked, warehouse)
+    sink = water_sink(warehouse, ["archive_id"])
+    with (
+        covering(warehouse, WATER_TABLE, source_dir, "water_archives"),
+        cached(sink.unpack(_archives(spark, source_dir, archive_dir), BASE_PART)) as unpacked,
+    ):
         rows = water.clean(samples_of(unpacked), *city_lists(spark, source_dir), exact=exact_names)
-        return warehouse.replace("water_clean", rows.select(*water.COLUMNS))
+        sink.table.replace(rows)
+        run_all(
+            spark,
+            lambda: sink.audit.replace(sink.audit_of(unpacked).hint("rebalance")),
+            lambda: _report_unreadable(unpacked, warehouse),
+        )
+    return sink.table.read()
 
 
 def merge_releases(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One merging run: fold the samples of ``archives`` into ``water_current``.
 
     Which archives hold a sample is kept in a table of its own. Counting there, instead of adding
-    to the stored count, is what makes a repeated run harmless.
+    to the stored count, is what makes a repeated run harmless. Both tables are partitioned by the
+    area that a network's code starts with, so a release reads and rewrites little beyond its own.
     """
-    group = F.expr(f"int(pmod(xxhash64(cdreseau), {NETWORK_GROUPS}))")
-    holders = warehouse.table("water_releases", _RELEASES_SCHEMA, "network_group")
+    holders = warehouse.table("water_releases", _RELEASES_SCHEMA, "area")
     with cached(unpack_archives(archives, RELEASE_COLUMNS)) as unpacked:
         samples = samples_of(unpacked)
-        keyed = samples.dropna(subset=SAMPLE_KEYS).withColumn("network_group", group)
+        area = F.expr(f"try_cast(left(cdreseau, {AREA_DIGITS}) AS int)")
+        keyed = samples.dropna(subset=SAMPLE_KEYS).withColumn("area", area)
         keyless = samples.where("referenceprel IS NULL OR cdreseau IS NULL").hint("rebalance")
         quarantine = warehouse.table("water_quarantine", keyless.schema)
-        groups = holders.partitions_of(keyed)
+        areas = holders.partitions_of(keyed)
         held = keyed.select(*holders.schema.names).distinct()
-        side_tables = [
+        run_all(
+            warehouse.spark,
             lambda: _report_unreadable(unpacked, warehouse),
             lambda: quarantine.append_new(keyless, _ROW_VERSION),
-            lambda: holders.append_new(held, [*SAMPLE_KEYS, "archive_id"], groups),
-        ]
-        run_together(warehouse.spark, lambda write: write(), side_tables)
-
-        counts = holders.read(groups).groupBy(*SAMPLE_KEYS).agg(F.count("*").alias("releases"))
+            lambda: holders.append_new(held, [*SAMPLE_KEYS, "archive_id"], areas),
+        )
+        own_holders = with_keys_of(holders.read(areas), keyed, SAMPLE_KEYS)
+        counts = own_holders.groupBy(*SAMPLE_KEYS).agg(F.count("*").alias("releases"))
 
         def latest_release(rows: DataFrame) -> DataFrame:
             latest = keep_latest(rows.drop("releases"), SAMPLE_KEYS, _ROW_VERSION)
             return latest.join(counts, list(SAMPLE_KEYS))
 
         incoming = keyed.withColumn("releases", F.lit(None).cast("bigint"))
-        current = warehouse.table("water_current", incoming.schema, "network_group")
-        current.merge(incoming, latest_release)
+        current = warehouse.table("water_current", incoming.schema, "area")
+        current.merge(incoming, SAMPLE_KEYS, latest_release, areas)
     return current.read().select(*RELEASE_COLUMNS, "archive_id", "releases")
 
 

@@ -8,9 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milieu.functions.links import resolved_link
+from milieu.operators.joins import with_keys_of
+from milieu.operators.latest import keep_latest
 from milieu.operators.ordered import with_rank
-from milieu.runtime import single_row
-from milieu.sources.catalog import FIRST_LOAD_SINCE, fresh_links, read_cards
+from milieu.runtime import checkpoint, single_row
+from milieu.sources.archives import UNFINISHED_MARK
+from milieu.sources.catalog import FIRST_LOAD_SINCE, fresh_links, is_unwanted, read_cards
 from milieu.sources.downloads import download, save_files
 from milieu.sources.inputs import SCHEMAS, read_input
 from milieu.sources.transport import ARRIVED, Transport, recorded_downloads, recorded_pages
@@ -32,8 +36,8 @@ def fetch_catalog(
     Without a ``transport``, the latest stored pages are replayed.
     """
     schema = SCHEMAS["catalog_pages"]
-    known = Warehouse(spark, source_dir).table("catalog_pages", schema).read()
     table = Warehouse(spark, target_dir).parted("catalog_pages", schema)
+    known = Warehouse(spark, source_dir).table("catalog_pages", schema).read()
     (last_id,) = known.unionByName(table.read()).agg(F.max("page_id")).first()
 
     named = single_row(spark).select(F.explode(F.lit(list(portals)).cast("array<string>")))
@@ -59,14 +63,19 @@ def fetch_catalog(
 
 def catalog_resources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract every resource card of the stored pages, with its title, date and link."""
-    return read_cards(read_input(spark, source_dir, "catalog_pages"))
+    return read_cards(read_input(spark, source_dir, "catalog_pages")).drop("page_url")
+
+
+def links_to_fetch(spark: SparkSession, source_dir: str, since: datetime | str) -> DataFrame:
+    """The ``fresh_resources``, each with the ``page_url`` that a relative link starts from."""
+    return fresh_links(read_cards(read_input(spark, source_dir, "catalog_pages")), since)
 
 
 def fresh_resources(
     spark: SparkSession, source_dir: str, *, since: datetime | str = FIRST_LOAD_SINCE
 ) -> DataFrame:
     """Choose the links worth downloading: updated after ``since``, and no extract or notice."""
-    return fresh_links(catalog_resources(spark, source_dir), since)
+    return links_to_fetch(spark, source_dir, since).drop("page_url")
 
 
 def stored_downloads(spark: SparkSession, source_dir: str) -> Transport:
@@ -88,7 +97,53 @@ def fetch_archives(
     Without a ``transport``, the stored downloads are replayed.
     """
     warehouse = Warehouse(spark, target_dir)
-    links = fresh_resources(spark, source_dir, since=since).select("href")
+    links = links_to_fetch(spark, source_dir, since).select("href", "page_url")
     files = download(links, transport or stored_downloads(spark, source_dir))
     manifest = save_files(files, warehouse.folder("downloads"))
     return warehouse.replace("download_manifest", manifest)
+
+
+def _listed_links(pages: DataFrame) -> DataFrame:
+    """The resolved links on each portal's last page that has cards, and what those say of them."""
+    cards = read_cards(pages).withColumn("unwanted", is_unwanted())
+    cards = checkpoint(cards.drop("title", "card_text"))
+    last_pages = cards.groupBy("page_url").agg(F.max("page_id").alias("page_id"))
+    return (
+        with_keys_of(cards, last_pages, ["page_url", "page_id"])
+        .withColumn("href", F.regexp_replace("href", r"(?U)\A\s++|(?<!\s)\s++\z", ""))
+        .where("href != ''")
+        .withColumn("link", resolved_link(F.col("href"), F.col("page_url")))
+        .groupBy("link")
+        .agg(
+            F.count("*").alias("cards"),
+            F.max("updated").alias("updated"),
+            F.every("unwanted").alias("excluded"),
+        )
+    )
+
+
+def catalog_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hold the catalogue against the downloads: which are missing, failed, outdated or unlisted.
+
+    Links are compared as a browser would request them, so that a relative link meets its download.
+    Each is judged by its latest date and its last download, and is otherwise excluded or current.
+    """
+    downloads = (
+        read_input(spark, source_dir, "water_archives")
+        .dropna(subset="url")
+        .withColumn("failed", F.isnull("zip_bytes") | F.col("file_name").contains(UNFINISHED_MARK))
+        .select("url", "archive_id", "downloaded_at", "failed")
+    )
+    resolved = keep_latest(downloads, ["url"], ["archive_id"]).withColumn(
+        "link", resolved_link(F.col("url"), F.lit(None))
+    )
+    state = """CASE WHEN cards IS NULL THEN 'unlisted' WHEN excluded THEN 'excluded'
+                    WHEN url IS NULL THEN 'missing' WHEN failed THEN 'failed'
+                    WHEN updated IS NULL THEN 'undated'
+                    WHEN CAST(updated AS TIMESTAMP_NTZ) > downloaded_at THEN 'outdated'
+                    ELSE 'current' END AS state"""
+    return (
+        _listed_links(read_input(spark, source_dir, "catalog_pages"))
+        .join(keep_latest(resolved, ["link"], ["archive_id"]), "link", "full")
+        .selectExpr("link", "coalesce(cards, 0) AS cards", "updated", "archive_id", state)
+    )

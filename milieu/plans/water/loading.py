@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from milieu.functions.clock import utc_now, wall_clock
 from milieu.models import water
 from milieu.operators.joins import new_rows
+from milieu.operators.unions import union_by_name
 from milieu.plans.datasets import city_lists
-from milieu.plans.water.catalog import fresh_resources, stored_downloads
+from milieu.plans.water.catalog import links_to_fetch, stored_downloads
 from milieu.runtime import checkpoint, single_row
 from milieu.sources import paths
 from milieu.sources.archives import AUDIT_SCHEMA, audits_of, samples_of, unpack_archives
@@ -22,11 +23,13 @@ from milieu.sources.catalog import FIRST_LOAD_SINCE
 from milieu.sources.downloads import download
 from milieu.sources.inputs import SCHEMAS, read_input, table_path
 from milieu.sources.transport import Transport
-from milieu.sources.warehouse import PartedTable, Warehouse
+from milieu.sources.warehouse import BASE_PART, PartedTable, Warehouse
 
 log = logging.getLogger(__name__)
 
 WATER_TABLE = "water_clean"
+# An archive is known by its release if it was fetched, and by its id if it was given.
+LOAD_AUDIT_SCHEMA = f"href string, updated date, archive_id bigint, sha256 string, {AUDIT_SCHEMA}"
 # A link that shows a new date is a new release, and is loaded again.
 _RELEASE_KEYS = ("href", "updated")
 
@@ -42,24 +45,47 @@ class ArchiveSink(NamedTuple):
     audit: PartedTable
     keys: Sequence[str]
 
+    def _earlier(self, part: int) -> list[int]:
+        return [number for number in self.table.parts() if number < part]
+
+    def _dealt_with(self, part: int) -> DataFrame:
+        return self.audit.read(self._earlier(part)).where("outcome != 'unreadable'")
+
     def unseen(self, archives: DataFrame, part: int) -> DataFrame:
         """The archives that no earlier part has dealt with. Unreadable ones get another try."""
-        earlier = [number for number in self.table.parts() if number < part]
-        if not earlier:
+        if not self._earlier(part):
             return archives
-        done = self.audit.read(earlier).where("outcome != 'unreadable'")
-        return new_rows(archives, done, self.keys)
+        return new_rows(archives, self._dealt_with(part), self.keys)
+
+    def unpack(self, archives: DataFrame, part: int) -> DataFrame:
+        """Open the archives, skipping content that an earlier part got under other keys."""
+        archives, held = archives.withColumn("sha256", F.sha2("zip_bytes", 256)), None
+        if self._earlier(part):
+            by_other_keys = self._dealt_with(part).where(F.isnull(self.keys[0]))
+            read = by_other_keys.where("outcome = 'read'").selectExpr("sha256", "true AS held")
+            archives, held = archives.join(read.distinct(), "sha256", "left"), F.isnotnull("held")
+        return unpack_archives(archives, water.SOURCE_COLUMNS, [*self.keys, "sha256"], skip=held)
+
+    def audit_of(self, unpacked: DataFrame) -> DataFrame:
+        """The audit table's rows for unpacked archives."""
+        return union_by_name([self.audit.read([]), audits_of(unpacked, [*self.keys, "sha256"])])
 
     def load(self, archives: DataFrame, part: int, cities: DataFrame, aliases: DataFrame) -> int:
         """Write the monitored cities' samples as one part, and return their number."""
-        unpacked = checkpoint(unpack_archives(archives, water.SOURCE_COLUMNS, self.keys))
-        self.audit.write_part(audits_of(unpacked, self.keys), part)
+        unpacked = checkpoint(self.unpack(archives, part))
+        self.audit.write_part(self.audit_of(unpacked), part)
         self.table.write_part(water.clean(samples_of(unpacked), cities, aliases), part)
         count = self.table.read([part]).count()
         log.info("Appended %d water rows; each archive's outcome is in %s", count, self.audit.path)
         return count
 
 
+def water_sink(warehouse: Warehouse, keys: Sequence[str]) -> ArchiveSink:
+    """The water table, with the one audit that its rebuilds and all its loads share."""
+    audit = warehouse.parted("water_load_audit", LOAD_AUDIT_SCHEMA)
+    return ArchiveSink(warehouse.parted(WATER_TABLE, water.SCHEMA), audit, keys)
+
+
 class WaterLoad(NamedTuple):
     """The water table, the part that one run added, and that part's number of rows."""
 
@@ -76,13 +102,9 @@ def load_fresh_archives(
     transport: Transport | None,
 ) -> WaterLoad:
     """Fetch and append the releases dated after ``since`` that are not loaded yet."""
-    sink = ArchiveSink(
-        warehouse.parted(WATER_TABLE, water.SCHEMA),
-        warehouse.parted("water_load_audit", f"href string, updated date, {AUDIT_SCHEMA}"),
-        _RELEASE_KEYS,
-    )
+    sink = water_sink(warehouse, _RELEASE_KEYS)
     part = sink.table.next_part()
-    links = fresh_resources(spark, source_dir, since=since).select(*_RELEASE_KEYS)
+    links = links_to_fetch(spark, source_dir, since).select(*_RELEASE_KEYS, "page_url")
     files = download(sink.unseen(links, part), transport or stored_downloads(spark, source_dir))
     return WaterLoad(sink.table, part, sink.load(files, part, *city_lists(spark, source_dir)))
 
@@ -114,25 +136,27 @@ def water_incremental_load(
     """Load only the archives updated since the last logged water load, and return the new rows.
 
     The target keeps a working copy of the load log, where the run is entered once its rows are
-    stored.
+    stored. So is any earlier run that stored its rows but stopped before its entry.
     """
     warehouse = Warehouse(spark, target_dir)
     load_log = warehouse.parted("load_log", SCHEMAS["load_log"])
     if not load_log.parts() and paths.exists(spark, table_path(source_dir, "load_log")):
-        load_log.write_part(read_input(spark, source_dir, "load_log"), 0)
+        load_log.write_part(read_input(spark, source_dir, "load_log"), BASE_PART)
     water_load_time = F.when(F.col("table_name") == WATER_TABLE, F.col("loaded_at"))
     last_id, last_time = load_log.read().agg(F.max("load_id"), F.max(water_load_time)).first()
 
     since = last_time or FIRST_LOAD_SINCE
     load = load_fresh_archives(spark, source_dir, warehouse, since, transport)
 
-    entry = single_row(
-        spark,
-        load_id=F.lit((last_id or 0) + 1).cast("bigint"),
-        table_name=F.lit(WATER_TABLE),
-        batch_id=F.lit(None).cast("bigint"),
-        loaded_at=wall_clock(utc_now()),
-        row_count=F.lit(load.row_count).cast("bigint"),
-    )
-    load_log.write_part(entry, load.part)
+    unlogged = sorted(set(load.table.parts()) - {BASE_PART, *load_log.parts()})
+    for load_id, part in enumerate(unlogged, start=(last_id or 0) + 1):
+        entry = single_row(
+            spark,
+            load_id=F.lit(load_id).cast("bigint"),
+            table_name=F.lit(WATER_TABLE),
+            batch_id=F.lit(None).cast("bigint"),
+            loaded_at=wall_clock(utc_now()),
+            row_count=F.lit(load.table.read([part]).count()).cast("bigint"),
+        )
+        load_log.write_part(entry, part)
     return load.table.read([load.part])

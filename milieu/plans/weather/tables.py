@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milieu.functions.clock import WEEK, from_epoch, period_of
 from milieu.models import weather
-from milieu.models.fields import PAYLOAD_VERSION
+from milieu.models.fields import DELIVERY, PAYLOAD_VERSION
 from milieu.operators.ordered import (
     SLICE,
     collapse_runs,
@@ -23,10 +23,12 @@ from milieu.plans.increments import (
     merge_readings,
     possible_partitions,
     reading_table,
+    replace_readings,
     split_into_runs,
-    with_fresh_day,
+    with_filing_day,
 )
 from milieu.runtime import cached
+from milieu.sources.coverage import covering
 from milieu.sources.inputs import read_documents
 from milieu.sources.warehouse import Warehouse
 
@@ -39,9 +41,9 @@ def quarantine_rejects(typed: DataFrame, warehouse: Warehouse) -> None:
 
 def rebuild_weather(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``weather_clean`` by the clean rows of ``raw``, decoding each batch once."""
-    with cached(weather.type_payloads(raw)) as typed:
+    with cached(weather.current_and_rejected(weather.type_payloads(raw))) as typed:
         quarantine_rejects(typed, warehouse)
-        return warehouse.replace("weather_clean", weather.current(typed))
+        return replace_readings(warehouse, "weather_clean", weather.accepted(typed).drop(*DELIVERY))
 
 
 def weather_clean(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -50,13 +52,14 @@ def weather_clean(spark: SparkSession, source_dir: str, target_dir: str | None =
     The last delivered payload of a key wins. Payloads with a non-number in a numeric field are
     quarantined first, and a run that fails leaves the previous table in place.
     """
-    raw = read_documents(spark, source_dir, "weather_raw")
-    return rebuild_weather(raw, Warehouse(spark, target_dir))
+    warehouse = Warehouse(spark, target_dir)
+    with covering(warehouse, "weather_clean", source_dir, "weather_raw"):
+        return rebuild_weather(read_documents(spark, source_dir, "weather_raw"), warehouse)
 
 
 def append_weather(raw: DataFrame, warehouse: Warehouse, run: int) -> DataFrame:
     """One incremental run: append the measurements of ``raw`` that are not stored yet."""
-    with cached(with_fresh_day(weather.type_payloads(raw))) as typed:
+    with cached(with_filing_day(weather.type_payloads(raw))) as typed:
         quarantine_rejects(typed, warehouse)
         rows = weather.current(typed).withColumn("load_run", F.lit(run))
         table = reading_table(warehouse, "weather_incremental", rows)
@@ -97,7 +100,7 @@ def _latest_with_first_run(rows: DataFrame) -> DataFrame:
 
 def merge_weather(raw: DataFrame, warehouse: Warehouse, run: int) -> DataFrame:
     """One merging run: insert the new measurements of ``raw`` and apply its revisions."""
-    with cached(with_fresh_day(weather.type_payloads(raw))) as typed:
+    with cached(with_filing_day(weather.current_and_rejected(weather.type_payloads(raw)))) as typed:
         quarantine_rejects(typed, warehouse)
         rows = weather.accepted(typed).withColumn("first_run", F.lit(run))
         table = reading_table(warehouse, "weather_merged", rows)
@@ -118,9 +121,10 @@ def weather_upsert(
     ``first_run`` tells which run inserted a key.
     """
     warehouse = Warehouse(spark, target_dir)
-    raw = read_documents(spark, source_dir, "weather_raw")
-    for run, batches in split_into_runs(raw, "ingested_at", cutoffs):
-        stored = merge_weather(batches, warehouse, run)
+    with covering(warehouse, "weather_merged", source_dir, "weather_raw"):
+        raw = read_documents(spark, source_dir, "weather_raw")
+        for run, batches in split_into_runs(raw, "ingested_at", cutoffs):
+            stored = merge_weather(batches, warehouse, run)
     return stored
 
 

@@ -12,7 +12,7 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, zip_longest
 from typing import Any
 
 import pyarrow as pa
@@ -66,28 +66,56 @@ def _sample_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return [m for m in archive.infolist() if MEMBER_MARK in m.filename and not m.is_dir()]
 
 
+def _records(text: Iterable[str]) -> Iterator[list[str]]:
+    """The CSV records of a text, without the lines that hold only spaces and tabs."""
+    last_line: str | None = ""
+
+    def lines() -> Iterator[str]:
+        nonlocal last_line
+        for last_line in text:
+            yield last_line
+        last_line = None
+
+    for record in csv.reader(lines()):
+        if last_line is None:
+            raise csv.Error("the text ends inside a quoted cell")
+        if len(record) > 1 or last_line.strip(" \t\r\n"):
+            yield record
+
+
 def _read_blocks(
     archive: zipfile.ZipFile, columns: Sequence[str], lacking: set[str]
 ) -> Iterator[tuple]:
     """Yield blocks of rows as ``member, row numbers`` and the cells of each of the ``columns``.
 
-    A column that a header is short of has no cells, and is noted in ``lacking``.
+    A column that a header is short of has no cells, and is noted in ``lacking``. The cells that a
+    row is short of are empty.
     """
     for member in _sample_members(archive):
         with io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="") as text:
-            records = filter(None, csv.reader(text, strict=True))
-            header = next(records, [])
+            records = _records(text)
+            if (header := next(records, None)) is None:
+                raise csv.Error(f"{member.filename} has no header")
             lacking.update(name for name in columns if name not in header)
             row_no = 1
             while block := list(islice(records, _ROWS_PER_BLOCK)):
-                if set(map(len, block)) != {len(header)}:
-                    raise csv.Error(f"a row of {member.filename} does not fit the header")
-                cells = list(zip(*block))
+                cells = [column[1:] for column in zip_longest(header, *block, fillvalue="")]
+                if len(cells) > len(header):
+                    raise csv.Error(f"a row of {member.filename} is longer than the header")
                 wanted = (cells[header.index(name)] if name in header else () for name in columns)
                 yield member.filename, range(row_no, row_no + len(block)), *wanted
                 row_no += len(block)
 
 
+def _check_other_members(archive: zipfile.ZipFile) -> None:
+    """Reading a member to its end tests its checksum; the sample members are read anyway."""
+    for member in archive.infolist():
+        if MEMBER_MARK not in member.filename:
+            with archive.open(member) as content:
+                while content.read(1 << 20):
+                    pass
+
+
 def _open_archive(
     content: bytes | None, columns: Sequence[str]
 ) -> tuple[dict[str, Any], Iterable[tuple]]:
@@ -97,8 +125,7 @@ def _open_archive(
     lacking: set[str] = set()
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        if damaged := archive.testzip():
-            raise zipfile.BadZipFile(f"member {damaged} is damaged")
+        _check_other_members(archive)
         members = _sample_members(archive)
         blocks = _read_blocks(archive, columns, lacking)
         if sum(member.file_size for member in members) <= _HELD_BYTES:
@@ -120,11 +147,12 @@ def unpack_archives(
     keys: Sequence[str] = ("archive_id",),
     *,
     with_samples: bool = True,
+    skip: Column | None = None,
 ) -> DataFrame:
     """Open each archive (``keys, file_name, zip_bytes``) once.
 
     The result mixes sample rows with one audit row per archive; take it apart with
-    ``samples_of`` and ``audits_of``. Files skipped by name never reach Python.
+    ``samples_of`` and ``audits_of``. Files skipped by name, or by ``skip``, never reach Python.
     """
     lists = ["row_no array<bigint>", *(f"{name} array<string>" for name in columns)]
     body = StructType.fromDDL(f"member string, {', '.join(lists)}, audit struct<{AUDIT_SCHEMA}>")
@@ -150,6 +178,8 @@ def unpack_archives(
             yield pa.record_batch(list(zip(*batch)), schema=arrow_schema)
 
     skipped = F.coalesce(~is_sample_archive(F.col("file_name")), F.lit(False))
+    if skip is not None:
+        skipped |= skip
     content = F.when(~skipped, F.col("zip_bytes")).alias("content")
     wanted = archives.select(*keys, "file_name", skipped.alias("skipped"), content)
     missing = ", ".join(f"'{text}'" for text in MISSING_CELLS)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 from html.parser import HTMLParser
+from operator import or_
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.clock import french_date, wall_clock
@@ -84,32 +86,39 @@ def _cards(pages: pd.Series) -> pd.Series:
 
 
 def read_cards(pages: DataFrame) -> DataFrame:
-    """One row per card: ``page_id, pos, title, card_text, href, updated``.
+    """One row per card: ``page_id, pos, title, card_text, href, updated, page_url``.
 
     The date is in the fifth to seventh words of the second line, as in
     "Fichier revu ici le 2 août 2025".
     """
     cards = F.pandas_udf(_cards, "array<struct<lines: array<string>, href: string>>")
     date_words = F.slice(F.split(F.get("card.lines", 1), " "), 5, 3)
-    return pages.select("page_id", F.posexplode(cards("html")).alias("pos", "card")).select(
+    return pages.select("page_id", "url", F.posexplode(cards("html")).alias("pos", "card")).select(
         "page_id",
         "pos",
         F.get("card.lines", 0).alias("title"),
         F.array_join("card.lines", "\n").alias("card_text"),
         "card.href",
         french_date(date_words).alias("updated"),
+        F.col("url").alias("page_url"),
     )
 
 
+def is_unwanted() -> Column:
+    """Whether a card mentions one of ``UNWANTED_WORDS``."""
+    return reduce(or_, map(F.col("card_text").contains, UNWANTED_WORDS))
+
+
 def eligible_cards(cards: DataFrame) -> DataFrame:
-    """The cards that have a link and mention none of ``UNWANTED_WORDS``."""
-    for word in UNWANTED_WORDS:
-        cards = cards.where(~F.col("card_text").contains(word))
-    return cards.dropna(subset="href")
+    """The cards that have a link and are not unwanted."""
+    return cards.where(~is_unwanted()).dropna(subset="href")
 
 
 def fresh_links(cards: DataFrame, since: datetime | str = FIRST_LOAD_SINCE) -> DataFrame:
-    """One row per link of the eligible cards whose date, at midnight, is after ``since``."""
+    """One row per link of the eligible cards whose date, at midnight, is after ``since``.
+
+    ``title`` and ``page_url`` are those of the link's last card.
+    """
     return (
         eligible_cards(cards)
         .where(F.col("updated").cast("timestamp_ntz") > wall_clock(since))
@@ -118,5 +127,6 @@ def fresh_links(cards: DataFrame, since: datetime | str = FIRST_LOAD_SINCE) -> D
             F.max_by("title", F.struct("page_id", "pos")).alias("title"),
             F.max("updated").alias("updated"),
             F.count("*").alias("cards"),
+            F.max_by("page_url", F.struct("page_id", "pos")).alias("page_url"),
         )
     )

@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milieu.sources.archives import UNFINISHED_MARK
+from milieu.sources import paths
+from milieu.sources.archives import ARCHIVE_MARK, UNFINISHED_MARK
 from milieu.sources.transport import ARRIVED, Transport
 
-# File systems allow 255 bytes per name; the rest is left for the link's digest.
+# File systems allow 255 bytes per name; the rest is left for the link's digest and the marks.
 _NAME_LENGTH = 200
 
 
 def download(links: DataFrame, transport: Transport) -> DataFrame:
-    """Request each ``href``, adding ``file_name`` and ``zip_bytes``: null if the request failed."""
+    """Request each ``href``, adding ``file_name`` and ``zip_bytes``: null if the request failed.
+
+    A relative link needs the ``page_url`` that it was found on.
+    """
     arrived = F.expr(ARRIVED)
     return transport(links.withColumn("url", F.col("href"))).select(
         *links.columns,
@@ -31,9 +34,16 @@ def download(links: DataFrame, transport: Transport) -> DataFrame:
 
 
 def _stored_name(href: str, file_name: str | None) -> str:
-    """A name that is unique to the link and stays inside the folder, whatever the server sent."""
+    """A name that is unique to the link and stays inside the folder, whatever the server sent.
+
+    The manifest has the full name. If the marks by which files are chosen do not fit here, they
+    are put at the end, so the same files are loaded under either name.
+    """
     digest = hashlib.sha256(href.encode()).hexdigest()[:24]
-    return f"{digest}_{quote(file_name or '', safe='')[:_NAME_LENGTH]}"
+    full = quote(file_name or "", safe="")
+    short = full[:_NAME_LENGTH]
+    lost = [mark for mark in (ARCHIVE_MARK, UNFINISHED_MARK) if mark in full and mark not in short]
+    return "~".join([f"{digest}_{short}", *lost])
 
 
 def save_files(downloads: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +52,8 @@ def save_files(downloads: DataFrame, folder: str) -> DataFrame:
     A file is written under a hidden name and moved into place once complete. A task that runs
     again just writes the same files again.
     """
-    location = folder if urlsplit(folder).scheme else os.path.abspath(folder)
+    # Without a scheme, PyArrow would take the folder for one on each executor's own disk.
+    location = paths.qualified(downloads.sparkSession, folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(location)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -22,21 +24,67 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The URI under which Spark finds ``path``, with the scheme of its file system spelled out."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def path_of(spark: SparkSession, uri: str) -> str:
+    """Turn a URI, as Spark reports its files, back into a path."""
+    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+    """The names in a folder, without markers and hidden files; none if there is no such folder."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    if not file_system.isDirectory(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # The listing crosses from the JVM as one text, since each call takes a round trip.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\0")
+    names = (child.rpartition("/")[2] for child in listing.split("\0"))
+    return [name for name in names if name and not name.startswith(("_", "."))]
 
 
-def visible_children(spark: SparkSession, path: str) -> int:
-    """How many entries a folder has, not counting markers and hidden files."""
-    file_system, pattern = _locate(spark, f"{path}/[^._]*")
-    return len(file_system.globStatus(pattern) or ())
+def file_count(spark: SparkSession, path: str) -> int:
+    """How many files lie in a folder and below it, markers included."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def version(spark: SparkSession, path: str) -> str:
+    """A name that changes when a file is replaced, or a folder's files are."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    if not file_system.exists(location):
+        return "absent"
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        return f"{status.getLen()}-bytes-at-{status.getModificationTime()}"
+    summary = file_system.getContentSummary(location)
+    return f"{summary.getLength()}-bytes-in-{summary.getFileCount()}-files"
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder, making the folders above its new place. That place must be free."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"Cannot move {path} to {new_path}.")
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small marker file, or change its text."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker file; None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from milieu.functions.clock import utc_now, wall_clock
+from milieu.functions.links import resolve_link
 from milieu.operators.latest import keep_latest
 
 Transport = Callable[[DataFrame], DataFrame]
@@ -67,7 +68,8 @@ class HttpTransport:
     """Sends the requests from ``connections`` tasks that share ``requests_per_second`` evenly.
 
     ``access_keys`` maps a host to its key. The key is read on the executor just before sending
-    and blanked out of whatever comes back, so it reaches no plan, column or log.
+    and blanked out of whatever comes back, so it reaches no plan, column or log. A ``url`` is
+    resolved against the request's ``page_url``, if it has one, and encoded for sending.
     """
 
     requests_per_second: float = 1.0
@@ -84,7 +86,8 @@ class HttpTransport:
         def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             due = time.monotonic()
             for batch in batches:
-                for position, url in enumerate(batch["url"].to_pylist()):
+                for position, request in enumerate(batch.to_pylist()):
+                    url = resolve_link((request["url"] or "").strip(), request.get("page_url"))
                     time.sleep(max(0.0, due - time.monotonic()))
                     due = time.monotonic() + pause
                     answer = pa.RecordBatch.from_pylist([self._answer(url)], arrow_schema)

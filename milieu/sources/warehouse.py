@@ -1,8 +1,8 @@
 """Output tables: plain Parquet folders, written so that a stopped job can simply run again.
 
 Replacing relies on Spark's dynamic partition overwrite, which writes to a staging folder and
-swaps a partition in only once the whole job has succeeded. Each table expects one writer at a
-time.
+swaps a partition in only once the whole job has succeeded. Updates exchange just the files that
+hold a changed row. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from milieu.operators.joins import new_rows
-from milieu.runtime import shared_folder
-from milieu.sources import paths
+from milieu.operators.joins import join_on_keys, new_rows, with_keys_of
+from milieu.runtime import cached, shared_folder
+from milieu.sources import paths, publishing
 from milieu.sources.inputs import table_path
 
 PART = "part"
+# The part of a table that is replaced whole, and of rows that another tool wrote.
+BASE_PART = 0
+# The column in which ``Table.read`` can name each row's file.
+FILE = "_file"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# The marker files of a pending folder.
-_REPLACES, _COMPLETE, _PUBLISHED = "_REPLACES_", "_COMPLETE", "_PUBLISHED"
 # The marker file of a partition that is about to be replaced.
 _OUTDATED = "_OUTDATED"
 
@@ -36,11 +39,17 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The paths in the column ``FILE``, each once."""
+    uris = rows.select(FILE).dropna().distinct().collect()
+    return [paths.path_of(rows.sparkSession, uri) for (uri,) in uris]
+
+
 class Table:
-    """A table with a declared schema, optionally partitioned by a date or a small number.
+    """A table with a declared schema, optionally partitioned by a date or a number.
 
-    Writes match columns by name. Incremental writes read and rewrite only the partitions that
-    their rows fall into; as they look at those rows more than once, pass them cached.
+    Writes match columns by name. Incremental writes read only the partitions that their rows fall
+    into; as they look at those rows more than once, pass them cached.
     """
 
     def __init__(
@@ -55,16 +64,22 @@ class Table:
         """Whether anything was ever written."""
         return paths.exists(self.spark, self.path)
 
-    def read(self, partitions: Sequence[Any] | None = None) -> DataFrame:
-        """Scan the table or some of its partitions. A table never written is empty."""
-        if not self.exists():
-            return self._no_rows()
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if partitions is not None:
-            column = F.col(self.partition)
-            wanted = column.isin([value for value in self._stored(partitions) if value is not None])
-            rows = rows.where(wanted | column.isNull() if None in partitions else wanted)
-        return self._aligned(rows)
+    def stored_partitions(self) -> list[str]:
+        """The partitions that exist, spelled as in the names of their folders."""
+        prefix = f"{self.partition}="
+        names = paths.child_names(self.spark, self.path)
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+    def foreign_entries(self) -> list[str]:
+        """What the table holds besides its own partitions; the empty name if it is one file."""
+        if self.exists() and not paths.is_folder(self.spark, self.path):
+            return [""]
+        names = paths.child_names(self.spark, self.path)
+        return [name for name in names if not name.startswith(f"{self.partition}=")]
+
+    def read(self, partitions: Sequence[Any] | None = None, with_file: bool = False) -> DataFrame:
+        """Scan the table, or list and scan just some partitions. A table never written is empty."""
+        return self._scan(self._folders(partitions), with_file)
 
     def partitions_of(self, rows: DataFrame) -> list[Any] | None:
         """The partitions that ``rows`` fall into; None if the table has none."""
@@ -89,77 +104,143 @@ class Table:
         self.append(rows)
 
     def overwrite(self, rows: DataFrame, partitions: Sequence[Any]) -> None:
-        """Make ``rows`` the whole content of ``partitions``."""
-        self._swap_in(self._laid_out(rows), set(map(_folder_name, partitions)))
+        """Make ``rows`` the whole content of ``partitions``, and of others that they fall in."""
+        # Spark leaves a partition alone when it gets no rows. Such a one still has its marker
+        # afterwards, and is then emptied explicitly.
+        folders = [f"{self.path}/{self.partition}={_folder_name(value)}" for value in partitions]
+        for folder in folders:
+            if paths.exists(self.spark, folder):
+                paths.write_marker(self.spark, f"{folder}/{_OUTDATED}")
+        writer = self._laid_out(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        for folder in folders:
+            outdated = paths.exists(self.spark, f"{folder}/{_OUTDATED}")
+            if outdated or not paths.exists(self.spark, folder):
+                self._no_rows().drop(self.partition).write.parquet(folder, mode="overwrite")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole partitioned table. If computing them fails, the old rows stay."""
+        self.recover()
+        if self.foreign_entries():
+            self.make_folder()
+            foreign = [f"{self.path}/{name}" for name in self.foreign_entries()]
+            own = files_of(self.read(self.stored_partitions(), with_file=True))
+            self.exchange([*foreign, *own], self._laid_out(rows))
+        else:
+            self.overwrite(rows, self.stored_partitions())
+        if not self.stored_partitions():
+            self.overwrite(self._no_rows(), [None])
 
-    def rewrite(self, rows: DataFrame, partitions: Sequence[Any]) -> None:
-        """Like ``overwrite``, for rows that were read from this very table.
+    def make_folder(self) -> None:
+        """Turn a table that is one file into a folder with that file, so that it can grow."""
+        publishing.move_into(self.spark, self.path, "", self.foreign_entries() == [""])
 
-        They could not be computed again once the old partitions are gone, so they are completed
-        in a pending folder first. Call ``recover`` before reading them.
+    def exchange(
+        self,
+        old_files: Sequence[str],
+        *portions: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Put rows, which may come from those very files, in the place of ``old_files``.
+
+        No two ``portions`` share a file. ``check`` gets all new rows as written, and if it raises
+        the table stays as it was.
         """
-        pending = self._pending()
-        writer = self._laid_out(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(pending.path, mode="overwrite", partitionBy=self.partition)
-        for name in map(_folder_name, partitions):
-            paths.touch(self.spark, f"{pending.path}/{_REPLACES}{name}")
-        paths.touch(self.spark, f"{pending.path}/{_COMPLETE}")
-        self.recover()
+
+        def write(folder: str) -> None:
+            for number, rows in enumerate(portions):
+                writer = self._aligned(rows).write.option("partitionOverwriteMode", "static")
+                writer.parquet(folder, "append" if number else "overwrite", self.partition)
+            if check:
+                check(Table(self.spark, folder, self.schema, self.partition).read())
+
+        publishing.exchange_files(self.spark, self.path, old_files, write)
 
     def recover(self) -> None:
-        """Swap in the partitions of a ``rewrite`` that was stopped before it had done so."""
-        pending = self._pending()
-        markers = paths.child_names(self.spark, pending.path)
-        if _COMPLETE in markers and _PUBLISHED not in markers:
-            replaced = {m.removeprefix(_REPLACES) for m in markers if m.startswith(_REPLACES)}
-            self._swap_in(pending.read(), replaced)
-            paths.touch(self.spark, f"{pending.path}/{_PUBLISHED}")
+        """Finish the renames of a write that was stopped among them."""
+        publishing.move_into(self.spark, self.path, "", needed=False)
+        publishing.finish_exchange(self.spark, self.path)
+
+    def update(
+        self,
+        scope: Callable[[DataFrame], DataFrame],
+        revise: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        partitions: Sequence[Any] | None,
+    ) -> None:
+        """Replace the stored rows that ``scope`` picks by what ``revise`` makes of them.
+
+        Both have one row per key, and only ``partitions`` are searched. Rows that come back
+        unchanged cost no write. Changed and new rows get files of their own, so a key that changes
+        in every run soon stops dragging its old neighbours along.
+        """
+        self.recover()
+        row = F.struct(*(f"`{name}`" for name in self.schema.names))
+        stored = scope(self.read(partitions, with_file=True))
+        revised = revise(stored.drop(FILE))
+        if not self._folders(partitions):
+            self.exchange([], self._laid_out(revised))
+            return
+        versions = join_on_keys(
+            stored.select(*keys, FILE, row.alias("_old")),
+            revised.select(*keys, row.alias("_new")),
+            keys,
+            "full",
+        )
+        with cached(versions.where("_old IS DISTINCT FROM _new").drop("_old")) as changes:
+            old_files = files_of(changes)
+            neighbours = new_rows(self._scan(old_files), changes.dropna(subset=FILE), keys)
+            changed = changes.where("_new IS NOT NULL").select("_new.*")
+            portions = [changed, neighbours] if old_files else [changed]
+            self.exchange(old_files, *map(self._laid_out, portions))
 
     def merge(
         self,
         rows: DataFrame,
+        keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
         partitions: Sequence[Any] | None = None,
     ) -> None:
         """Upsert ``rows``; ``reduce`` turns them and the stored ones into one row per key.
 
-        Where a key can move, ``partitions`` must name those that the rows go to and come from.
+        Where a key can move, ``partitions`` must name all those in which it may be stored.
         """
-        self.recover()
-        if touched := self.exists() and self._stored(partitions or self.partitions_of(rows)):
-            self.rewrite(reduce(self.read(touched).unionByName(self._aligned(rows))), touched)
+        self.update(
+            lambda stored: with_keys_of(stored, rows, keys),
+            lambda stored: reduce(stored.unionByName(self._aligned(rows))),
+            keys,
+            partitions or self.partitions_of(rows),
+        )
+
+    def redo(
+        self, touched: DataFrame, rows: DataFrame, keys: Sequence[str], partitions: Sequence[Any]
+    ) -> None:
+        """Make ``rows`` all that ``partitions`` hold for the keys of ``touched``."""
+        self.update(lambda old: with_keys_of(old, touched, keys), lambda _: rows, keys, partitions)
+
+    def _folders(self, partitions: Sequence[Any] | None) -> list[str]:
+        if partitions is None:
+            return [self.path] if self.exists() else []
+        names = sorted(set(map(_folder_name, partitions)).intersection(self.stored_partitions()))
+        return [f"{self.path}/{self.partition}={name}" for name in names]
+
+    def _scan(self, places: Sequence[str], with_file: bool = False) -> DataFrame:
+        if places:
+            reader = self.spark.read.schema(self.schema)
+            inside = {} if list(places) == [self.path] else {"basePath": self.path}
+            rows, file = reader.options(**inside).parquet(*places), "_metadata.file_path"
         else:
-            self.append(reduce(self._aligned(rows)))
-
-    def _stored(self, partitions: Sequence[Any]) -> list[Any]:
-        present = {name.partition("=")[2] for name in paths.child_names(self.spark, self.path)}
-        return [value for value in partitions if _folder_name(value) in present]
-
-    def _pending(self) -> Table:
-        return Table(self.spark, f"{self.path}.pending", self.schema, self.partition)
+            rows, file = self._no_rows(), "string(NULL)"
+        return self._aligned(rows, *([f"{file} AS {FILE}"] if with_file else []))
 
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+    def _aligned(self, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names), *more)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Give each partition few files, and a hot partition several writers."""
         rows = self._aligned(rows)
         return rows if self.partition in (None, PART) else rows.hint("rebalance", self.partition)
 
-    def _swap_in(self, rows: DataFrame, replaced: set[str]) -> None:
-        # Spark leaves a partition alone when it gets no rows. Such a one still has its marker
-        # afterwards, and is then emptied explicitly.
-        folders = [f"{self.path}/{self.partition}={name}" for name in sorted(replaced)]
-        for folder in folders:
-            if paths.exists(self.spark, folder):
-                paths.touch(self.spark, f"{folder}/{_OUTDATED}")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
-        for folder in folders:
-            outdated = paths.exists(self.spark, f"{folder}/{_OUTDATED}")
-            if outdated or not paths.exists(self.spark, folder):
-                self._no_rows().drop(self.partition).write.parquet(folder, mode="overwrite")
-
     def _no_rows(self) -> DataFrame:
         nothing = F.lit(None).cast(self.schema.toNullable()).alias("row")
         return self.spark.range(1).select(nothing).select("row.*").limit(0)
@@ -169,21 +250,33 @@ class PartedTable:
     """A table of numbered parts, each of which appears whole or not at all.
 
     For rows without a key, where a half-finished write could not be told from a finished one.
+    Readers ignore plain files that lie beside parts, so opening a table first moves whatever
+    another tool wrote into ``BASE_PART``. Open it before reading the same table in any other way.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         with_part = StructType([*_as_struct(schema), StructField(PART, LongType())])
         self.path = path
         self._table = Table(spark, path, with_part, PART)
+        self._adopt_plain_files()
+
+    def _adopt_plain_files(self) -> None:
+        spark, base = self._table.spark, f"{PART}={BASE_PART}"
+        plain = self._table.foreign_entries()
+        if any("=" in name for name in plain):
+            raise ValueError(f"{self.path} has partitions of its own and cannot take parts.")
+        whole_table = bool(plain) and not self.parts()
+        publishing.move_into(spark, self.path, base, whole_table)
+        for name in [] if whole_table else plain:
+            paths.move(spark, f"{self.path}/{name}", f"{self.path}/{base}/{name}")
 
     def parts(self) -> list[int]:
         """The numbers of the finished parts, in order."""
-        names = paths.child_names(self._table.spark, self.path)
-        return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{PART}="))
+        return sorted(map(int, self._table.stored_partitions()))
 
     def next_part(self) -> int:
         """The number for a part that is to follow all finished ones."""
-        return max(self.parts(), default=0) + 1
+        return max(self.parts(), default=BASE_PART) + 1
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """Scan the table or some of its parts."""
@@ -195,7 +288,8 @@ class PartedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. If computing them fails, the old content stays."""
-        self._table.overwrite(rows.withColumn(PART, F.lit(0)), [0, *self.parts()])
+        every_part = sorted({BASE_PART, *self.parts()})
+        self._table.overwrite(rows.withColumn(PART, F.lit(BASE_PART)), every_part)
 
 
 class Warehouse:
@@ -209,9 +303,15 @@ class Warehouse:
         """A place for files that are no table, such as downloads or a stream's progress."""
         return f"{self.root}/{name}"
 
+    def is_at(self, folder: str) -> bool:
+        """Whether ``folder`` is this warehouse, however it is spelled."""
+        return paths.qualified(self.spark, folder) == paths.qualified(self.spark, self.root)
+
     def table(self, name: str, schema: StructType | str, partition: str | None = None) -> Table:
-        """The keyed table called ``name``."""
-        return Table(self.spark, table_path(self.root, name), schema, partition)
+        """The keyed table called ``name``, with any write that a stop interrupted finished."""
+        table = Table(self.spark, table_path(self.root, name), schema, partition)
+        table.recover()
+        return table
 
     def parted(self, name: str, schema: StructType | str) -> PartedTable:
         """The table of whole parts called ``name``."""

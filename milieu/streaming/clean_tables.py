@@ -1,7 +1,7 @@
 """The clean weather, air and water tables, kept current as their input lands.
 
 No input is ever too late for these tables, so they use no watermark and no Spark state. The
-table itself is the state, and a delivery touches only the partitions that it has rows for.
+table itself is the state, and a delivery rewrites only the files in which it changes a row.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from milieu.models import air, water, weather
 from milieu.models.fields import PAYLOAD_VERSION
 from milieu.operators.latest import keep_latest
+from milieu.operators.names import city_fragments
 from milieu.plans.datasets import city_lists
-from milieu.plans.increments import merge_readings, reading_table, with_fresh_day
-from milieu.plans.water.loading import ArchiveSink
+from milieu.plans.increments import merge_readings, reading_table, with_filing_day
+from milieu.plans.water.loading import LOAD_AUDIT_SCHEMA, ArchiveSink
 from milieu.plans.weather.tables import quarantine_rejects
-from milieu.runtime import cached
-from milieu.sources.archives import AUDIT_SCHEMA
+from milieu.runtime import cached, checkpoint_as_table
 from milieu.sources.warehouse import Warehouse
-from milieu.streaming.runner import read_stream, run_stream
+from milieu.streaming.runner import Follower
 
 
 def stream_weather_clean(
@@ -32,16 +32,17 @@ def stream_weather_clean(
 ) -> DataFrame:
     """Keep the clean weather table current. A revision replaces a row; an older batch does not."""
     warehouse = Warehouse(spark, target_dir)
-    typed = with_fresh_day(weather.type_payloads(read_stream(source_dir, "weather_raw", warehouse)))
+    follower = Follower(source_dir, "weather_raw", warehouse)
+    typed = with_filing_day(weather.type_payloads(follower.read()))
     table = reading_table(warehouse, "weather_live", weather.accepted(typed))
     latest = partial(keep_latest, keys=weather.KEYS, version=PAYLOAD_VERSION)
 
-    def deliver(payloads: DataFrame, _: int) -> None:
-        with cached(payloads):
+    def deliver(arrived: DataFrame, _: int) -> None:
+        with cached(weather.current_and_rejected(arrived)) as payloads:
             quarantine_rejects(payloads, warehouse)
             merge_readings(table, weather.accepted(payloads), weather.KEYS, latest)
 
-    run_stream(typed, deliver, warehouse, "weather_live", interval)
+    follower.run(typed, deliver, "weather_live", interval)
     return table.read().selectExpr(*weather.COLUMNS)
 
 
@@ -54,15 +55,16 @@ def stream_air_clean(
 ) -> DataFrame:
     """Keep the clean air table current, with one row per key however often it is delivered."""
     warehouse = Warehouse(spark, target_dir)
-    typed = with_fresh_day(air.type_payloads(read_stream(source_dir, "air_raw", warehouse)))
+    follower = Follower(source_dir, "air_raw", warehouse)
+    typed = with_filing_day(air.type_payloads(follower.read()))
     table = reading_table(warehouse, "air_live", typed)
     latest = partial(keep_latest, keys=air.KEYS, version=PAYLOAD_VERSION)
 
-    def deliver(payloads: DataFrame, _: int) -> None:
-        with cached(payloads):
+    def deliver(arrived: DataFrame, _: int) -> None:
+        with cached(latest(arrived)) as payloads:
             merge_readings(table, payloads, air.KEYS, latest)
 
-    run_stream(typed, deliver, warehouse, "air_live", interval)
+    follower.run(typed, deliver, "air_live", interval)
     return table.read().selectExpr(*air.COLUMNS)
 
 
@@ -80,14 +82,16 @@ def stream_water_archives(
     warehouse = Warehouse(spark, target_dir)
     sink = ArchiveSink(
         warehouse.parted("water_live", f"archive_id bigint, {water.SCHEMA}"),
-        warehouse.parted("water_live_audit", f"archive_id bigint, {AUDIT_SCHEMA}"),
+        warehouse.parted("water_live_audit", LOAD_AUDIT_SCHEMA),
         ["archive_id"],
     )
+    cities, aliases = city_lists(spark, source_dir)
+    fragments = checkpoint_as_table(city_fragments(cities))
 
     def deliver(archives: DataFrame, delivery: int) -> None:
         unseen = sink.unseen(archives, delivery).dropDuplicates(["archive_id"])
-        sink.load(unseen, delivery, *city_lists(spark, source_dir))
+        sink.load(unseen, delivery, fragments, aliases)
 
-    archives = read_stream(source_dir, "water_archives", warehouse)
-    run_stream(archives, deliver, warehouse, "water_live", interval)
+    follower = Follower(source_dir, "water_archives", warehouse)
+    follower.run(follower.read(), deliver, "water_live", interval)
     return sink.table.read()

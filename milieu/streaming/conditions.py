@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milieu.functions.bands import BAD_AIR, aqi_band, band_no
+from milieu.functions.bands import BAD_AIR, BANDS, aqi_band
 from milieu.functions.clock import HOUR
 from milieu.models.responses import RESPONSE_KEYS, USABLE
 from milieu.models.snapshots import POLL_KEYS, typed_answers
+from milieu.operators.joins import join_on_keys, with_keys_of
 from milieu.operators.latest import keep_latest
 from milieu.operators.ordered import SLICE, with_neighbours, with_range_slices
 from milieu.operators.unions import union_by_name
-from milieu.runtime import cached
-from milieu.sources.warehouse import Warehouse
-from milieu.streaming.runner import read_stream, run_stream
+from milieu.runtime import cached, run_all
+from milieu.sources.warehouse import Table, Warehouse
+from milieu.streaming.runner import Follower
 from milieu.streaming.windows import (
-    EVENT_DAY,
-    daily_table,
-    in_windows,
+    EVENT_HOUR,
+    hour_of,
+    hourly_table,
     keep_windows,
-    with_request_day,
+    with_request_hour,
 )
 
 _BAND_STARTS_SCHEMA = f"""city string, batch_id bigint, aqi double, previous_band string,
-    band string, worsened boolean, {EVENT_DAY} date"""
+    band string, worsened boolean, {EVENT_HOUR} bigint"""
 
 
-def _usable_answers(source_dir: str, warehouse: Warehouse, *feeds: str) -> DataFrame:
-    responses = read_stream(source_dir, "api_responses", warehouse)
-    answers = typed_answers(responses, feeds, ("aqi", "temperature", "wind_speed"))
+def _usable_answers(follower: Follower, *feeds: str) -> DataFrame:
+    answers = typed_answers(follower.read(), feeds, ("aqi", "temperature", "wind_speed"))
     return answers.where(F.col("outcome") == USABLE)
 
 
@@ -45,8 +47,9 @@ def stream_latest_conditions(
     The state is one row per city. Failed, valueless and older answers never overwrite a value.
     """
     warehouse = Warehouse(spark, target_dir)
+    follower = Follower(source_dir, "api_responses", warehouse)
     conditions = (
-        _usable_answers(source_dir, warehouse, "weather", "air")
+        _usable_answers(follower, "weather", "air")
         .selectExpr(
             "city",
             "nvl2(temperature, struct(batch_id, temperature), NULL) AS weather",
@@ -69,7 +72,7 @@ def stream_latest_conditions(
     def deliver(cities: DataFrame, _: int) -> None:
         table.replace(cities)
 
-    run_stream(conditions, deliver, warehouse, "latest_conditions", interval, mode="complete")
+    follower.run(conditions, deliver, "latest_conditions", interval, mode="complete")
     return table.read()
 
 
@@ -79,12 +82,11 @@ def stream_aqi_windows(
     target_dir: str | None = None,
     *,
     interval: str | None = None,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Keep each city's air quality statistics over three-hour windows that slide by the hour."""
-    warehouse = Warehouse(spark, target_dir)
+    follower = Follower(source_dir, "api_responses", Warehouse(spark, target_dir))
     records = (
-        _usable_answers(source_dir, warehouse, "air")
+        _usable_answers(follower, "air")
         .select(*RESPONSE_KEYS, "started_at", "aqi")
         .dropna(subset="aqi")
     )
@@ -94,23 +96,20 @@ def stream_aqi_windows(
         "aqi_max": F.max("aqi"),
         "bad_records": F.count_if(F.col("aqi") > BAD_AIR),
     }
-    windows = in_windows(records, ["city"], 3 * HOUR, HOUR, max_lateness).agg(
-        *(figure.alias(name) for name, figure in figures.items())
-    )
-    stored = keep_windows(windows, ["city"], "records", warehouse, "aqi_windows", interval)
-    return stored.select("city", "window_start", *figures)
+    windows = {"length": 3 * HOUR, "step": HOUR, "name": "aqi_windows"}
+    return keep_windows(follower, records, ["city"], figures, interval=interval, **windows)
 
 
 def _join_answers(answers: DataFrame, tolerance: str) -> DataFrame:
     partners = answers.where("feed = 'weather'").alias("weather")
-    same_poll = [F.col(f"air.{key}") == F.col(f"weather.{key}") for key in (EVENT_DAY, *POLL_KEYS)]
+    same_poll = [F.col(f"air.{key}") == F.col(f"weather.{key}") for key in (EVENT_HOUR, *POLL_KEYS)]
     close = F.expr(f"abs(air.started_at - weather.started_at) <= {tolerance}")
     return (
         answers.where("feed = 'air'")
         .alias("air")
         .join(partners, [*same_poll, close], "left")
         .selectExpr(
-            *(f"air.{name}" for name in (EVENT_DAY, *POLL_KEYS, "started_at", "aqi")),
+            *(f"air.{name}" for name in (EVENT_HOUR, *POLL_KEYS, "started_at", "aqi")),
             "weather.feed IS NOT NULL AS has_weather",
             "weather.temperature",
             "weather.wind_speed",
@@ -129,51 +128,90 @@ def stream_air_weather_join(
     """Join each air record to the weather of its poll and city, if ``max_apart`` seconds near.
 
     Spark's outer stream join would hold unmatched records back until a watermark passes, and drop
-    partners that come after it. Instead both sides are logged by day, and the days that a
-    delivery touches are joined again. Weather near midnight is logged under both days.
+    partners that come after it. Instead both sides are logged by hour, and the polls and cities
+    that a delivery touches are joined again. Weather is logged under every hour that it can reach.
     """
     warehouse = Warehouse(spark, target_dir)
+    follower = Follower(source_dir, "api_responses", warehouse)
     tolerance = f"INTERVAL '{max_apart}' SECOND"
-    reachable_days = f"sequence(date(started_at - {tolerance}), date(started_at + {tolerance}))"
-    shared = (*RESPONSE_KEYS, "started_at", EVENT_DAY)
-    air = with_request_day(_usable_answers(source_dir, warehouse, "air")).select(*shared, "aqi")
+    reachable = F.sequence(*(hour_of(F.expr(f"started_at {sign} {tolerance}")) for sign in "-+"))
+    shared = (*RESPONSE_KEYS, "started_at", EVENT_HOUR)
+    air = with_request_hour(_usable_answers(follower, "air")).select(*shared, "aqi")
     weather = (
-        _usable_answers(source_dir, warehouse, "weather")
-        .withColumn(EVENT_DAY, F.explode(F.expr(reachable_days)))
+        _usable_answers(follower, "weather")
+        .withColumn(EVENT_HOUR, F.explode(reachable))
         .select(*shared, "temperature", "wind_speed")
     )
     answers = union_by_name([air, weather])
-    logged = daily_table(warehouse, "air_weather_answers", answers)
-    joined = daily_table(warehouse, "air_weather", _join_answers(logged.read(), tolerance))
+    logged = hourly_table(warehouse, "air_weather_answers", answers)
+    joined = hourly_table(warehouse, "air_weather", _join_answers(logged.read([]), tolerance))
 
     def deliver(arrived: DataFrame, _: int) -> None:
-        with cached(arrived.distinct()) as rows:
-            days = logged.partitions_of(rows)
-            logged.append_new(rows, [*RESPONSE_KEYS, EVENT_DAY], days)
-        joined.overwrite(_join_answers(logged.read(days), tolerance), days)
+        with cached(arrived.dropDuplicates([*RESPONSE_KEYS, EVENT_HOUR])) as rows:
+            hours, keys = logged.partitions_of(rows), [EVENT_HOUR, *POLL_KEYS]
+            logged.append_new(rows, [*RESPONSE_KEYS, EVENT_HOUR], hours)
+            sides = with_keys_of(logged.read(hours), rows, keys)
+            joined.redo(rows, _join_answers(sides, tolerance), keys, hours)
 
-    run_stream(answers, deliver, warehouse, "air_weather", interval)
-    return joined.read().drop(EVENT_DAY)
+    follower.run(answers, deliver, "air_weather", interval)
+    return joined.read().drop(EVENT_HOUR)
 
 
-def _band_starts(records: DataFrame) -> DataFrame:
-    """The records that open a stretch in one band: each city's first, and every change."""
+def _band_starts(records: DataFrame, openers: DataFrame) -> DataFrame:
+    """The records that open a stretch in one band, given each city's ``opening_band``, if any."""
     sliced = with_range_slices(records, ["city"], ["batch_id"])
-    before, now = F.col("previous.aqi"), F.col("aqi")
+    chained = with_neighbours(sliced, ["city"], "batch_id", F.col(SLICE), ["band"])
+    severity = partial(F.array_position, F.lit(list(BANDS)))
     return (
-        with_neighbours(sliced, ["city"], "batch_id", F.col(SLICE), ["aqi"])
-        .withColumns(
-            {
-                "previous_band": aqi_band(before),
-                "band": aqi_band(now),
-                "worsened": band_no(now) > band_no(before),
-            }
-        )
+        join_on_keys(chained, openers, ["city"], "left")
+        .withColumn("previous_band", F.coalesce("previous.band", "opening_band"))
         .where("band IS DISTINCT FROM previous_band")
-        .drop("previous", "next")
+        .withColumn("worsened", severity(F.col("band")) > severity(F.col("previous_band")))
     )
 
 
+class _BandHistory:
+    """The tables behind the alerts. Each step of ``add`` is harmless to repeat after a stop."""
+
+    def __init__(self, warehouse: Warehouse, records: DataFrame) -> None:
+        self.starts = warehouse.table("band_changes", _BAND_STARTS_SCHEMA, EVENT_HOUR)
+        self._records = hourly_table(warehouse, "aqi_records", records)
+        self._last_polls = warehouse.table("aqi_hours", f"{EVENT_HOUR} bigint, batch_id bigint")
+        self._last_bands = warehouse.table("last_bands", records.select(*POLL_KEYS, "band").schema)
+
+    def add(self, records: DataFrame) -> None:
+        """Log distinct records, and redo each of their cities from its oldest one onwards."""
+        (oldest,) = records.agg(F.min("batch_id")).first()
+        if oldest is None:
+            return
+        last_polls = records.groupBy(EVENT_HOUR).agg(F.max("batch_id").alias("batch_id"))
+        run_all(
+            records.sparkSession,
+            lambda: self._records.append_new(records, POLL_KEYS),
+            lambda: self._merge_last(self._last_polls, last_polls, EVENT_HOUR),
+        )
+        hours = self.starts.partitions_of(self._last_polls.read().where(f"batch_id >= {oldest}"))
+        since = records.groupBy("city").agg(F.min("batch_id").alias("since"))
+
+        def affected(rows: DataFrame) -> DataFrame:
+            return join_on_keys(rows, since, ["city"]).where("batch_id >= since").drop("since")
+
+        def redo(old_starts: DataFrame) -> DataFrame:
+            # A city was in the band that its next change left or, if none followed, is still in it.
+            left = old_starts.selectExpr("city", "previous_band AS band", "0 AS last", "batch_id")
+            known = left.unionByName(self._last_bands.read().withColumn("last", F.lit(1)))
+            opening = F.min_by("band", F.struct("last", "batch_id")).alias("opening_band")
+            openers = known.groupBy("city").agg(opening)
+            return _band_starts(affected(self._records.read(hours)), openers)
+
+        self.starts.update(affected, redo, POLL_KEYS, hours)
+        self._merge_last(self._last_bands, records, "city")
+
+    @staticmethod
+    def _merge_last(table: Table, rows: DataFrame, key: str) -> None:
+        table.merge(rows, [key], partial(keep_latest, keys=[key], version=["batch_id"]))
+
+
 def stream_band_changes(
     spark: SparkSession,
     source_dir: str,
@@ -183,32 +221,20 @@ def stream_band_changes(
 ) -> DataFrame:
     """Raise an alert whenever a city's air quality moves into another colour band.
 
-    A late record can add or withdraw alerts after it. Each delivery therefore redoes the polls
-    from its own oldest onwards, starting each city from the band it was in just before.
+    A late record can add or withdraw alerts after it. Each delivery therefore redoes its own
+    cities from their oldest new record onwards, and reads only the hours that have such polls.
     """
-    warehouse = Warehouse(spark, target_dir)
-    columns = (*POLL_KEYS, "aqi", EVENT_DAY)
+    follower = Follower(source_dir, "api_responses", Warehouse(spark, target_dir))
     records = (
-        with_request_day(_usable_answers(source_dir, warehouse, "air"))
-        .select(*columns)
-        .dropna(subset="aqi")
+        with_request_hour(_usable_answers(follower, "air"))
+        .select(*POLL_KEYS, "aqi", aqi_band(F.col("aqi")).alias("band"), EVENT_HOUR)
+        .dropna(subset=["batch_id", "aqi"])
     )
-    logged = daily_table(warehouse, "aqi_records", records)
-    starts = warehouse.table("band_changes", _BAND_STARTS_SCHEMA, EVENT_DAY)
+    history = _BandHistory(follower.warehouse, records)
 
     def deliver(arrived: DataFrame, _: int) -> None:
-        with cached(arrived.distinct()) as rows:
-            (oldest,) = rows.agg(F.min("batch_id")).first()
-            if oldest is None:
-                return
-            logged.append_new(rows, POLL_KEYS)
-        redone = F.col("batch_id") >= oldest
-        recent = logged.read().where(redone)
-        days = logged.partitions_of(recent)
-        openers = keep_latest(starts.read().where(~redone), ["city"], ["batch_id"])
-        fresh = _band_starts(recent.unionByName(openers.select(*columns))).where(redone)
-        starts.rewrite(starts.read(days).where(~redone).unionByName(fresh), days)
-
-    starts.recover()
-    run_stream(records, deliver, warehouse, "band_changes", interval)
-    return starts.read().dropna(subset="previous_band").drop(EVENT_DAY)
+        with cached(arrived.dropDuplicates(list(POLL_KEYS))) as rows:
+            history.add(rows)
+
+    follower.run(records, deliver, "band_changes", interval)
+    return history.starts.read().dropna(subset="previous_band").drop(EVENT_HOUR)

@@ -11,21 +11,15 @@ from milieu.operators.ordered import collapse_runs
 from milieu.operators.unions import union_by_name
 from milieu.runtime import cached, run_together
 from milieu.sources.warehouse import Warehouse
-from milieu.streaming.runner import read_stream, run_stream
-from milieu.streaming.windows import (
-    EVENT_DAY,
-    daily_table,
-    in_windows,
-    keep_windows,
-    with_request_day,
-)
+from milieu.streaming.runner import Follower
+from milieu.streaming.windows import EVENT_HOUR, hourly_table, keep_windows, with_request_hour
 
 HALF_HOUR = 1800
 
 
 def _outcome_counts(responses: DataFrame) -> DataFrame:
     window_start = cut_to(F.col("started_at"), HALF_HOUR).alias("window_start")
-    return responses.groupBy(EVENT_DAY, window_start, "feed", "outcome").agg(
+    return responses.groupBy(EVENT_HOUR, window_start, "feed", "outcome").agg(
         F.count("*").alias("responses")
     )
 
@@ -39,31 +33,31 @@ def stream_response_triage(
 ) -> DataFrame:
     """Route arriving responses to a usable and a rejected table, and count outcomes half-hourly.
 
-    The two tables hold each response once. The counts of the days that a delivery touches are
+    The two tables hold each response once. The counts of the hours that a delivery touches are
     taken from them again, so late rows count in their own half hour and repeats do not count.
     """
     warehouse = Warehouse(spark, target_dir)
-    responses = read_stream(source_dir, "api_responses", warehouse)
-    judged = with_request_day(with_outcome(responses).drop("payload"))
+    follower = Follower(source_dir, "api_responses", warehouse)
+    judged = with_request_hour(with_outcome(follower.read()).drop("payload"))
     usable = F.col("outcome") == USABLE
     routes = {
-        daily_table(warehouse, "live_usable_responses", judged): usable,
-        daily_table(warehouse, "live_rejected_responses", judged): ~usable,
+        hourly_table(warehouse, "live_usable_responses", judged): usable,
+        hourly_table(warehouse, "live_rejected_responses", judged): ~usable,
     }
-    counts = daily_table(warehouse, "outcome_counts", _outcome_counts(judged))
+    counts = hourly_table(warehouse, "outcome_counts", _outcome_counts(judged))
 
     def deliver(arrived: DataFrame, _: int) -> None:
         with cached(arrived.dropDuplicates(list(RESPONSE_KEYS))) as rows:
-            days = counts.partitions_of(rows)
+            hours = counts.partitions_of(rows)
             run_together(
                 spark,
-                lambda table: table.append_new(rows.where(routes[table]), RESPONSE_KEYS, days),
+                lambda table: table.append_new(rows.where(routes[table]), RESPONSE_KEYS, hours),
                 routes,
             )
-        counts.overwrite(_outcome_counts(union_by_name(t.read(days) for t in routes)), days)
+        counts.overwrite(_outcome_counts(union_by_name(t.read(hours) for t in routes)), hours)
 
-    run_stream(judged, deliver, warehouse, "outcome_counts", interval)
-    return counts.read().drop(EVENT_DAY)
+    follower.run(judged, deliver, "outcome_counts", interval)
+    return counts.read().drop(EVENT_HOUR)
 
 
 def stream_failure_bursts(
@@ -73,7 +67,6 @@ def stream_failure_bursts(
     *,
     interval: str | None = None,
     max_gap: int = 45 * 60,
-    max_lateness: str | None = None,
 ) -> DataFrame:
     """Group each feed's and city's failures into bursts, at most ``max_gap`` seconds apart.
 
@@ -81,19 +74,20 @@ def stream_failure_bursts(
     together. Bursts are chains of such slots, so a late row can extend or join them, and a city
     that fails incessantly still has few rows.
     """
-    warehouse = Warehouse(spark, target_dir)
+    follower = Follower(source_dir, "api_responses", Warehouse(spark, target_dir))
     failures = (
-        with_outcome(read_stream(source_dir, "api_responses", warehouse))
+        with_outcome(follower.read())
         .where(F.col("outcome") != USABLE)
         .select(*RESPONSE_KEYS, "started_at", "http_status")
     )
-    slots = in_windows(failures, ["feed", "city"], max_gap, max_gap, max_lateness).agg(
-        F.min("started_at").alias("first_at"),
-        F.max("started_at").alias("last_at"),
-        F.count("*").alias("failures"),
-        F.count_if(F.col("http_status") == TOO_MANY_REQUESTS).alias("rate_limited"),
-    )
-    stored = keep_windows(slots, ["feed", "city"], "failures", warehouse, "failure_slots", interval)
+    figures = {
+        "first_at": F.min("started_at"),
+        "last_at": F.max("started_at"),
+        "failures": F.count("*"),
+        "rate_limited": F.count_if(F.col("http_status") == TOO_MANY_REQUESTS),
+    }
+    slots = {"length": max_gap, "step": max_gap, "name": "failure_slots"}
+    stored = keep_windows(follower, failures, ["feed", "city"], figures, interval=interval, **slots)
 
     totals = {"first_at": F.min, "last_at": F.max, "failures": F.sum, "rate_limited": F.sum}
     bursts = collapse_runs(

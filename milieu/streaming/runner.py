@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from milieu.sources import paths
-from milieu.sources.inputs import SCHEMAS, input_columns, read_input, table_path
+from milieu.sources.coverage import covering
+from milieu.sources.inputs import SCHEMAS, read_input, table_path
 from milieu.sources.warehouse import Warehouse
 
 # A backlog is worked off in this many deliveries, or in more if it has very many files.
@@ -23,55 +25,81 @@ _ARRIVAL = {
 }
 
 
-def read_stream(source_dir: str, name: str, warehouse: Warehouse) -> DataFrame:
-    """Follow an input table.
+class Follower:
+    """Follows the input table ``name`` on behalf of a warehouse.
 
-    A folder is followed where it lies, new files included. A table that is a single file cannot
-    grow or be delivered in pieces, so it is first cut into files by arrival time, once.
+    A folder is followed where it lies, new files included. A single file cannot be delivered in
+    pieces, so each version of it is first cut into files by arrival time. The rows that an earlier
+    version had then come again, like any other repeat.
     """
-    spark = warehouse.spark
-    cores = spark.sparkContext.defaultParallelism
-    folder = table_path(source_dir, name)
-    if not paths.is_folder(spark, folder):
-        folder = warehouse.folder(f"inbox/{name}")
-        if not paths.exists(spark, f"{folder}/_COMPLETE"):
-            rows = read_input(spark, source_dir, name)
-            pieces = rows.repartitionByRange(DELIVERIES * cores, _ARRIVAL[name])
-            pieces.write.parquet(folder, mode="overwrite")
-            paths.touch(spark, f"{folder}/_COMPLETE")
-    files = paths.visible_children(spark, folder)
-    per_delivery = min(math.ceil(files / DELIVERIES) or cores, MAX_FILES_PER_CORE * cores)
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", per_delivery)
-        # By default, a file moved in with a date a week behind the others would be ignored.
-        .option("maxFileAge", "36500d")
-        .parquet(folder)
-        .selectExpr(*input_columns(name))
-    )
 
+    def __init__(self, source_dir: str, name: str, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self._spark = warehouse.spark
+        self._source_dir = source_dir
+        self._name = name
+        self._table = table_path(source_dir, name)
+        in_place = paths.is_folder(self._spark, self._table)
+        self._folder = self._table if in_place else warehouse.folder(f"inbox/{name}")
+        self._cut_new_version()
 
-def run_stream(
-    stream: DataFrame,
-    deliver: Callable[[DataFrame, int], None],
-    warehouse: Warehouse,
-    name: str,
-    interval: str | None,
-    mode: str = "append",
-) -> None:
-    """Hand each delivery and its number to ``deliver``, every ``interval`` or until drained.
+    def _cut_new_version(self) -> None:
+        if self._folder == self._table:
+            return
+        inbox = f"{self._folder}/{paths.version(self._spark, self._table)}"
+        if not paths.exists(self._spark, f"{inbox}/_COMPLETE"):
+            files = DELIVERIES * self._spark.sparkContext.defaultParallelism
+            rows = read_input(self._spark, self._source_dir, self._name)
+            rows.repartitionByRange(files, _ARRIVAL[self._name]).write.parquet(inbox, "overwrite")
+            paths.write_marker(self._spark, f"{inbox}/_COMPLETE")
 
-    Spark repeats the last delivery after a stop, so ``deliver`` must be harmless to repeat.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(deliver)
-        .outputMode(mode)
-        .option("checkpointLocation", warehouse.folder(f"progress/{name}"))
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def read(self) -> DataFrame:
+        """The input as a stream."""
+        cores = self._spark.sparkContext.defaultParallelism
+        files = paths.file_count(self._spark, self._folder)
+        per_delivery = min(math.ceil(files / DELIVERIES) or cores, MAX_FILES_PER_CORE * cores)
+        return (
+            self._spark.readStream.schema(SCHEMAS[self._name])
+            .option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", per_delivery)
+            # By default, a file moved in with a date a week behind the others would be ignored.
+            .option("maxFileAge", "36500d")
+            .parquet(self._folder)
+        )
+
+    def run(
+        self,
+        stream: DataFrame,
+        deliver: Callable[[DataFrame, int], None],
+        table: str,
+        interval: str | None,
+        mode: str = "append",
+    ) -> None:
+        """Drain the stream into ``table``, once or every ``interval``, through ``deliver``.
+
+        That gets each delivery and its number. Spark repeats the last delivery after a stop, so it
+        must be harmless to repeat. After each drain the table is known to cover the input.
+        """
+        writer = (
+            stream.writeStream.foreachBatch(deliver)
+            .outputMode(mode)
+            .option("checkpointLocation", self.warehouse.folder(f"progress/{table}"))
+            .trigger(availableNow=True)
+        )
+        pause = self._seconds_of(interval) if interval else None
+        while True:
+            began = time.monotonic()
+            with covering(self.warehouse, table, self._source_dir, self._name):
+                self._cut_new_version()
+                query = writer.start()
+                try:
+                    query.awaitTermination()
+                finally:
+                    query.stop()
+            if pause is None:
+                return
+            time.sleep(max(0.0, began + pause - time.monotonic()))
+
+    def _seconds_of(self, interval: str) -> float:
+        triggers = self._spark._jvm.org.apache.spark.sql.streaming.Trigger
+        return triggers.ProcessingTime(interval).intervalMs() / 1000

@@ -1,72 +1,84 @@
-"""Time windows over a stream of responses."""
+"""Time windows over a stream of responses, with their state in tables partitioned by hour.
+
+Spark's own windows keep every key in memory until a watermark passes, and then drop what comes
+later. Here no row is too late, and a delivery reads only the hours around its own rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milieu.functions.clock import from_instant, to_instant
+from milieu.functions.clock import HOUR, epoch_seconds, from_instant, to_instant
 from milieu.models.responses import RESPONSE_KEYS
-from milieu.operators.latest import keep_latest
+from milieu.operators.joins import with_keys_of
 from milieu.runtime import cached
 from milieu.sources.warehouse import Table, Warehouse
-from milieu.streaming.runner import run_stream
-
-EVENT_DAY = "event_day"
+from milieu.streaming.runner import Follower
 
+# Whole hours since the epoch.
+EVENT_HOUR = "event_hour"
 
-def with_request_day(responses: DataFrame) -> DataFrame:
-    """Add the day on which a request started. Copies share it, so it can partition a table."""
-    return responses.withColumn(EVENT_DAY, F.col("started_at").cast("date"))
 
+def hour_of(moment: Column) -> Column:
+    """The value of ``EVENT_HOUR`` for a wall clock."""
+    return F.floor(epoch_seconds(moment) / HOUR).cast("bigint")
 
-def daily_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
-    """The table for ``rows``, partitioned so that a delivery touches only its own days."""
-    return warehouse.table(name, rows.schema, EVENT_DAY)
 
+def with_request_hour(responses: DataFrame) -> DataFrame:
+    """Add the hour in which a request started. Copies share it, so it can partition a table."""
+    return responses.withColumn(EVENT_HOUR, hour_of(F.col("started_at")))
 
-def in_windows(
-    responses: DataFrame, keys: Sequence[str], length: int, step: int, max_lateness: str | None
-) -> GroupedData:
-    """Group distinct responses by ``keys`` and by windows of their start, given in seconds.
 
-    By default no row is too late, and the state keeps every response's key. ``max_lateness``,
-    such as "3 days", sets a watermark: older state is then freed, and older rows are ignored.
-    """
-    timed = responses.withColumn("event_time", to_instant(F.col("started_at")))
-    if max_lateness:
-        timed = timed.withWatermark("event_time", max_lateness)
-    window = F.window("event_time", f"{length} seconds", f"{step} seconds")
-    return timed.dropDuplicates([*RESPONSE_KEYS, "event_time"]).groupBy(*keys, window)
+def hourly_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
+    """The table for ``rows``, partitioned so that a delivery touches only its own hours."""
+    return warehouse.table(name, rows.schema, EVENT_HOUR)
 
 
 def keep_windows(
-    windows: DataFrame,
+    follower: Follower,
+    responses: DataFrame,
     keys: Sequence[str],
-    count: str,
-    warehouse: Warehouse,
+    figures: Mapping[str, Column],
+    *,
+    length: int,
+    step: int,
     name: str,
     interval: str | None,
 ) -> DataFrame:
-    """Run a windowed aggregate into the table ``name``, and return that table.
+    """Keep ``figures`` by ``keys`` and window of ``started_at`` in table ``name``, and return it.
 
-    Each delivery upserts the windows it changed. The column ``count`` only ever grows, which
-    tells the newer of two versions of a window.
+    Windows last ``length`` seconds and start every ``step``. Each response is logged once in
+    ``<name>_log``, from which a delivery recomputes just the windows that it has a row for.
     """
-    updates = (
-        windows.withColumn("window_start", from_instant(F.col("window.start")))
-        .withColumn(EVENT_DAY, F.col("window_start").cast("date"))
-        .drop("window")
-    )
-    table = daily_table(warehouse, name, updates)
-    newest = partial(keep_latest, keys=[*keys, "window_start"], version=[count])
-
-    def deliver(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            table.merge(changed, newest)
-
-    run_stream(updates, deliver, warehouse, name, interval, mode="update")
-    return table.read().drop(EVENT_DAY)
+    window_keys = [*keys, "window_start"]
+    reach = math.ceil(length / HOUR)
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        window = F.window(to_instant(F.col("started_at")), f"{length} seconds", f"{step} seconds")
+        start = from_instant(F.col("window.start"))
+        return rows.withColumn("window", window).withColumn("window_start", start)
+
+    def summarise(windowed: DataFrame) -> DataFrame:
+        named = (figure.alias(column) for column, figure in figures.items())
+        windows = windowed.groupBy(*window_keys).agg(*named)
+        return windows.withColumn(EVENT_HOUR, hour_of(F.col("window_start")))
+
+    timed = with_request_hour(responses.dropna(subset="started_at"))
+    logged = hourly_table(follower.warehouse, f"{name}_log", timed)
+    table = hourly_table(follower.warehouse, name, summarise(in_windows(logged.read([]))))
+
+    def deliver(arrived: DataFrame, _: int) -> None:
+        with cached(arrived.dropDuplicates([*RESPONSE_KEYS, "started_at"])) as rows:
+            hours = logged.partitions_of(rows)
+            logged.append_new(rows, [*RESPONSE_KEYS, "started_at"], hours)
+            near = sorted({hour + shift for hour in hours for shift in range(-reach, reach + 1)})
+            touched = in_windows(rows)
+            members = with_keys_of(in_windows(logged.read(near)), touched, window_keys)
+            table.redo(touched, summarise(members), window_keys, near)
+
+    follower.run(timed, deliver, name, interval)
+    return table.read().drop(EVENT_HOUR)

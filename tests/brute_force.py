@@ -56,8 +56,8 @@ def csv_members(content: bytes | None) -> dict[str, list[list[str]]] | None:
                 members[name] = [record for record in csv.reader(text, strict=True) if record]
     except (zipfile.BadZipFile, UnicodeDecodeError, csv.Error):
         return None
-    ragged = any(len(set(map(len, records))) > 1 for records in members.values())
-    return None if ragged else members
+    sound = all(rows and len(rows[0]) == max(map(len, rows)) for rows in members.values())
+    return members if sound else None
 
 
 def is_wanted(archive: dict) -> bool:

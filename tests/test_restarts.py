@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,10 +12,20 @@ from pyspark.sql import functions as F
 from milieu import jobs
 from milieu.operators.latest import keep_latest
 from milieu.runtime import shared_folder
-from milieu.sources.warehouse import Table, Warehouse
+from milieu.sources import paths
+from milieu.sources.warehouse import Warehouse
+from milieu.streaming import runner
 from tests import awkward, brute_force
 from tests.builders import HOUR, T0, air_payload, batch, response, weather_payload
-from tests.support import assert_same_rows, deliver, sql_rows, stored, tuples, write_inputs
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    deliver,
+    sql_rows,
+    stored,
+    tuples,
+    write_inputs,
+)
 
 SCHEMA = "key int, version int, day date"
 MONDAY, TUESDAY = date(2025, 10, 20), date(2025, 10, 21)
@@ -53,29 +64,35 @@ def test_parts_are_matched_by_column_name(spark, warehouse):
     assert tuples(table.read()) == [(3, "z")]
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, rows):
+def test_a_merge_rewrites_only_the_files_in_which_it_changes_a_row(warehouse, rows, target_dir):
     table = warehouse.table("facts", SCHEMA, "day")
-    table.merge(rows((1, 1, MONDAY), (2, 2, TUESDAY), (3, 1, None)), latest)
-    monday = set(Path(table.path, f"day={MONDAY}").iterdir())
-    table.merge(rows((2, 1, TUESDAY), (3, 2, None), (4, 1, TUESDAY)), latest)
+    table.merge(rows((1, 1, MONDAY), (2, 2, TUESDAY), (3, 1, None)), ["key"], latest)
+    before = data_files(target_dir, "facts")
+    repeated, older, newer, new = (1, 1, MONDAY), (2, 1, TUESDAY), (3, 2, None), (4, 1, TUESDAY)
+    table.merge(rows(repeated, older, newer, new), ["key"], latest)
     assert tuples(table.read(), "key", "version") == [(1, 1), (2, 2), (3, 2), (4, 1)]
-    assert set(Path(table.path, f"day={MONDAY}").iterdir()) == monday
+    after = data_files(target_dir, "facts")
+    assert {file.parent.name for file in before & after} == {f"day={MONDAY}", f"day={TUESDAY}"}
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 2
+    assert not list(Path(f"{table.path}.pending").rglob("*.parquet"))
 
 
-def test_a_merge_stopped_while_swapping_loses_nothing(warehouse, rows, monkeypatch):
+@pytest.mark.parametrize("renames", range(5))
+def test_a_merge_stopped_among_its_renames_loses_nothing(warehouse, rows, monkeypatch, renames):
     table = warehouse.table("facts", SCHEMA, "day")
-    table.merge(rows((1, 1, MONDAY), (2, 1, MONDAY)), latest)
-    swap_in = Table._swap_in
+    table.append(rows((1, 1, MONDAY), (2, 1, MONDAY)))
+    allowed, move = iter(range(renames)), paths.move
 
-    def clear_and_stop(self, _, replaced):
-        swap_in(self, rows(), replaced)
-        raise RuntimeError("stopped with the old partition gone and the new one not in place")
+    def move_until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise RuntimeError("stopped")
+        move(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(Table, "_swap_in", clear_and_stop)
-        table.merge(rows((2, 2, MONDAY)), latest)
-    table.merge(rows((3, 1, TUESDAY)), latest)
-    assert tuples(table.read(), "key", "version") == [(1, 1), (2, 2), (3, 1)]
+        patch.setattr(paths, "move", move_until_stopped)
+        table.merge(rows((2, 2, MONDAY)), ["key"], latest)
+    reopened = warehouse.table("facts", SCHEMA, "day").read()
+    assert tuples(reopened, "key", "version") == [(1, 1), (2, 2 if renames else 1)]
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -92,7 +109,7 @@ def test_loading_everything_again_changes_nothing(spark, awkward_dir, target_dir
 
 
 @pytest.mark.parametrize("name", ["weather_incremental", "weather_upsert", "air_incremental"])
-def test_long_past_readings_share_one_partition(spark, tmp_path, target_dir, name):
+def test_long_past_readings_are_filed_by_month(spark, tmp_path, target_dir, name):
     def polls(payload):
         past = [payload(dt=T0 - days * 24 * HOUR) for days in range(0, 500, 5)]
         return [batch(1, *past[::2]), batch(2, *past, landed=T0 + 240 * HOUR)]
@@ -100,7 +117,8 @@ def test_long_past_readings_share_one_partition(spark, tmp_path, target_dir, nam
     tables = {"weather_raw": polls(weather_payload), "air_raw": polls(air_payload)}
     source = write_inputs(tmp_path / "source", **tables)
     assert_same_rows(getattr(jobs, name)(spark, source, target_dir), sql_rows(source, name))
-    assert len(list(Path(target_dir).glob("*.parquet/fresh_day=*"))) == 2
+    days = [folder.name[-2:] for folder in Path(target_dir).glob("*.parquet/filed_under=*")]
+    assert sorted(days) == ["01"] * 17 + ["23"]
 
 
 def test_rejected_payloads_are_quarantined_once(spark, awkward_dir, target_dir):
@@ -160,7 +178,7 @@ def test_a_dead_station_does_not_rewrite_its_old_day_again(spark, tmp_path, targ
         source = deliver(tmp_path, "air_raw", [batch(poll, *payloads, landed=T0 + day * 24 * HOUR)])
         return tuples(jobs.stream_air_clean(spark, source, target_dir), "station_id", "aqi")
 
-    old_day = Path(target_dir, "air_live.parquet", "fresh_day=2025-10-23")
+    old_day = Path(target_dir, "air_live.parquet", "filed_under=2025-10-23")
     assert run(1, 0, air_payload(7, aqi=1), air_payload(8, aqi=1)) == [(7, 1), (8, 1)]
     assert run(3, 30, air_payload(7, aqi=3)) == [(7, 3), (8, 1)]
     files = set(old_day.iterdir())
@@ -170,6 +188,15 @@ def test_a_dead_station_does_not_rewrite_its_old_day_again(spark, tmp_path, targ
     assert run(5, 0, air_payload(7, aqi=5)) == [(7, 5), (8, 2)]
 
 
+def test_a_fresh_delivery_leaves_a_backfill_alone(spark, tmp_path, target_dir):
+    backfill = batch(1, *(air_payload(dt=T0 - days * 24 * HOUR) for days in (5, 50)))
+    jobs.stream_air_clean(spark, deliver(tmp_path, "air_raw", [backfill]), target_dir)
+    before = data_files(target_dir, "air_live")
+    source = deliver(tmp_path, "air_raw", [backfill, batch(2, air_payload())])
+    assert jobs.stream_air_clean(spark, source, target_dir).count() == 3
+    assert before < data_files(target_dir, "air_live")
+
+
 def air_response(poll, aqi, hour):
     return response(poll, "air", "Avrone", air_payload(aqi=aqi), start=T0 + hour * HOUR)
 
@@ -181,11 +208,61 @@ def test_a_late_record_withdraws_the_only_alert_of_a_day(spark, tmp_path, target
     assert tuples(jobs.stream_band_changes(spark, source, target_dir), "batch_id") == [(2,)]
 
 
-def test_a_lateness_limit_ignores_older_rows(spark, tmp_path, target_dir):
+def test_no_row_is_too_late_for_its_windows(spark, tmp_path, target_dir):
     for row in (air_response(2, 10, 100), air_response(3, 10, 101), air_response(1, 10, 0)):
         source = deliver(tmp_path, "api_responses", [row])
-        windows = jobs.stream_aqi_windows(spark, source, target_dir, max_lateness="1 day")
-    assert tuples(windows, "records") == [(1,), (1,), (2,), (2,)]
+        windows = jobs.stream_aqi_windows(spark, source, target_dir)
+    assert [row.records for row in windows.sort("window_start").collect()] == [1, 1, 1, 1, 2, 2, 1]
+    assert not list(Path(target_dir).glob("progress/*/state"))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "hours"),
+    [
+        ("stream_aqi_windows", "aqi_windows", {3, 4, 5}),
+        ("stream_failure_bursts", "failure_slots", {4}),
+        ("stream_response_triage", "outcome_counts", {5}),
+        ("stream_air_weather_join", "air_weather", {5}),
+        ("stream_band_changes", "band_changes", {6}),
+    ],
+)
+def test_late_rows_rewrite_only_the_hours_they_change(spark, tmp_path, name, table, hours):
+    def polled(poll, hour, aqi, city):
+        start = T0 + hour * HOUR
+        failure = response(poll, "pollution", city, "{}", status=500, start=start)
+        return [response(poll, "air", city, air_payload(aqi=aqi), start=start), failure]
+
+    on_time = [
+        row
+        for hour in range(10)
+        for city in ("Avrone", "Toul")
+        for row in polled(2 * hour, hour, 200 if hour % 2 else 10, city)
+    ]
+    weather = response(10, "weather", "Toul", weather_payload(), start=T0 + 5 * HOUR)
+    folder = deliver(tmp_path, "api_responses", on_time)
+    getattr(jobs, name)(spark, folder, folder)
+    before = data_files(folder, table)
+    deliver(tmp_path, "api_responses", [*polled(11, 5, 70, "Toul"), weather])
+    getattr(jobs, name)(spark, folder, folder)
+    rewritten = {file.parent.name for file in before - data_files(folder, table)}
+    assert rewritten == {f"event_hour={T0 // HOUR + hour}" for hour in hours}
+
+
+def test_a_running_stream_follows_a_file_that_is_replaced(spark, tmp_path, target_dir, monkeypatch):
+    batches = [batch(station, air_payload(station)) for station in (1, 2)]
+    source, pauses = write_inputs(tmp_path, air_raw=batches[:1]), []
+
+    def replace_then_stop(seconds):
+        pauses.append(seconds)
+        if len(pauses) == 2:
+            raise InterruptedError
+        write_inputs(tmp_path, air_raw=batches)
+
+    monkeypatch.setattr(runner, "time", SimpleNamespace(monotonic=int, sleep=replace_then_stop))
+    with pytest.raises(InterruptedError):
+        jobs.stream_air_clean(spark, source, target_dir, interval="30 minutes")
+    assert pauses == [1800, 1800]
+    assert tuples(stored(spark, target_dir, "air_live"), "station_id") == [(1,), (2,)]
 
 
 def test_seeding_keeps_an_existing_city_list(spark, tmp_path):

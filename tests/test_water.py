@@ -4,18 +4,29 @@ import hashlib
 import re
 from datetime import date
 from pathlib import Path
+from urllib.parse import urljoin
 
 import pytest
 
 from milieu import jobs
+from milieu.functions.links import resolve_link
 from milieu.models import water
 from milieu.plans.water.archives import RELEASE_COLUMNS
 from milieu.sources import archives as archive_reader
+from milieu.sources import paths
 from milieu.sources.transport import HttpTransport, Reply
 from milieu.sources.warehouse import PartedTable
 from tests import awkward, brute_force
-from tests.builders import archive, card, page, sample_archive
-from tests.support import assert_same_rows, deliver, input_rows, stored, tuples, write_inputs
+from tests.builders import archive, card, page, sample_archive, zipped
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    deliver,
+    input_rows,
+    stored,
+    tuples,
+    write_inputs,
+)
 
 LINE = "0001,001,AVRONE,2025-01-01,ok,C,C,C,C"
 
@@ -130,6 +141,55 @@ def test_downloaded_folder_loads_and_cannot_be_escaped(spark, tmp_path):
     assert tuples(loaded, "CITY_NAME") == [("Avrone",), ("Avrone",)]
 
 
+def test_links_are_requested_as_their_page_means_them(spark, tmp_path):
+    long = "x" * 300
+    served = {
+        "https://eau.example/%C3%A9t%C3%A9/a%20b.zip": f"{long}dis-.zip",
+        "https://eau.example/2": f"dis-{long}.crdownload",
+    }
+    cards = [card(name).replace("https://eau.example", ".") for name in ("été/a b.zip", "2#top")]
+    source = write_inputs(tmp_path, cities=awkward.CITIES, catalog_pages=[page(1, *cards)])
+    content, target = sample_archive(LINE), str(tmp_path / "target")
+    transport = HttpTransport(100, send=lambda url, _: Reply(200, content, served[url]))
+    manifest = jobs.fetch_archives(spark, source, target, transport=transport)
+    assert tuples(manifest, "href", "file_name") == [
+        ("./2#top", f"dis-{long}.crdownload"),
+        ("./été/a b.zip", f"{long}dis-.zip"),
+    ]
+    audit = jobs.archive_audit(spark, source, archive_dir=f"{target}/downloads")
+    assert tuples(audit.selectExpr("file_name LIKE '%crdownload'", "outcome")) == [
+        (False, "read"),
+        (True, "skipped"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "href", ["g", "./g/", "/g", "//g", "?y", "g?y/./x", ".", "..", "../../../g", "/./g", "g/../h"]
+)
+def test_ordinary_links_resolve_as_in_the_standard_library(href):
+    for page_url in ("http://a/b/c/d;p?q", "http://a"):
+        assert resolve_link(href, page_url) == urljoin(page_url, href)
+
+
+def test_a_download_folder_is_named_with_its_file_system(spark):
+    assert paths.qualified(spark, "/data/é 1") == "file:///data/%C3%A9%201"
+
+
+def test_short_rows_and_lines_of_spaces_do_not_void_an_archive(spark, tmp_path):
+    members = [
+        ' \t\ncdreseau,dateprel\n1\n \r\n" "\n"a\n \nb","c"d\n\t',
+        " \n",
+        "cdreseau\n1,2",
+        'cdreseau\n"1\n',
+    ]
+    archives = [archive(number, zipped({"PLV": text})) for number, text in enumerate(members)]
+    source = write_inputs(tmp_path, water_archives=archives)
+    rows = tuples(jobs.archive_rows(spark, source), "row_no", "cdreseau", "dateprel")
+    assert rows == [(1, "1", None), (2, " ", None), (3, "a\n \nb", "cd")]
+    audit = tuples(jobs.archive_audit(spark, source), "outcome", "sample_rows")
+    assert audit == [("read", 3), *[("unreadable", None)] * 3]
+
+
 def test_archive_rows_and_audit(spark, source_dir, target_dir):
     archives = input_rows(source_dir, "water_archives")
     assert_same_rows(
@@ -228,6 +288,18 @@ def test_releases_merge_to_the_latest_row_however_they_are_run(spark, source_dir
     assert stored(spark, target_dir, "water_quarantine").count() == keyless
 
 
+def test_a_corrected_archive_rewrites_only_its_own_area(spark, tmp_path, target_dir):
+    lines = [LINE.replace(",001,", f",{area:03}0007,") for area in range(6)]
+    first = [archive(area, sample_archive(line)) for area, line in enumerate(lines)]
+    for archives in (first, [archive(9, sample_archive(lines[2].replace("ok", "corrected")))]):
+        before = data_files(target_dir, "water_current")
+        source = deliver(tmp_path, "water_archives", archives)
+        current = jobs.water_release_merge(spark, source, target_dir, cutoffs=())
+    assert tuples(current, "conclusionprel", "releases") == [("corrected", 2), *[("ok", 1)] * 5]
+    rewritten = before - data_files(target_dir, "water_current")
+    assert [file.parent.name for file in rewritten] == ["area=2"]
+
+
 def test_release_changes_compare_successive_archives_of_a_link(spark, source_dir):
     expected, previous = [], {}
     for row in sorted(input_rows(source_dir, "water_archives"), key=lambda row: row["archive_id"]):
