@@ -24,6 +24,7 @@ from milieu.plans.air.tables import (
     pollutants_long,
     station_providers,
 )
+from milieu.plans.ingest.compaction import raw_compaction
 from milieu.plans.ingest.fetching import fetch_feeds, request_plan
 from milieu.plans.ingest.landing import air_ingest, response_rejects, weather_ingest
 from milieu.plans.ingest.monitoring import (
@@ -34,7 +35,9 @@ from milieu.plans.ingest.monitoring import (
     poll_coverage,
 )
 from milieu.plans.ingest.refresh import scheduled_refresh
+from milieu.plans.ingest.takeover import warehouse_takeover
 from milieu.plans.places.identities import city_crosswalk, city_environment_report, place_clusters
+from milieu.plans.places.map_grid import aqi_map_grid
 from milieu.plans.places.neighbours import air_weather_asof, nearest_station, pollution_zones
 from milieu.plans.quality.exports import (
     export_clean_csv,
@@ -82,6 +85,7 @@ from milieu.plans.water.archives import (
     water_release_merge,
 )
 from milieu.plans.water.catalog import (
+    catalog_reconciliation,
     catalog_resources,
     fetch_archives,
     fetch_catalog,
@@ -141,12 +145,14 @@ __all__ = [
     "aqi_band_classifier",
     "aqi_forecast_model",
     "aqi_histogram",
+    "aqi_map_grid",
     "aqi_vs_temperature",
     "aqi_weather_correlation",
     "aqi_weather_regression",
     "archive_audit",
     "archive_rows",
     "attributions_long",
+    "catalog_reconciliation",
     "catalog_resources",
     "cities_by_aqi",
     "city_crosswalk",
@@ -186,6 +192,7 @@ __all__ = [
     "pollution_rose",
     "pollution_zones",
     "provider_agreement",
+    "raw_compaction",
     "reading_revisions",
     "request_plan",
     "response_rejects",
@@ -210,6 +217,7 @@ __all__ = [
     "stream_response_triage",
     "stream_water_archives",
     "stream_weather_clean",
+    "warehouse_takeover",
     "water_clean",
     "water_compliance",
     "water_conclusion_classifier",

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql.classic.dataframe import DataFrame
 
 from milieu import cli, jobs
 from milieu.models import air, snapshots, weather
@@ -37,10 +38,21 @@ def empty_dir(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def computed(monkeypatch):
+    """The frames that a job writes or checkpoints on its way, where its real work is."""
+    frames = []
+    write, checkpoint = DataFrame.write.fget, DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "write", property(lambda own: frames.append(own) or write(own)))
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda own: frames.append(own) or checkpoint(own))
+    return frames
+
+
 @pytest.mark.parametrize("name", jobs.__all__)
-def test_empty_input_gives_an_empty_result(spark, empty_dir, name):
+def test_empty_input_gives_an_empty_result(spark, empty_dir, computed, name):
     result = getattr(jobs, name)(spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
+    for frame in (*computed, result):
+        assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(frame))
     assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
