@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
 from typing import TypeVar
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milieu.llm.arrays import run_offsets
-from milieu.runtime import shared_folder
+from milieu.runtime import session_settings, shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 Helper = TypeVar("Helper")
@@ -39,23 +38,11 @@ def scratch_path(spark: SparkSession, stem: str) -> str:
     return f"{shared_folder(spark)}/{stem}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    with _settings(spark, _STEP_SETTINGS):
+    with session_settings(spark, _STEP_SETTINGS):
         rows.write.options(**_STEP_LAYOUT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
