@@ -11,6 +11,7 @@ Everything here is a built-in Spark function.
 
 from __future__ import annotations
 
+import codecs
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +35,7 @@ KINDS = (*PATTERNS, TERM)
 # A character without which a text has no candidate of that kind.
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _WORD = r"[\p{L}\p{M}]+"
-_WORD_OR_GAP = r"[\p{L}\p{M}]+|[^\p{L}\p{M}]+"
+_GAP_AND_WORD = r"\G[^\p{L}\p{M}]*+[\p{L}\p{M}]+"
 _ENTITY = ("kind", "value")
 
 
@@ -42,12 +43,13 @@ class Thresholds(NamedTuple):
     """Which terms are sanitised.
 
     A term occurs with an entity if it is within ``context_words`` of it. A pair is judged once
-    ``min_texts`` different texts have it. From a disclosure of ``generalise`` the term is reduced
-    to its initial, and from ``remove`` it goes altogether.
+    ``min_texts`` different texts have it; most people are named only once, so one is enough by
+    default. From a disclosure of ``generalise`` the term is reduced to its initial, and from
+    ``remove`` it goes altogether.
     """
 
     context_words: int = 8
-    min_texts: int = 2
+    min_texts: int = 1
     generalise: float = 0.75
     remove: float = 0.95
 
@@ -181,14 +183,15 @@ def _term_spans(keyed: DataFrame, mentions: DataFrame, thresholds: Thresholds) -
     )
     pieces = (
         keyed.join(risky, "row", "left_semi")
-        .select("row", F.posexplode(F.regexp_extract_all("text", F.lit(_WORD_OR_GAP), 0)))
-        .withColumns({"length": F.length("col"), "advance": F.length("col")})
+        .select("row", F.posexplode(F.regexp_extract_all("text", F.lit(_GAP_AND_WORD), 0)))
+        .withColumn("word", F.regexp_extract("col", _WORD, 0))
+        .selectExpr("row", "pos", "word", "length(word) AS length", "length(col) AS advance")
     )
-    keeps_initial = (F.col("disclosure") < thresholds.remove) & (F.length("col") > 1)
-    replacement = F.when(keeps_initial, F.expr("left(col, 1) || '.'")).otherwise("[REMOVED]")
+    keeps_initial = (F.col("disclosure") < thresholds.remove) & (F.length("word") > 1)
+    replacement = F.when(keeps_initial, F.expr("left(word, 1) || '.'")).otherwise("[REMOVED]")
     return (
         _located(pieces)
-        .withColumn("term", F.lower("col"))
+        .withColumn("term", F.lower("word"))
         .join(risky, ["row", "term"])
         .select("row", F.lit(TERM).alias("kind"), "start", "end", replacement.alias("replacement"))
     )
@@ -209,12 +212,18 @@ def _listed(spans: DataFrame) -> DataFrame:
 
 
 def _replaced(text: Column, spans: Column) -> Column:
-    def up_to_end(span: Column) -> Column:
-        before = F.substring(text, span["covered"] + 1, span["start"] - span["covered"])
-        return F.when(span["end"] > span["covered"], F.concat(before, span["replacement"]))
+    """Replace the spans. In UTF-32 each gap between them is found without scanning up to it."""
+
+    def rewrite(wide: Column) -> Column:
+        def up_to_end(span: Column) -> Column:
+            gap = F.substring(wide, 4 * span["covered"] + 1, 4 * (span["start"] - span["covered"]))
+            before = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), gap), "UTF-32")
+            return F.when(span["end"] > span["covered"], F.concat(before, span["replacement"]))
+
+        return F.transform(spans, up_to_end)
 
     rest = F.substr(text, F.coalesce(F.array_max(spans["end"]), F.lit(0)) + 1)
-    return F.concat_ws("", F.transform(spans, up_to_end), rest)
+    return F.concat_ws("", F.transform(F.array(F.encode(text, "UTF-32")), rewrite)[0], rest)
 
 
 def sanitise(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -77,11 +77,13 @@ def revealing_corpus(spark):
         "Once only: +1 4111 1111 1117, and Hapax",
         "Quux is a town",
     ]
-    return corpus(spark, enumerate([*texts, *(f"of today {prose(n, 5)}" for n in range(196))]))
+    common = "of today wrote from and so on ask that is once only"
+    return corpus(spark, enumerate([*texts, *(f"{common} {prose(n, 5)}" for n in range(196))]))
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
-    rows = personal_data.term_disclosures(revealing_corpus(spark)).collect()
+    twice = personal_data.Thresholds(min_texts=2)
+    rows = personal_data.term_disclosures(revealing_corpus(spark), twice).collect()
     assert {(row.kind, row.value) for row in rows} == {("email", "z@mail.example")}
     with_term = {"zorblat": 2, "quux": 3, "of": 198, "today": 198}
     assert {row.term: row.with_term for row in rows} == with_term
@@ -95,12 +97,12 @@ def test_revealing_terms_are_removed_or_generalised_only_beside_their_entity(spa
     assert [row.text for row in result[:3]] == [
         "😀 [REMOVED] of Q. wrote from [EMAIL] today. " + "and so on " * 9 + "[REMOVED]",
         "Ask [EMAIL], that is [REMOVED] of Q., today",
-        "Once only: [PHONE], and Hapax",
+        "Once only: [PHONE], and [REMOVED]",
     ]
     assert result[1].spans == [("email", 4, 18), ("term", 28, 35), ("term", 39, 43)]
     assert [tuple(row) for row in result[3:]] == [(*r[:2], []) for r in sorted(docs.collect())[3:]]
 
 
 def test_overlapping_entities_leave_no_digit_behind(spark):
-    (row,) = personal_data.sanitise(corpus(spark, [(1, "a +4111 1111 1117 b")])).collect()
-    assert (row.text, row.spans) == ("a [PHONE] b", [("phone", 2, 17), ("card", 3, 17)])
+    (row,) = personal_data.sanitise(corpus(spark, [(1, "\ufeff +4111 1111 1117 b")])).collect()
+    assert (row.text, row.spans) == ("\ufeff [PHONE] b", [("phone", 2, 17), ("card", 3, 17)])
