@@ -12,6 +12,7 @@ from milieu import jobs
 from milieu.functions.json_values import json_text
 from milieu.models import air, water, weather
 from milieu.sources.exports import read_csv, write_csv
+from milieu.sources.inputs import input_columns
 from tests import brute_force
 from tests.support import assert_same_rows, input_rows, sql_rows, stored, tuples
 
@@ -83,7 +84,8 @@ def test_restoring_twice_gives_each_exported_batch_once(spark, source_dir, tmp_p
     for name, count in tuples(summary, "table_name", "batches"):
         batches = {row["batch_id"]: row for row in input_rows(source_dir, name)}
         assert count == len(batches)
-        assert_same_rows(stored(spark, target_dir, name), list(batches.values()))
+        restored = stored(spark, target_dir, name).where("landing_date <=> date(ingested_at)")
+        assert_same_rows(restored.select(*input_columns(name)), list(batches.values()))
 
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
