@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -38,6 +38,14 @@ _DIGEST_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequ
 _SEQUENCES_PER_BATCH = 256
 
 
+class Windows(NamedTuple):
+    """A window's size, what pads it, and how many may wait in a task for more pieces."""
+
+    capacity: int = 2048
+    pad_id: int = 0
+    max_open: int = 8192
+
+
 class Piece(NamedTuple):
     """The ids of a document from ``start`` on, as far as they fit in one window."""
 
@@ -89,9 +97,9 @@ def fill_windows(pieces: Iterable[Piece], capacity: int, max_open: int) -> Itera
         yield from windows
 
 
-def _pieces(batches: Batches, encoder: Encoder, capacity: int) -> Iterator[Piece]:
+def _pieces(batches: Batches, encoder: Callable[[], Encoder], capacity: int) -> Iterator[Piece]:
     for batch in small_batches(batches, ENCODING_BATCH_BYTES):
-        ids, offsets = encoder.encode(batch["text"])
+        ids, offsets = encoder().encode(batch["text"])
         for doc_id, (first, end) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist())):
             document = ids[first:end]
             for start in range(0, len(document), capacity):
@@ -122,31 +130,38 @@ def _sequences(
     )
 
 
-def pack_sequences(
+def _pack(
     docs: DataFrame,
     vocabulary: Vocabulary,
-    capacity: int = 2048,
-    pad_id: int = 0,
-    max_open: int = 8192,
+    windows: Windows,
+    present: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
-    """Pack all documents into rows of ``sequence_id``, ``n_tokens``, ``input_ids`` and ``pieces``.
-
-    A document is cut only if it is longer than ``capacity``; a null or empty one is just the end
-    id, and a repeated row is packed as often as it comes. ``input_ids`` is padded to ``capacity``
-    unless ``n_tokens`` is a power of two. Each piece has its ``doc_id``, its ``start`` in that
-    document of ``doc_tokens`` ids, its ``length`` and its ``offset`` in the sequence. Sequence ids
-    are unique but not consecutive. Tasks sort their rows first, so a rerun packs alike.
-    """
     encoder = shared_encoder(docs.sparkSession, vocabulary)
+    capacity, pad_id, max_open = windows
 
     def pack(batches: Batches) -> Batches:
         next_id = TaskContext.get().partitionId() << 32
-        windows = fill_windows(_pieces(batches, encoder(), capacity), capacity, max_open)
-        while finished := list(islice(windows, _SEQUENCES_PER_BATCH)):
-            yield _sequences(finished, next_id, capacity, pad_id)
+        filled = fill_windows(_pieces(batches, encoder, capacity), capacity, max_open)
+        while finished := list(islice(filled, _SEQUENCES_PER_BATCH)):
+            yield present(_sequences(finished, next_id, capacity, pad_id))
             next_id += len(finished)
 
-    return texts(docs).sortWithinPartitions("doc_id", "text").mapInArrow(pack, _SEQUENCE_SCHEMA)
+    return texts(docs).sortWithinPartitions("doc_id", "text").mapInArrow(pack, schema)
+
+
+def pack_sequences(
+    docs: DataFrame, vocabulary: Vocabulary, windows: Windows = Windows()
+) -> DataFrame:
+    """Pack all documents into rows of ``sequence_id``, ``n_tokens``, ``input_ids`` and ``pieces``.
+
+    A document is cut only if it is longer than a window; a null or empty one is just the end id,
+    and a repeated row is packed as often as it comes. ``input_ids`` is padded to the capacity
+    unless ``n_tokens`` is a power of two. Each piece has its ``doc_id``, its ``start`` in that
+    document of ``doc_tokens`` ids, its ``length`` and its ``offset`` in the sequence. Sequence ids
+    are unique but not consecutive. Tasks sort their rows first, so a rerun packs alike.
+    """
+    return _pack(docs, vocabulary, windows, lambda sequences: sequences, _SEQUENCE_SCHEMA)
 
 
 def _piece_columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
@@ -162,15 +177,16 @@ def _piece_columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     }
 
 
-def sequence_pieces(sequences: DataFrame, with_ids: bool = False) -> DataFrame:
-    """One row per packed piece, with the CRC-32 of the ids that its sequence holds for it."""
+def pack_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, windows: Windows = Windows(), with_ids: bool = False
+) -> DataFrame:
+    """``pack_sequences`` with a row per piece, and the CRC-32 of its ids in the sequence."""
     types = dict.fromkeys(_DIGEST_COLUMNS, "long") | ({"ids": "array<int>"} if with_ids else {})
 
-    def unpack(batches: Batches) -> Batches:
-        for columns in map(_piece_columns, batches):
-            yield pa.record_batch({name: columns[name] for name in types})
+    def by_piece(sequences: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(_piece_columns(sequences)).select(list(types))
 
-    return sequences.mapInArrow(unpack, ", ".join(map(" ".join, types.items())))
+    return _pack(docs, vocabulary, windows, by_piece, ", ".join(map(" ".join, types.items())))
 
 
 def byte_level_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -182,5 +198,4 @@ def packed_pieces(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens and say where each piece lies."""
-    docs = read_corpus(spark, source_dir)
-    return sequence_pieces(pack_sequences(docs, byte_level_vocabulary(tokenizer_dir)))
+    return pack_pieces(read_corpus(spark, source_dir), byte_level_vocabulary(tokenizer_dir))

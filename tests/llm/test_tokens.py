@@ -102,8 +102,8 @@ def test_the_chosen_level_minimises_the_sum_of_squares():
 @pytest.mark.parametrize("max_open", [2, 8192])
 def test_packed_sequences_hold_every_id_once(spark, max_open):
     rows = [*odd_rows(), *((number, prose(number, number % 40)) for number in range(200))]
-    vocabulary = packing.byte_level_vocabulary()
-    sequences = packing.pack_sequences(corpus(spark, rows), vocabulary, 96, -1, max_open).collect()
+    vocabulary, windows = packing.byte_level_vocabulary(), packing.Windows(96, -1, max_open)
+    sequences = packing.pack_sequences(corpus(spark, rows), vocabulary, windows).collect()
     pieces = []
     for sequence in sequences:
         filled, ids = sequence.n_tokens, sequence.input_ids
