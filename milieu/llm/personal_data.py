@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milieu.llm.corpus import read_table, row_key, whole_text
+from milieu.llm.corpus import read_table, row_key, texts, whole_text
 from milieu.llm.stages import settle
 from milieu.operators.joins import join_on_keys
 
@@ -95,21 +95,35 @@ def _located(pieces: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _mentions(keyed: DataFrame, context_words: int) -> DataFrame:
+def _candidates() -> Column:
+    """An array with each ``kind`` and its ``matches`` in ``text``."""
+    by_kind = []
+    for kind, pattern in PATTERNS.items():
+        matches = F.regexp_extract_all("text", F.lit(pattern), 0)
+        possible = F.when(F.col("text").contains(_NEEDS[kind]), matches).otherwise(F.array())
+        by_kind.append(F.struct(F.lit(kind).alias("kind"), possible.alias("matches")))
+    return F.array(*by_kind)
+
+
+def _has_entity() -> Column:
+    def any_valid(found: Column) -> Column:
+        kind, matches = found["kind"], found["matches"]
+        return F.exists(matches, lambda match: _entity_value(kind, match).isNotNull())
+
+    return F.exists(_candidates(), any_valid)
+
+
+def _exposed(docs: DataFrame) -> DataFrame:
+    """The ``row`` keys and texts of the documents with an entity; no others are ever shuffled."""
+    return settle(texts(docs).where(_has_entity()).select(row_key().alias("row"), "text"))
+
+
+def _mentions(exposed: DataFrame, context_words: int) -> DataFrame:
     """The entities in each ``row``: ``kind``, ``value``, ``start``, ``end`` and ``context``."""
     text, kind = F.col("text"), F.col("kind")
-    candidates = (
-        F.struct(
-            F.lit(name).alias("kind"),
-            F.when(text.contains(_NEEDS[name]), F.regexp_extract_all(text, F.lit(pattern), 0)).alias(
-                "matches"
-            ),
-        )
-        for name, pattern in PATTERNS.items()
-    )
     gaps = F.coalesce(*(F.when(kind == name, F.split(text, PATTERNS[name])) for name in PATTERNS))
     found = (
-        keyed.select("row", "text", F.inline(F.array(*candidates)))
+        exposed.select("row", "text", F.inline(_candidates()))
         .where("size(matches) > 0")
         .withColumn("gaps", gaps)
         .withColumn("later_gaps", F.expr("slice(gaps, 2, size(matches))"))
@@ -133,10 +147,10 @@ def _neighbours(mentions: DataFrame) -> DataFrame:
     return mentions.select("row", "copies", *_ENTITY, F.explode("context").alias("term")).distinct()
 
 
-def _disclosures(keyed: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
-    documents = keyed.count()
+def _disclosures(docs: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
+    documents = docs.count()
     with_term = (
-        keyed.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+        docs.select(F.explode(F.array_distinct(_terms(whole_text()))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
@@ -158,31 +172,27 @@ def _disclosures(keyed: DataFrame, mentions: DataFrame, min_texts: int) -> DataF
     return counted.drop("texts").withColumn("disclosure", F.try_divide(mutual, information))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(row_key().alias("row"), whole_text())
-
-
 def term_disclosures(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """For review: each judged pair of entity and term, its document counts and ``disclosure``.
 
     An entity that every document has carries no information, and its disclosures are null.
     """
-    mentions = settle(_mentions(_keyed(docs), thresholds.context_words))
-    return _disclosures(_keyed(docs), mentions, thresholds.min_texts)
+    mentions = settle(_mentions(_exposed(docs), thresholds.context_words))
+    return _disclosures(docs, mentions, thresholds.min_texts)
 
 
-def _term_spans(keyed: DataFrame, mentions: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _term_spans(
+    exposed: DataFrame, mentions: DataFrame, disclosures: DataFrame, thresholds: Thresholds
+) -> DataFrame:
     """Every occurrence, in a document, of a term that reveals one of that document's entities."""
-    revealing = _disclosures(keyed, mentions, thresholds.min_texts).where(
-        F.col("disclosure") >= thresholds.generalise
-    )
+    revealing = disclosures.where(F.col("disclosure") >= thresholds.generalise)
     risky = settle(
         join_on_keys(_neighbours(mentions), revealing, [*_ENTITY, "term"])
         .groupBy("row", "term")
         .agg(F.max("disclosure").alias("disclosure"))
     )
     pieces = (
-        keyed.join(risky, "row", "left_semi")
+        exposed.join(risky, "row", "left_semi")
         .select("row", F.posexplode(F.regexp_extract_all("text", F.lit(_GAP_AND_WORD), 0)))
         .withColumn("word", F.regexp_extract("col", _WORD, 0))
         .selectExpr("row", "pos", "word", "length(word) AS length", "length(col) AS advance")
@@ -238,20 +248,20 @@ def sanitise(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFram
     and come by start, then in the order of ``KINDS``. Those of different kinds may overlap. A null
     text comes back empty, with no spans.
     """
-    keyed = _keyed(docs)
-    mentions = settle(_mentions(keyed, thresholds.context_words))
+    exposed = _exposed(docs)
+    mentions = settle(_mentions(exposed, thresholds.context_words))
     entities = mentions.selectExpr(
         "row", "kind", "start", "end", "'[' || upper(kind) || ']' AS replacement"
     )
-    listed = settle(_listed(entities.unionByName(_term_spans(keyed, mentions, thresholds))))
-    spans = F.coalesce("spans", F.array())
-    return keyed.join(listed, "row", "left").select(
+    disclosures = _disclosures(docs, mentions, thresholds.min_texts)
+    terms = _term_spans(exposed, mentions, disclosures, thresholds)
+    changed = exposed.join(_listed(entities.unionByName(terms)), "row").select(
         "row.doc_id",
-        _replaced(F.col("text"), spans).alias("text"),
-        F.transform(
-            spans, lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end")))
-        ).alias("spans"),
+        _replaced(F.col("text"), F.col("spans")).alias("text"),
+        F.expr("transform(spans, s -> struct(s.kind AS kind, s.start AS start, s.end AS end))"),
     )
+    unchanged = texts(docs).where(~_has_entity()).withColumn("spans", F.array())
+    return unchanged.union(changed)
 
 
 def _of_kinds(*kinds: str) -> Column:
