@@ -51,7 +51,7 @@ def compact(warehouse: Warehouse, name: str, incoming: DataFrame | None = None)
         unreadable = F.col("payload_count").isNull()
         quarantine.append_new(compacted.where(unreadable).hint("rebalance"), ["batch_id"])
         readable = compacted.where(~unreadable).hint("rebalance", LANDING_DATE)
-        table.exchange(files_of(stored), readable, confirm)
+        table.exchange(files_of(stored), readable, check=confirm)
     return labelled({"kept": table.read(), "quarantined": quarantine.read()}, "outcome")
 
 
