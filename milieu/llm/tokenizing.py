@@ -5,22 +5,25 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable
+from functools import reduce
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from milieu.llm.arrays import Ragged, from_blobs, to_blobs, to_objects
+from milieu.llm.arrays import Ragged, from_blobs, mix, offsets_of, to_blobs, to_objects
 from milieu.llm.stages import per_worker
 
 ENCODING_BATCH_BYTES = 2 << 20
 
-# Together these keep a worker's memory of words under about 150 MB.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 16
+# The cache of words takes about 70 MB. A key's last byte is the length of its word.
+_CACHE_SLOTS = 1_500_007
+_KEY_BYTES = 24
+_IDS_PER_SLOT = 10
 _WORDS_PER_CALL = 256
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
@@ -65,6 +68,46 @@ def word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _padded_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` values of each row of a ragged array, filled up with zeros."""
+    windows = sliding_window_view(np.concatenate([values, np.zeros(width, values.dtype)]), width)
+    return windows[offsets[:-1]] * (np.arange(width) < np.diff(offsets)[:, None])
+
+
+class _WordCache:
+    """The ids of short words in a table of fixed size, where a new word takes over its slot."""
+
+    def __init__(self, highest_id: int) -> None:
+        self._keys = np.zeros((_CACHE_SLOTS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((_CACHE_SLOTS, _IDS_PER_SLOT), np.min_scalar_type(highest_id))
+        self._counts = np.zeros(_CACHE_SLOTS, np.uint8)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], Ragged]) -> pa.Array:
+        """The 32-bit ids of each non-empty word as a blob; ``encode`` gets the unknown words."""
+        data, offsets = from_blobs(words)
+        spellings = _padded_rows(data, offsets, _KEY_BYTES)
+        spellings[:, -1] = lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+        keys = spellings.view(np.uint64)
+        hashes = reduce(lambda so_far, part: mix(so_far) ^ part, keys.T)
+        slots = (hashes % np.uint64(_CACHE_SLOTS)).view(np.int64)
+        hit = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        known, new = np.flatnonzero(hit), np.flatnonzero(~hit)
+
+        counts = self._counts[slots[known]]
+        ids = self._ids.take(slots[known], axis=0)[np.arange(_IDS_PER_SLOT) < counts[:, None]]
+        new_ids, new_offsets = encode(words.take(new))
+        new_counts = np.diff(new_offsets)
+        fitting = np.flatnonzero((lengths[new] < _KEY_BYTES) & (new_counts <= _IDS_PER_SLOT))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        stored = fitting[first]
+        self._keys[taken] = keys[new[stored]]
+        self._ids[taken] = _padded_rows(new_ids, new_offsets, _IDS_PER_SLOT)[stored]
+        self._counts[taken] = new_counts[stored]
+
+        blobs = [to_blobs(ids.astype(np.int32), offsets_of(counts)), to_blobs(new_ids, new_offsets)]
+        return pa.concat_arrays(blobs).take(np.argsort(np.concatenate([known, new]), kind="stable"))
+
+
 class Encoder:
     """Encodes columns of texts as the library does with ``add_special_tokens=False``."""
 
@@ -76,31 +119,26 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._cache = _WordCache(max(self._tokenizer.get_vocab().values()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text followed by the end id, as 32-bit integers."""
         data, text_offsets = from_blobs(texts)
         word_offsets = word_cuts(data, text_offsets) if self._by_word else np.unique(text_offsets)
         words = to_blobs(data, word_offsets).view(pa.string()).dictionary_encode()
-        word_ids = pa.array(self._encode_words(to_objects(words.dictionary)), pa.binary())
+        word_ids = self._cache.ids_of(words.dictionary, self._encode_words)
         ids, id_offsets = from_blobs(word_ids.take(words.indices), np.int32)
         offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            some = [words[place] for place in places]
-            longest = _LONGEST_REMEMBERED if len(self._known) < _REMEMBERED_WORDS else 0
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for place, word, encoding in zip(places, some, encodings):
-                ids[place] = array("i", encoding.ids).tobytes()
-                if len(word) <= longest:
-                    self._known[word] = ids[place]
-        return ids
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        ids, offsets = array("i"), [0]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = to_objects(words[first : first + _WORDS_PER_CALL])
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return np.array(ids, np.int32), np.array(offsets)
 
 
 def shared_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:

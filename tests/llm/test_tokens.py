@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from milieu.llm import packing, token_files
+from milieu.llm import packing, token_files, tokenizing
 from milieu.llm.tokenizing import Encoder, Vocabulary, tokenizer_file
 from tests.llm.corpora import bag, corpus, odd_rows, prose, sample_rows
 from tests.support import plan_of
@@ -56,6 +56,13 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts, by_w
     assert found == [ids_of(text, name) for text in texts]
 
 
+def test_words_that_compete_for_a_cache_slot_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", 7)
+    crowded = Encoder(tokenizer(BYTE_LEVEL).to_str(), 1, by_word=True)
+    for text in [prose(seed, 50) for seed in range(9)] + ["a\0", "a", "a" * 23, "a" * 24] * 2:
+        assert tuple(crowded.encode(pa.array([text]))[0]) == ids_of(text, BYTE_LEVEL)
+
+
 def test_token_files_give_back_every_row_in_id_order(spark, target_dir):
     rows = [*odd_rows(), *((number, prose(number, number)) for number in range(60, 0, -1))]
     vocabulary = Vocabulary(tokenizer_file(WORD_LEVEL), by_word=True)
