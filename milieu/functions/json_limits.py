@@ -47,8 +47,8 @@ def _rewritten(text: str, kept_piece: str) -> str:
     """
     depths = f"""aggregate(
         sequence(0, int(log2(size(pieces)))), transform(pieces, piece -> {_depth_step("piece")}),
-        (sums, round) -> transform(
-          sums, (own, at) -> own + coalesce(get(sums, at - shiftleft(1, round)), 0)))"""
+        (sums, step) -> transform(
+          sums, (own, at) -> own + coalesce(get(sums, at - shiftleft(1, step)), 0)))"""
     return f"""transform(array(regexp_extract_all({_shortened(text)}, r'{_PIECE}', 0)), pieces ->
         array_join(transform({depths}, (depth, at) -> CASE
           WHEN depth - {_depth_step("pieces[at]")} <= {MAX_DEPTH} THEN {kept_piece}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from milieu.functions.clock import utc_now, wall_clock
 from milieu.models.responses import checked, pack_polls
 from milieu.operators.joins import new_rows, with_keys_of
+from milieu.operators.unions import union_by_name
 from milieu.runtime import cached
 from milieu.sources.inputs import read_documents
 from milieu.sources.raw import as_stored, raw_table
@@ -33,7 +34,8 @@ class Landing(NamedTuple):
 
 def _pending(responses: DataFrame, landed: DataFrame) -> DataFrame:
     """The responses of polls that are not among the ``landed``, found without reading a body."""
-    polls = new_rows(responses.select("batch_id").distinct(), landed.distinct(), ["batch_id"])
+    asked, known = (rows.select("batch_id").distinct() for rows in (responses, landed))
+    polls = new_rows(asked, known, ["batch_id"])
     ids = [batch_id for (batch_id,) in polls.take(MAX_LISTED_POLLS + 1)]
     if len(ids) > MAX_LISTED_POLLS or None in ids:
         return with_keys_of(responses, polls, ["batch_id"])
@@ -51,15 +53,15 @@ def land_polls(
     raw = raw_table(warehouse, f"{feed}_raw")
     rejects = warehouse.table(f"{feed}_rejects", REJECTS_SCHEMA)
     pending = responses.where(F.col("feed") == feed)
-    landed = raw.read().select("batch_id")
     if history is not None:
-        pending = _pending(pending, landed.union(history.select("batch_id")))
+        pending = _pending(pending, union_by_name([raw.read(), history]))
     elif raw.exists():
-        pending = _pending(pending, landed)
+        pending = _pending(pending, raw.read())
     with cached(pack_polls(pending, feed)) as polls:
         refused = polls.select("batch_id", F.inline("rejects"))
         rejects.append_new(refused.hint("rebalance"), ["batch_id", "city"])
-        raw.append(as_stored(polls.withColumn("ingested_at", wall_clock(utc_now()))))
+        batches = as_stored(polls.withColumn("ingested_at", wall_clock(utc_now())))
+        raw.append(batches, one_partition=True)
         totals = polls.agg(F.count("*"), F.sum("payload_count"), F.sum("rejected_count")).first()
     landed, payloads, rejected = (total or 0 for total in totals)
     log.info("Landed %d %s polls and rejected %d responses", landed, feed, rejected)

@@ -7,8 +7,12 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def _hadoop_path(spark: SparkSession, path):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,7 +36,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def path_of(spark: SparkSession, uri: str) -> str:
     """Turn a URI, as Spark reports its files, back into a path."""
-    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
+    return _hadoop_path(spark, spark._jvm.java.net.URI(uri)).toString()
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -87,9 +87,10 @@ class Table:
             return None
         return [value for (value,) in rows.select(self.partition).distinct().collect()]
 
-    def append(self, rows: DataFrame) -> None:
-        """Append ``rows``."""
-        self._laid_out(rows).write.parquet(self.path, mode="append", partitionBy=self.partition)
+    def append(self, rows: DataFrame, *, one_partition: bool = False) -> None:
+        """Append ``rows``. If they all fall into ``one_partition``, they need no shuffle."""
+        rows = self._aligned(rows) if one_partition else self._laid_out(rows)
+        rows.write.parquet(self.path, mode="append", partitionBy=self.partition)
 
     def append_new(
         self, rows: DataFrame, keys: Sequence[str], partitions: Sequence[Any] | None = None
