@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from milieu.sources import paths
 from milieu.sources.coverage import covering
-from milieu.sources.inputs import SCHEMAS, read_input, table_path
+from milieu.sources.inputs import RAW_TABLES, SCHEMAS, read_input, table_path
 from milieu.sources.warehouse import Warehouse
 
 # A backlog is worked off in this many deliveries, or in more if it has very many files.
@@ -64,6 +64,8 @@ class Follower:
             .option("maxFilesPerTrigger", per_delivery)
             # By default, a file moved in with a date a week behind the others would be ignored.
             .option("maxFileAge", "36500d")
+            # Compaction takes raw files away, and delivers their rows again in new ones.
+            .option("ignoreMissingFiles", self._name in RAW_TABLES)
             .parquet(self._folder)
         )
 
