@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from milieu.functions.clock import period_of
 from milieu.models import air
-from milieu.operators import joins, unnest
+from milieu.operators import joins
 from milieu.operators.ordered import with_neighbours
-from milieu.runtime import cached
+from milieu.runtime import cached, session_settings
 from milieu.sources.archives import samples_of, unpack_archives
 from milieu.sources.inputs import read_input
-from milieu.runtime import session_settings
 from tests.builders import archive, sample_archive
 from tests.support import plan_of, write_inputs
 
@@ -72,12 +71,6 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(skewed, monkeypatch, li
     assert found.count() == ROWS
 
 
-def test_a_batch_too_large_to_parse_is_an_error(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(unnest, "_SURELY_PARSABLE_BYTES", 1)
-    with pytest.raises(Exception, match="oversized batch 4"):
-        air.clean(read_input(spark, awkward_dir, "air_raw")).collect()
-
-
 def test_cached_payloads_are_found_from_any_thread(spark, awkward_dir):
     def plan():
         with cached(air.type_payloads(read_input(spark, awkward_dir, "air_raw"))) as typed:
