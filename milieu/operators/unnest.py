@@ -49,7 +49,9 @@ def discover_keys(rows: DataFrame, column: str) -> list[str]:
     """The distinct keys of a map column, or an error if they are too many to become columns."""
     keys = rows.select(F.explode(F.map_keys(column))).distinct().take(MAX_WIDE_COLUMNS + 1)
     if len(keys) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{column} has over {MAX_WIDE_COLUMNS} keys; name the wanted ones.")
+        raise ValueError(
+            f"{column} has over {MAX_WIDE_COLUMNS} keys; name the wanted ones, or keep it as a map."
+        )
     return [key for (key,) in keys]
 
 
