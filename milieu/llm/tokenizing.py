@@ -11,9 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from milieu.llm.arrays import Ragged, from_blobs, mix, offsets_of, to_blobs, to_objects
 from milieu.llm.stages import per_worker
@@ -28,6 +30,8 @@ _WORDS_PER_CALL = 256
 
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The Latin, Greek and Cyrillic letters. Normalising one of them never depends on its neighbours.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
 class Vocabulary(NamedTuple):
@@ -108,6 +112,69 @@ class _WordCache:
         return pa.concat_arrays(blobs).take(np.argsort(np.concatenate([known, new]), kind="stable"))
 
 
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
+    ids, offsets = array("i"), [0]
+    for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+        ids.fromlist(encoding.ids)
+        offsets.append(len(ids))
+    return np.array(ids, np.int32), np.array(offsets)
+
+
+def _model_spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the model gets to see a word's leading space, and each letter that splits no word."""
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    inside_words = any(token == " " or token.strip().isalpha() for token in added)
+    if inside_words or not tokenizer.pre_tokenizer or pieces("a") != ["a"] or pieces(" a")[1:]:
+        return {}
+    seen = {letter: pieces(f"a{letter}a") for letter in _LETTERS}
+    letters = {letter: own[0][1:-1] for letter, own in seen.items() if len(own) == 1}
+    return {" ": pieces(" a")[0][:-1], **letters}
+
+
+class _PlainWords:
+    """Encodes words of letters in bulk, which costs far less than one text for each.
+
+    They go to the tokenizer's model as one text, already in its spelling. The ids are shared out
+    again by word ends where the vocabulary marks them, and otherwise by the tokens' bytes.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+        keeps_bytes = isinstance(tokenizer.pre_tokenizer, ByteLevel) and not tokenizer.normalizer
+        spellings = _model_spellings(tokenizer) if self._mark or keeps_bytes else {}
+        self._letters = "".join(filter(str.isalpha, spellings))
+        self._spellings = str.maketrans({"\n": "\n", **spellings})
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = CharDelimiterSplit("\n")
+        tokens = tokenizer.get_vocab()
+        self._sizes = np.zeros(max(tokens.values()) + 1, np.int32)
+        self._sizes[list(tokens.values())] = [
+            token.endswith(self._mark) if self._mark else len(token) for token in tokens
+        ]
+
+    def among(self, words: pa.Array) -> np.ndarray:
+        """Which words are plain; none if the tokenizer is of another kind."""
+        if not self._letters:
+            return np.zeros(len(words), bool)
+        plain = pc.match_substring_regex(words, f"^ ?[{self._letters}]+$")
+        return plain.to_numpy(zero_copy_only=False)
+
+    def encode(self, words: pa.Array) -> Ragged | None:
+        """The ids of each plain word; None if they do not add up to those words."""
+        text = "\n".join(to_objects(words)).translate(self._spellings)
+        ids, _ = _encode_each(self._model, [text])
+        wanted = np.arange(len(words) + 1) if self._mark else from_blobs(words)[1]
+        reached = offsets_of(self._sizes[ids])
+        offsets = np.searchsorted(reached, wanted)
+        adds_up = offsets[-1] == len(ids) and (reached[offsets] == wanted).all()
+        return (ids, offsets) if adds_up else None
+
+
 class Encoder:
     """Encodes columns of texts as the library does with ``add_special_tokens=False``."""
 
@@ -120,6 +187,7 @@ class Encoder:
         self._end_id = end_id
         self._by_word = by_word
         self._cache = _WordCache(max(self._tokenizer.get_vocab().values()))
+        self._plain = _PlainWords(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text followed by the end id, as 32-bit integers."""
@@ -132,13 +200,16 @@ class Encoder:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        ids, offsets = array("i"), [0]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = to_objects(words[first : first + _WORDS_PER_CALL])
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                offsets.append(len(ids))
-        return np.array(ids, np.int32), np.array(offsets)
+        is_plain = self._plain.among(words)
+        blobs = [pa.array([], pa.binary())]
+        for plain in (False, True):
+            alike = words.filter(is_plain == plain)
+            for first in range(0, len(alike), _WORDS_PER_CALL):
+                some = alike[first : first + _WORDS_PER_CALL]
+                in_bulk = self._plain.encode(some) if plain else None
+                blobs.append(to_blobs(*in_bulk or _encode_each(self._tokenizer, to_objects(some))))
+        places = np.argsort(np.argsort(is_plain, kind="stable"), kind="stable")
+        return from_blobs(pa.concat_arrays(blobs).take(places), np.int32)
 
 
 def shared_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:

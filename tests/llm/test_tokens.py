@@ -56,6 +56,35 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts, by_w
     assert found == [ids_of(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
+@pytest.mark.parametrize("odd_word", ["Straße", "İstanbul", "ΟΔΟΣ", "字字", "\u0958a", "x" * 300])
+def test_words_that_are_encoded_in_one_call_keep_their_own_ids(name, odd_word):
+    words = [f" {word}" for word in prose(odd_word, 1500).split()]
+    texts = [*words[:700], odd_word, f" {odd_word}", " a1", *words[700:]]
+    ids, offsets = Encoder(tokenizer(name).to_str(), 1, by_word=True).encode(pa.array(texts))
+    found = [tuple(ids[start:end]) for start, end in pairwise(offsets)]
+    assert found == [ids_of(text, name) for text in texts]
+
+
+@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
+def test_words_of_any_letters_get_the_ids_of_the_tokenizer(name):
+    rng = random.Random(0)
+    letters = [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    words = ["".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(5000)] + letters
+    texts = [lead + word for word in words for lead in ("", " ")]
+    ids, offsets = encoder(name, True).encode(pa.array(texts))
+    found = [tuple(ids[start:end]) for start, end in pairwise(offsets)]
+    assert found == [ids_of(text, name) for text in texts]
+
+
+@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
+def test_an_added_token_is_found_inside_a_word(name):
+    extended = Tokenizer.from_file(tokenizer_file(name))
+    extended.add_tokens(["zqx"])
+    ids, _ = Encoder(extended.to_str(), 1, by_word=True).encode(pa.array(["an azqxa"]))
+    assert ids.tolist() == [*extended.encode("an azqxa", add_special_tokens=False).ids, 1]
+
+
 def test_words_that_compete_for_a_cache_slot_keep_their_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", 7)
     crowded = Encoder(tokenizer(BYTE_LEVEL).to_str(), 1, by_word=True)
