@@ -4,7 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +23,7 @@ from tests.support import plan_of
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [
     *"aZé1,.'!\n\r\t\x00\x1c\x7f\x85\xa0́  　…字😀Σİ",
+    *"Éß×÷:;?",
     *[" "] * 6,
     "'s",
     "<|endoftext|>",
@@ -85,6 +86,14 @@ def test_an_added_token_is_found_inside_a_word(name):
     assert ids.tolist() == [*extended.encode("an azqxa", add_special_tokens=False).ids, 1]
 
 
+@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
+def test_no_cut_changes_the_ids_of_a_short_text(name):
+    texts = ["".join(characters) for characters in product("sZé×.!'\n 1\u0301", repeat=4)]
+    ids, offsets = encoder(name, True).encode(pa.array(texts))
+    found = [tuple(ids[start:end]) for start, end in pairwise(offsets)]
+    assert found == [ids_of(text, name) for text in texts]
+
+
 def test_words_that_compete_for_a_cache_slot_keep_their_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_SLOTS", 7)
     crowded = Encoder(tokenizer(BYTE_LEVEL).to_str(), 1, by_word=True)
