@@ -4,15 +4,16 @@ The rule is that of Csirik et al., "On the Sum-of-Squares Algorithm for Bin Pack
 array counts the partly filled windows at each fill level, and every piece goes to the level that
 leaves the smallest sum of squared counts. That keeps gaps of all sizes on offer, so most windows
 end up exactly full. The rule is online: each task packs its own documents as they stream by, and
-nothing is shuffled.
+nothing is shuffled. The gaps still on offer when a task's documents end would all become padding,
+so the wide ones may be topped up with cuts from its emptiest windows.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,11 +40,19 @@ _SEQUENCES_PER_BATCH = 256
 
 
 class Windows(NamedTuple):
-    """A window's size, what pads it, and how many may wait in a task for more pieces."""
+    """A window's size, what pads it, and how many may wait in a task for more pieces.
+
+    With ``max_gap``, documents are cut to fill the wider gaps that remain at the end of a task.
+    """
 
     capacity: int = 2048
     pad_id: int = 0
     max_open: int = 8192
+    max_gap: int | None = None
+
+
+# A cut of fewer ids has too little context to be worth more than padding.
+TIGHT_WINDOWS = Windows(max_gap=16)
 
 
 class Piece(NamedTuple):
@@ -69,7 +78,33 @@ def best_level(counts: np.ndarray, size: int) -> int:
     return len(change) - 1 - int(change[::-1].argmin())
 
 
-def fill_windows(pieces: Iterable[Piece], capacity: int, max_open: int) -> Iterator[list[Piece]]:
+def _fill_level(window: list[Piece]) -> int:
+    return sum(len(piece.ids) for piece in window)
+
+
+def top_up(windows: Iterable[list[Piece]], capacity: int, max_gap: int) -> Iterator[list[Piece]]:
+    """Pour the emptiest windows into the fullest, until at most one has a gap over ``max_gap``.
+
+    Each window that is topped up costs at most one cut.
+    """
+    waiting = deque(sorted(windows, key=_fill_level))
+    while waiting:
+        window = waiting.pop()
+        gap = capacity - _fill_level(window)
+        while waiting and gap > max_gap:
+            piece = waiting[0].pop()
+            window.append(piece._replace(ids=piece.ids[:gap]))
+            if len(piece.ids) > gap:
+                waiting[0].append(piece._replace(start=piece.start + gap, ids=piece.ids[gap:]))
+            elif not waiting[0]:
+                waiting.popleft()
+            gap -= len(window[-1].ids)
+        yield window
+
+
+def fill_windows(
+    pieces: Iterable[Piece], capacity: int, max_open: int, max_gap: int | None = None
+) -> Iterator[list[Piece]]:
     """Place the pieces one by one and yield each window once it is full or the pieces end.
 
     Beyond ``max_open`` waiting windows the fullest is yielded as it is, which bounds the memory.
@@ -93,8 +128,8 @@ def fill_windows(pieces: Iterable[Piece], capacity: int, max_open: int) -> Itera
         waiting[filled].append(window)
         if not level and counts.sum() > max_open:
             yield take(int(np.flatnonzero(counts)[-1]))
-    for windows in waiting.values():
-        yield from windows
+    unfinished = chain.from_iterable(waiting.values())
+    yield from unfinished if max_gap is None else top_up(unfinished, capacity, max_gap)
 
 
 def _pieces(batches: Batches, encoder: Callable[[], Encoder], capacity: int) -> Iterator[Piece]:
@@ -109,7 +144,7 @@ def _pieces(batches: Batches, encoder: Callable[[], Encoder], capacity: int) ->
 def _sequences(
     windows: list[list[Piece]], first_id: int, capacity: int, pad_id: int
 ) -> pa.RecordBatch:
-    filled = np.array([sum(len(piece.ids) for piece in window) for window in windows])
+    filled = np.array([_fill_level(window) for window in windows])
     offsets = offsets_of(np.where(filled & (filled - 1), capacity, filled))
     ids = np.full(offsets[-1], pad_id, np.int32)
     contents = []
@@ -138,11 +173,11 @@ def _pack(
     schema: str,
 ) -> DataFrame:
     encoder = shared_encoder(docs.sparkSession, vocabulary)
-    capacity, pad_id, max_open = windows
+    capacity, pad_id, max_open, max_gap = windows
 
     def pack(batches: Batches) -> Batches:
         next_id = TaskContext.get().partitionId() << 32
-        filled = fill_windows(_pieces(batches, encoder, capacity), capacity, max_open)
+        filled = fill_windows(_pieces(batches, encoder, capacity), capacity, max_open, max_gap)
         while finished := list(islice(filled, _SEQUENCES_PER_BATCH)):
             yield present(_sequences(finished, next_id, capacity, pad_id))
             next_id += len(finished)
@@ -155,11 +190,12 @@ def pack_sequences(
 ) -> DataFrame:
     """Pack all documents into rows of ``sequence_id``, ``n_tokens``, ``input_ids`` and ``pieces``.
 
-    A document is cut only if it is longer than a window; a null or empty one is just the end id,
-    and a repeated row is packed as often as it comes. ``input_ids`` is padded to the capacity
-    unless ``n_tokens`` is a power of two. Each piece has its ``doc_id``, its ``start`` in that
-    document of ``doc_tokens`` ids, its ``length`` and its ``offset`` in the sequence. Sequence ids
-    are unique but not consecutive. Tasks sort their rows first, so a rerun packs alike.
+    A document is cut only if it is longer than a window, or to fill a gap over ``max_gap``. A null
+    or empty one is just the end id, and a repeated row is packed as often as it comes.
+    ``input_ids`` is padded to the capacity unless ``n_tokens`` is a power of two. Each piece has
+    its ``doc_id``, its ``start`` in that document of ``doc_tokens`` ids, its ``length`` and its
+    ``offset`` in the sequence. Sequence ids are unique but not consecutive. Tasks sort their rows
+    first, so a rerun packs alike.
     """
     return _pack(docs, vocabulary, windows, lambda sequences: sequences, _SEQUENCE_SCHEMA)
 
@@ -198,4 +234,5 @@ def packed_pieces(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack the corpus into sequences of 2,048 tokens and say where each piece lies."""
-    return pack_pieces(read_corpus(spark, source_dir), byte_level_vocabulary(tokenizer_dir))
+    vocabulary = byte_level_vocabulary(tokenizer_dir)
+    return pack_pieces(read_corpus(spark, source_dir), vocabulary, TIGHT_WINDOWS)

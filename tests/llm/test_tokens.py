@@ -166,14 +166,32 @@ def test_packed_sequences_hold_every_id_once(spark, max_open):
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
 
 
+@given(st.lists(st.integers(1, 32), max_size=60), st.integers(0, 32))
+@settings(deadline=None)
+def test_topping_up_closes_wide_gaps_and_keeps_every_id(lengths, max_gap):
+    pieces = [packing.Piece(n, 0, length, np.arange(length)) for n, length in enumerate(lengths)]
+    windows = list(packing.fill_windows(pieces, 32, 8192, max_gap))
+    gaps = sorted(32 - sum(len(piece.ids) for piece in window) for window in windows)
+    assert all(0 <= gap < 32 for gap in gaps) and all(gap <= max_gap for gap in gaps[:-1])
+
+    placed = [piece for window in windows for piece in window]
+    assert len(placed) <= len(pieces) + len(windows)
+    assert all(piece.ids[0] == piece.start for piece in placed)
+    assert bag((piece.doc_id, token) for piece in placed for token in piece.ids) == bag(
+        (piece.doc_id, token) for piece in pieces for token in piece.ids
+    )
+
+
 def test_the_sample_corpus_packs_with_little_padding(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     encoded = {doc_id: ids_of(text, BYTE_LEVEL) for doc_id, text in rows}
-    filled = defaultdict(int)
-    for piece in packing.packed_pieces(spark, sample_dir).collect():
+    filled, packed = defaultdict(int), defaultdict(int)
+    for piece in sorted(packing.packed_pieces(spark, sample_dir).collect()):
         ids = encoded[piece.doc_id]
         assert piece.ids_crc32 == checksum(ids[piece.start : piece.start + piece.length])
         assert piece.doc_tokens == len(ids)
+        assert piece.start == packed[piece.doc_id]
+        packed[piece.doc_id] += piece.length
         filled[piece.sequence_id] += piece.length
     assert max(filled.values()) == 2048
-    assert sum(map(len, encoded.values())) == sum(filled.values()) > 0.94 * 2048 * len(filled)
+    assert sum(map(len, encoded.values())) == sum(filled.values()) > 0.98 * 2048 * len(filled)
