@@ -14,7 +14,7 @@ from milieu.llm.decontamination import drop_contaminated
 from milieu.llm.language import keep_identified, train_language_model
 from milieu.llm.line_dedup import drop_frequent_lines
 from milieu.llm.near_duplicates import drop_near_duplicates
-from milieu.llm.packing import byte_level_vocabulary, pack_pieces
+from milieu.llm.packing import TIGHT_WINDOWS, byte_level_vocabulary, pack_pieces
 from milieu.llm.stages import settle
 
 
@@ -43,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack into sequences of 2,048 tokens: one row per piece, with its place and its ``ids``."""
-    return pack_pieces(docs, byte_level_vocabulary(), with_ids=True)
+    return pack_pieces(docs, byte_level_vocabulary(), TIGHT_WINDOWS, with_ids=True)
 
 
 STAGES = [
