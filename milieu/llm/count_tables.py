@@ -35,6 +35,8 @@ Explode = Callable[[list[bytes]], Ragged]
 
 _CHUNK_BYTES = 4_500_000
 _TEXT_BYTES_PER_PARTITION = 4 << 20
+# A word of six bytes gives an n-gram of twelve, with its count.
+_GRAM_BYTES_PER_TEXT_BYTE = 2
 _MERGE_FROM = 1 << 21
 
 
@@ -121,12 +123,14 @@ def count_grams(chunks: DataFrame, explode: Explode, min_count: int = 1) -> Coun
             }
         )
 
-    partitions = total(chunks, "bytes") // _TEXT_BYTES_PER_PARTITION + 1
+    text_bytes = total(chunks, "bytes")
+    partitions = text_bytes // _TEXT_BYTES_PER_PARTITION + 1
     blocks = map_groups(
         _exploded(chunks, explode, partitions).drop("chunk"),
         "partition",
         count_partition,
         "partition long, total long, grams binary, counts binary",
+        size=text_bytes * _GRAM_BYTES_PER_TEXT_BYTE,
     )
     return CountTable(settle(blocks), partitions, explode)
 
@@ -142,7 +146,7 @@ def _match_partition(block: pa.RecordBatch, batches: Batches) -> Batches:
         yield batch.select(["chunk", "partition"]).append_column("found", to_blobs(counts, offsets))
 
 
-def _left_join(chunks: DataFrame, table: CountTable) -> DataFrame:
+def _left_join(chunks: DataFrame, table: CountTable, text_bytes: int) -> DataFrame:
     """The counts ``found`` for the exploded n-grams, in their order, which spares their keys."""
     exploded = _exploded(chunks, table.explode, table.partitions)
     return join_blocks(
@@ -151,6 +155,7 @@ def _left_join(chunks: DataFrame, table: CountTable) -> DataFrame:
         "partition",
         _match_partition,
         "chunk long, partition long, found binary",
+        size=text_bytes * _GRAM_BYTES_PER_TEXT_BYTE,
     )
 
 
@@ -181,8 +186,10 @@ def join_counts(
         yield function(docs, joined)
 
     explodes = [table.explode for table in tables]
+    text_bytes = total(chunks, "bytes")
     found = [
-        settle(_left_join(chunks, table)).withColumn("table", F.lit(number))
+        settle(_left_join(chunks, table, text_bytes)).withColumn("table", F.lit(number))
         for number, table in enumerate(tables)
     ]
-    return join_blocks(chunks, reduce(DataFrame.unionByName, found), "chunk", align, schema)
+    size = text_bytes * (1 + len(tables))
+    return join_blocks(chunks, reduce(DataFrame.unionByName, found), "chunk", align, schema, size)

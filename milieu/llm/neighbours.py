@@ -48,11 +48,12 @@ class Pivots(NamedTuple):
 
 
 class PermutationIndex(NamedTuple):
-    """The stored ``blocks``, numbered from 0, and the pivots that they were built with."""
+    """The stored ``blocks``, numbered from 0, their pivots, and about how many bytes they hold."""
 
     blocks: DataFrame
     block_count: int
     pivots: Pivots
+    size: int
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -113,13 +114,15 @@ def build_index(
     """
     vectors = settle(usable_vectors(embeddings))
     pivots = _choose_pivots(vectors, pivot_count, prefix)
-    block_count = vectors.count() // block_rows + 1
+    rows = vectors.count()
+    block_count, size = rows // block_rows + 1, rows * pivots.centre.nbytes
     dealt = vectors.where(F.size("vector") == len(pivots.centre)).withColumns(
         {"block": F.pmod(F.xxhash64("vec_id"), F.lit(block_count)), "shuffled": F.hash("vec_id")}
     )
     schema = "block long, " + ", ".join(f"{name} binary" for name in _BLOCK_ARRAYS)
-    blocks = map_groups(dealt, "block", partial(_build_block, pivots=pivots), schema, ["shuffled"])
-    return PermutationIndex(settle(blocks), block_count, pivots)
+    build = partial(_build_block, pivots=pivots)
+    blocks = map_groups(dealt, "block", build, schema, ["shuffled"], size)
+    return PermutationIndex(settle(blocks), block_count, pivots, size)
 
 
 class _Block:
@@ -194,9 +197,10 @@ def search(
     ``rerank_share`` of its vectors and ``10 * k`` more, so a share of 1 is an exact search.
     """
     asked = settle(usable_vectors(queries).where(F.size("vector") == len(index.pivots.centre)))
+    query_count = asked.count()
     # A block is copied only while tasks would stand idle and each copy gets queries enough.
     idle = 2 * task_count(queries.sparkSession) // index.block_count
-    lanes = F.lit(min(idle, asked.count() // _QUERIES_PER_COPY) + 1)
+    lanes = F.lit(min(idle, query_count // _QUERIES_PER_COPY) + 1)
     asked = asked.withColumn("lane", F.pmod(F.xxhash64("vec_id"), lanes))
     place = F.xxhash64("block", "lane").alias("place")
     found = join_blocks(
@@ -205,6 +209,7 @@ def search(
         "place",
         partial(_search_block, pivots=index.pivots, k=k, rerank_share=rerank_share),
         "query_id long, best array<struct<vec_id: long, score: double>>",
+        size=index.size + index.block_count * query_count * index.pivots.centre.nbytes,
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", F.inline("best")).withColumn("rank", rank)

@@ -18,6 +18,8 @@ from milieu.runtime import session_settings, shared_folder
 Batches = Iterator[pa.RecordBatch]
 Helper = TypeVar("Helper")
 
+_TASK_BYTES = 128 << 20
+
 # Once a step's table is written its shuffles are never read again, so Spark may free their disk.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -47,10 +49,13 @@ def settle(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks the session gives a shuffle, and at least one for each core."""
+def task_count(spark: SparkSession, size: int = 0) -> int:
+    """How many tasks a shuffle of about ``size`` bytes gets.
+
+    It is the session's number, unless that would leave cores idle or give a task over 128 MB.
+    """
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism, size // _TASK_BYTES + 1)
 
 
 def total(rows: DataFrame, amount: Column | str) -> int:
@@ -82,10 +87,12 @@ def map_groups(
     function: Callable[[Batches], Batches],
     schema: StructType | str,
     order: Sequence[str] = (),
+    size: int = 0,
 ) -> DataFrame:
     """Stream the rows of each value of the integer ``key`` through ``function``, in ``order``.
 
     Unlike ``applyInArrow`` it sorts within groups, and many tiny groups cost no more than one.
+    ``size`` estimates the bytes of the rows, so that the number of tasks grows with them.
     """
 
     def single_key_batches(batches: Batches) -> Batches:
@@ -97,7 +104,7 @@ def map_groups(
         for _, group in groupby(single_key_batches(batches), lambda part: part[key][0].as_py()):
             yield from function(group)
 
-    dealt = rows.repartition(task_count(rows.sparkSession), key)
+    dealt = rows.repartition(task_count(rows.sparkSession, size), key)
     return dealt.sortWithinPartitions(key, *order).mapInArrow(each_group, schema)
 
 
@@ -107,11 +114,12 @@ def join_blocks(
     key: str,
     function: Callable[[pa.RecordBatch, Batches], Batches],
     schema: StructType | str,
+    size: int = 0,
 ) -> DataFrame:
     """Join each heavy row of ``blocks`` to the ``rows`` of its key, without repeating it for each.
 
     ``function`` gets the block and a stream of its rows. A key has at most one block; where it has
-    none, the columns of the block are null.
+    none, the columns of the block are null. ``size`` estimates the bytes of both sides.
     """
 
     def block_first(group: Batches) -> Batches:
@@ -122,7 +130,7 @@ def join_blocks(
     both = blocks.withColumn("side", F.lit(0)).unionByName(
         rows.withColumn("side", F.lit(1)), allowMissingColumns=True
     )
-    return map_groups(both, key, block_first, schema, ["side"])
+    return map_groups(both, key, block_first, schema, ["side"], size)
 
 
 def to_every_lane(rows: DataFrame, lanes: Column | str, name: str = "lane") -> DataFrame:

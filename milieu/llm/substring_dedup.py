@@ -219,7 +219,8 @@ def _report_spans(shard: pa.RecordBatch, answers: Batches, window: int) -> Batch
 def _repeated_spans(keyed: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Rows of ``row``, ``start`` and ``end``, which may overlap."""
     suspects = _suspect_runs(keyed, window)
-    range_count = total(suspects, "windows") // _WINDOWS_PER_RANGE + 1
+    suspect_bytes = total(suspects, "windows")
+    range_count = suspect_bytes // _WINDOWS_PER_RANGE + 1
     pieces = keyed.join(suspects.drop("windows"), "row").mapInArrow(
         partial(_cut_pieces, window=window),
         f"{_ROW}, start long, content binary, runs binary, anchor long, occurrences long",
@@ -230,15 +231,17 @@ def _repeated_spans(keyed: DataFrame, window: int, shard_bytes: int) -> DataFram
     )
     shards = settle(
         pieces.select(F.xxhash64("anchor", lane).alias("place"), "row", "start", "content", "runs")
-        .repartition(task_count(keyed.sparkSession), "place")
+        .repartition(task_count(keyed.sparkSession, suspect_bytes), "place")
         .sortWithinPartitions("place")
         .mapInArrow(search, _SHARD_SCHEMA)
     )
     exports = shards.select("shard", F.inline("exports"))
-    answers = map_groups(exports, "range", _merge_range, "shard long, met binary")
+    answers = map_groups(
+        exports, "range", _merge_range, "shard long, met binary", size=suspect_bytes
+    )
     report = partial(_report_spans, window=window)
     schema = f"{_ROW}, start long, end long"
-    return join_blocks(shards.drop("exports"), answers, "shard", report, schema)
+    return join_blocks(shards.drop("exports"), answers, "shard", report, schema, suspect_bytes)
 
 
 def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
