@@ -14,7 +14,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milieu.llm.arrays import Ragged, find_sorted, mix, portions, ranges, row_numbers, to_objects
+from milieu.llm.arrays import (
+    Ragged,
+    find_sorted,
+    mix,
+    portions,
+    ranges,
+    row_numbers,
+    to_blobs,
+    to_objects,
+)
 from milieu.llm.corpus import read_corpus, read_table, row_key, texts, unused_name, whole_text
+from milieu.llm.count_tables import Counted, count_grams, into_chunks, join_counts
 from milieu.llm.simhash import MAX_WINDOW_WORDS, HammingIndex, Votes, block_errors
 from milieu.llm.stages import per_worker, settle, total
 from milieu.llm.words import ALPHANUMERIC, shingle_sets, sliding_hashes, word_hashes
@@ -58,6 +68,34 @@ def _words(contents: Sequence[str]) -> Ragged:
     return word_hashes(encoded, ALPHANUMERIC)
 
 
+def _shingles(contents: list[bytes], size: int) -> Ragged:
+    return shingle_sets(*_words([content.decode() for content in contents]), size)
+
+
+def _add_shares(items: pa.RecordBatch, joined: list[Counted], item_count: int) -> pa.RecordBatch:
+    ((_, offsets, holders),) = joined
+    owners = row_numbers(offsets)
+    weights = np.log1p(item_count / holders.astype(np.float64))
+    shares = weights / np.bincount(owners, weights)[owners]
+    return items.append_column("shares", to_blobs(shares, offsets))
+
+
+def _weighed_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct ``text``, its smallest ``item_id``, and the ``shares`` of its sorted shingles.
+
+    Shingles are counted over the whole benchmark, so no weight depends on how it is cut into parts.
+    """
+    chunks = into_chunks(
+        benchmark.select(F.col("item_id").cast("long"), whole_text())
+        .groupBy("text")
+        .agg(F.min("item_id").alias("item_id"))
+        .select("item_id", "text")
+    )
+    holders = count_grams(chunks, partial(_shingles, size=shingle_words))
+    weigh = partial(_add_shares, item_count=total(chunks, F.size("docs")))
+    return settle(join_counts(chunks, [holders], weigh, "item_id long, text string, shares binary"))
+
+
 def window_shape(item_words: int) -> tuple[int, int]:
     """The odd width and the stride of the windows that look for an item.
 
@@ -106,23 +144,20 @@ def _window_starts(offsets: np.ndarray, shape: _Windows) -> np.ndarray:
 
 
 class QuoteFinder:
-    """Looks for a list of benchmark items, pairs of id and text, in columns of texts."""
+    """Looks in columns of texts for benchmark items, each an id, a text and its packed shares."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], criteria: Sequence) -> None:
+    def __init__(self, items: Sequence[tuple[int | None, str, bytes]], criteria: Sequence) -> None:
         self._criteria = Criteria(*criteria)
-        self._ids = [item_id for item_id, _ in items]
-        words, offsets = _words([text for _, text in items])
+        self._ids = [item_id for item_id, _, _ in items]
+        words, offsets = _words([text for _, text, _ in items])
         self._lengths = np.diff(offsets)
         self._shapes = _item_windows(words, offsets, self._criteria)
 
         shingles, offsets = shingle_sets(words, offsets, self._criteria.shingle_words)
-        owners = row_numbers(offsets)
-        _, kinds, holders = np.unique(shingles, return_inverse=True, return_counts=True)
-        weights = np.log1p(len(items) / holders[kinds])
-        keys = self._keyed(shingles, owners)
+        keys = self._keyed(shingles, row_numbers(offsets))
         order = np.argsort(keys)
         self._keys = keys[order]
-        self._shares = (weights / np.bincount(owners, weights)[owners])[order]
+        self._shares = np.frombuffer(b"".join(shares for _, _, shares in items), np.float64)[order]
 
     @staticmethod
     def _keyed(shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -176,8 +211,8 @@ class QuoteFinder:
 
 
 def _finding(items: DataFrame, criteria: Criteria) -> Column:
-    pairs = [tuple(row) for row in items.orderBy("item_id", "text").collect()]
-    finder = per_worker(items.sparkSession, QuoteFinder, pairs, tuple(criteria))
+    listed = [tuple(row) for row in items.orderBy("item_id", "text").collect()]
+    finder = per_worker(items.sparkSession, QuoteFinder, listed, tuple(criteria))
 
     def find(column: pa.Array) -> pa.Array:
         parts = portions(column, _BATCH_BYTES)
@@ -190,12 +225,7 @@ def _with_findings(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria, name: str
 ) -> DataFrame:
     """Add the struct ``name``. A benchmark too large for one index takes a pass for each part."""
-    items = settle(
-        benchmark.select(F.col("item_id").cast("long"), whole_text())
-        .groupBy("text")
-        .agg(F.min("item_id").alias("item_id"))
-        .select("item_id", "text")
-    )
+    items = _weighed_items(benchmark, criteria.shingle_words)
     posting_bytes = 3 * _MAX_STRIDE * 4 * sum(map(len, block_errors(criteria.radius)))
     text_bytes = F.octet_length("text").cast("long") * _INDEX_BYTES_PER_TEXT_BYTE
     parts = total(items, text_bytes + posting_bytes) // criteria.max_index_bytes + 1

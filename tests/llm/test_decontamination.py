@@ -1,5 +1,6 @@
 """SimHash windows, the Hamming index, and the quotes that they lead to."""
 
+import math
 import re
 
 import numpy as np
@@ -73,9 +74,23 @@ def test_disguised_quotes_go_and_stock_phrases_stay(spark):
     assert bag(result) == bag(corpus(spark, kept))
 
 
-def test_an_empty_benchmark_leaves_all_documents(spark):
-    docs = corpus(spark, ITEMS)
-    assert bag(decontamination.drop_contaminated(docs, corpus(spark, [], ITEM_SCHEMA))) == bag(docs)
+def test_cutting_the_benchmark_into_parts_changes_no_similarity(spark):
+    stock = prose("stock", 30)
+    items = [(n, f"{prose(n, 40)} {stock}") for n in range(12)]
+    docs = corpus(spark, [(n, text.rsplit(" ", 6)[0]) for n, text in items])
+    benchmark = corpus(spark, items, ITEM_SCHEMA)
+    own, shared = math.log1p(12), math.log1p(1)
+    expected = (40 * own + 20 * shared) / (40 * own + 26 * shared)
+    for max_index_bytes in (500_000, 128 << 20):
+        criteria = Criteria(max_index_bytes=max_index_bytes)
+        found = decontamination.find_quotes(docs, benchmark, criteria).collect()
+        assert [row.similarity for row in found] == pytest.approx([expected] * 12)
+
+
+@pytest.mark.parametrize("items", [[], [(1, None), (None, "...")]], ids=["no_rows", "no_words"])
+def test_an_empty_benchmark_leaves_all_documents(spark, items):
+    docs, benchmark = corpus(spark, ITEMS), corpus(spark, items, ITEM_SCHEMA)
+    assert bag(decontamination.drop_contaminated(docs, benchmark)) == bag(docs)
 
 
 def test_the_sample_quotes_are_those_of_a_plain_search(spark, sample_dir):
