@@ -3,6 +3,9 @@
 What is normal is learned from one row per sensor and hour. Even the busiest sensor therefore
 brings no more rows to a window than the calendar has hours, and the readings meet what was
 learned in a single join.
+
+Both sides of every join grow with the history. Spark takes decoded payloads for a small fraction
+of their size and would broadcast them, so the joins ask for a merge.
 """
 
 from __future__ import annotations
@@ -151,6 +154,7 @@ def _with_neighbourhood(hours: DataFrame, measures: Sequence[Measure]) -> DataFr
             hours.dropna(subset=["lat", "lon"])
             .groupBy(area.alias("area"), "hour")
             .agg(*_each(measures, **{f"view{degrees}": view}))
+            .hint("merge")
         )
         compared = join_on_keys(compared.withColumn("area", area), views, ["area", "hour"], "left")
     nearest = f"coalesce({', '.join('{m}_view' + str(degrees) for degrees in AREA_DEGREES)})"
@@ -207,7 +211,7 @@ def score_sensors(readings: DataFrame, measures: Sequence[Measure], threshold: f
                      WHEN spike >= {threshold} THEN 'spike'
                      WHEN deviation >= {threshold} THEN 'outlier' END"""
     return (
-        join_on_keys(readings, compared.select("*", *spreads), SENSOR_HOUR)
+        join_on_keys(readings, compared.select("*", *spreads).hint("merge"), SENSOR_HOUR)
         .selectExpr("source_id", "dt", f"inline(array({', '.join(map(_evidence, measures))}))")
         .dropna(subset="value")
         .selectExpr(

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 
 from milieu import jobs
+from milieu.learning.anomalies import Measure, score_sensors
 from milieu.learning.regression import WEATHER_TERMS, least_squares
 from tests.builders import HOUR, T0, air_payload, batch, sample, weather_payload
-from tests.support import sql_rows, stored, tuples, write_inputs
+from tests.support import plan_of, sql_rows, stored, tuples, write_inputs
 
 CUTOFF = T0 + 72 * HOUR
 
@@ -202,3 +203,12 @@ def test_a_rise_is_a_fault_only_if_no_other_pollutant_shares_it(spark, tmp_path)
 def test_scarce_and_awkward_data_still_gets_predictions(spark, awkward_dir, job, prediction):
     predictions = job(spark, awkward_dir).toPandas()[prediction]
     assert len(predictions) and np.isfinite(predictions.astype(float)).all()
+
+
+def test_no_part_of_the_sensor_history_is_broadcast(spark):
+    readings = spark.range(50).selectExpr(
+        "id % 5 AS source_id", f"id div 5 * {HOUR} AS dt", "48D AS lat", "2D AS lon", "id AS level"
+    )
+    scored = score_sensors(readings, [Measure("level", 0, 100, 5)], 4.0)
+    assert sorted(row.value for row in scored.collect()) == list(range(50))
+    assert "Broadcast" not in plan_of(scored)
