@@ -133,3 +133,13 @@ def test_completeness_counts_null_cells(spark, source_dir):
             }
         )
     assert_same_rows(jobs.clean_completeness(spark, source_dir), expected)
+
+
+def test_csv_files_are_bounded_and_one_long_row_does_not_shrink_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("milieu.sources.exports.MAX_CSV_FILE_BYTES", 21_000)
+    text = "repeat('a\\n', IF(id = 7, 50000, 500)) AS text"
+    rows = spark.range(0, 101, numPartitions=1).selectExpr("id", text)
+    write_csv(rows, str(tmp_path / "out"))
+    sizes = sorted(path.stat().st_size for path in tmp_path.glob("out/*.csv"))
+    assert [size <= 21_000 for size in sizes] == [True] * 5 + [False]
+    assert_same_rows(read_csv(spark, str(tmp_path / "out"), rows.schema), rows)
