@@ -35,6 +35,31 @@ def unnest_shapes(raw: DataFrame) -> DataFrame:
     ).withColumn("shape", F.expr("""decode(shape, NULL, 'null', '', '""', shape)"""))
 
 
+def count_shapes(payloads: DataFrame) -> DataFrame:
+    """Each ``shape`` with its number of ``payloads``, ``first_seen`` and ``last_seen``.
+
+    The payloads of a repeated batch count once. They are told apart by a digest of their shape,
+    and its text travels in a row of its own, so a task holds it once instead of once per payload.
+    """
+    arrival_and_text = """inline(array(
+        struct(batch_id, ingested_at, pos, NULL AS shape),
+        struct(NULL AS batch_id, NULL AS ingested_at, NULL AS pos, shape)))"""
+    return (
+        payloads.withColumn("digest", F.unhex(F.sha2("shape", 256)))
+        .selectExpr("digest", arrival_and_text)
+        .distinct()
+        .groupBy("digest", "shape")
+        .agg(
+            F.count("pos").alias("payloads"),
+            F.min("ingested_at").alias("first_seen"),
+            F.max("ingested_at").alias("last_seen"),
+        )
+        .groupBy("digest")
+        .agg(*(F.max(n).alias(n) for n in ("shape", "payloads", "first_seen", "last_seen")))
+        .drop("digest")
+    )
+
+
 def _leaves(shape: str) -> Iterator[tuple[str, str]]:
     type_names = {str: "string", int: "number", bool: "boolean", list: "array", dict: "object"}
     pending = [("$", json.loads(shape))]

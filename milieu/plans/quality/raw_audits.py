@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milieu.models import air, weather
 from milieu.models.fields import PAYLOAD_VERSION
-from milieu.operators.json_shapes import leaves_of, unnest_shapes
+from milieu.operators.json_shapes import count_shapes, leaves_of, unnest_shapes
 from milieu.operators.unions import labelled
 from milieu.operators.unnest import unnest_batches
 from milieu.sources.inputs import read_documents
@@ -54,13 +54,11 @@ def payload_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     No keys are assumed. Payloads are counted by shape, and only the distinct shapes are walked.
     """
     shapes = {
-        feed: unnest_shapes(read_documents(spark, source_dir, f"{feed}_raw")).distinct()
+        feed: count_shapes(unnest_shapes(read_documents(spark, source_dir, f"{feed}_raw")))
         for feed in ("weather", "air")
     }
     return (
         labelled(shapes, "feed")
-        .groupBy("feed", "shape")
-        .agg(F.count("*").alias("payloads"), *_seen("ingested_at", "ingested_at"))
         .select("*", F.inline(leaves_of(F.col("shape"))))
         .groupBy("feed", "json_path", "json_type")
         .agg(F.sum("payloads").alias("payloads"), *_seen("first_seen", "last_seen"))
