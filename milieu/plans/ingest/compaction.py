@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from milieu.operators.joins import join_on_keys, new_rows
 from milieu.operators.latest import first_rows
+from milieu.operators.sieve import KeySieve
 from milieu.operators.unions import labelled, union_by_name
 from milieu.operators.unnest import batch_payloads
-from milieu.runtime import cached, run_together
+from milieu.runtime import checkpoint_as_table, run_together
 from milieu.sources.inputs import RAW_TABLES, read_documents
 from milieu.sources.raw import LANDING_DATE, STORED_SCHEMA, as_stored, raw_table
 from milieu.sources.warehouse import FILE, Table, Warehouse, files_of
@@ -21,12 +22,19 @@ def _rows_to_compact(table: Table) -> DataFrame:
     return as_stored(table.read(untidy_days, with_file=True))
 
 
-def _one_per_batch(batches: DataFrame) -> DataFrame:
+def _without_copies(batches: DataFrame) -> DataFrame:
     copies = F.expr("sum(coalesce(copies_removed, 0) + 1) - 1 AS copies_removed")
     first = first_rows(batches, ["batch_id"], ["ingested_at", F.desc("raw_json")], 1, "_rank")
     kept = first.drop("_rank", "copies_removed")
-    kept = kept.withColumn("payload_count", F.array_size(batch_payloads(kept)).cast("bigint"))
-    return join_on_keys(kept, batches.groupBy("batch_id").agg(copies), ["batch_id"])
+    return join_on_keys(kept, batches.groupBy("batch_id").agg(copies).hint("merge"), ["batch_id"])
+
+
+def _one_per_batch(batches: DataFrame) -> DataFrame:
+    """Repeats are found by id alone, which spares the other batches' text a sort and a shuffle."""
+    repeated_ids = batches.groupBy("batch_id").count().where("count > 1")
+    repeated, single = KeySieve(repeated_ids, ["batch_id"]).split(batches)
+    kept = single.fillna({"copies_removed": 0}).unionByName(_without_copies(repeated))
+    return kept.withColumn("payload_count", F.array_size(batch_payloads(kept)).cast("bigint"))
 
 
 def compact(warehouse: Warehouse, name: str, incoming: DataFrame | None = None) -> DataFrame:
@@ -47,11 +55,12 @@ def compact(warehouse: Warehouse, name: str, incoming: DataFrame | None = None)
         if example := lost.select("batch_id").first():
             raise RuntimeError(f"Compacting {table.path} would lose batch {example.batch_id}.")
 
-    with cached(_one_per_batch(batches)) as compacted:
-        unreadable = F.col("payload_count").isNull()
-        quarantine.append_new(compacted.where(unreadable).hint("rebalance"), ["batch_id"])
-        readable = compacted.where(~unreadable).hint("rebalance", LANDING_DATE)
-        table.exchange(files_of(stored), readable, check=confirm)
+    # A cache would hold each split's text inflated, which is gigabytes for one task.
+    compacted = checkpoint_as_table(_one_per_batch(batches), compression="zstd")
+    unreadable = F.col("payload_count").isNull()
+    quarantine.append_new(compacted.where(unreadable).hint("rebalance"), ["batch_id"])
+    readable = compacted.where(~unreadable).hint("rebalance", LANDING_DATE)
+    table.exchange(files_of(stored), readable, check=confirm)
     return labelled({"kept": table.read(), "quarantined": quarantine.read()}, "outcome")
 
 

@@ -5,7 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from milieu.operators import sieve
 from milieu.operators.json_shapes import count_shapes
+from milieu.plans.ingest import compaction
+from milieu.sources.raw import as_stored
 from tests.support import tuples
 
 TEXT_BYTES = 32_000
@@ -39,3 +42,25 @@ def test_a_shape_is_not_shuffled_with_each_of_its_payloads(spark, shuffled_bytes
     counted = count_shapes(payloads).withColumn("shape", F.length("shape"))
     assert tuples(counted) == [(TEXT_BYTES, 50, 0, 9)] * 2
     assert shuffled_bytes() < 10 * TEXT_BYTES
+
+
+def test_a_crowded_sieve_misses_none_of_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_WORDS", 2)
+    rows = spark.range(0, 200, numPartitions=1).selectExpr("id", "nullif(id, 0) AS key")
+    wanted = rows.where("id < 40").selectExpr("int(key) AS key")
+    possible, others = (tuples(part, "id") for part in sieve.KeySieve(wanted, ["key"]).split(rows))
+    assert possible[:40] == [(n,) for n in range(40)]
+    assert others and sorted(possible + others) == [(n,) for n in range(200)]
+
+
+def test_dropping_copies_shuffles_only_the_repeated_batches(spark, shuffled_bytes):
+    ids = spark.range(0, 101, numPartitions=1).selectExpr("id % 100 AS id")
+    batches = ids.selectExpr(
+        "id AS batch_id",
+        "TIMESTAMP_NTZ '2025-10-23 00:00:00' AS ingested_at",
+        f"to_json(array({NOISE})) AS raw_json",
+    )
+    kept = compaction._one_per_batch(as_stored(batches))
+    described = kept.selectExpr("batch_id", "copies_removed", "payload_count", "length(raw_json)")
+    assert tuples(described) == [(n, int(n == 0), 1, TEXT_BYTES + 4) for n in range(100)]
+    assert shuffled_bytes() < 10 * TEXT_BYTES
