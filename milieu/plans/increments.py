@@ -58,8 +58,8 @@ def possible_partitions(table: Table, payloads: DataFrame) -> list[date | None]:
 def merge_readings(
     table: Table, payloads: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Upsert payloads, rewriting only the files in which one of them replaces a row."""
-    table.merge(payloads, keys, reduce, possible_partitions(table, payloads))
+    """Upsert one payload per key, rewriting only the files in which one replaces a row."""
+    table.merge_reduced(payloads, keys, reduce, possible_partitions(table, payloads))
 
 
 def replace_readings(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

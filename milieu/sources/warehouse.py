@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from milieu.operators.joins import join_on_keys, new_rows, with_keys_of
+from milieu.operators.sieve import KeySieve
 from milieu.runtime import cached, shared_folder
 from milieu.sources import paths, publishing
 from milieu.sources.inputs import table_path
@@ -168,19 +169,25 @@ class Table:
         revise: Callable[[DataFrame], DataFrame],
         keys: Sequence[str],
         partitions: Sequence[Any] | None,
+        added: DataFrame | None = None,
     ) -> None:
         """Replace the stored rows that ``scope`` picks by what ``revise`` makes of them.
 
         Both have one row per key, and only ``partitions`` are searched. Rows that come back
         unchanged cost no write. Changed and new rows get files of their own, so a key that changes
-        in every run soon stops dragging its old neighbours along.
+        in every run soon stops dragging its old neighbours along. Rows that are known to be new can
+        be ``added`` in the same write, without being compared.
         """
+
+        def with_added(rows: DataFrame) -> DataFrame:
+            return rows if added is None else self._aligned(rows).union(self._aligned(added))
+
         self.recover()
         row = F.struct(*(f"`{name}`" for name in self.schema.names))
         stored = scope(self.read(partitions, with_file=True))
         revised = revise(stored.drop(FILE))
         if not self._folders(partitions):
-            self.exchange([], self._laid_out(revised))
+            self.exchange([], self._laid_out(with_added(revised)))
             return
         versions = join_on_keys(
             stored.select(*keys, FILE, row.alias("_old")),
@@ -190,9 +197,11 @@ class Table:
         )
         with cached(versions.where("_old IS DISTINCT FROM _new").drop("_old")) as changes:
             old_files = files_of(changes)
-            neighbours = new_rows(self._scan(old_files), changes.dropna(subset=FILE), keys)
-            changed = changes.where("_new IS NOT NULL").select("_new.*")
-            portions = [changed, neighbours] if old_files else [changed]
+            portions = [with_added(changes.where("_new IS NOT NULL").select("_new.*"))]
+            if old_files:
+                replaced = changes.dropna(subset=FILE)
+                suspects, neighbours = KeySieve(replaced, keys).split(self._scan(old_files))
+                portions.append(neighbours.union(new_rows(suspects, replaced, keys)))
             self.exchange(old_files, *map(self._laid_out, portions))
 
     def merge(
@@ -213,6 +222,32 @@ class Table:
             partitions or self.partitions_of(rows),
         )
 
+    def merge_reduced(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        partitions: Sequence[Any] | None,
+    ) -> None:
+        """Like ``merge``, for ``rows`` that are one per key already.
+
+        The keys are matched first. Whole rows meet only where both sides have one, and the others
+        are inserted as they are.
+        """
+        self.recover()
+        if not self._folders(partitions):
+            self.exchange([], self._laid_out(rows))
+            return
+        sieve = KeySieve(with_keys_of(self.read(partitions), rows, keys), keys)
+        known, unseen = sieve.split(self._aligned(rows))
+        self.update(
+            lambda stored: with_keys_of(sieve.split(stored)[0], known, keys),
+            lambda stored: reduce(stored.unionByName(known)),
+            keys,
+            partitions,
+            added=unseen,
+        )
+
     def redo(
         self, touched: DataFrame, rows: DataFrame, keys: Sequence[str], partitions: Sequence[Any]
     ) -> None:

@@ -1,5 +1,6 @@
 """Long texts and wide rows are moved no more often than a job needs."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,11 @@ from pyspark.sql import functions as F
 
 from milieu.operators import sieve
 from milieu.operators.json_shapes import count_shapes
+from milieu.operators.latest import keep_latest
+from milieu.plans.increments import merge_readings, reading_table, with_filing_day
 from milieu.plans.ingest import compaction
 from milieu.sources.raw import as_stored
+from milieu.sources.warehouse import Warehouse
 from tests.support import tuples
 
 TEXT_BYTES = 32_000
@@ -64,3 +68,18 @@ def test_dropping_copies_shuffles_only_the_repeated_batches(spark, shuffled_byte
     described = kept.selectExpr("batch_id", "copies_removed", "payload_count", "length(raw_json)")
     assert tuples(described) == [(n, int(n == 0), 1, TEXT_BYTES + 4) for n in range(100)]
     assert shuffled_bytes() < 10 * TEXT_BYTES
+
+
+def test_a_merge_shuffles_new_readings_only_to_file_them(spark, target_dir, shuffled_bytes):
+    def readings(first, stop, version):
+        rows = spark.range(first, stop, numPartitions=1).selectExpr(
+            "id", f"{version} AS version", f"{NOISE} AS text", "DATE '2025-10-23' AS dt_utc"
+        )
+        return with_filing_day(rows.withColumn("ingested_at", F.col("dt_utc")))
+
+    table = reading_table(Warehouse(spark, target_dir), "readings", readings(0, 2, 1))
+    table.append(readings(0, 2, 1), one_partition=True)
+    latest = partial(keep_latest, keys=["id"], version=["version"])
+    merge_readings(table, readings(1, 101, 2), ["id"], latest)
+    assert shuffled_bytes() < 150 * TEXT_BYTES
+    assert tuples(table.read(), "id", "version") == [(0, 1), *((n, 2) for n in range(1, 101))]
