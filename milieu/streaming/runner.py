@@ -50,7 +50,8 @@ class Follower:
         if not paths.exists(self._spark, f"{inbox}/_COMPLETE"):
             files = DELIVERIES * self._spark.sparkContext.defaultParallelism
             rows = read_input(self._spark, self._source_dir, self._name)
-            rows.repartitionByRange(files, _ARRIVAL[self._name]).write.parquet(inbox, "overwrite")
+            by_arrival = rows.repartitionByRange(files, _ARRIVAL[self._name])
+            by_arrival.write.parquet(inbox, "overwrite", compression="zstd")
             paths.write_marker(self._spark, f"{inbox}/_COMPLETE")
 
     def read(self) -> DataFrame:

@@ -269,3 +269,10 @@ def test_seeding_keeps_an_existing_city_list(spark, tmp_path):
     assert jobs.seed_cities(spark, str(tmp_path / "new")).count() == 20
     own = write_inputs(tmp_path / "own", cities=awkward.CITIES)
     assert tuples(jobs.seed_cities(spark, own)) == sorted(awkward.CITIES)
+
+
+def test_a_single_file_is_cut_into_tightly_compressed_deliveries(warehouse, tmp_path, target_dir):
+    source = write_inputs(tmp_path, weather_raw=[batch(1, weather_payload())])
+    runner.Follower(source, "weather_raw", warehouse)
+    files = [pq.read_metadata(path) for path in Path(target_dir, "inbox").rglob("*.parquet")]
+    assert [f.row_group(0).column(2).compression for f in files if f.num_rows] == ["ZSTD"]
