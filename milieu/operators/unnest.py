@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milieu.functions.json_values import parse_array, parse_document
+from milieu.session import SETTINGS
 
 # The cheapest outline, for documents that are only validated or counted.
 NO_VALUES = "boolean"
@@ -20,6 +21,12 @@ def _allow_repeated_keys(rows: DataFrame) -> None:
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def _keep_methods_compilable(rows: DataFrame) -> None:
+    # Typing a payload generates a method too long for the JVM to compile, unless Spark splits it.
+    conf, limit = rows.sparkSession.conf, "spark.sql.codegen.hugeMethodLimit"
+    conf.set(limit, conf.get(limit, SETTINGS[limit]))
+
+
 def with_payload(rows: DataFrame, text: str, outline: str = NO_VALUES) -> DataFrame:
     """Parse the SQL value ``text``, adding ``is_json`` and the ``payload`` of type ``outline``.
 
@@ -41,6 +48,7 @@ def batch_payloads(raw: DataFrame, outline: str = NO_VALUES) -> Column:
 
 def unnest_batches(raw: DataFrame, outline: str) -> DataFrame:
     """One row per payload of the raw batches: ``batch_id, ingested_at, pos, payload``."""
+    _keep_methods_compilable(raw)
     payloads = F.posexplode(batch_payloads(raw, outline)).alias("pos", "payload")
     return raw.select("batch_id", "ingested_at", payloads)
 
