@@ -7,12 +7,12 @@ input, and only as far as a report needs it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milieu.models import air, water, weather
-from milieu.runtime import checkpoint, run_together
+from milieu.runtime import checkpoint, run_all
 from milieu.sources.archives import samples_of, unpack_archives
 from milieu.sources.coverage import is_current
 from milieu.sources.inputs import read_documents, read_input, table_path
@@ -80,16 +80,31 @@ def water_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select(*water.COLUMNS)
 
 
-def clean_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The four clean tables by name. The weather is decoded once for the two that need it."""
-    weather_table, air_table, water_table = run_together(
+def clean_tables(
+    spark: SparkSession,
+    source_dir: str,
+    job: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+) -> dict[str, DataFrame]:
+    """The four clean tables by name, or what ``job`` makes of each one's name and rows.
+
+    No table's job waits for another input. The weather is decoded once for the two that need it.
+    """
+
+    def weather_and_places() -> list[DataFrame]:
+        rows = checkpoint(weather_rows(spark, source_dir))
+        return run_all(
+            spark, lambda: job("weather_clean", rows), lambda: job("dim_city", weather.places(rows))
+        )
+
+    (weather_table, places), air_table, water_table = run_all(
         spark,
-        lambda load: load(spark, source_dir),
-        [lambda *source: checkpoint(weather_rows(*source)), air_rows, water_rows],
+        weather_and_places,
+        lambda: job("air_clean", air_rows(spark, source_dir)),
+        lambda: job("water_clean", water_rows(spark, source_dir)),
     )
     return {
         "weather_clean": weather_table,
         "air_clean": air_table,
-        "dim_city": weather.places(weather_table),
+        "dim_city": places,
         "water_clean": water_table,
     }

@@ -14,6 +14,7 @@ from milieu.operators.profiling import (
 )
 from milieu.operators.unions import labelled
 from milieu.plans.datasets import air_rows, clean_tables, weather_rows
+from milieu.runtime import checkpoint
 
 
 def weather_describe(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,8 +29,8 @@ def air_value_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the shape of the four clean tables and the share of their cells that is filled."""
-    tables = clean_tables(spark, source_dir)
-    return labelled({name: completeness(rows) for name, rows in tables.items()}, "table_name")
+    reports = clean_tables(spark, source_dir, lambda _, rows: checkpoint(completeness(rows)))
+    return labelled(reports, "table_name")
 
 
 def missing_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import csv
 import json
 from collections import Counter
 from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,8 @@ import pytest
 from milieu import jobs
 from milieu.functions.json_values import json_text
 from milieu.models import air, water, weather
+from milieu.plans import datasets
+from milieu.plans.quality import profiles
 from milieu.sources.exports import read_csv, write_csv
 from milieu.sources.inputs import input_columns
 from tests import brute_force
@@ -143,3 +146,21 @@ def test_csv_files_are_bounded_and_one_long_row_does_not_shrink_them(spark, tmp_
     sizes = sorted(path.stat().st_size for path in tmp_path.glob("out/*.csv"))
     assert [size <= 21_000 for size in sizes] == [True] * 5 + [False]
     assert_same_rows(read_csv(spark, str(tmp_path / "out"), rows.schema), rows)
+
+
+def test_completeness_of_the_air_does_not_wait_for_the_weather(spark, awkward_dir, monkeypatch):
+    air_reached, load, report = Event(), datasets.weather_rows, profiles.completeness
+
+    def late_weather(*source):
+        assert air_reached.wait(60)
+        return load(*source)
+
+    def watched(rows):
+        if "station_id" in rows.columns:
+            air_reached.set()
+        return report(rows)
+
+    monkeypatch.setattr(datasets, "weather_rows", late_weather)
+    monkeypatch.setattr(profiles, "completeness", watched)
+    found = tuples(jobs.clean_completeness(spark, awkward_dir), "table_name", "row_count")
+    assert dict(found) == {table: len(rows) for table, rows in clean_tables(awkward_dir).items()}
