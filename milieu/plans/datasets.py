@@ -84,13 +84,20 @@ def clean_tables(
     spark: SparkSession,
     source_dir: str,
     job: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
+    *,
+    copies: bool = False,
 ) -> dict[str, DataFrame]:
     """The four clean tables by name, or what ``job`` makes of each one's name and rows.
 
     No table's job waits for another input. The weather is decoded once for the two that need it.
+    If the job ``copies``, that is stores all rows and returns them as stored, its copy serves for
+    that; otherwise a checkpoint does.
     """
 
     def weather_and_places() -> list[DataFrame]:
+        if copies:
+            copy = job("weather_clean", weather_rows(spark, source_dir))
+            return [copy, job("dim_city", weather.places(copy))]
         rows = checkpoint(weather_rows(spark, source_dir))
         return run_all(
             spark, lambda: job("weather_clean", rows), lambda: job("dim_city", weather.places(rows))

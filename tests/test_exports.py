@@ -63,6 +63,15 @@ def test_parquet_export_is_snappy_and_replaces_an_earlier_one(spark, awkward_dir
     assert {f.row_group(0).column(0).compression for f in files if f.num_rows} == {"SNAPPY"}
 
 
+def test_parquet_export_stores_the_weather_only_once(spark, awkward_dir, monkeypatch):
+    kept, keep = [], datasets.checkpoint
+    monkeypatch.setattr(datasets, "checkpoint", lambda rows: kept.append(rows) or keep(rows))
+    totals = jobs.export_clean_parquet(spark, awkward_dir)
+    sizes = {table: len(rows) for table, rows in clean_tables(awkward_dir).items()}
+    assert dict(tuples(totals, "table_name", "row_count")) == sizes
+    assert not any("temperature" in rows.columns for rows in kept)
+
+
 def test_raw_export_restores_every_batch(spark, source_dir, target_dir):
     result, expected = jobs.export_raw_csv(spark, source_dir, target_dir), []
     for table in ("weather_raw", "air_raw"):
